@@ -1,13 +1,44 @@
-"""Find the SQL statement that lies beside a job."""
+"""Find jobs and recipes by name, and the SQL statement that lies beside a job."""
 
 from __future__ import annotations
 
+import importlib
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
 from importlib import resources
+from typing import TypeVar
 
+from tallyforge.learning.recipe import Recipe
 
-def sql_statement(job: Callable) -> str | None:
-    """The job's result stated in DuckDB's SQL over the input tables, or ``None`` if it has no such statement."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+JOB_PACKAGES = ("tallyforge.plans", "tallyforge.streaming")
+
+Job = TypeVar("Job", bound=Callable)
+
+
+def job(function: Job) -> Job:
+    """Mark a function of a session and a folder of tables as a job that can be listed and run by name."""
+    function.is_job = True
+    return function
+
+
+def _definitions() -> Iterator[object]:
+    for name in JOB_PACKAGES:
+        for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):
+            yield from vars(importlib.import_module(module.name)).values()
+
+
+def jobs() -> dict[str, Callable]:
+    """Every job by name."""
+    return {item.__name__: item for item in _definitions() if inspect.isfunction(item) and hasattr(item, "is_job")}
+
+
+def recipes() -> dict[str, Recipe]:
+    """Every prediction recipe by name."""
+    return {item.name: item for item in _definitions() if isinstance(item, Recipe)}
+
+
+def sql_statement(function: Callable) -> str | None:
+    """A job's result stated in DuckDB's SQL over the input tables, or ``None`` if it has no such statement."""
+    statement = resources.files(inspect.getmodule(function).__package__) / f"{function.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import constant_array
 from tallyforge.functions.hashing import DEFAULT_SEED, draw
-from tallyforge.learning.learners import TrainingSet
+from tallyforge.learning.learners import MOST_ROWS_PER_TASK, TrainingSet
 from tallyforge.learning.tasks import Oversampling
 from tallyforge.learning.vectors import FEATURES, nominal_metadata
 from tallyforge.operators.oversampling import interpolate, repeat, shortfalls
@@ -20,8 +20,6 @@ from tallyforge.parallel import run_together
 from tallyforge.sources.tables import union_all
 from tallyforge.workspace import materialize
 
-ROWS_PER_PARTITION = 250_000
-
 
 def grown_sizes(sizes: Mapping[int, int], oversampling: Oversampling | None) -> dict[int, int]:
     """The number of rows of each label after oversampling."""
@@ -77,5 +75,5 @@ def _new_rows(rows: DataFrame, label: int, size: int, wanted: int, neighbours: i
 
 def _settled(rows: DataFrame, size: int) -> DataFrame:
     """The rows in even partitions and a fixed order, so that the learners' own sampling repeats."""
-    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_PARTITION))
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / MOST_ROWS_PER_TASK))
     return materialize(rows.repartition(partitions, "id").sortWithinPartitions("id"))

@@ -1,34 +1,28 @@
-"""MLlib estimators behind one interface, so that a recipe can compare, save and reload any of them.
-
-A fitted predictor adds a single column: the estimate for a regression, or the array of class probabilities.
-"""
+"""The kinds of model that a recipe can list as candidates, and how each is fitted."""
 
 from __future__ import annotations
 
 import math
-import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arrays import array_sum
 from tallyforge.functions.hashing import DEFAULT_SEED, uniform
+from tallyforge.learning.predictors import Groves, OneAgainstRest, Predictor, SingleModel, Voters
 from tallyforge.learning.vectors import FEATURES, nominal_metadata
-from tallyforge.operators.matrices import as_matrix
-from tallyforge.operators.neighbours import Search, nearest_neighbours
-from tallyforge.parallel import run_together
-from tallyforge.sources import files
-from tallyforge.workspace import materialize
+from tallyforge.parallel import MAX_ACTIONS_IN_FLIGHT, run_together
 
 SPLIT_CANDIDATES = 32
+# MLlib starts a job for every pass over the rows, and a task with fewer rows than this is mostly overhead.
+LEAST_ROWS_PER_TASK = 20_000
+MOST_ROWS_PER_TASK = 250_000
+LEAST_NODES_PER_GROVE = 30_000
 
 
 @dataclass(frozen=True)
@@ -44,9 +38,15 @@ class TrainingSet:
     classes: int
     widest_category: int = 0
 
-    def in_tasks_of(self, rows_per_task: int) -> DataFrame:
-        """The rows in no more partitions than they can keep busy; MLlib starts a job for every pass."""
-        return self.rows.coalesce(max(math.ceil(self.size / rows_per_task), 1))
+    def fit(self, estimator: Estimator, side_by_side: int = 1) -> Model:
+        """Fit an MLlib estimator on all rows, as one of ``side_by_side`` fits that share the cluster.
+
+        Every task of a pass sends statistics for the whole model, so there are no more tasks than keep cores busy.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        useful = min(self.size / LEAST_ROWS_PER_TASK, 2 * cores / side_by_side)
+        tasks = math.ceil(max(useful, self.size / MOST_ROWS_PER_TASK, 1))
+        return estimator.setWeightCol("weight").fit(self.rows.coalesce(tasks))
 
     def one_against_rest(self, label: int) -> TrainingSet:
         """The two-class problem of telling one label from all others."""
@@ -54,22 +54,6 @@ class TrainingSet:
         return replace(self, rows=self.rows.select("id", is_label, "weight", FEATURES), classes=2)
 
 
-class Predictor(ABC):
-    """A fitted learner."""
-
-    @abstractmethod
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the estimate or the class probabilities of each row's ``features`` as the column ``name``."""
-
-    @abstractmethod
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the predictor into a new folder, for ``load_predictor``."""
-
-    def importances(self) -> np.ndarray | None:
-        """How much each entry of the vector matters, if the learner can tell."""
-        return None
-
-
 class Learner(ABC):
     """The settings of one kind of model."""
 
@@ -80,80 +64,15 @@ class Learner(ABC):
         """Learn from all training rows."""
 
 
-@dataclass(frozen=True)
-class MllibPredictor(Predictor):
-    """One MLlib model, or one two-class model per class whose probabilities are scaled to sum to 1."""
-
-    models: tuple[Model, ...]
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        if len(self.models) == 1:
-            return _with_output(self.models[0], rows, name)
-        parts = [f"{name}_{label}" for label in range(len(self.models))]
-        for model, part in zip(self.models, parts):
-            rows = _with_output(model, rows, part)
-        rows = rows.withColumn(name, F.array(*(F.col(part)[1] for part in parts))).drop(*parts)
-        rows = rows.withColumn("_total", array_sum(name))
-        even = F.lit(1 / len(self.models))
-        shares = F.transform(name, lambda chance: F.coalesce(F.try_divide(chance, "_total"), even))
-        return rows.withColumn(name, shares).drop("_total")
-
-    def coefficients(self) -> np.ndarray:
-        """The coefficients of a two-class or regression linear model."""
-        return self.models[0].coefficients.toArray()
-
-    def importances(self) -> np.ndarray | None:
-        first = self.models[0]
-        if hasattr(type(first), "featureImportances"):
-            return np.mean([model.featureImportances.toArray() for model in self.models], axis=0)
-        if isinstance(first, classification.LogisticRegressionModel):
-            return np.abs(first.coefficientMatrix.toArray()).mean(axis=0)
-        return np.abs(self.coefficients()) if hasattr(type(first), "coefficients") else None
-
-    def with_tree_spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the population deviation of the estimates of a regression forest's trees."""
-        (forest,) = self.models
-        # The forest numbers each tree's leaves in the order in which its description lists them.
-        trees = [re.findall(r"Predict: (\S+)", tree) for tree in re.split(r"\n\s*Tree \d+", forest.toDebugString)[1:]]
-        first_leaves = np.cumsum([0, *map(len, trees[:-1])])
-        estimates = rows.sparkSession.sparkContext.broadcast(np.concatenate(trees).astype(float))
-
-        @F.arrow_udf("double")
-        def spread(leaves: pa.Array) -> pa.Array:
-            return pa.array(estimates.value[as_matrix(leaves).astype(int) + first_leaves].std(axis=1))
-
-        with_leaves = forest.transform(rows, {forest.predictionCol: "", forest.leafCol: "_leaves"})
-        return with_leaves.withColumn(name, spread(vector_to_array("_leaves"))).drop("_leaves")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        run_together(spark, (partial(model.save, f"{folder}/{place}") for place, model in enumerate(self.models)))
-        manifest = {"kind": type(self.models[0]).__name__, "models": len(self.models)}
-        files.write_json(spark, f"{folder}/predictor.json", manifest)
-
-
-def _with_output(model: Model, rows: DataFrame, name: str) -> DataFrame:
-    if isinstance(model, classification.ProbabilisticClassificationModel):
-        columns = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: name}
-        return model.transform(rows, columns).withColumn(name, vector_to_array(name))
-    if isinstance(model, classification.ClassificationModel):
-        # A margin is no probability, but squashed it ranks rows and picks classes in the same way.
-        margins = model.transform(rows, {model.predictionCol: "", model.rawPredictionCol: name})
-        return margins.withColumn(name, F.transform(vector_to_array(name), lambda margin: 1 / (1 + F.exp(-margin))))
-    return model.transform(rows, {model.predictionCol: name})
-
-
 class MllibLearner(Learner):
     """A learner that is a single MLlib estimator."""
 
-    rows_per_task: ClassVar[int] = 20_000
-
     @abstractmethod
     def estimator(self, training: TrainingSet) -> Estimator:
         """The estimator with these settings."""
 
-    def fit(self, training: TrainingSet) -> MllibPredictor:
-        estimator = self.estimator(training).setWeightCol("weight")
-        return MllibPredictor((estimator.fit(training.in_tasks_of(self.rows_per_task)),))
+    def fit(self, training: TrainingSet) -> Predictor:
+        return SingleModel((training.fit(self.estimator(training)),))
 
 
 @dataclass(frozen=True)
@@ -220,17 +139,32 @@ class Tree(MllibLearner):
 
 @dataclass(frozen=True)
 class Forest(MllibLearner):
-    """A random forest. Each split tries the square root of the inputs, or a third for a regression."""
+    """A random forest. Each split tries the square root of the inputs, or a third for a regression.
+
+    Between passes MLlib handles every node of a forest in one thread. Since the trees are independent, a large
+    forest is grown as several groves side by side, each with its own seed and each from all rows.
+    """
 
     name: ClassVar[str] = "forest"
-    rows_per_task: ClassVar[int] = 2_000
     trees: int
     depth: int
     leaf_rows: int = 1
 
     def estimator(self, training: TrainingSet) -> Estimator:
         kind = classification.RandomForestClassifier if training.classes else regression.RandomForestRegressor
-        return kind(numTrees=self.trees, **_tree_settings(training, self.depth, self.leaf_rows))
+        settings = _tree_settings(training, self.depth, self.leaf_rows)
+        inputs_tried = "sqrt" if training.classes else "onethird"
+        return kind(numTrees=self.trees, featureSubsetStrategy=inputs_tried, cacheNodeIds=True, **settings)
+
+    def fit(self, training: TrainingSet) -> Groves:
+        likely_nodes = self.trees * min(2 ** (self.depth + 1), training.size / self.leaf_rows)
+        count = min(math.ceil(likely_nodes / LEAST_NODES_PER_GROVE), MAX_ACTIONS_IN_FLIGHT, self.trees)
+        groves = (
+            self.estimator(training).setNumTrees((self.trees + grove) // count).setSeed(DEFAULT_SEED + grove * 2**32)
+            for grove in range(count)
+        )
+        fits = (partial(training.fit, grove, side_by_side=count) for grove in groves)
+        return Groves(tuple(run_together(training.rows.sparkSession, fits)))
 
 
 @dataclass(frozen=True)
@@ -255,51 +189,16 @@ class Boosted(MllibLearner):
             settings |= {"validationIndicatorCol": "validates", "validationTol": 0.0}
         return kind(maxIter=self.trees, stepSize=self.rate, subsamplingRate=self.row_share, **settings)
 
-    def fit(self, training: TrainingSet) -> MllibPredictor:
+    def fit(self, training: TrainingSet) -> Predictor:
         if training.classes > 2:
             fits = (partial(self.fit, training.one_against_rest(label)) for label in range(training.classes))
-            return MllibPredictor(tuple(part.models[0] for part in run_together(training.rows.sparkSession, fits)))
+            return OneAgainstRest(tuple(part.models[0] for part in run_together(training.rows.sparkSession, fits)))
         if self.validation_share:
             validates = uniform("validation", DEFAULT_SEED, "id") < self.validation_share
             training = replace(training, rows=training.rows.withColumn("validates", validates))
         return super().fit(training)
 
 
-def vote(hits: DataFrame, classes: int) -> DataFrame:
-    """Each query's class ``shares`` and ``radius``, from nearest neighbours that carry a ``label``.
-
-    A neighbour's weight is the inverse of its distance. If any lie at distance 0, only those vote, equally.
-    """
-    on_the_spot = F.when(F.col("distance") == 0, 1.0)
-    nearness = F.try_divide(F.lit(1.0), "distance")
-
-    def share(label: int, weight: Column) -> Column:
-        return F.try_divide(F.sum(weight * (F.col("label") == label).cast("int")), F.sum(weight))
-
-    shares = (F.coalesce(share(label, on_the_spot), share(label, nearness)) for label in range(classes))
-    return hits.groupBy("query_id").agg(F.array(*shares).alias("shares"), F.max("distance").alias("radius"))
-
-
-@dataclass(frozen=True)
-class NeighboursPredictor(Predictor):
-    """The labelled training vectors, which vote on new ones."""
-
-    points: DataFrame
-    count: int
-    classes: int
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        rows = materialize(rows.withColumn("query_id", F.monotonically_increasing_id()))
-        queries = rows.select(F.col("query_id").alias("id"), vector_to_array(FEATURES).alias("vector"))
-        votes = vote(nearest_neighbours(queries, self.points, Search(self.count)), self.classes)
-        return rows.join(votes.select("query_id", F.col("shares").alias(name)), "query_id").drop("query_id")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.points.write.parquet(f"{folder}/points")
-        manifest = {"kind": Neighbours.name, "count": self.count, "classes": self.classes}
-        files.write_json(spark, f"{folder}/predictor.json", manifest)
-
-
 @dataclass(frozen=True)
 class Neighbours(Learner):
     """Classification by a distance-weighted vote of the ``count`` nearest training rows."""
@@ -309,14 +208,4 @@ class Neighbours(Learner):
 
     def fit(self, training: TrainingSet) -> Predictor:
         points = training.rows.select("id", vector_to_array(FEATURES).alias("vector"), "label")
-        return NeighboursPredictor(points, self.count, training.classes)
-
-
-def load_predictor(spark: SparkSession, folder: str) -> Predictor:
-    """Read back a saved predictor."""
-    manifest = files.read_json(spark, f"{folder}/predictor.json")
-    if manifest["kind"] == Neighbours.name:
-        return NeighboursPredictor(spark.read.parquet(f"{folder}/points"), manifest["count"], manifest["classes"])
-    kind = getattr(classification, manifest["kind"], None) or getattr(regression, manifest["kind"])
-    loads = (partial(kind.load, f"{folder}/{place}") for place in range(manifest["models"]))
-    return MllibPredictor(tuple(run_together(spark, loads)))
+        return Voters(points, self.count, training.classes)

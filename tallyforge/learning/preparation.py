@@ -18,7 +18,7 @@ from pyspark.sql.types import AtomicType
 from tallyforge.functions.bands import edges_below
 from tallyforge.functions.numeric import finite
 from tallyforge.operators.cleaning import map_columns
-from tallyforge.operators.joins import BROADCAST_BYTES, measure_bytes, salted_join
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import first_rows
 from tallyforge.operators.quantiles import column_medians, count_values, long_form
 from tallyforge.operators.schema import columns_of_type
@@ -260,10 +260,7 @@ class GroupStatistics(Step):
 
     def fit(self, rows: DataFrame) -> State:
         named = (aggregate.alias(name) for name, aggregate in self.aggregates().items())
-        groups = materialize(rows.groupBy(*self.by).agg(*named))
-        return {"groups": groups, "bytes": measure_bytes(groups)}
+        return {"groups": materialize(rows.groupBy(*self.by).agg(*named))}
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
-        if state["bytes"] <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(state["groups"]), list(self.by), "left")
-        return salted_join(rows, state["groups"], self.by, spread_by=columns_of_type(rows, AtomicType))
+        return lookup_join(rows, state["groups"], self.by, spread_by=columns_of_type(rows, AtomicType))

@@ -11,7 +11,8 @@ from pyspark.sql.types import AtomicType
 
 from tallyforge.functions.columns import recode
 from tallyforge.functions.numeric import clip, is_finite
-from tallyforge.learning.learners import Learner, Predictor, load_predictor
+from tallyforge.learning.learners import Learner
+from tallyforge.learning.predictors import Predictor, load_predictor
 from tallyforge.learning.preparation import Preparation, Step
 from tallyforge.learning.tasks import Classes, Task
 from tallyforge.learning.vectors import FEATURES
@@ -30,7 +31,8 @@ class Recipe:
     * ``key``, ``inputs`` and ``outcome`` declare, as DDL, the columns that identify a training row, those a
       prediction needs, and those only training needs. ``optional`` inputs may be absent. Where the key is not
       unique, ``identity`` names the columns that tell examples apart.
-    * ``examples`` keeps the rows to learn from and gives them their ``actual`` value.
+    * ``examples`` keeps the rows to learn from and gives them their ``actual`` value. A random fifth of them is held
+      out or, with a ``time_order``, the latest fifth.
     * ``steps`` turn the inputs into a feature vector, learning from training rows only.
     * The best of the ``candidates`` is kept, or the one named by ``keep``.
     * ``interpret`` gives further columns for scored rows; it sees the inputs and the ``carry`` columns of the steps.
@@ -51,6 +53,7 @@ class Recipe:
     candidates: tuple[Learner, ...]
     result: tuple[str, ...]
     identity: tuple[str, ...] = ()
+    time_order: tuple[str, ...] = ()
     keep: str | None = None
     interpret: Callable[[Model], Mapping[str, Column]] | None = None
     carry: tuple[str, ...] = ()

@@ -20,7 +20,7 @@ from tallyforge.learning.preparation import Preparation
 from tallyforge.learning.recipe import Model, Recipe, flat_columns
 from tallyforge.learning.tasks import Classes, Classification
 from tallyforge.learning.vectors import FEATURES
-from tallyforge.operators.sampling import split
+from tallyforge.operators.sampling import split, split_by_time
 from tallyforge.operators.schema import conform
 from tallyforge.parallel import run_together
 from tallyforge.sources.csv_files import read_csv_text, write_csv
@@ -58,6 +58,8 @@ def hold_out(recipe: Recipe, rows: DataFrame) -> DataFrame:
     """The recipe's examples among distinct input rows, with ``actual`` and ``is_test``."""
     declared = as_struct(recipe.training_schema).names
     examples = recipe.examples(conform(rows, recipe.training_schema, recipe.optional).select(*declared))
+    if recipe.time_order:
+        return materialize(split_by_time(examples, recipe.time_order))
     stratify = isinstance(recipe.task, Classification) and recipe.task.stratify
     return materialize(split(examples, recipe.example_key, ["actual"] if stratify else []))
 
@@ -69,16 +71,16 @@ def compete(recipe: Recipe, examples: DataFrame) -> Contest:
     if training_rows.isEmpty():
         raise ValueError(f"There are no labelled rows to train the {recipe.name} model on")
     preparation = Preparation.fit(recipe.steps, training_rows)
-    prepared = materialize(recipe.prepare(examples, preparation))
+    prepared = materialize(recipe.prepare(spread(examples), preparation))
     training, classes, tables = _training_set(recipe, prepared.where(~F.col("is_test")), preparation)
 
     names = [candidate.name for candidate in recipe.candidates]
     predictors = run_together(spark, (partial(candidate.fit, training) for candidate in recipe.candidates))
-    outputs = spread(prepared)
+    outputs = prepared
     for name, predictor in zip(names, predictors):
         outputs = predictor.predict(outputs, f"_by_{name}")
     together = F.struct(*(F.col(f"_by_{name}").alias(name) for name in names))
-    outputs = materialize(outputs.select(*(name for name in prepared.columns if name != FEATURES), together.alias("outputs")))
+    outputs = materialize(outputs.select(*prepared.columns, together.alias("outputs")).drop(FEATURES))
 
     tables |= recipe.task.judge(_test_predictions(recipe, outputs, classes))
     standings = tables["leaderboard"].collect()

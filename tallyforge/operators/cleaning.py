@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tallyforge.functions.columns import holds
-from tallyforge.functions.numeric import finite
+from tallyforge.functions.columns import all_of, holds
+from tallyforge.functions.numeric import finite, is_finite
 from tallyforge.functions.text import strip
 from tallyforge.operators.schema import columns_of_type
 
@@ -19,9 +19,13 @@ def map_columns(rows: DataFrame, columns: Sequence[str], change: Callable[[str],
     return rows.withColumns({name: change(name) for name in columns}) if columns else rows
 
 
+def _floating_columns(rows: DataFrame) -> list[str]:
+    return columns_of_type(rows, DoubleType) + columns_of_type(rows, FloatType)
+
+
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every floating-point column."""
-    return map_columns(rows, columns_of_type(rows, DoubleType) + columns_of_type(rows, FloatType), finite)
+    return map_columns(rows, _floating_columns(rows), finite)
 
 
 def strip_texts(rows: DataFrame) -> DataFrame:
@@ -30,8 +34,13 @@ def strip_texts(rows: DataFrame) -> DataFrame:
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
-    """The rows in which no cell is null, NaN or infinite."""
-    return null_non_finite(rows).dropna()
+    """The rows in which no cell is null, NaN or infinite.
+
+    Each column gets its own test. ``dropna`` makes a single test of all, which cannot be pushed into a scan and
+    whose planning time doubles with every column that is later renamed.
+    """
+    floating = _floating_columns(rows)
+    return rows.where(all_of(is_finite(name) if name in floating else F.col(name).isNotNull() for name in rows.columns))
 
 
 def smallest_key_of_equals(rows: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import constant_array
-from tallyforge.operators.joins import salted_join
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import number_rows
 
 # Up to this many entries, a dictionary is inlined in the plan and encoding needs no shuffle.
@@ -47,7 +47,7 @@ def encode_slots(
         codes = F.transform(F.array(*slots), lambda cell: _or_zero(F.array_position(known, cell)))
         return rows.select(key, codes.alias("codes"))
     cells = rows.select(key, F.posexplode(F.array(*slots)).alias("slot", value))
-    coded = salted_join(cells, dictionary.select(value, "code"), [value], spread_by=[key])
+    coded = lookup_join(cells, dictionary.select(value, "code"), [value], spread_by=[key])
     in_slot_order = F.sort_array(F.collect_list(F.struct("slot", _or_zero(F.col("code")).alias("code"))))
     return coded.groupBy(key).agg(in_slot_order["code"].alias("codes"))
 

@@ -29,7 +29,7 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
     return state.select(
         F.col("node").alias(node),
         F.when(rooted, F.col("above")).alias("root"),
-        F.when(rooted, F.col("steps")).alias("depth"),
+        F.when(rooted, F.col("steps")).cast("int").alias("depth"),
         F.when(rooted, F.col("reached") - 1).alias("descendants"),
         (~rooted).alias("in_loop"),
     )

@@ -6,6 +6,7 @@ when one side is an aggregate. These operators salt the key themselves, and so d
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +14,25 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnLike
 from tallyforge.functions.hashing import hash_bucket
+from tallyforge.workspace import materialize
 
-BROADCAST_BYTES = 32 * 2**20
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, as measured rather than estimated, are within the session's broadcast threshold."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    return limit > 0 and (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
-def measure_bytes(rows: DataFrame) -> int:
-    """The size of the rows written as JSON, which overstates their size in memory; for deciding on a broadcast."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[ColumnLike], how: str = "left"
+) -> DataFrame:
+    """Like ``salted_join``, but the facts are not shuffled at all if the lookup table turns out to be small."""
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(materialize(facts), lookup, on, spread_by, how)
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[ColumnLike]) -> DataFrame:
@@ -33,7 +46,7 @@ def salted_join(
     """Join facts, among which a key may be hot, to a lookup table that has few rows for each key.
 
     ``spread_by`` are fact columns that vary within a key. A lookup row is copied only for the salts that its
-    key really has, so rare keys cost no copies. ``how`` is ``left`` or ``inner``.
+    key really has, so rare keys cost no copies. The facts are read twice. ``how`` is ``left`` or ``inner``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")

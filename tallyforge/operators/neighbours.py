@@ -3,7 +3,8 @@
 The work is cut into tiles of a few thousand points and queries. A task compares one tile's vectors as a
 matrix product and emits only each query's best hits, which Spark then merges.
 
-* If either side fills only a few tiles, every query meets every point and the result is exact.
+* If the queries fit into one tile, they are broadcast and the points are scanned where they lie.
+* If either side fills only a few tiles, every query still meets every point. Both of these are exact.
 * Otherwise both sides are sorted along several randomly turned Z-order curves, and a query meets only
   the stretch of points around it on each curve (Zhang, Li and Jestes, "Efficient parallel kNN joins for
   large data in MapReduce", 2012). The work is then linear in the rows. Distances are still true, but a
@@ -13,19 +14,20 @@ matrix product and emits only each query's best hits, which Spark then merges.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.hashing import DEFAULT_SEED, draw, hash_bucket
 from tallyforge.functions.numeric import quotient
 from tallyforge.operators.matrices import as_list_array, as_matrix, squared_distances
-from tallyforge.operators.ordering import running_totals
+from tallyforge.operators.ordering import running_totals, top_rows
+from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
 TILE_ROWS = 4096
@@ -67,34 +69,43 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, search: Search) ->
     columns of the points are passed on with each hit. Ties go to the smaller id.
     """
     queries = queries.select("id", "vector")
-    point_count, query_count = points.count(), queries.count()
-    stretches = max(math.ceil(point_count / search.tile_rows), 1)
-    slices = max(math.ceil(query_count / search.tile_rows), 1)
+    query_count = queries.count()
+    if query_count <= search.tile_rows:
+        return _best_hits(_scan_points(queries, points, search), search)
+
+    point_count = points.count()
+    stretches, slices = (max(math.ceil(rows / search.tile_rows), 1) for rows in (point_count, query_count))
     if search.exact or search.metric == "dot" or min(stretches, slices) <= search.curves:
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        slices = max(slices, min(cores // stretches, query_count // QUERIES_PER_PRODUCT))
-        tiled_queries, tiled_points = _every_tile(queries, points, stretches, slices)
-        tiles = stretches * slices
-    else:
-        tiled_queries, tiled_points = _curve_tiles(queries, points, point_count, search)
-        tiles = search.curves * (stretches + slices)
-
-    carried = [name for name in points.columns if name not in ("id", "vector")]
-    hits = _search_tiles(tiled_queries, tiled_points, tiles, carried, search)
-    best = _merge(hits, ["query_id", hash_bucket(math.isqrt(stretches), "neighbour_id")], carried, search.count)
-    if math.isqrt(stretches) > 1:
-        best = _merge(best, ["query_id"], carried, search.count)
-    return best
-
-
-def _merge(hits: DataFrame, by: Sequence[Column | str], carried: Sequence[str], count: int) -> DataFrame:
-    found = F.sort_array(F.array_distinct(F.collect_list(F.struct("distance", "neighbour_id", *carried))))
-    return (
-        hits.groupBy(*by)
-        .agg(F.slice(found, 1, count).alias("found"))
-        .select("query_id", F.posexplode("found"))
-        .select("query_id", (F.col("pos") + 1).alias("rank"), "col.*")
-    )
+        hits = _search_tiles(*_every_tile(queries, points, stretches, slices), search)
+        return _best_hits(hits, search)
+
+    hits = _search_tiles(*_curve_tiles(queries, points, point_count, search), search)
+    return _best_hits(hits.repartition("query_id").distinct(), search)
+
+
+def _best_hits(hits: DataFrame, search: Search) -> DataFrame:
+    return top_rows(hits, ["query_id"], ["distance", "neighbour_id"], search.count)
+
+
+def _hit_schema(queries: DataFrame, points: DataFrame) -> StructType:
+    own = StructType().add("query_id", queries.schema["id"].dataType).add("distance", "double")
+    passed_on = points.select(F.col("id").alias("neighbour_id"), *_carried(points.columns)).schema
+    return StructType([*own, *passed_on]).toNullable()
+
+
+def _carried(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name not in ("id", "vector", *TILE)]
+
+
+def _scan_points(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
+    asked = points.sparkSession.sparkContext.broadcast(queries.toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, search.tile_rows):
+                yield from _compare(asked.value, pa.table(batch.slice(start, search.tile_rows)), search).to_batches()
+
+    return spread(points).mapInArrow(scan, _hit_schema(queries, points))
 
 
 def _every_tile(queries: DataFrame, points: DataFrame, stretches: int, slices: int) -> tuple[DataFrame, DataFrame]:
@@ -161,31 +172,28 @@ def _curve_places(points: DataFrame, search: Search) -> Column:
     return places("vector")
 
 
-def _search_tiles(
-    queries: DataFrame, points: DataFrame, tiles: int, carried: Sequence[str], search: Search
-) -> DataFrame:
-    schema = StructType().add("query_id", queries.schema["id"].dataType).add("distance", "double")
-    schema.add("neighbour_id", points.schema["id"].dataType)
-    for name in carried:
-        schema.add(name, points.schema[name].dataType)
-
-    def compare(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        stored = stored.sort_by("id")
-        query_rows, point_rows, distances = _best_pairs(asked, stored, search)
-        columns = {"query_id": asked["id"].take(query_rows), "distance": distances}
-        columns["neighbour_id"] = stored["id"].take(point_rows)
-        return pa.table({**columns, **{name: stored[name].take(point_rows) for name in carried}})
-
+def _search_tiles(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
     # Tiles are few bytes but much work, so the partitions are fixed here rather than coalesced by size.
     spark = points.sparkSession
-    wide = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
 
-    def grouped(side: DataFrame):
+    def grouped(side: DataFrame) -> GroupedData:
         # Fresh aliases keep the two sides apart when both come from the same table.
         fresh = side.select(*(F.col(name).alias(name) for name in side.columns))
-        return fresh.repartition(min(tiles, wide), *TILE).groupBy(*TILE)
+        return fresh.repartition(partitions, *TILE).groupBy(*TILE)
+
+    tiles = grouped(queries).cogroup(grouped(points))
+    return tiles.applyInArrow(lambda asked, stored: _compare(asked, stored, search), _hit_schema(queries, points))
+
 
-    return grouped(queries).cogroup(grouped(points)).applyInArrow(compare, schema)
+def _compare(asked: pa.Table, stored: pa.Table, search: Search) -> pa.Table:
+    """Each query's best hits among the points of one tile."""
+    stored = stored.sort_by("id")
+    query_rows, point_rows, distances = _best_pairs(asked, stored, search)
+    carried = _carried(stored.column_names)
+    found = stored.select(["id", *carried]).take(point_rows)
+    columns = [asked["id"].take(query_rows), distances, *found.columns]
+    return pa.table(columns, names=["query_id", "distance", "neighbour_id", *carried])
 
 
 def _best_pairs(asked: pa.Table, stored: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

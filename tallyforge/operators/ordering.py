@@ -94,7 +94,17 @@ def number_rows(
     size: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1. ``size`` names a column for the group's number of rows."""
-    return running_totals(rows, order, {name: F.lit(1)}, by, {size: name} if size else None)
+    if by:
+        return running_totals(rows, order, {name: F.lit(1)}, by, {size: name} if size else None)
+    # Without groups no window is needed: Spark's row ids count up within each sorted range.
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
+    *before, total = accumulate((count for _, _, count in ranges), initial=0)
+    shifts = [(number, earlier + 1 - first_id) for (number, first_id, _), earlier in zip(ranges, before)]
+    shifted = ranged.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift long")), "_range")
+    added = {name: F.col("_id") + F.col("_shift"), **({size: F.lit(total).cast("long")} if size else {})}
+    return shifted.withColumns(added).drop("_range", "_id", "_shift")
 
 
 def top_rows(

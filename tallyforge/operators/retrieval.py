@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnLike
 from tallyforge.functions.text import words
-from tallyforge.operators.joins import salted_join
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import top_rows
 from tallyforge.sources import files
 from tallyforge.sources.store import Versions, write_tables
@@ -59,7 +59,8 @@ class Index:
     def build(cls, documents: DataFrame) -> Index:
         """Index a table of a unique ``doc`` key and its ``tokens``."""
         counts = materialize(
-            documents.select("doc", F.size("tokens").alias("length"), F.explode_outer("tokens").alias("term"))
+            documents.withColumn("length", F.size("tokens"))
+            .select("doc", "length", F.explode_outer("tokens").alias("term"))
             .groupBy("doc", "length", "term")
             .agg(F.count("term").alias("tf"))
         )
@@ -71,7 +72,7 @@ class Index:
             .agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
             .withColumns({"bm25_idf": bm25_idf(size, df), "tfidf_idf": tfidf_idf(size, df)})
         )
-        weighted = salted_join(counts, terms.select("term", "tfidf_idf"), ["term"], spread_by=["doc"])
+        weighted = lookup_join(counts, terms.select("term", "tfidf_idf"), ["term"], spread_by=["doc"])
         norm = F.sqrt(F.coalesce(F.sum((F.col("tf") * F.col("tfidf_idf")) ** 2), F.lit(0.0)))
         measured = materialize(weighted.groupBy("doc", "length").agg(norm.alias("norm")))
         postings = counts.where(F.col("term").isNotNull()).join(measured.select("doc", "norm"), "doc")
@@ -147,9 +148,9 @@ def _contenders(index: Index, queries: DataFrame, per_term: Column, ranking: Ran
     each_query = asked.where("leads").select("query", "query_norm")
     # A common term is a hot key on the larger side, so that is the side to spread.
     if each_query.count() <= index.size:
-        shared = salted_join(index.postings, known, ["term"], spread_by=["doc"], how="inner")
+        shared = lookup_join(index.postings, known, ["term"], spread_by=["doc"], how="inner")
     else:
-        shared = salted_join(known, index.postings, ["term"], spread_by=["query"], how="inner")
+        shared = lookup_join(known, index.postings, ["term"], spread_by=["query"], how="inner")
     matches = shared.select("query", "query_norm", "doc", "norm", per_term.alias("part"))
     fillers = each_query.select("*", F.inline(_tie_winners(index, ranking)), F.lit(0.0).alias("part"))
     return (
@@ -161,13 +162,13 @@ def _contenders(index: Index, queries: DataFrame, per_term: Column, ranking: Ran
 
 def _query_terms(index: Index, queries: DataFrame) -> DataFrame:
     """How often each query ``asked`` for each term, with the term's weights. One row of each query ``leads``."""
-    tokens = queries.select("query", F.explode_outer("tokens").alias("term"))
-    counts = materialize(tokens.groupBy("query", "term").agg(F.count("*").alias("asked")))
+    tokens = queries.repartition("query").select("query", F.explode_outer("tokens").alias("term"))
+    counts = tokens.groupBy("query", "term").agg(F.count("*").alias("asked"))
     weights = index.terms.select("term", "bm25_idf", "tfidf_idf")
     # A query's terms come from a single text, so this window is no larger than one input row.
     own_terms = Window.partitionBy("query")
     squares = F.sum((F.col("asked") * F.col("tfidf_idf")) ** 2).over(own_terms)
-    return salted_join(counts, weights, ["term"], spread_by=["query"]).withColumns(
+    return lookup_join(counts, weights, ["term"], spread_by=["query"]).withColumns(
         {
             "query_norm": F.sqrt(F.coalesce(squares, F.lit(0.0))),
             "leads": F.row_number().over(own_terms.orderBy("term")) == 1,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnLike, as_column
 from tallyforge.functions.numeric import finite, is_finite
-from tallyforge.operators.joins import salted_join
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.quantiles import QUARTILES, count_values, long_form, quantiles_of_counts
 from tallyforge.sources.tables import small_table
 from tallyforge.workspace import materialize
@@ -102,7 +102,7 @@ def box_stats(rows: DataFrame, value: str, by: str) -> DataFrame:
     low, high = (F.round(fence, 6) for fence in fences(F.col("q1"), F.col("q3")))
     inside = F.col("value").between(low, high)
     return (
-        salted_join(counts, quartiles, [by], spread_by=["value"], how="inner")
+        lookup_join(counts, quartiles, [by], spread_by=["value"], how="inner")
         .groupBy(by, "q1", "median", "q3")
         .agg(
             F.sum("frequency").alias("size"),
@@ -110,6 +110,7 @@ def box_stats(rows: DataFrame, value: str, by: str) -> DataFrame:
             F.max(F.when(inside, F.col("value"))).alias("high_whisker"),
             F.sum(F.when(inside, 0).otherwise(F.col("frequency"))).alias("outliers"),
         )
+        .select(by, "size", "q1", "median", "q3", "low_whisker", "high_whisker", "outliers")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.columns import holds
 from tallyforge.functions.json_text import json_object, without_code_fence
 from tallyforge.functions.text import blank_to_null, fold
@@ -52,6 +53,7 @@ def record_triage(emails: DataFrame, root: str) -> DataFrame:
     return history.read()
 
 
+@job
 def email_triage_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The numbered history of all non-blank e-mails with their parsed triage answers."""
     emails = messages_of(spark, data_dir, "email", "user_id", "sent_at", "body", "triage_reply")
@@ -100,6 +102,7 @@ def list_folders(emails: DataFrame) -> DataFrame:
     return number_rows(filed, newest_first, ["user_id", "folder"], size="folder_size").drop("sent_at")
 
 
+@job
 def mailbox_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the logged star, trash and delete requests, store the e-mails and the refusals, and list the folders."""
     emails = read_table(spark, data_dir, "messages").where(F.col("channel") == "email")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.text import first_contained, or_empty, strip
 from tallyforge.sources.store import AppendTable
 from tallyforge.sources.tables import read_once
@@ -29,6 +30,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+@job
 def office_request_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route every scheduling and insight request, and append new insights to the insight table."""
     routed = materialize(route_requests(read_once(spark, data_dir, "assistant_requests", "app", "command")))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.text import contains_any, has_phrase, words
+from tallyforge.catalog import job
+from tallyforge.functions.text import contains_any, has_phrase, is_listed, words
 from tallyforge.plans.content.messages import messages_of
 from tallyforge.sources.store import AppendTable
+from tallyforge.sources.tables import spread
 from tallyforge.workspace import output_folder
 
 # Fragments that raise a flag wherever they occur in the lower-cased text.
@@ -38,6 +40,7 @@ def triage(messages: DataFrame) -> DataFrame:
     return read.withColumns(findings).drop("_lowered", "_tokens")
 
 
+@job
 def support_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag and route every support message, and append newly escalated ones to the escalation table."""
     triaged = triage(messages_of(spark, data_dir, "support", "user_id", "body"))
@@ -46,3 +49,12 @@ def support_triage(spark: SparkSession, data_dir: str, output_dir: str | None =
     fresh = escalations.not_yet_stored(flagged, ["message_id"]).withColumn("escalated_at", F.current_timestamp())
     escalations.append_numbered(fresh, "escalation_id", ["message_id"])
     return triaged.drop("user_id", "body")
+
+
+@job
+def support_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the support messages, in how many it occurs, and whether it is on the negative list."""
+    messages = spread(messages_of(spark, data_dir, "support", "body"))
+    occurrences = messages.select(F.explode(F.array_distinct(words("body"))).alias("word"))
+    polarity = F.when(is_listed(F.col("word"), NEGATIVE_PHRASES), "negative").otherwise("positive")
+    return occurrences.groupBy("word").agg(F.count("*").alias("messages")).withColumn("polarity", polarity)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyforge.catalog import job
 from tallyforge.functions.bands import chunk_number, edges_below, rank_bin, tier, width_bin
 from tallyforge.learning.preparation import Derive, Impute, ImputeText, Preparation, Scale
 from tallyforge.operators import statistics
@@ -23,6 +24,7 @@ from tallyforge.workspace import materialize, output_folder
 MEASURES = (*ACCOUNT_COLUMNS, "age")
 
 
+@job
 def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit the account measures over all rows as delivered, and store column examples and text value counts."""
     rows = read_table(spark, data_dir, "bank_customers")
@@ -60,6 +62,7 @@ def load_fill_and_scale(spark: SparkSession, output_dir: str) -> Preparation:
     return Preparation.load(spark, Versions(spark, output_dir).latest("set of statistics"), FILL_AND_SCALE)
 
 
+@job
 def impute_and_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill income, balance and profession by mean, median and commonest value, scale them, and save the statistics."""
     customers = materialize(accounts(spark, data_dir, ["annual_income", "account_balance", "profession"]))
@@ -72,6 +75,7 @@ def impute_and_scale(spark: SparkSession, data_dir: str, output_dir: str | None
     return scaled.withColumn("income_z", F.when(at_mean, 0.0).otherwise(F.col("income_z"))).drop("was_filled")
 
 
+@job
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag balances outside the middle half, and loans far above the mean or beyond the interquartile fences."""
     columns = ["account_balance", "loan_amount"]
@@ -87,6 +91,7 @@ def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def balance_ranks_and_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the customers by balance with a running total, and bin them by rank, by quartile and by equal width."""
     balance = F.col("account_balance")
@@ -111,6 +116,7 @@ def balance_ranks_and_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate every pair of account measures, and rank the features of each target by absolute correlation."""
     relations = statistics.pairwise_relations(accounts(spark, data_dir, MEASURES), MEASURES)

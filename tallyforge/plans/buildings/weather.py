@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.columns import first_match, recode
 from tallyforge.functions.dates import season
 from tallyforge.functions.numeric import clip, is_finite
 from tallyforge.learning import metrics
 from tallyforge.learning.balancing import classification_set, regression_set
-from tallyforge.learning.learners import Forest, MllibPredictor, load_predictor
+from tallyforge.learning.learners import Forest
+from tallyforge.learning.predictors import Groves, load_predictor
 from tallyforge.learning.preparation import Derive, Impute, ImputeText, Preparation, Scale
 from tallyforge.learning.tasks import Oversampling
 from tallyforge.learning.vectors import FEATURES, Assemble
@@ -39,6 +41,7 @@ def rule_of_thumb_outlook() -> Column:
     return first_match([(F.col("rainfall") > 5, "Rainy"), (F.col("humidity") > 80, "Overcast")], "Sunny")
 
 
+@job
 def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge the rule of thumb against the observed outlook, per class and on average; stores the confusion matrix."""
     readings = read_once(spark, data_dir, "site_readings", "humidity", "weather.rainfall", "weather.outlook")
@@ -83,7 +86,7 @@ class WeatherModel:
     """The shared preparation and, by the name of its estimate, each target's own preparation and forest."""
 
     shared: Preparation
-    forests: Mapping[str, tuple[Preparation, MllibPredictor]]
+    forests: Mapping[str, tuple[Preparation, Groves]]
 
     def score(self, observations: DataFrame) -> DataFrame:
         """Add the three estimates, the verdict on play, and how far the trees disagree about it."""
@@ -106,9 +109,10 @@ class WeatherModel:
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder."""
         self.shared.save(spark, f"{folder}/preparation")
-        for estimate, (own, _) in self.forests.items():
-            own.save(spark, f"{folder}/{estimate}/preparation")
-        saves = (partial(forest.save, spark, f"{folder}/{name}/predictor") for name, (_, forest) in self.forests.items())
+        saves = []
+        for estimate, (own, forest) in self.forests.items():
+            saves.append(partial(own.save, spark, f"{folder}/{estimate}/preparation"))
+            saves.append(partial(forest.save, spark, f"{folder}/{estimate}/predictor"))
         run_together(spark, saves)
 
     @classmethod
@@ -129,7 +133,7 @@ def _prepared(observations: DataFrame, shared: Preparation) -> DataFrame:
     return shared.apply(observations.select(F.struct("*").alias("given"), "read_at", *NUMBERS, *OBSERVED_CATEGORIES))
 
 
-def _fit_target(target: Target, training_rows: DataFrame) -> tuple[Preparation, MllibPredictor]:
+def _fit_target(target: Target, training_rows: DataFrame) -> tuple[Preparation, Groves]:
     own = Preparation.fit(target.steps, training_rows)
     label = F.col("given")[target.column].cast("double").alias("label")
     rows = own.apply(training_rows).select(F.col("given.reading_id").alias("id"), label, FEATURES)
@@ -161,12 +165,14 @@ def _reports(scored: DataFrame, model: WeatherModel, targets: Sequence[Target])
     }
 
 
-def train_weather(observations: DataFrame, output_dir: str | None = None, targets: Sequence[Target] = TARGETS) -> DataFrame:
+def train_weather(
+    observations: DataFrame, output_dir: str | None = None, targets: Sequence[Target] = TARGETS
+) -> DataFrame:
     """Fit the forests on one split of distinct observations, publish them with reports, and score every example."""
     spark = observations.sparkSession
     known = is_finite("temperature") & is_finite("rainfall") & F.col("play").isin(*PLAY_CLASSES)
-    examples = conform(observations, TRAINING_SCHEMA).where(known).withColumn("actual_play", recode("play", PLAY_CLASSES))
-    examples = materialize(split(examples, ["reading_id"]))
+    examples = conform(observations, TRAINING_SCHEMA).where(known)
+    examples = materialize(split(examples.withColumn("actual_play", recode("play", PLAY_CLASSES)), ["reading_id"]))
     training_rows = examples.where(~F.col("is_test"))
     shared = Preparation.fit(SHARED_STEPS, training_rows)
     prepared = materialize(_prepared(training_rows, shared))
@@ -189,6 +195,7 @@ def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_once(spark, data_dir, "site_readings", "read_at", "temperature", "humidity", "weather.*")
 
 
+@job
 def weather_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate fitness for outdoor play with a range, temperature and rainfall, each by its own forest."""
     return train_weather(weather_observations(spark, data_dir), output_dir).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.arrays import is_complete_vector
 from tallyforge.learning.clustering import centroids, davies_bouldin, silhouettes
 from tallyforge.operators.neighbours import Search, nearest_neighbours
@@ -25,6 +26,7 @@ def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(complete.select(F.col("vec_id").alias("id"), vector, "label"))
 
 
+@job
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each label's mean vector, exactly the three best embeddings by dot product and the five nearest.
 
@@ -46,6 +48,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, [lambda: best("dot", 3, 0), lambda: best("distance", 5, 1)]))
 
 
+@job
 def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near others for every stored vector. A small store is searched exactly, a large one in linear time."""
     stored = stored_vectors(spark, data_dir).drop("label")
@@ -53,6 +56,7 @@ def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.selectExpr("query_id AS vec_id", "rank", "neighbour_id", "distance")
 
 
+@job
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the labels cluster the embeddings: the exact Davies-Bouldin index and the estimated silhouette."""
     points = stored_vectors(spark, data_dir).dropna().withColumnRenamed("label", "cluster")

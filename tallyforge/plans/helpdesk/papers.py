@@ -7,6 +7,7 @@ from xml.etree import ElementTree
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.operators.user_code import apply_to_values
 from tallyforge.sources.store import AppendTable, publish_tables
 from tallyforge.sources.text_files import read_folder, read_stored_files
@@ -15,7 +16,9 @@ from tallyforge.workspace import materialize, output_folder
 FOLDER = "feeds"
 ATOM = {"": "http://www.w3.org/2005/Atom"}
 ENTRIES_TYPE = "array<struct<title string, summary string, link string, authors array<string>>>"
-PAPER_SCHEMA = "file_path string, entry_no int, title string, summary string, link string, authors string, author_count int"
+PAPER_SCHEMA = (
+    "file_path string, entry_no int, title string, summary string, link string, authors string, author_count int"
+)
 
 
 def _entries(feed: str) -> list[dict]:
@@ -62,6 +65,7 @@ def load_papers(files: DataFrame, output_dir: str | None = None) -> DataFrame:
     return papers_of(feeds)
 
 
+@job
 def paper_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Title, summary, link and authors of every entry of the well-formed stored feeds."""
     return load_papers(read_stored_files(spark, data_dir, FOLDER), output_dir)

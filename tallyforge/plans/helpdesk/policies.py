@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.text import blank_to_null
-from tallyforge.operators.joins import salted_join
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.retrieval import Index, Ranking, search_tfidf, search_tokens
 from tallyforge.plans.content.messages import messages_of
 from tallyforge.sources.store import AppendTable
@@ -30,6 +31,7 @@ def policy_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_sections(read_stored_files(spark, data_dir, "policies"))
 
 
+@job
 def policy_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The handbooks' sections. Those that the policy store does not hold yet are appended to it."""
     sections = materialize(policy_sections(spark, data_dir))
@@ -43,16 +45,17 @@ def attach_context(emails: DataFrame, sections: DataFrame, ranking: Ranking = CO
     chunks = materialize(sections.select(F.struct("file_path", "chunk_no").alias("doc"), "text"))
     index = Index.build(chunks.select("doc", search_tokens("text").alias("tokens")))
     questions = emails.select(F.col("message_id").alias("query"), search_tokens("body").alias("tokens"))
-    hits = materialize(search_tfidf(index, questions, ranking))
+    hits = search_tfidf(index, questions, ranking)
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
     contexts = (
-        salted_join(hits, chunks, ["doc"], spread_by=["query"], how="inner")
+        lookup_join(hits, chunks, ["doc"], spread_by=["query"], how="inner")
         .groupBy(F.col("query").alias("message_id"))
         .agg(F.max("score").alias("best_score"), F.array_join(in_rank_order, "\n\n").alias("context"))
     )
-    return emails.select("message_id").join(contexts, "message_id", "left")
+    return contexts if index.size else emails.select("message_id").join(contexts, "message_id", "left")
 
 
+@job
 def policy_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two policy sections most relevant to each e-mail, as context for a reply."""
     return attach_context(spread(messages_of(spark, data_dir, "email", "body")), policy_sections(spark, data_dir))

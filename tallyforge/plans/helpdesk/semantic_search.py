@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.operators.neighbours import Search, nearest_neighbours
 from tallyforge.operators.user_code import Encoder, embed_texts
 from tallyforge.parallel import run_together
@@ -78,6 +79,7 @@ def search_embeddings(
     )
 
 
+@job
 def semantic_text_search(
     spark: SparkSession,
     data_dir: str,

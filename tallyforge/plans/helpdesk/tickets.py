@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.json_text import json_object
 from tallyforge.functions.text import or_empty
 from tallyforge.operators.cleaning import with_computed_once
@@ -50,6 +51,7 @@ def load_tickets(files: DataFrame, output_dir: str | None = None) -> DataFrame:
     )
 
 
+@job
 def ticket_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A row for each readable stored ticket file; a missing id is the file's name and missing text is empty."""
     return load_tickets(read_stored_files(spark, data_dir, FOLDER), output_dir)
@@ -74,6 +76,7 @@ def _build_index(tickets: DataFrame) -> Index:
     return Index.build(tickets.select("doc", search_tokens("text").alias("tokens")))
 
 
+@job
 def ticket_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the search index, replacing an earlier one, and return its terms with their weights."""
     index = _build_index(ticket_texts(spark, data_dir))
@@ -88,6 +91,7 @@ def logged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordings.where(F.col("query") != "").withColumn("tokens", F.split("query", " "))
 
 
+@job
 def ticket_search_bm25(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The five best tickets by BM25 for every logged search, from the index in ``index_dir`` or a fresh one."""
     tickets = materialize(ticket_texts(spark, data_dir))
@@ -97,6 +101,7 @@ def ticket_search_bm25(spark: SparkSession, data_dir: str, index_dir: str | None
     return titled.selectExpr("query", "rank", "doc AS file_path", "score", "title")
 
 
+@job
 def ticket_search_tfidf(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """The five best tickets for every logged search by TF-IDF cosine, and the five nearest by distance."""
     index = Index.load(spark, index_dir) if index_dir else _build_index(ticket_texts(spark, data_dir))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.bands import trend
 from tallyforge.functions.dates import hour_start
 from tallyforge.functions.numeric import is_finite
@@ -66,6 +68,16 @@ STOCK_PRICE = Recipe(
 )
 
 
+@job
 def stock_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the target price of each hour with the best of three models, with a range and a trend label."""
     return run_recipe(STOCK_PRICE, spark, data_dir, output_dir)
+
+
+STOCK_PRICE_BACKTEST = replace(STOCK_PRICE, name="stock_price_backtest", time_order=("hour_start",))
+
+
+@job
+def stock_price_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``stock_price_model`` judged on the latest fifth of the hours, where a random split would flatter it."""
+    return run_recipe(STOCK_PRICE_BACKTEST, spark, data_dir, output_dir)

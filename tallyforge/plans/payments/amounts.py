@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.catalog import job
 from tallyforge.functions.hashing import DEFAULT_SEED
 from tallyforge.operators.quantiles import estimated_percentiles
 from tallyforge.operators.sampling import sample
@@ -15,6 +16,7 @@ HISTOGRAM_BINS = 30
 PERCENTILES = (20, 25, 50, 75, 80)
 
 
+@job
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of payment amounts, with a smoothed density at each bin's midpoint."""
     amounts = read_once(spark, data_dir, "card_payments", "amount")
@@ -22,12 +24,14 @@ def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.selectExpr("bin", "midpoint", "frequency AS payments", "round(density, 12) AS density")
 
 
+@job
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of the amounts of fraudulent and of honest payments."""
     boxes = box_stats(read_once(spark, data_dir, "card_payments", "is_fraud", "amount"), "amount", "is_fraud")
-    return boxes.selectExpr("is_fraud", "size AS payments", "q1", "median", "q3", "low_whisker", "high_whisker", "outliers")
+    return boxes.withColumnRenamed("size", "payments")
 
 
+@job
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the amounts in each category, from a one-pass sketch."""
     payments = read_once(spark, data_dir, "card_payments", "category", "amount").fillna({"category": OTHERS})
@@ -35,6 +39,7 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.selectExpr("category", "percentile", "size AS payments", "amount")
 
 
+@job
 def repeatable_sample(spark: SparkSession, data_dir: str, count: int = 30_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """A random sample of exactly ``count`` payments in shuffled order, the same for the same seed."""
     payments = read_table(spark, data_dir, "card_payments").select("payment_id", "category")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.arrays import array_sum
 from tallyforge.functions.columns import first_match
 from tallyforge.functions.dates import weekday_name, year_month
@@ -31,6 +32,7 @@ def _expenses(spark: SparkSession, data_dir: str, detail: str) -> DataFrame:
     return only_expenses(read_once(spark, data_dir, "card_payments", "customer_id", "paid_at", "amount", detail))
 
 
+@job
 def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's total, largest expense, commonest category with its share of the total, and Sunday spend."""
     per_category = (
@@ -55,6 +57,18 @@ def expense_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def expense_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer spent in each category, and the percentage of their total that this is."""
+    per_category = (
+        _expenses(spark, data_dir, "category")
+        .groupBy("customer_id", F.coalesce("category", F.lit(OTHERS)).alias("category"))
+        .agg(F.count("*").alias("expenses"), cents(F.sum("amount")).alias("total"))
+    )
+    customer_total = cents(F.sum("total").over(Window.partitionBy("customer_id")))
+    return per_category.withColumn("share_pct", F.try_divide(100 * F.col("total"), customer_total))
+
+
 def save_snapshot(expenses: DataFrame, root: str) -> None:
     """Replace the snapshot: one JSON record per customer, mapping each month and category to its sum."""
     category = F.coalesce("category", F.lit(OTHERS)).alias("category")
@@ -79,6 +93,7 @@ def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.json(versions.latest(), SNAPSHOT_SCHEMA, mode="FAILFAST")
 
 
+@job
 def expense_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the nested spending snapshot, and read it back as a row per customer and month, a column per category."""
     root = output_folder(spark, "expense_snapshot", output_dir)
@@ -92,9 +107,11 @@ def expense_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@job
 def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on a costly latest batch of expenses, and tell whether total spending is within, near or over income."""
-    per_batch = _expenses(spark, data_dir, "batch_no").groupBy("customer_id", "batch_no").agg(F.sum("amount").alias("sum"))
+    expenses = _expenses(spark, data_dir, "batch_no")
+    per_batch = expenses.groupBy("customer_id", "batch_no").agg(F.sum("amount").alias("sum"))
     spending = per_batch.groupBy("customer_id").agg(
         F.max("batch_no").alias("latest_batch"),
         cents(F.max_by("sum", "batch_no")).alias("latest_total"),

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.bands import edges_below
 from tallyforge.functions.dates import epoch_seconds
 from tallyforge.operators.changes import PUT, latest_per_key, merge, upsert
@@ -96,6 +97,7 @@ def replay_in_loads(requests: DataFrame, apply: Callable[[DataFrame], None], loa
         apply(timed.where(edges_below(clock, period_ends[:-1]) == number))
 
 
+@job
 def inventory_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored inventory after every logged put has inserted or replaced its product, load by load."""
     inventory = Inventory(spark, output_folder(spark, "inventory_upsert", output_dir))
@@ -103,6 +105,7 @@ def inventory_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     return inventory.products.read()
 
 
+@job
 def inventory_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored inventory after all logged puts, patches and removals, load by load."""
     inventory = Inventory(spark, output_folder(spark, "inventory_merge", output_dir))
@@ -110,6 +113,7 @@ def inventory_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return inventory.products.read()
 
 
+@job
 def inventory_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, units, stock value, low stock and recent additions per category, as of each product's last put."""
     return run_select(STOCK_BY_CATEGORY, {"inventory": _last_puts(inventory_requests(spark, data_dir))}, STOCK_LIMITS)

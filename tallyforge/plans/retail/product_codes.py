@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.operators.dictionary import build_dictionary, unseen_code
 from tallyforge.sources.store import publish_tables
 from tallyforge.sources.tables import read_table
@@ -16,6 +17,7 @@ FITTED_BEFORE = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 UNSEEN_POLICIES = ("zero", "middle", "minus_one")
 
 
+@job
 def category_encoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, before: datetime.datetime = FITTED_BEFORE
 ) -> DataFrame:

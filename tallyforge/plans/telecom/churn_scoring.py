@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.bands import risk_tier
 from tallyforge.functions.columns import recode
 from tallyforge.functions.numeric import parse_number
@@ -71,6 +72,7 @@ def score_upload(
     return scored
 
 
+@job
 def churn_batch_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

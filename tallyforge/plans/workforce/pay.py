@@ -7,8 +7,9 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.operators.changes import is_close, presence
-from tallyforge.operators.joins import salted_join
+from tallyforge.operators.joins import lookup_join, salted_join
 from tallyforge.operators.ordering import number_rows, top_rows
 from tallyforge.operators.series import with_nearby_rows
 from tallyforge.plans.workforce.history import (
@@ -28,6 +29,7 @@ TOP_EARNERS = 5
 SALARY_TOLERANCE = {"absolute": 2.0, "relative": 1e-5}
 
 
+@job
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's salary periods in order, with the neighbouring, first and last salaries and the raise."""
     periods = staff_history(spark, data_dir).where(is_kind("salary")).distinct()
@@ -58,6 +60,7 @@ def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def salaries_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose top salary beats the mean of a department they worked in, and how it compares company-wide."""
     history = staff_history(spark, data_dir)
@@ -67,7 +70,7 @@ def salaries_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     means = members.groupBy("dept_no").agg(mean_salary().alias("dept_mean"))
     top_salary = F.col("top_salary")
     return (
-        salted_join(members, means, ["dept_no"], spread_by=["emp_no"], how="inner")
+        lookup_join(members, means, ["dept_no"], spread_by=["emp_no"], how="inner")
         .where(top_salary > F.col("dept_mean"))
         .join(employees(spark, data_dir), "emp_no", "left_semi")
         .select(
@@ -81,6 +84,7 @@ def salaries_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-paid current employees of the company and of each department, with plain and dense ranks."""
     facts = current_facts(staff_history(spark, data_dir), "dept", "salary")
@@ -99,6 +103,7 @@ def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def staff_snapshot_diff(
     spark: SparkSession,
     data_dir: str,

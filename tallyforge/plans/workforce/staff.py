@@ -7,10 +7,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.columns import holds
 from tallyforge.functions.dates import whole_years
 from tallyforge.operators.hierarchy import walk_hierarchy
-from tallyforge.operators.joins import salted_join
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import number_rows
 from tallyforge.plans.workforce.history import (
     current_facts,
@@ -24,7 +25,7 @@ from tallyforge.plans.workforce.history import (
 )
 from tallyforge.sources.store import publish_tables
 from tallyforge.sources.tables import read_table
-from tallyforge.workspace import materialize, output_folder
+from tallyforge.workspace import output_folder
 
 # The day on which the staff table was exported.
 EXPORTED_ON = datetime.date(2025, 1, 1)
@@ -37,6 +38,7 @@ def employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employees")
 
 
+@job
 def employee_directory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime.date = EXPORTED_ON
 ) -> DataFrame:
@@ -60,19 +62,21 @@ def employee_directory(
     )
 
 
+@job
 def current_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current department, title, salary and manager of every employee who has a current department."""
     history = staff_history(spark, data_dir)
     posts = (
         current_facts(history, "dept", "title", "salary")
         .where(F.col("dept").isNotNull())
-        .select("emp_no", "dept.dept_no", "title.title", "salary.salary", F.col("salary.from_date").alias("salary_since"))
+        .selectExpr("emp_no", "dept.dept_no", "title.title", "salary.salary", "salary.from_date AS salary_since")
     )
-    staff = materialize(employees(spark, data_dir).select("emp_no", "first_name", "last_name").join(posts, "emp_no"))
+    staff = employees(spark, data_dir).select("emp_no", "first_name", "last_name").join(posts, "emp_no")
     managers = history.where(is_kind("manager")).groupBy("dept_no").agg(current_manager().alias("manager_no"))
-    return salted_join(staff, managers, ["dept_no"], spread_by=["emp_no"]).select(*staff.columns, "manager_no")
+    return lookup_join(staff, managers, ["dept_no"], spread_by=["emp_no"]).select(*staff.columns, "manager_no")
 
 
+@job
 def career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's departments and titles over time, and whether they never managed or have no salary."""
     title = F.when(is_kind("title"), F.col("title"))
@@ -105,6 +109,7 @@ def career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's current staff and their mean salary ever, and its managers, also if it has no staff."""
     history = staff_history(spark, data_dir)
@@ -135,21 +140,23 @@ def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def hired_before_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who were hired before someone who ever managed a department that they ever worked in."""
     history = staff_history(spark, data_dir)
     hired = employees(spark, data_dir).select("emp_no", "hire_date").dropna()
-    staff = materialize(postings(history, "dept").join(hired, "emp_no"))
+    staff = postings(history, "dept").join(hired, "emp_no")
     managers = postings(history, "manager").join(hired, "emp_no")
     managers = managers.withColumnsRenamed({"emp_no": "manager_no", "hire_date": "manager_hire_date"})
     return (
-        salted_join(staff, managers, ["dept_no"], spread_by=["emp_no"], how="inner")
+        lookup_join(staff, managers, ["dept_no"], spread_by=["emp_no"], how="inner")
         .where(F.col("hire_date") < F.col("manager_hire_date"))
         .select("emp_no", "manager_no", "dept_no", "hire_date", "manager_hire_date")
     )
 
 
+@job
 def reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's top superior, steps below them and number of subordinates, unless the chain is a loop."""
     chains = walk_hierarchy(employees(spark, data_dir), "emp_no", "reports_to")
-    return chains.selectExpr("emp_no", "root AS root_no", "int(depth) AS depth", "descendants AS subordinates", "in_loop")
+    return chains.withColumnsRenamed({"root": "root_no", "descendants": "subordinates"})

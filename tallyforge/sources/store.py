@@ -87,9 +87,9 @@ class SnapshotTable(_Table):
 class AppendTable(_Table):
     """A table that only grows. It is empty until first written."""
 
-    def read(self) -> DataFrame:
-        """The rows of all writes."""
-        return self._read(list(self.versions.published().values()))
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of all writes, or of those numbered ``since`` or higher."""
+        return self._read([folder for number, folder in self.versions.published().items() if number >= since])
 
     def not_yet_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold, so that rerunning a job appends nothing twice."""

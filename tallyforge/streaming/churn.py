@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.catalog import job
 from tallyforge.learning.recipe import Model
 from tallyforge.learning.training import ensure_trained
 from tallyforge.plans.telecom.churn import CHURN
@@ -31,6 +32,7 @@ def start_churn_scoring(
     return [start_appending(scored, root, "scored", trigger), start_appending(rejected, root, "rejected", trigger)]
 
 
+@job
 def churn_stream_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.catalog import job
 from tallyforge.functions.text import words
 from tallyforge.streaming.runner import (
     UNTIL_IDLE,
@@ -28,7 +29,7 @@ def user_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def start_user_history(messages: DataFrame, root: str, trigger: Trigger = UNTIL_IDLE) -> list[StreamingQuery]:
-    """Append support messages to ``<root>/history`` and update ``user_table``, whose state has a fixed size per user."""
+    """Append support messages to ``<root>/history`` and update ``user_table``, which keeps one row per user."""
     counted = messages.where(F.col("channel") == "support").drop("channel").withColumn("words", F.size(words("body")))
     last = F.max_by(F.struct("message_id", "body"), F.struct("sent_at", "message_id"))
     users = counted.groupBy("user_id").agg(
@@ -44,6 +45,7 @@ def start_user_history(messages: DataFrame, root: str, trigger: Trigger = UNTIL_
     ]
 
 
+@job
 def stream_user_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each support user's number of messages and words, first time and last message after streaming all messages."""
     root = output_folder(spark, "stream_user_history", output_dir)

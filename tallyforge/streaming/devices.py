@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.catalog import job
 from tallyforge.functions.columns import first_match
 from tallyforge.streaming.runner import UNTIL_IDLE, KeyedTable, Trigger, finish, replay_table, start_batches
 from tallyforge.workspace import output_folder
@@ -52,6 +53,7 @@ def start_device_state(requests: DataFrame, root: str, trigger: Trigger = UNTIL_
     return [start_batches(states, table.update, f"{root}/checkpoints/devices", trigger)]
 
 
+@job
 def stream_device_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each device's state after streaming all commands, with an estimate of its home's energy use."""
     root = output_folder(spark, "stream_device_state", output_dir)

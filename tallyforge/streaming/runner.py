@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyforge.operators.changes import latest_per_key
+from tallyforge.operators.changes import latest_per_key, upsert
 from tallyforge.sources.store import AppendTable, Versions
 from tallyforge.sources.tables import as_struct, read_table, table_path
+from tallyforge.workspace import materialize
 
 Trigger = Mapping[str, object]
 # Work through everything that has arrived, then stop. Use ``{"processingTime": "1 minute"}`` to keep running.
@@ -70,20 +71,29 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
 
 
 class KeyedTable:
-    """A stored table with one current row per key. An update writes only the rows that changed."""
+    """A stored table with one current row per key.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+    An update writes only the rows that changed. Every ``rewrite_every``-th batch writes all rows, so that a
+    reader never has to go further back than that.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], rewrite_every: int = 50):
         self.keys = keys
+        self.rewrite_every = rewrite_every
         self.changes = AppendTable(spark, root, f"{schema}, batch long")
 
     def update(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's new and changed rows. A batch that is delivered again is stored once."""
-        if batch in self.changes.versions.published():
+        published = self.changes.versions.published()
+        if batch in published:
             # A stateful query commits its state only when all rows of the batch are read.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.changes.append(rows.withColumn("batch", F.lit(batch)), batch)
+            return
+        if published and batch % self.rewrite_every == 0:
+            rows = upsert(self.read(), materialize(rows), self.keys)
+        self.changes.append(rows.withColumn("batch", F.lit(batch)), batch)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return latest_per_key(self.changes.read(), self.keys, ["batch"]).drop("batch")
+        rewrites = (batch for batch in self.changes.versions.published() if batch % self.rewrite_every == 0)
+        return latest_per_key(self.changes.read(since=max(rewrites, default=0)), self.keys, ["batch"]).drop("batch")

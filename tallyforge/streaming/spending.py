@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.catalog import job
 from tallyforge.functions.dates import year_month
 from tallyforge.functions.numeric import cents
 from tallyforge.plans.payments.expenses import SPEND_LIMIT, only_expenses
@@ -36,6 +37,7 @@ def start_spend_alerts(
     return [start_batches(totals, table.update, f"{root}/checkpoints/totals", trigger)]
 
 
+@job
 def stream_spend_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's spend per month, with an alert above the limit, after streaming all card payments."""
     root = output_folder(spark, "stream_spend_alerts", output_dir)

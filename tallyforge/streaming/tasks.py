@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.catalog import job
 from tallyforge.functions.columns import recode
 from tallyforge.functions.dates import seconds_between
 from tallyforge.operators.joins import salted_join
@@ -33,7 +34,8 @@ def summarise_tasks(reports: DataFrame) -> DataFrame:
         F.max(F.when(command == START, F.col("ts"))).alias("started_at"),
         F.max(F.when(command.isin(*ENDINGS), moment)).alias("ending"),
     )
-    starts = salted_join(reports.where(command == START), tasks.select("task_id", "ending"), ["task_id"], ["request_id"])
+    endings = tasks.select("task_id", "ending")
+    starts = salted_join(reports.where(command == START), endings, ["task_id"], spread_by=["request_id"])
     closed_runs = starts.where(moment < F.col("ending")).groupBy("task_id").agg(F.max("ts").alias("run_started_at"))
     return tasks.join(closed_runs, "task_id", "left").select(
         "task_id",
@@ -64,6 +66,7 @@ def start_task_status(requests: DataFrame, root: str, trigger: Trigger = UNTIL_I
     return [start_batches(stream, handle, f"{root}/checkpoints/tasks", trigger)]
 
 
+@job
 def stream_task_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each task's status and running time after streaming all status reports."""
     root = output_folder(spark, "stream_task_status", output_dir)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -65,3 +67,16 @@ def auc(actual: pd.Series, score: pd.Series) -> float:
 def r_squared(actual: pd.Series, predicted: pd.Series) -> float:
     """The share of the variance that the predictions explain."""
     return 1 - np.mean((actual - predicted) ** 2) / np.var(actual)
+
+
+def started_together(actions: Mapping[Hashable, Callable], threads: int = 4) -> Iterator[dict[Hashable, Future]]:
+    """The body of a fixture that runs slow actions side by side; each test then waits for its own future."""
+    with ThreadPoolExecutor(threads) as pool:
+        yield {name: pool.submit(action) for name, action in actions.items()}
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request: pytest.FixtureRequest, parameter: str = "name") -> list:
+    """The values that a parameter takes among the selected tests that use the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return list(dict.fromkeys(item.callspec.params[parameter] for item in users))

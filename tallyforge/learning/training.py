@@ -157,8 +157,8 @@ def _training_set(
         return regression_set(labelled, widest), Classes(), {}
 
     counts = dict(rows.groupBy("actual").count().limit(MAX_CLASSES + 1).collect())
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"The {recipe.name} model would have more than {MAX_CLASSES} classes")
+    if not 2 <= len(counts) <= MAX_CLASSES:
+        raise ValueError(f"The {recipe.name} model needs training rows of 2 to {MAX_CLASSES} classes")
     classes = Classes([0, 1] if task.binary else sorted(counts), dict(rows.dtypes)["actual"])
     sizes = {label: counts.get(value, 0) for label, value in enumerate(classes.values)}
     label = (F.array_position(classes.array(), F.col("actual")) - 1).cast("double").alias("label")

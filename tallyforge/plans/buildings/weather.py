@@ -90,7 +90,7 @@ class WeatherModel:
 
     def score(self, observations: DataFrame) -> DataFrame:
         """Add the three estimates, the verdict on play, and how far the trees disagree about it."""
-        rows = _prepared(conform(observations, INPUTS), self.shared)
+        rows = _prepared(conform(observations.drop(*self.forests), INPUTS), self.shared)
         for estimate, (own, forest) in self.forests.items():
             rows = forest.predict(own.apply(rows), estimate)
             if estimate == "play_score":

@@ -40,10 +40,11 @@ def test_bad_rows_of_an_upload_are_marked(spark, churn_model, tmp_path):
         ",Lifetime,Pigeon,,0,70,-5,20\n"
         'Male,One year,DSL,Mailed check,0,,NaN,"1,204.50"\n'
     )
-    actions = {"High Risk": "Call today"}
+    actions = {"High Risk": "Call today", "Medium Risk": "Send an offer", "Low Risk": "Say thanks"}
     churn_scoring.score_upload(spark, churn_model, f"{tmp_path}/upload.csv", f"{tmp_path}/out", actions)
     plain, respelt, unknown, bad = read_written_csv(tmp_path / "out").itertuples()
-    assert plain.churn_pct == respelt.churn_pct and (plain.prediction, plain.recommended_action) == ("Churn", "Call today")
+    assert plain.churn_pct == respelt.churn_pct and (plain.prediction, unknown.prediction) == ("Churn", "Retain")
+    assert all(row.recommended_action == actions[row.risk_level] for row in (plain, respelt, unknown))
     assert unknown.is_valid and unknown.churn_pct + unknown.retention_pct == pytest.approx(100, abs=0.011)
     assert (bad.prediction, bad.risk_level, bad.churn_pct, bad.retention_pct) == ("Error", "Error", 0, 0)
     assert (bad.errors, bad.recommended_action) == ("monthly_charges,tenure,total_charges", "Review by hand")

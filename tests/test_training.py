@@ -97,10 +97,9 @@ def test_nothing_is_learned_from_held_out_rows(borrowers):
     assert_same_rows(*(rows.select("customer_id", "probability", "verdicts").collect() for rows in (honest, fooled)))
 
 
-def test_a_single_class_and_no_rows(borrowers, folder):
-    all_honest = train(small(LOAN_DEFAULT), borrowers.where("defaulted = 0"), folder)
-    assert all_honest.winner.candidate == "logistic"
-    assert all_honest.scored().select("probability", "risk").distinct().collect() == [(0.0, "Low")]
+def test_a_single_class_and_no_rows_are_clear_errors(borrowers, folder):
+    with pytest.raises(ValueError, match="needs training rows of 2"):
+        train(LOAN_DEFAULT, borrowers.where("defaulted = 0"), folder)
     with pytest.raises(ValueError, match="no labelled rows"):
         train(LOAN_DEFAULT, borrowers.withColumn("defaulted", F.lit(7)), folder)
 

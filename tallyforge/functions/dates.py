@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnLike, as_column, constant_array
 from tallyforge.functions.numeric import quotient
-from tallyforge.functions.text import matches_whole, strip
+from tallyforge.functions.text import whole_match
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
@@ -21,12 +21,9 @@ EPOCH_LIMIT = 253_402_300_800
 
 def parse_day_first(text: ColumnLike) -> Column:
     """Read ``day/month/year``, with two-digit years in this century. Impossible dates give null."""
-    bare = strip(text)
-    parts = F.split(bare, "/")
-    day, month, year = (F.get(parts, place) for place in range(3))
-    full_year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
-    well_formed = matches_whole(bare, "[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{2}|(?!0000)[0-9]{4})")
-    return F.when(well_formed, F.concat_ws("-", full_year, month, day).try_cast("date"))
+    day_first = whole_match(text, "[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{2}|(?!0000)[0-9]{4})")
+    year_first = F.regexp_replace(day_first, "(.+)/(.+)/(.+)", "$3-$2-$1")
+    return F.regexp_replace(year_first, r"\A(?=..-)", "20").try_cast("date")
 
 
 def date_of_epoch(seconds: ColumnLike) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnLike, as_column
-from tallyforge.functions.text import matches_whole, strip
+from tallyforge.functions.text import whole_match
 
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -21,13 +21,13 @@ def is_finite(value: ColumnLike) -> Column:
 
 def finite(value: ColumnLike) -> Column:
     """The value, or null for NaN and infinity."""
-    return F.when(is_finite(value), as_column(value))
+    value = as_column(value)
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def parse_number(text: ColumnLike) -> Column:
     """Read padded text as a finite decimal number. Blanks, separators and units give null."""
-    bare = strip(as_column(text).cast("string"))
-    return finite(F.when(matches_whole(bare, DECIMAL_PATTERN), bare.try_cast("double")))
+    return finite(whole_match(as_column(text).cast("string"), DECIMAL_PATTERN).try_cast("double"))
 
 
 def clip(value: ColumnLike, low: float | None = None, high: float | None = None) -> Column:

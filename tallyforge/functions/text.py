@@ -53,6 +53,11 @@ def matches_whole(text: ColumnLike, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def whole_match(text: ColumnLike, pattern: str) -> Column:
+    """The stripped text if the pattern covers all of it, else the empty string."""
+    return F.regexp_extract(text, rf"\A{SPACE_CLASS}*+({pattern}){SPACE_CLASS}*+\z", 1)
+
+
 def words(text: ColumnLike) -> Column:
     """Split at white space, keeping case and punctuation. Null has no words."""
     return F.regexp_extract_all(or_empty(text), F.lit(f"{NON_SPACE_CLASS}+"), 0)

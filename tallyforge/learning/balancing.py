@@ -15,6 +15,7 @@ from tallyforge.functions.hashing import DEFAULT_SEED, draw
 from tallyforge.learning.learners import MOST_ROWS_PER_TASK, TrainingSet
 from tallyforge.learning.tasks import Oversampling
 from tallyforge.learning.vectors import FEATURES, nominal_metadata
+from tallyforge.operators.neighbours import Search
 from tallyforge.operators.oversampling import interpolate, repeat, shortfalls
 from tallyforge.parallel import run_together
 from tallyforge.sources.tables import union_all
@@ -66,7 +67,7 @@ def _new_rows(rows: DataFrame, label: int, size: int, wanted: int, neighbours: i
     members = rows.where(F.col("label") == label)
     if neighbours and size > 1:
         points = members.select("id", vector_to_array(FEATURES).alias("vector"))
-        made = interpolate(points, size, wanted, neighbours).withColumn(FEATURES, array_to_vector("vector"))
+        made = interpolate(points, size, wanted, Search(neighbours)).withColumn(FEATURES, array_to_vector("vector"))
     else:
         made = repeat(members, size, wanted)
     new_id = draw(f"synthetic {label}", DEFAULT_SEED, "synthetic_no")

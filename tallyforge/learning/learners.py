@@ -87,6 +87,10 @@ class Linear(MllibLearner):
         return regression.LinearRegression(regParam=1e-6)
 
 
+def _penalty_settings(training: TrainingSet, c: float) -> dict:
+    return {"regParam": 1 / (c * training.size), "standardization": False, "tol": 1e-4}
+
+
 @dataclass(frozen=True)
 class Logistic(MllibLearner):
     """Logistic regression with an L2 penalty; ``c`` weighs the summed loss against half the squared norm."""
@@ -95,7 +99,7 @@ class Logistic(MllibLearner):
     c: float = 1.0
 
     def estimator(self, training: TrainingSet) -> Estimator:
-        return classification.LogisticRegression(regParam=1 / (self.c * training.size), standardization=False)
+        return classification.LogisticRegression(**_penalty_settings(training, self.c))
 
 
 @dataclass(frozen=True)
@@ -106,7 +110,7 @@ class LinearSvm(MllibLearner):
     c: float = 1.0
 
     def estimator(self, training: TrainingSet) -> Estimator:
-        return classification.LinearSVC(regParam=1 / (self.c * training.size), standardization=False, tol=1e-4)
+        return classification.LinearSVC(**_penalty_settings(training, self.c))
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,7 @@ from tallyforge.operators.dictionary import unseen_code
 from tallyforge.operators.ordering import top_rows
 from tallyforge.operators.statistics import value_counts
 from tallyforge.operators.terms import with_terms
+from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
 FEATURES = "features"
@@ -134,7 +135,7 @@ class TfIdf(Step):
     pairs: bool = True
 
     def fit(self, rows: DataFrame) -> State:
-        terms = materialize(self._with_terms(rows).select("terms"))
+        terms = materialize(self._with_terms(spread(rows.select(self.column))).select("terms"))
         counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=self.size).fit(terms)
         if not counter.vocabulary:
             raise ValueError(f"The training rows have no words in {self.column}")

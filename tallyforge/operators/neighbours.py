@@ -7,15 +7,16 @@ matrix product and emits only each query's best hits, which Spark then merges.
 * If either side fills only a few tiles, every query still meets every point. Both of these are exact.
 * Otherwise both sides are sorted along several randomly turned Z-order curves, and a query meets only
   the stretch of points around it on each curve (Zhang, Li and Jestes, "Efficient parallel kNN joins for
-  large data in MapReduce", 2012). The work is then linear in the rows. Distances are still true, but a
-  nearer point may be missed.
+  large data in MapReduce", 2012). Each curve costs linear work. Distances are still true, but a nearer
+  point may be missed, so a sample of the queries is also answered exactly, and curves are added until the
+  sample is matched well enough.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,14 @@ from pyspark.sql.types import StructType
 
 from tallyforge.functions.hashing import DEFAULT_SEED, draw, hash_bucket
 from tallyforge.functions.numeric import quotient
-from tallyforge.operators.matrices import as_list_array, as_matrix, squared_distances
+from tallyforge.operators.matrices import as_list_array, as_matrix
 from tallyforge.operators.ordering import running_totals, top_rows
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
 TILE_ROWS = 4096
-QUERIES_PER_PRODUCT = 256
+QUERIES_PER_PRODUCT = 32
+PROBE_QUERIES = 512
 CURVE_BITS = 62
 CURVE_SAMPLE_ROWS = 2048
 TILE = ("_curve", "_stretch", "_slice")
@@ -43,7 +45,8 @@ class Search:
 
     ``metric`` is ``distance`` (Euclidean) or ``dot``, whose ``distance`` is minus the dot product. With
     ``decimals``, distances are rounded before they are ranked. ``skip_self`` leaves out the point that has
-    the query's own id. ``exact`` makes every query meet every point, whatever that costs.
+    the query's own id. ``exact`` makes every query meet every point, whatever that costs. Otherwise a large
+    search goes on until a ``recall`` share of the hits lie within ``tolerance`` times the true distance of their rank.
     """
 
     count: int
@@ -51,7 +54,9 @@ class Search:
     decimals: int | None = None
     skip_self: bool = False
     exact: bool = False
-    curves: int = 8
+    recall: float = 0.94
+    tolerance: float = 1.05
+    curves: int = 6
     tile_rows: int = TILE_ROWS
     seed: int = DEFAULT_SEED
 
@@ -75,12 +80,35 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, search: Search) ->
 
     point_count = points.count()
     stretches, slices = (max(math.ceil(rows / search.tile_rows), 1) for rows in (point_count, query_count))
-    if search.exact or search.metric == "dot" or min(stretches, slices) <= search.curves:
-        hits = _search_tiles(*_every_tile(queries, points, stretches, slices), search)
-        return _best_hits(hits, search)
-
-    hits = _search_tiles(*_curve_tiles(queries, points, point_count, search), search)
-    return _best_hits(hits.repartition("query_id").distinct(), search)
+    if search.metric == "distance" and not search.exact:
+        # Comparing everything copies the larger side once per tile of the smaller; a curve costs about two copies.
+        found = _search_along_curves(queries, points, point_count, search, most_curves=min(stretches, slices) // 2)
+        if found is not None:
+            return found
+    return _best_hits(_search_tiles(*_every_tile(queries, points, stretches, slices), search), search)
+
+
+def _search_along_curves(
+    queries: DataFrame, points: DataFrame, point_count: int, search: Search, most_curves: int
+) -> DataFrame | None:
+    """The best hits from as few curves as reach the wanted recall, or ``None`` if that takes too many."""
+    if most_curves < search.curves:
+        return None
+    probes = queries.orderBy(draw("probes", search.seed, "id")).limit(PROBE_QUERIES)
+    truth = _best_hits(_scan_points(probes, points.select("id", "vector"), search), search)
+    truth = materialize(truth.select("query_id", "rank", F.col("distance").alias("true_distance")))
+    best = None
+    for attempt in range(most_curves // search.curves):
+        turned = replace(search, seed=search.seed + attempt)
+        hits = _search_tiles(*_curve_tiles(queries, points, point_count, turned), search)
+        if best is not None:
+            hits = hits.unionByName(best.drop("rank"))
+        best = materialize(_best_hits(hits.repartition("query_id").distinct(), search))
+        compared = best.join(F.broadcast(truth), ["query_id", "rank"])
+        near_enough = compared.where(F.col("distance") <= search.tolerance * F.col("true_distance"))
+        if near_enough.count() >= search.recall * truth.count():
+            return best
+    return None
 
 
 def _best_hits(hits: DataFrame, search: Search) -> DataFrame:
@@ -90,7 +118,7 @@ def _best_hits(hits: DataFrame, search: Search) -> DataFrame:
 def _hit_schema(queries: DataFrame, points: DataFrame) -> StructType:
     own = StructType().add("query_id", queries.schema["id"].dataType).add("distance", "double")
     passed_on = points.select(F.col("id").alias("neighbour_id"), *_carried(points.columns)).schema
-    return StructType([*own, *passed_on]).toNullable()
+    return StructType([*own, *passed_on])
 
 
 def _carried(columns: Sequence[str]) -> list[str]:
@@ -203,12 +231,8 @@ def _best_pairs(asked: pa.Table, stored: pa.Table, search: Search) -> tuple[np.n
     wanted = search.count + search.skip_self
     queries, points = as_matrix(asked["vector"]), as_matrix(stored["vector"])
     contenders = _first_copies(points, wanted)
-    parts = []
-    for start in range(0, len(queries), QUERIES_PER_PRODUCT):
-        chunk = queries[start : start + QUERIES_PER_PRODUCT]
-        rows, columns, distances = _shortlist(chunk, points[contenders], wanted, search)
-        parts.append((rows + start, contenders[columns], distances))
-    rows, columns, distances = map(np.concatenate, zip(*parts))
+    rows, columns, distances = _shortlist(queries, points[contenders], wanted, search)
+    columns = contenders[columns]
     order = np.lexsort((columns, distances, rows))
     if search.skip_self:
         order = order[asked["id"].to_numpy()[rows[order]] != stored["id"].to_numpy()[columns[order]]]
@@ -221,15 +245,26 @@ def _shortlist(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs that the fast matrix product cannot rule out, with their distances computed directly."""
     by_dot = search.metric == "dot"
-    rough = -(queries @ points.T) if by_dot else squared_distances(queries, points)
-    cut = min(wanted, len(points)) - 1
-    limit = np.partition(rough, cut, axis=1)[:, cut]
+    # With a column of ones, one product gives the squared distance less the query's own squared length.
+    extended = np.column_stack([queries, np.ones(len(queries))])
+    factors = np.vstack([-points.T, np.zeros(len(points))] if by_dot else [-2 * points.T, (points**2).sum(axis=1)])
+    own = (queries**2).sum(axis=1)
     step = 0.0 if search.decimals is None else 10.0**-search.decimals
-    limit = limit + step if by_dot else (np.sqrt(limit) + step) ** 2
-    slack = 1e-12 * (np.abs(limit) + (queries**2).sum(axis=1))
-    rows, columns = np.nonzero(rough <= (limit + slack)[:, None])
-    left, right = queries[rows], points[columns]
-    distances = -(left * right).sum(axis=1) if by_dot else np.sqrt(((left - right) ** 2).sum(axis=1))
+    bunches = min(len(points), 8 * wanted)
+    parts = []
+    for start in range(0, len(queries), QUERIES_PER_PRODUCT):
+        chunk = slice(start, start + QUERIES_PER_PRODUCT)
+        rough = extended[chunk] @ factors
+        # The best of each bunch of points are distinct points, so they bound the wanted ones without a sort.
+        leaders = np.minimum.reduceat(rough, np.arange(bunches) * (len(points) // bunches), axis=1)
+        limit = np.sort(leaders)[:, min(wanted, bunches) - 1]
+        limit += step if by_dot else step * (step + 2 * np.sqrt(np.abs(limit + own[chunk])))
+        limit += 1e-12 * (np.abs(limit) + own[chunk])
+        rows, columns = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(points))
+        left, right = queries[start + rows], points[columns]
+        distances = -(left * right).sum(axis=1) if by_dot else np.sqrt(((left - right) ** 2).sum(axis=1))
+        parts.append((start + rows, columns, distances))
+    rows, columns, distances = map(np.concatenate, zip(*parts))
     return rows, columns, distances if search.decimals is None else distances.round(search.decimals)
 
 

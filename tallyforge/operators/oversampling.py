@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,17 +25,19 @@ def shortfalls(class_sizes: Mapping[Any, int], smallest: int) -> dict[Any, int]:
     return {label: largest - size for label, size in class_sizes.items() if smallest <= size < largest}
 
 
-def interpolate(members: DataFrame, size: int, wanted: int, neighbours: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def interpolate(members: DataFrame, size: int, wanted: int, search: Search = Search(5)) -> DataFrame:
     """Make ``wanted`` new vectors, each at a random point between a member and one of its nearest others.
 
     ``members`` are the ``size`` rows of one class, at least two, with a unique ``id`` and a ``vector``. The
-    result has ``synthetic_no``, ``source_id``, ``neighbour_id``, ``gap`` and ``vector``.
+    result has ``synthetic_no``, ``source_id``, ``neighbour_id``, ``gap`` and ``vector``. ``search`` says how
+    many neighbours to choose from, how closely to look for them, and the seed.
     """
+    seed = search.seed
     shuffled = materialize(_shuffled(members.select("id", "vector"), seed))
     sources = shuffled.where(F.col("_turn") <= wanted)
     points = shuffled.select("id", "vector", F.col("vector").alias("far_end"))
-    reach = max(min(neighbours, size - 1), 1)
-    hits = nearest_neighbours(sources, points, Search(reach, skip_self=True, seed=seed))
+    reach = max(min(search.count, size - 1), 1)
+    hits = nearest_neighbours(sources, points, replace(search, count=reach, skip_self=True))
     choices = hits.groupBy(F.col("query_id").alias("id")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "far_end"))).alias("choices")
     )

@@ -43,7 +43,8 @@ def parse_feeds(files: DataFrame) -> DataFrame:
 
 def papers_of(feeds: DataFrame) -> DataFrame:
     """A row for each entry of the parsed feeds, numbered from 1 within its file."""
-    return feeds.select("file_path", F.posexplode("entries").alias("index", "entry")).select(
+    entries = feeds.select("file_path", F.posexplode_outer("entries").alias("index", "entry"))
+    return entries.where(F.col("index").isNotNull()).select(
         "file_path",
         (F.col("index") + 1).alias("entry_no"),
         "entry.title",

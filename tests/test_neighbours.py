@@ -1,6 +1,7 @@
 """Nearest-neighbour search and oversampling, against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from tallyforge.operators import oversampling
 from tallyforge.operators.neighbours import Search, nearest_neighbours
 from tallyforge.plans.helpdesk.embeddings import vector_neighbours_approx
-from tallyforge.plans.payments.fraud import SIGNALS, minority_oversampling, nearest_neighbour_vote
+from tallyforge.plans.payments.fraud import SIGNALS, VOTERS, minority_oversampling, nearest_neighbour_vote
 from tests.support import tables_at
 
 
@@ -41,7 +42,7 @@ def test_curves_find_nearly_all_true_neighbours_in_few_dimensions(points):
     random = np.random.default_rng(1)
     stored, queries = random.normal(size=(6000, 6)), random.normal(size=(5000, 6))
     queries[::3] = queries[0]
-    hits = nearest_neighbours(points(queries), points(stored), Search(7, tile_rows=512)).toPandas()
+    hits = nearest_neighbours(points(queries), points(stored), replace(VOTERS, tile_rows=200)).toPandas()
     truth = np.sort(distances_between(queries, stored))[:, :7]
     found = as_grid(hits, "distance")
     assert (found >= truth - 1e-12).all()
@@ -56,6 +57,20 @@ def test_curves_find_near_neighbours_in_many_dimensions(points):
     assert (as_grid(hits, "distance") <= 1.05 * truth).mean() > 0.9
 
 
+def test_a_recall_that_curves_cannot_reach_is_reached_exactly(points):
+    stored = np.random.default_rng(4).normal(size=(400, 64))
+    search = Search(3, recall=1.0, tolerance=1.0, curves=2, tile_rows=50)
+    hits = nearest_neighbours(points(stored), points(stored), search).toPandas()
+    np.testing.assert_allclose(as_grid(hits, "distance"), np.sort(distances_between(stored, stored))[:, :3])
+
+
+@pytest.mark.parametrize("tile_rows", [4096, 64, 8], ids=["scan", "tiles", "curves"])
+def test_further_columns_come_with_each_hit(wide_spark, tile_rows):
+    line = wide_spark.range(100).selectExpr("id", "array(double(id * id)) AS vector", "array(id, -id) AS note")
+    hits = nearest_neighbours(line, line, Search(1, tile_rows=tile_rows)).collect()
+    assert sorted((hit.query_id, hit.note) for hit in hits) == [(number, [number, -number]) for number in range(100)]
+
+
 def test_fewer_points_than_asked_for(points):
     assert len(nearest_neighbours(points([[0, 0]]), points([[1, 1], [2, 2]]), Search(7)).collect()) == 2
     assert nearest_neighbours(points([[0, 0]]), points([]), Search(7)).collect() == []

@@ -5,14 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from tallyforge import catalog
-from tallyforge.learning.recipe import Model
+from tallyforge.learning.recipe import Model, Recipe
 from tallyforge.learning.training import train, train_from_csv
 from tallyforge.operators.schema import MissingColumnsError
 from tallyforge.session import STATE_ON_DISK, build_session
+from tallyforge.sources.csv_files import CsvLayout
 from tallyforge.sources.store import publish_tables
 
 
@@ -20,6 +22,11 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(f"tallyforge {arguments.command} {arguments.name}", STATE_ON_DISK)
 
 
+def _layout(recipe: Recipe, arguments: argparse.Namespace) -> CsvLayout:
+    renames = {**recipe.csv.renames, **dict(arguments.rename)}
+    return replace(recipe.csv, renames=renames, names=arguments.columns or recipe.csv.names)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     for name, job in sorted(catalog.jobs().items()):
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
@@ -36,7 +43,7 @@ def _run(arguments: argparse.Namespace) -> None:
 def _train(arguments: argparse.Namespace) -> None:
     spark, recipe = _session(arguments), catalog.recipes()[arguments.name]
     if arguments.csv:
-        contest = train_from_csv(recipe, spark, arguments.csv, arguments.model_dir)
+        contest = train_from_csv(recipe, spark, arguments.csv, arguments.model_dir, _layout(recipe, arguments))
     else:
         contest = train(recipe, recipe.source(spark, arguments.data_dir), arguments.model_dir)
     contest.reports["leaderboard"].show(truncate=False)
@@ -45,7 +52,8 @@ def _train(arguments: argparse.Namespace) -> None:
 
 def _score(arguments: argparse.Namespace) -> None:
     spark, recipe = _session(arguments), catalog.recipes()[arguments.name]
-    Model.load(spark, recipe, arguments.model_dir).score_csv(spark, arguments.csv, arguments.destination)
+    model = Model.load(spark, recipe, arguments.model_dir)
+    model.score_csv(spark, arguments.csv, arguments.destination, _layout(recipe, arguments))
     print(arguments.destination)
 
 
@@ -74,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     for command in (training, scoring):
         command.add_argument("name", metavar="RECIPE", choices=catalog.recipes())
         command.add_argument("--model-dir", required=True, help="where the model and its reports are kept")
+        command.add_argument("--columns", nargs="+", metavar="NAME", help="the columns of a CSV without a header")
+        command.add_argument(
+            "--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"), help="rename a CSV column"
+        )
     return parser
 
 

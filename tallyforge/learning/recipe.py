@@ -102,9 +102,9 @@ class Model:
         rows = rows.withColumns({"model": F.lit(self.candidate), **self.recipe.task.read_output(output, self.classes)})
         return rows.withColumns(dict(self.recipe.interpret(self))) if self.recipe.interpret else rows
 
-    def score_csv(self, spark: SparkSession, upload: str, destination: str) -> None:
+    def score_csv(self, spark: SparkSession, upload: str, destination: str, layout: CsvLayout | None = None) -> None:
         """Score a CSV file or folder, and write its rows with the result columns into a new CSV folder."""
-        rows = read_csv_text(spark, upload, self.recipe.csv)
+        rows = read_csv_text(spark, upload, layout or self.recipe.csv)
         if self.recipe.text_aliases:
             text = find_text_column(rows, self.recipe.text_aliases)
             rows = rows.withColumn(as_struct(self.recipe.inputs).names[0], F.col(f"`{text}`"))

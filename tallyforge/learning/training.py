@@ -23,7 +23,7 @@ from tallyforge.learning.vectors import FEATURES
 from tallyforge.operators.sampling import split, split_by_time
 from tallyforge.operators.schema import conform
 from tallyforge.parallel import run_together
-from tallyforge.sources.csv_files import read_csv_text, write_csv
+from tallyforge.sources.csv_files import CsvLayout, read_csv_text, write_csv
 from tallyforge.sources.store import Versions, write_tables
 from tallyforge.sources.tables import as_struct, small_table, spread
 from tallyforge.workspace import materialize, output_folder
@@ -123,9 +123,14 @@ def train(recipe: Recipe, rows: DataFrame, output_dir: str | None = None) -> Con
     return contest
 
 
-def train_from_csv(recipe: Recipe, spark: SparkSession, path: str, output_dir: str | None = None) -> Contest:
-    """Train on a CSV file or folder, counting repeated lines once. A missing column is an error."""
-    return train(recipe, read_csv_text(spark, path, recipe.csv).distinct(), output_dir)
+def train_from_csv(
+    recipe: Recipe, spark: SparkSession, path: str, output_dir: str | None = None, layout: CsvLayout | None = None
+) -> Contest:
+    """Train on a CSV file or folder, counting repeated lines once. A missing column is an error.
+
+    A ``layout`` replaces the recipe's own, for instance to rename columns or to name those of a headerless file.
+    """
+    return train(recipe, read_csv_text(spark, path, layout or recipe.csv).distinct(), output_dir)
 
 
 def run_recipe(recipe: Recipe, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

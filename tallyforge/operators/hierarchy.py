@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import salted_join
-from tallyforge.workspace import materialize
+from tallyforge.workspace import as_written_table
 
 
 def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
@@ -19,11 +19,11 @@ def walk_hierarchy(rows: DataFrame, node: str, parent: str) -> DataFrame:
     A node whose parent is null or unknown is a root. A node whose chain never reaches a root is
     ``in_loop`` and has nulls in the other columns.
     """
-    state = materialize(_start(rows.select(F.col(node).alias("node"), F.col(parent).alias("above"))))
+    state = as_written_table(_start(rows.select(F.col(node).alias("node"), F.col(parent).alias("above"))))
     climbing, climbing_before = _count_climbing(state), None
     # While any node is still on its way to a root, each pass brings at least one more there.
     while climbing and climbing != climbing_before:
-        state = materialize(_double(state))
+        state = as_written_table(_double(state))
         climbing_before, climbing = climbing, _count_climbing(state)
     rooted = F.col("rooted")
     return state.select(

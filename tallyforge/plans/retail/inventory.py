@@ -114,6 +114,11 @@ def inventory_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def inventory_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, units, stock value, low stock and recent additions per category, as of each product's last put."""
-    return run_select(STOCK_BY_CATEGORY, {"inventory": _last_puts(inventory_requests(spark, data_dir))}, STOCK_LIMITS)
+def inventory_stock_report(
+    spark: SparkSession, data_dir: str, select: str = STOCK_BY_CATEGORY, arguments: Mapping[str, Any] = STOCK_LIMITS
+) -> DataFrame:
+    """Answer a SELECT over ``inventory``, the table of each product's last put.
+
+    The default one gives products, units, stock value, low stock and recent additions per category.
+    """
+    return run_select(select, {"inventory": _last_puts(inventory_requests(spark, data_dir))}, arguments)

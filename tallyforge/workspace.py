@@ -35,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, so that they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_written_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose size Spark knows instead of estimating it.
+
+    Loops that join a table to itself need this. A checkpoint keeps the estimate of its plan, which is squared
+    by every such join until computing it takes longer than the job.
+    """
+    folder = output_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

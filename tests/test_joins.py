@@ -59,6 +59,11 @@ def test_a_deep_chain_a_wide_star_and_loops(table):
     assert_same_rows(walk_hierarchy(table("n long, up long", chain + star + loops), "n", "up").collect(), expected)
 
 
+def test_a_chain_of_thousands_takes_few_passes(spark):
+    chain = walk_hierarchy(spark.range(10_000).selectExpr("id", "id - 1 AS up"), "id", "up")
+    assert chain.where("root = 0 AND depth = id AND descendants = 9999 - id").count() == 10_000
+
+
 def test_a_select_sees_named_tables_and_arguments(table):
     tables = {"staff": table("id int", [(1,), (2,), (3,)]), "bosses": table("id int", [(1,), (None,)])}
     text = "WITH rest AS (SELECT * FROM staff s WHERE NOT EXISTS (SELECT 1 FROM bosses b WHERE b.id = s.id)) "

@@ -11,12 +11,14 @@ from tallyforge.learning.recipe import Model
 from tallyforge.learning.runs import RunLog
 from tallyforge.learning.training import ensure_trained, train_from_csv
 from tallyforge.operators.schema import MissingColumnsError
+from tallyforge.plans.banking import lending
 from tallyforge.plans.buildings import weather
 from tallyforge.plans.content import classifiers
 from tallyforge.plans.content.messages import latin1_csv_round_trip
 from tallyforge.plans.health import symptoms
 from tallyforge.plans.retail import ratings
 from tallyforge.plans.telecom import churn, churn_scoring
+from tallyforge.plans.workforce import people_models
 from tallyforge.sources.store import Versions, read_published
 from tallyforge.streaming.churn import churn_stream_scoring
 from tests.small_models import small, with_few_trees
@@ -133,6 +135,20 @@ def test_diagnosis_uses_the_first_five_symptoms(spark, tmp_path):
         symptoms.diagnose_upload(spark, f"{tmp_path}/model", f"{tmp_path}/other.csv", f"{tmp_path}/none")
 
 
+def test_missing_inputs_are_estimated_from_short_forms(table):
+    loans = [(1000.0, 5.0, 12, " Poor"), (1000.0, 1.0, 1, None), (1000.0, 30.0, 60, "average")]
+    schema = "debt double, interest_rate double, term_months int, credit_history string"
+    balances = lending.with_estimated_balance(table(schema, loans)).toPandas().account_balance
+    assert balances.tolist() == pytest.approx([1200, 480, 1600])
+
+    schema = "resume_length int, project_count int, code_activity int, resume_text string, certifications int"
+    resume = table(f"{schema}, skills_count int", [(None, 9, None, "short", 1, 4)])
+    assert people_models.with_estimated_resume_figures(resume).first()[:3] == (120, 9, 100)
+
+    student = table("last_exam double, assignment_completion double", [(80.0, 50.0)])
+    assert people_models.with_estimated_past_score(student).first().past_exam_scores == pytest.approx(71)
+
+
 def test_weather_forests_learn_and_reload(spark, folder):
     targets = [replace(target, forest=with_few_trees(target.forest)) for target in weather.TARGETS]
     scored = weather.train_weather(weather.weather_observations(spark, tables_at("sf0.01")), folder, targets)

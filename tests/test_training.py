@@ -134,7 +134,7 @@ def test_boosted_variants_of_a_classifier_and_a_regression(spark, folder):
 def test_the_command_line_trains_on_csv_and_scores_an_upload(spark, borrowers, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "_session", lambda arguments: spark)
     monkeypatch.setattr(cli.catalog, "recipes", lambda: {"loan_default": QUICK_DEFAULT})
-    export = borrowers.toPandas().rename(columns={"defaulted": "Defaulted?", "annual_income": " Annual Income"})
+    export = borrowers.toPandas().rename(columns={"defaulted": "Defaulted?", "annual_income": " Annual Salary"})
     export.to_csv(tmp_path / "export.csv", index=False)
     (tmp_path / "upload.csv").write_text("Name,Employed,Account Balance,Annual Income\nAda,1,19000,oops\nBo,0,50,30000\n")
     model = ["loan_default", "--model-dir", f"{tmp_path}/model"]
@@ -144,7 +144,7 @@ def test_the_command_line_trains_on_csv_and_scores_an_upload(spark, borrowers, t
         with pytest.raises(SystemExit):
             cli.main(failing)
         assert message in capsys.readouterr().err
-    cli.main(["train", *model, "--csv", f"{tmp_path}/export.csv"])
+    cli.main(["train", *model, "--csv", f"{tmp_path}/export.csv", "--rename", "Annual Salary", "annual_income"])
     cli.main(scoring)
     scored = pd.concat(map(pd.read_csv, (tmp_path / "scored").glob("*.csv")))
     assert dict(zip(scored.Name, scored.risk)) == {"Ada": "High", "Bo": "Low"}

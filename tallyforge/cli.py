@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -13,12 +14,14 @@ from tallyforge import catalog
 from tallyforge.learning.recipe import Model, Recipe
 from tallyforge.learning.training import train, train_from_csv
 from tallyforge.operators.schema import MissingColumnsError
-from tallyforge.session import STATE_ON_DISK, build_session
+from tallyforge.session import STATE_ON_DISK, build_session, local_session
 from tallyforge.sources.csv_files import CsvLayout
 from tallyforge.sources.store import publish_tables
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
+    if arguments.local:
+        return local_session(os.cpu_count(), settings=STATE_ON_DISK)
     return build_session(f"tallyforge {arguments.command} {arguments.name}", STATE_ON_DISK)
 
 
@@ -59,6 +62,7 @@ def _score(arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyforge", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="use settings suited to a single machine")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the jobs and recipes").set_defaults(act=_list)
 

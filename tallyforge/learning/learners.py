@@ -205,6 +205,9 @@ class Boosted(MllibLearner):
         return super().fit(training)
 
 
+SELF_LIMITING_BOOSTING = Boosted(trees=300, depth=5, row_share=0.8, validation_share=0.1)
+
+
 @dataclass(frozen=True)
 class Neighbours(Learner):
     """Classification by a distance-weighted vote of the ``count`` nearest training rows."""

@@ -16,7 +16,7 @@ from tallyforge.learning.predictors import Predictor, load_predictor
 from tallyforge.learning.preparation import Preparation, Step
 from tallyforge.learning.tasks import Classes, Task
 from tallyforge.learning.vectors import FEATURES
-from tallyforge.operators.schema import columns_of_type, conform, find_text_column
+from tallyforge.operators.schema import columns_of_type, conform, find_text_column, require_columns
 from tallyforge.sources import files
 from tallyforge.sources.csv_files import CsvLayout, read_csv_text, write_csv
 from tallyforge.sources.store import Versions
@@ -35,7 +35,7 @@ class Recipe:
       out or, with a ``time_order``, the latest fifth.
     * ``steps`` turn the inputs into a feature vector, learning from training rows only.
     * The best of the ``candidates`` is kept, or the one named by ``keep``.
-    * ``interpret`` gives further columns for scored rows; it sees the inputs and the ``carry`` columns of the steps.
+    * ``interpret`` gives further columns for scored rows; it sees them as given, and the steps' ``carry`` columns.
     * ``reports`` gives tables to write besides the standard ones.
     * ``result`` lists, as SQL expressions, the columns that the job returns.
     * ``csv`` describes the job's CSV files. If there are ``text_aliases``, an upload's text is in the first of these
@@ -74,9 +74,11 @@ class Recipe:
 
     def prepare(self, rows: DataFrame, preparation: Preparation) -> DataFrame:
         """The unchanged rows with their ``features`` and ``carry`` columns."""
-        given = [name for name in rows.columns if name not in (FEATURES, *self.carry)]
-        originals = F.struct(*(f"`{name}`" for name in given)).alias("_given")
-        prepared = preparation.apply(rows.select(originals, *as_struct(self.inputs).names))
+        declared = as_struct(self.inputs)
+        require_columns(rows, (name for name in declared.names if name not in self.optional))
+        given = F.struct(*(f"`{name}`" for name in rows.columns if name not in (FEATURES, *self.carry)))
+        typed = conform(rows.withColumn("_given", given), declared, self.optional)
+        prepared = preparation.apply(typed.select("_given", *declared.names))
         return prepared.select("_given.*", *self.carry, FEATURES)
 
 
@@ -93,7 +95,7 @@ class Model:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the prediction and its interpretation to rows that have the recipe's inputs."""
-        prepared = self.recipe.prepare(conform(rows, self.recipe.inputs, self.recipe.optional), self.preparation)
+        prepared = self.recipe.prepare(rows, self.preparation)
         predicted = self.predictor.predict(prepared, "_output").drop(FEATURES)
         return self.read_output(predicted, F.col("_output")).drop("_output")
 

@@ -129,13 +129,23 @@ def _scan_points(queries: DataFrame, points: DataFrame, search: Search) -> DataF
     asked = points.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
         for batch in batches:
             for start in range(0, batch.num_rows, search.tile_rows):
-                yield from _compare(asked.value, pa.table(batch.slice(start, search.tile_rows)), search).to_batches()
+                hits = _compare(asked.value, pa.table(batch.slice(start, search.tile_rows)), search)
+                best = hits if best is None else _keep_best(pa.concat_tables([best, hits]), search.count)
+        if best is not None:
+            yield from best.to_batches()
 
     return spread(points).mapInArrow(scan, _hit_schema(queries, points))
 
 
+def _keep_best(hits: pa.Table, count: int) -> pa.Table:
+    ranked = hits.sort_by([(name, "ascending") for name in ("query_id", "distance", "neighbour_id")])
+    query_numbers = ranked["query_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return ranked.filter(_place_in_run(query_numbers) < count)
+
+
 def _every_tile(queries: DataFrame, points: DataFrame, stretches: int, slices: int) -> tuple[DataFrame, DataFrame]:
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))

@@ -50,7 +50,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near others for every stored vector. A small store is searched exactly, a large one to a measured accuracy."""
+    """Five near others for every stored vector: exactly in a small store, to a measured accuracy in a large one."""
     stored = stored_vectors(spark, data_dir).drop("label")
     hits = nearest_neighbours(stored, stored, Search(5, skip_self=True))
     return hits.selectExpr("query_id AS vec_id", "rank", "neighbour_id", "distance")

@@ -13,7 +13,7 @@ from tallyforge.functions.bands import trend
 from tallyforge.functions.dates import hour_start
 from tallyforge.functions.numeric import is_finite
 from tallyforge.learning.learners import Forest, Linear, Tree
-from tallyforge.learning.preparation import Impute
+from tallyforge.learning.preparation import Derive, Impute
 from tallyforge.learning.recipe import Model, Recipe, measured
 from tallyforge.learning.tasks import Regression
 from tallyforge.learning.training import run_recipe
@@ -42,7 +42,7 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _price_outlook(model: Model) -> dict[str, Column]:
-    direction = trend("predicted", CLOSING, TREND_MARGIN, "Bullish", "Bearish", "Neutral")
+    direction = trend("predicted", "closing", TREND_MARGIN, "Bullish", "Bearish", "Neutral")
     return {**model.estimate_range(least_margin=1, rmse_share=0.75), "trend": direction}
 
 
@@ -58,13 +58,14 @@ STOCK_PRICE = Recipe(
     inputs=declare(double=PEERS),
     outcome=f"{TARGET} double",
     examples=measured(TARGET),
-    steps=(Impute(PEERS), Assemble(PEERS)),
+    steps=(Derive(lambda: {"closing": F.col(CLOSING)}), Impute(PEERS), Assemble(PEERS)),
     task=Regression(low=0.0),
     candidates=(Linear(), Tree(depth=8), Forest(trees=220, depth=10, leaf_rows=2)),
+    carry=("closing",),
     interpret=_price_outlook,
     reports=_target_indicators,
     csv=CsvLayout(unnamed_first="hour_start"),
-    result=("hour_start", "actual", f"{CLOSING} AS closing", "is_test", "model", "predicted", "low", "high", "trend"),
+    result=("hour_start", "actual", "closing", "is_test", "model", "predicted", "low", "high", "trend"),
 )
 
 

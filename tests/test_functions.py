@@ -68,7 +68,8 @@ def test_whole_years_are_cut_toward_zero(apply):
 
 
 def test_epochs_in_milliseconds_are_no_dates(apply):
-    assert apply(dates.date_of_epoch, [86_400, 1_735_516_800_000, -1], "long") == [datetime.date(1970, 1, 2), None, None]
+    epochs = [86_400, 1_735_516_800_000, -1]
+    assert apply(dates.date_of_epoch, epochs, "long") == [datetime.date(1970, 1, 2), None, None]
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):

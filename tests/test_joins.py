@@ -19,7 +19,8 @@ def facts(table):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_equals_a_plain_one(table, facts, how):
     lookup = table("key string, note int", [("hot", 1), ("hot", 2), ("rare", 3), ("unused", 4), (None, 5)])
-    assert_same_rows(salted_join(facts, lookup, ["key"], ["id"], how).collect(), facts.join(lookup, "key", how).collect())
+    salted = salted_join(facts, lookup, ["key"], ["id"], how)
+    assert_same_rows(salted.collect(), facts.join(lookup, "key", how).collect())
 
 
 def test_a_salted_join_spreads_the_hot_key(table, facts):

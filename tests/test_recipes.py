@@ -34,6 +34,7 @@ LEAST_QUALITY = {
     "diagnosis": 0.8,
     "employee_attrition": 0.6,
     "energy_use": 0.6,
+    "exam_pass": 0.8,
     "fake_news": 0.6,
     "feedback_sentiment": 0.7,
     "flight_price": 0.8,
@@ -56,6 +57,7 @@ LEAST_QUALITY = {
     "taxi_fare": 0.85,
     "taxi_surge": 0.85,
     "telecom_revenue": 0.6,
+    "usage_churn": 0.7,
 }
 ON_ORDER_LINES = ("basket_value", "retail_sales")
 
@@ -88,7 +90,8 @@ def train_and_reload(spark, name, root):
 @pytest.fixture(scope="module")
 def trainings(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("models")
-    yield from started_together({name: partial(train_and_reload, spark, name, f"{root}/{name}") for name in selected(request)})
+    names = selected(request)
+    yield from started_together({name: partial(train_and_reload, spark, name, f"{root}/{name}") for name in names})
 
 
 @pytest.fixture

@@ -43,8 +43,9 @@ def payments():
 def test_the_payment_sample_is_fair(spark, payments):
     drawn = repeatable_sample(spark, tables_at("sf0.1")).toPandas()
     assert sorted(drawn.position) == list(range(1, 30_001)) and drawn.payment_id.is_unique
-    shares = drawn.category.value_counts(normalize=True).sub(payments.category.value_counts(normalize=True), fill_value=0)
-    assert shares.abs().max() < 0.02 and abs(drawn.position.corr(drawn.payment_id.rank())) < 0.05
+    drawn_shares, true_shares = (rows.category.value_counts(normalize=True) for rows in (drawn, payments))
+    assert drawn_shares.sub(true_shares, fill_value=0).abs().max() < 0.02
+    assert abs(drawn.position.corr(drawn.payment_id.rank())) < 0.05
 
 
 def test_estimated_amounts_are_amounts_near_their_rank(spark, payments):

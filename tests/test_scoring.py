@@ -11,7 +11,7 @@ from tallyforge.learning.recipe import Model
 from tallyforge.learning.runs import RunLog
 from tallyforge.learning.training import ensure_trained, train_from_csv
 from tallyforge.operators.schema import MissingColumnsError
-from tallyforge.plans.banking import lending
+from tallyforge.plans.banking import lending, segments
 from tallyforge.plans.buildings import weather
 from tallyforge.plans.content import classifiers
 from tallyforge.plans.content.messages import latin1_csv_round_trip
@@ -19,7 +19,9 @@ from tallyforge.plans.health import symptoms
 from tallyforge.plans.retail import ratings
 from tallyforge.plans.telecom import churn, churn_scoring
 from tallyforge.plans.workforce import people_models
+from tallyforge.sources.csv_files import write_csv
 from tallyforge.sources.store import Versions, read_published
+from tallyforge.sources.tables import read_table
 from tallyforge.streaming.churn import churn_stream_scoring
 from tests.small_models import small, with_few_trees
 from tests.support import assert_same_rows, auc, tables_at
@@ -149,6 +151,15 @@ def test_missing_inputs_are_estimated_from_short_forms(table):
     assert people_models.with_estimated_past_score(student).first().past_exam_scores == pytest.approx(71)
 
 
+def test_weather_and_segments_are_learned_from_csv(spark, folder):
+    data_dir = tables_at("sf0.001")
+    write_csv(weather.weather_observations(spark, data_dir), f"{folder}/weather")
+    assert weather.train_weather_from_csv(spark, f"{folder}/weather").select("play").distinct().count() == 2
+    write_csv(read_table(spark, data_dir, "bank_customers").select("customer_id", *segments.TRAITS), f"{folder}/people")
+    members = segments.train_segments_from_csv(spark, f"{folder}/people").toPandas()
+    assert members.customer_id.is_unique and set(members.cluster) == {0, 1, 2, 3}
+
+
 def test_weather_forests_learn_and_reload(spark, folder):
     targets = [replace(target, forest=with_few_trees(target.forest)) for target in weather.TARGETS]
     scored = weather.train_weather(weather.weather_observations(spark, tables_at("sf0.01")), folder, targets)

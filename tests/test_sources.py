@@ -47,7 +47,8 @@ def test_odd_text_survives_a_latin1_export(wide_spark, table, folder):
     rows = [(number, moment if number % 2 else None, body) for number, body in enumerate(bodies)]
     exported = table("id long, at timestamp_ntz, body string", [*rows, (99, None, "€ 😀")])
     write_csv(exported.coalesce(1), f"{folder}/out", header=False, encoding=LATIN_1)
-    assert_same_rows(read_export(wide_spark, f"{folder}/out", exported.schema, LATIN_1).collect(), [*rows, (99, None, "? ?")])
+    read_back = read_export(wide_spark, f"{folder}/out", exported.schema, LATIN_1)
+    assert_same_rows(read_back.collect(), [*rows, (99, None, "? ?")])
 
 
 def test_csv_headers_are_tidied_renamed_and_checked(spark, tmp_path):

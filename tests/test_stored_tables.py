@@ -128,7 +128,8 @@ def test_the_stored_index_answers_like_a_fresh_one(spark, folder):
 
 def test_without_policies_there_is_no_context(table):
     emails = table("message_id long, body string", [(1, "refund")])
-    assert attach_context(emails, table("file_path string, chunk_no int, text string", [])).collect() == [(1, None, None)]
+    no_sections = table("file_path string, chunk_no int, text string", [])
+    assert attach_context(emails, no_sections).collect() == [(1, None, None)]
 
 
 def test_semantic_search_equals_brute_force(spark, folder):

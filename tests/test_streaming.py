@@ -57,8 +57,9 @@ def test_a_crash_after_storing_a_batch_neither_loses_nor_repeats_it(spark, deliv
 
 
 def test_a_late_command_does_not_override_a_newer_one(spark, deliver, folder):
-    first = [(5, at(5), 1, "home", "Fan HIGH, lights off"), (6, at(6), 1, "home", "robot on"), (7, at(7), 1, "home", None)]
-    second = [(2, at(2), 1, "home", "fan and heater off; robot stop"), (8, at(8), 1, "search", "fan off")]
+    first = [(5, at(5), 1, "home", "Fan HIGH, lights off"), (6, at(6), 1, "home", "robot on")]
+    second = [(2, at(2), 1, "home", "fan and heater off; robot stop"), (7, at(7), 1, "home", None)]
+    second.append((8, at(8), 1, "search", "fan off"))
     for rows in (first, second):
         deliver(devices.start_device_state, devices.COMMAND_SCHEMA, rows)
     assert sorted(devices.device_table(spark, folder).read().collect()) == [

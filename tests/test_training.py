@@ -18,7 +18,7 @@ from tallyforge.learning.training import compete, hold_out, train
 from tallyforge.learning.vectors import Assemble, Codes, TfIdf
 from tallyforge.plans.banking.lending import LOAN_DEFAULT
 from tallyforge.plans.banking.scaling_experiment import compare_scalings
-from tallyforge.plans.boosted_variants import BOOSTING, boosted_variants
+from tallyforge.plans.boosted_variants import boosted_variants
 from tallyforge.plans.health.costs import INSURANCE_CLAIM, MEDICAL_COST
 from tests.small_models import small, with_few_trees
 from tests.support import assert_same_rows, tables_at
@@ -92,7 +92,8 @@ def test_nothing_is_learned_from_held_out_rows(borrowers):
     recipe = replace(small(LOAN_DEFAULT), keep="forest")
     examples = hold_out(recipe, borrowers)
     noise = {"account_balance": F.lit(1e9), "actual": 1 - F.col("actual")}
-    tampered = examples.withColumns({name: F.when(F.col("is_test"), noise[name]).otherwise(F.col(name)) for name in noise})
+    held_out = F.col("is_test")
+    tampered = examples.withColumns({name: F.when(held_out, noise[name]).otherwise(F.col(name)) for name in noise})
     honest, fooled = (compete(recipe, rows).scored().where("NOT is_test") for rows in (examples, tampered))
     assert_same_rows(*(rows.select("customer_id", "probability", "verdicts").collect() for rows in (honest, fooled)))
 
@@ -125,8 +126,8 @@ def test_experiments_add_to_the_run_log(spark, borrowers, folder):
 
 
 def test_boosted_variants_of_a_classifier_and_a_regression(spark, folder):
-    recipes = (INSURANCE_CLAIM, MEDICAL_COST)
-    claim, cost = sorted(boosted_variants(spark, tables_at("sf0.01"), folder, recipes, with_few_trees(BOOSTING)).collect())
+    recipes, boosting = (INSURANCE_CLAIM, MEDICAL_COST), with_few_trees(learners.SELF_LIMITING_BOOSTING)
+    claim, cost = sorted(boosted_variants(spark, tables_at("sf0.01"), folder, recipes, boosting).collect())
     assert claim.accuracy > 0.7 and claim.r2 is None and cost.r2 > 0.6 and cost.f1 is None
     assert RunLog(spark, folder).runs().count() == 2
 
@@ -136,7 +137,8 @@ def test_the_command_line_trains_on_csv_and_scores_an_upload(spark, borrowers, t
     monkeypatch.setattr(cli.catalog, "recipes", lambda: {"loan_default": QUICK_DEFAULT})
     export = borrowers.toPandas().rename(columns={"defaulted": "Defaulted?", "annual_income": " Annual Salary"})
     export.to_csv(tmp_path / "export.csv", index=False)
-    (tmp_path / "upload.csv").write_text("Name,Employed,Account Balance,Annual Income\nAda,1,19000,oops\nBo,0,50,30000\n")
+    upload = "Name,Employed,Account Balance,Annual Income\nAda,1,19000,oops\nBo,0,50,30000\n"
+    (tmp_path / "upload.csv").write_text(upload)
     model = ["loan_default", "--model-dir", f"{tmp_path}/model"]
     scoring = ["score", *model, "--csv", f"{tmp_path}/upload.csv", "--destination", f"{tmp_path}/scored"]
 
@@ -148,6 +150,7 @@ def test_the_command_line_trains_on_csv_and_scores_an_upload(spark, borrowers, t
     cli.main(scoring)
     scored = pd.concat(map(pd.read_csv, (tmp_path / "scored").glob("*.csv")))
     assert dict(zip(scored.Name, scored.risk)) == {"Ada": "High", "Bo": "Low"}
+    assert scored.Annual_Income.tolist() == ["oops", "30000"]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, folder, monkeypatch, capsys):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyforge.functions.columns import ColumnLike, holds
+from tallyforge.functions.columns import ColumnLike, holds, once
 from tallyforge.functions.numeric import is_finite
 
 
@@ -25,6 +25,15 @@ def array_sum(values: ColumnLike) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def as_shares(weights: ColumnLike) -> Column:
+    """Non-negative numbers scaled to sum to 1; equal shares if all are 0."""
+
+    def scaled(parts: Column) -> Column:
+        return F.transform(parts, lambda part: F.coalesce(F.try_divide(part, array_sum(parts)), 1 / F.size(parts)))
+
+    return once(weights, scaled)
+
+
 def padded(values: ColumnLike, width: int, filler: object) -> Column:
     """The array cut or filled up to exactly ``width`` items."""
     return F.slice(F.concat(values, F.array_repeat(F.lit(filler), width)), 1, width)

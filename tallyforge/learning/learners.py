@@ -23,8 +23,6 @@ SPLIT_CANDIDATES = 32
 LEAST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 250_000
 LEAST_NODES_PER_GROVE = 30_000
-# A lone tree with smaller leaves gives a rare class only the probabilities 0 and 1, which cannot be tiered.
-GRADED_LEAF_ROWS = 10
 
 
 @dataclass(frozen=True)

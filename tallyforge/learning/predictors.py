@@ -17,8 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arrays import array_sum
-from tallyforge.functions.columns import once
+from tallyforge.functions.arrays import as_shares
 from tallyforge.learning.vectors import FEATURES
 from tallyforge.operators.matrices import as_matrix
 from tallyforge.operators.neighbours import Search, nearest_neighbours
@@ -82,6 +81,11 @@ class MllibModels(Predictor):
 
 
 def _with_output(model: Model, rows: DataFrame, name: str) -> DataFrame:
+    if isinstance(model, classification.DecisionTreeClassificationModel):
+        # One more row of each class leaves the verdicts as they are, but keeps a tiny leaf from being certain.
+        columns = {model.predictionCol: "", model.rawPredictionCol: name, model.probabilityCol: ""}
+        counts = F.transform(vector_to_array(name), lambda count: count + 1)
+        return model.transform(rows, columns).withColumn(name, as_shares(counts))
     if isinstance(model, classification.ProbabilisticClassificationModel):
         columns = {model.predictionCol: "", model.rawPredictionCol: "", model.probabilityCol: name}
         return model.transform(rows, columns).withColumn(name, vector_to_array(name))
@@ -115,11 +119,7 @@ class OneAgainstRest(MllibModels):
     """A two-class tree ensemble for each class. Their probabilities are scaled to sum to 1."""
 
     def combine(self, outputs: list[Column]) -> Column:
-        def shares(chances: Column) -> Column:
-            even = F.lit(1 / len(outputs))
-            return F.transform(chances, lambda chance: F.coalesce(F.try_divide(chance, array_sum(chances)), even))
-
-        return once(F.array(*(output[1] for output in outputs)), shares)
+        return as_shares(F.array(*(output[1] for output in outputs)))
 
     def importances(self) -> np.ndarray:
         return np.mean([model.featureImportances.toArray() for model in self.models], axis=0)

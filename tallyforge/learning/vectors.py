@@ -8,15 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    OneHotEncoder,
-    VectorAssembler,
-)
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, OneHotEncoder, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +19,13 @@ from tallyforge.operators.cleaning import map_columns
 from tallyforge.operators.dictionary import unseen_code
 from tallyforge.operators.ordering import top_rows
 from tallyforge.operators.statistics import value_counts
-from tallyforge.operators.terms import with_terms
+from tallyforge.operators.terms import fit_vocabulary, with_terms
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
 FEATURES = "features"
 # A model knows at most this many values of one category column; rarer ones score like unseen values.
-MAX_LEVELS = 2_000
+MAX_LEVELS = 1_000
 
 
 def fit_levels(rows: DataFrame, columns: Sequence[str], shared: bool = False) -> dict[str, list[str]]:
@@ -136,12 +128,10 @@ class TfIdf(Step):
 
     def fit(self, rows: DataFrame) -> State:
         terms = materialize(self._with_terms(spread(rows.select(self.column))).select("terms"))
-        counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=self.size).fit(terms)
-        if not counter.vocabulary:
+        idf = dict(fit_vocabulary(terms, self.size).collect())
+        if not idf:
             raise ValueError(f"The training rows have no words in {self.column}")
-        # MLlib's weight is 0 for a term in every document; adding 1 keeps such terms.
-        idf = IDF(inputCol="counts").fit(counter.transform(terms)).idf.toArray() + 1
-        return {"names": list(counter.vocabulary), "idf": idf.tolist()}
+        return {"names": list(idf), "idf": list(idf.values())}
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
         stages = (

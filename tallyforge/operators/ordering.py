@@ -17,6 +17,9 @@ from tallyforge.functions.columns import ColumnLike, all_of
 from tallyforge.sources.tables import small_table
 from tallyforge.workspace import materialize
 
+# The largest limit per group that Spark, by default, applies before the shuffle.
+MOST_TOP_ROWS = 1_000
+
 
 def running_totals(
     rows: DataFrame,
@@ -114,6 +117,8 @@ def top_rows(
 
     Spark applies a limit of this form in every task before the shuffle, so a huge group arrives as a few rows.
     """
+    if count > MOST_TOP_ROWS:
+        raise ValueError(f"For more than {MOST_TOP_ROWS} rows per group, filter the result of number_rows")
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
 

@@ -14,7 +14,7 @@ from tallyforge.learning.training import train
 from tallyforge.sources.store import Versions
 from tallyforge.sources.tables import as_struct
 from tests.small_models import small
-from tests.support import auc, r_squared, selected, started_together, tables_at
+from tests.support import auc, r_squared, run_sql, selected, started_together, tables_at
 
 RECIPES = catalog.recipes()
 
@@ -143,6 +143,37 @@ def test_a_reload_scores_alike(name, outcome):
     pd.testing.assert_series_equal(outcome.rescored.predicted, outcome.rescored.earlier, check_names=False)
 
 
+def tiers(values, floors, labels, right=False):
+    return pd.cut(values, [-np.inf, *floors, np.inf], right=right, labels=labels).astype(str)
+
+
+RISKS = ["Low", "Medium", "High"]
+DERIVED_COLUMNS = [
+    ("churn", "risk_level", lambda r: tiers(r.probability, [0.4, 0.7], RISKS).str.lower() + "_churn_risk"),
+    ("churn", "predicted", lambda r: r.probability > 0.5),
+    ("credit_risk", "risk", lambda r: tiers(r.probability, [0.5, 0.7], RISKS, right=True).str.upper() + " RISK"),
+    ("demand", "high", lambda r: 1.1 * r.forecast.clip(lower=0)),
+    ("demand", "residual", lambda r: r.actual - r.forecast),
+    ("employee_attrition", "predicted", lambda r: r.probability >= 0.5),
+    ("energy_use", "usage_level", lambda r: tiers(r.predicted, [40, 80], ["Low", "Moderate", "High"], right=True)),
+    ("fake_news", "prediction", lambda r: tiers(r.probability_true, [0.5], ["Fake", "True"], right=True)),
+    ("feedback_sentiment", "confidence_band", lambda r: tiers(r.confidence, [0.4, 0.7], RISKS, right=True)),
+    ("fraud", "risk", lambda r: tiers(r.probability, [0.4, 0.7], RISKS)),
+    ("loan_approval", "risk", lambda r: tiers(r.probability, [0.45, 0.5], ["Medium", "Low", "High"], right=True)),
+    ("post_sentiment", "predicted", lambda r: r[f"by_{r.model[0]}"]),
+    ("resume_screening", "suitability", lambda r: r.suitability.clip(50, 100)),
+    ("stock_price", "trend", lambda r: tiers(r.predicted / r.closing, [0.99, 1.01], ["Bearish", "Neutral", "Bullish"])),
+    ("student_score", "grade", lambda r: tiers(r.predicted, [50, 65, 75, 85], list("FDCBA"))),
+    ("student_score", "high", lambda r: r.high.clip(r.predicted, 100)),
+    ("ad_conversion", "lead_source", lambda r: pd.qcut(r.user_id, 4, labels=False) + 1),
+]
+
+
+@pytest.mark.parametrize("name, column, expected", DERIVED_COLUMNS)
+def test_derived_columns(name, column, expected, outcome):
+    assert outcome.result[column].tolist() == expected(outcome.result).tolist()
+
+
 @pytest.mark.parametrize("name", ["churn"])
 def test_churn_reports(name, outcome):
     rows = outcome.held_out
@@ -195,3 +226,33 @@ def test_sales_history_comes_from_training_rows_only(name, outcome):
 def test_value_levels_are_thirds_of_the_range(name, outcome):
     levels = pd.cut(outcome.scored.actual, 3, labels=["Low", "Medium", "High"])
     assert outcome.scored.value_level.tolist() == levels.tolist()
+
+
+LABELLED_ROWS = {
+    "ad_clicks": "SELECT count(*) FILTER (event_type = 'click') FROM events GROUP BY user_id, ts::DATE",
+    "churn_boosted": """
+        SELECT churn = 'Yes' FROM (SELECT DISTINCT * EXCLUDE (billing) FROM subscribers)
+        WHERE COLUMNS(*) IS NOT NULL AND isfinite(monthly_charges) AND churn IN ('Yes', 'No')""",
+    "credit_risk": """
+        SELECT defaulted FROM (SELECT DISTINCT * FROM bank_customers)
+        WHERE credit IS NOT NULL AND defaulted IN (0, 1)""",
+    "employee_attrition": """
+        SELECT upper(status) <> 'ACTIVE' FROM employees
+        WHERE COLUMNS('_date|department_name|job_title|store_name|gender|status') IS NOT NULL""",
+    "home_price": "SELECT price FROM (SELECT DISTINCT home.* FROM bank_customers) WHERE isfinite(COLUMNS(*)::DOUBLE)",
+    "loan_approval": """
+        SELECT contains(application.loan_status, 'Rejected') FROM (SELECT DISTINCT * FROM bank_customers)
+        WHERE regexp_full_match(application.loan_status, '[\\s\\pZ]*(Rejected|Approved)[\\s\\pZ]*')""",
+    "salary": """
+        SELECT first(salary ORDER BY from_date DESC, salary DESC) FROM staff_history JOIN employees USING (emp_no)
+        WHERE kind = 'salary' AND salary IS NOT NULL GROUP BY emp_no""",
+    "stock_price": """
+        SELECT sum(sum(if(event_type = 'purchase', value, 0))) OVER (ORDER BY date_trunc('hour', ts))
+        FROM events GROUP BY date_trunc('hour', ts)""",
+}
+
+
+@pytest.mark.parametrize("name", LABELLED_ROWS)
+def test_the_right_rows_become_examples(name, outcome):
+    _, expected = run_sql(LABELLED_ROWS[name], tables_at("sf0.01"))
+    np.testing.assert_allclose(sorted(outcome.result.actual), sorted(float(row[0]) for row in expected))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
 from tallyforge.functions.hashing import DEFAULT_SEED
@@ -10,18 +11,31 @@ from tallyforge.operators.quantiles import estimated_percentiles
 from tallyforge.operators.sampling import sample
 from tallyforge.operators.statistics import box_stats, distribution
 from tallyforge.plans.payments.expenses import OTHERS
-from tallyforge.sources.tables import read_once, read_table
+from tallyforge.sources.tables import read_once, read_table, union_all
 
 HISTOGRAM_BINS = 30
 PERCENTILES = (20, 25, 50, 75, 80)
 
 
+def _binned_amounts(payments: DataFrame) -> DataFrame:
+    bins = distribution(payments, "amount", HISTOGRAM_BINS)
+    return bins.selectExpr("bin", "midpoint", "frequency AS payments", "round(density, 12) AS density")
+
+
 @job
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of payment amounts, with a smoothed density at each bin's midpoint."""
-    amounts = read_once(spark, data_dir, "card_payments", "amount")
-    bins = distribution(amounts, "amount", HISTOGRAM_BINS)
-    return bins.selectExpr("bin", "midpoint", "frequency AS payments", "round(density, 12) AS density")
+    return _binned_amounts(read_once(spark, data_dir, "card_payments", "amount"))
+
+
+@job
+def amount_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram and density of honest and of fraudulent amounts, each over its own range and bandwidth."""
+    payments = read_once(spark, data_dir, "card_payments", "is_fraud", "amount")
+    return union_all(
+        _binned_amounts(payments.where(F.col("is_fraud") == label)).select(F.lit(label).alias("is_fraud"), "*")
+        for label in (0, 1)
+    )
 
 
 @job

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "TALLYFORGE_LOCAL_DIR"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 
-    A single-machine session may leave it unset and gets a temporary folder. A cluster must name it.
+    A cluster must name it. A single-machine session may leave it unset, and then uses the folder in the
+    environment variable ``TALLYFORGE_LOCAL_DIR``, or else one in Spark's warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tallyforge-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/tallyforge"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,12 +40,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_written_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, whose size Spark knows instead of estimating it.
+def as_written_table(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Like ``materialize``, but as a compressed Parquet table, whose size Spark knows instead of estimating it.
 
     Loops that join a table to itself need this. A checkpoint keeps the estimate of its plan, which is squared
-    by every such join until computing it takes longer than the job.
+    by every such join until computing it takes longer than the job. Nothing reads the shuffle files behind a
+    written table again, so Spark is asked to free them at once rather than at the next garbage collection.
     """
-    folder = output_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = output_folder(spark, "table")
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() != "true"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(folder)
+    finally:
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.session import local_session
 from tallyforge.sources.tables import small_table
+from tallyforge.workspace import CHECKPOINT_SETTING
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = local_session(cores=8, memory="8g")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = local_session(cores=8, memory="8g", settings={CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -16,6 +16,8 @@ from tallyforge.functions.columns import ColumnLike
 from tallyforge.functions.hashing import hash_bucket
 from tallyforge.workspace import materialize
 
+ROWS_PER_SALT = 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, as measured rather than estimated, are within the session's broadcast threshold."""
@@ -45,14 +47,25 @@ def salted_join(
 ) -> DataFrame:
     """Join facts, among which a key may be hot, to a lookup table that has few rows for each key.
 
-    ``spread_by`` are fact columns that vary within a key. A lookup row is copied only for the salts that its
-    key really has, so rare keys cost no copies. The facts are read twice. ``how`` is ``left`` or ``inner``.
+    ``spread_by`` are fact columns that vary within a key. Only keys measured to be hot are salted, so a lookup
+    row is copied at most once for every ``ROWS_PER_SALT`` of its facts. The facts are read twice. ``how`` is
+    ``left`` or ``inner``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}")
-    salted = _salted(facts, spread_by)
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    hot = F.broadcast(_hot_keys(facts, on))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys to spread, one per shuffle partition at most: no other key can outweigh an average partition."""
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= 2 * ROWS_PER_SALT)
+    salts = F.least(F.floor(F.col("_rows") / ROWS_PER_SALT), F.lit(partitions))
+    return counts.orderBy(F.desc("_rows"), *on).limit(partitions).select(*on, salts.alias("_salts"))
 
 
 def with_group_sums(

@@ -1,0 +1,19 @@
+"""Fixtures for the tests of the corpus operators."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql.readwriter import DataFrameWriter
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of every table that is written while the test runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

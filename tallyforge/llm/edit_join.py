@@ -24,6 +24,8 @@ from tallyforge.llm.edit_distance import banded_edit_distance
 from tallyforge.workspace import as_written_table
 
 MOST_JOIN_EDITS = 5
+# A bitmap of up to this many 64-bit words is broadcast. A larger one is joined by a shuffle.
+MOST_BROADCAST_WORDS = 4_000_000
 TALLY_CLASSES = 16
 # Fixed random weights that fold a tally into one number, small enough for the sum to fit 63 bits.
 TALLY_WEIGHTS = tuple(random.Random(0).sample(range(1, 1 << 31), TALLY_CLASSES))
@@ -40,7 +42,7 @@ def edit_join(lines: DataFrame, max_edits: int, bucket_limit: int = 1_000) -> Da
         raise ValueError(f"max_edits must be from 0 to {MOST_JOIN_EDITS}")
     lines = lines.select("line_id", "line")
     members = as_written_table(_bucket_members(lines, max_edits, bucket_limit))
-    suspects = as_written_table(lines.join(members.select("line_id"), "line_id", "left_semi"))
+    suspects = as_written_table(_lines_among(lines, members))
     pairs = _candidate_pairs(members.join(_tallies(suspects), "line_id"), max_edits)
     distance = banded_edit_distance(F.col("shorter"), F.col("longer"), max_edits)
     return (
@@ -91,6 +93,16 @@ def _bucket_members(lines: DataFrame, max_edits: int, bucket_limit: int) -> Data
     return members.where(F.col("line_id").isNotNull())
 
 
+def _lines_among(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines of some ids. Those are packed into a bitmap, which stays small because ids come in runs."""
+    word, bit = F.shiftright("line_id", 6).alias("word"), F.pmod("line_id", F.lit(64)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = members.groupBy(word).agg(F.bit_or(flag).alias("bits"))
+    if bitmap.count() <= MOST_BROADCAST_WORDS:
+        bitmap = F.broadcast(bitmap)
+    return lines.select("*", word).join(bitmap, "word").where(F.getbit("bits", bit) == 1).select(*lines.columns)
+
+
 def _tallies(lines: DataFrame) -> DataFrame:
     """How many characters of each line fall into each of a few classes of code points."""
     characters = lines.select("line_id", F.explode(F.split("line", "")).alias("character"))

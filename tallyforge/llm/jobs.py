@@ -91,7 +91,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _labels(spark, data_dir, "toxic").where(~held_out)
     scored = as_written_table(fit_toxicity_model(docs, labels).score(docs))
     flagged = flag_toxic(scored, language_thresholds(scored, labels), default=TOXICITY_THRESHOLD)
-    return flagged.select(*_verdict(held_out, TOXICITY_THRESHOLD), F.col("threshold").alias("lang_threshold"), "flagged")
+    by_language = [F.col("threshold").alias("lang_threshold"), "flagged"]
+    return flagged.select(*_verdict(held_out, TOXICITY_THRESHOLD), *by_language)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def fit_language_model(
     docs: DataFrame, min_lead: float = 0.3, bound: SampleBound = SampleBound(rows=4_000), seed: int = DEFAULT_SEED
 ) -> LanguageModel:
     """Fit on a bounded sample of the documents that have a ``lang``, equally many of each as far as possible."""
-    sample = labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", F.col("lang").alias("label")), bound, seed)
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, bound, seed)
     random = np.random.default_rng(seed)
     languages, classes = np.unique(sample.labels.astype(str), return_inverse=True)
     codewords = design_code(len(languages), random)

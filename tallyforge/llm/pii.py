@@ -54,7 +54,8 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
     """Each text as its mentions and the gaps around them. Every word of a name is a mention of its own."""
     names = F.array_join(F.regexp_extract_all("text", F.lit(f"{WORD_START}{PERSON}{WORD_END}"), 0), " ")
-    name_words = F.array_except(F.regexp_extract_all(names, F.lit(entities.NAME_WORD), 0), constant_array(entities.TITLES))
+    capitalised = F.regexp_extract_all(names, F.lit(entities.NAME_WORD), 0)
+    name_words = F.array_except(capitalised, constant_array(entities.TITLES))
     # Sorted backwards, a double name is tried before its first half.
     choices = F.concat_ws("|", F.lit(STRUCTURED), F.sort_array(name_words, asc=False))
     return docs.withColumn("pattern", F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))).select(

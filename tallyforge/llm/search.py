@@ -133,7 +133,8 @@ def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, numbers = np.unique(characters.hashes(words.starts, words.ends).view(np.int64), return_inverse=True)
         cells, counts = np.unique(words.rows << 32 | numbers, return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(block) + 1) << 32).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, part) for part in (terms[cells & 0xFFFFFFFF], counts.astype(np.int32)))
+        parts = (terms[cells & 0xFFFFFFFF], counts.astype(np.int32))
+        lists = (pa.ListArray.from_arrays(offsets, part) for part in parts)
         yield pa.record_batch([block["doc_id"].to_numpy().copy(), *lists], ["doc_id", "terms", "counts"])
 
 

@@ -51,7 +51,8 @@ def simhash_groups(
     members = salted_join(signed, distinct, ["fingerprint"], spread_by=["doc_id"], how="inner")
     links = _close_links(distinct, max_distance, max(bucket_limit, 2**max_distance))
     roots = connected_components(links.unionByName(_shared_id_links(members)))
-    groups = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    component = F.coalesce("root", "node").alias("component_id")
+    groups = distinct.join(roots, "node", "left").select("fingerprint", component)
     grouped = salted_join(signed, groups, ["fingerprint"], spread_by=["doc_id"], how="inner")
     return grouped.select("doc_id", "fingerprint", "component_id")
 

@@ -94,7 +94,7 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
                 (kind == "email", redrawn("", r"\.[^.]+", "b")),
                 (kind == "name", redrawn("", f"(?:(?<=..)(?:{'|'.join(entities.GENDERED_ENDINGS)}))?", "a")),
                 (kind == "ip", F.concat(_address(value, seed), _redraw(F.lit("0" * extra), seed, entities.ALPHABETS))),
-                (kind == "card", once(redrawn(r"\d", "", "0"), lambda digits: _with_luhn_sum(digits, _luhn_sum(value)))),
+                (kind == "card", once(redrawn(r"\d", "", "0"), lambda drawn: _with_luhn_sum(drawn, _luhn_sum(value)))),
                 (kind == "iban", once(redrawn("[A-Z]{2}", "", "0"), _with_iban_check)),
                 ((kind == "secret") & is_hex, redrawn("", "", "0", entities.HEX_ALPHABETS)),
             ],

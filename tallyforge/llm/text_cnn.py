@@ -152,7 +152,8 @@ class _FirstGuess:
             none_fires = np.exp(np.bincount(rows, np.log1p(-chance)[buckets], len(labels))) * (1 - UNEXPLAINED_RATE)
             credit_per_chance = labels / (1 - none_fires)
             chance = chance * np.bincount(buckets, credit_per_chance[rows], len(documents)) / documents
-        return cls(np.where(chance > 1e-4, chance, 0).astype(np.float32), documents, credit_per_chance.astype(np.float32))
+        chance = np.where(chance > 1e-4, chance, 0)
+        return cls(chance.astype(np.float32), documents, credit_per_chance.astype(np.float32))
 
     def without_own(self, buckets: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The chances as the other texts alone would give them, which is how they will look for a new text."""

@@ -93,6 +93,7 @@ def _with_pieces(pretokens: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = load_counter(*tokenizer.value)
         for batch in batches:
-            yield batch.append_column("pieces", pa.array(map(counter.pieces, batch["pretoken"].to_pylist()), pa.int64()))
+            pieces = map(counter.pieces, batch["pretoken"].to_pylist())
+            yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
     return pretokens.mapInArrow(count, "pretoken string, pieces long")

@@ -55,7 +55,8 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, min_each: int = 20
     counted in ``THRESHOLD_STEPS`` steps first, so a language's window is that small. A null language, or one with
     fewer than ``min_each`` rows of either label, gets no row.
     """
-    labelled = scored.select("doc_id", "lang", "score").dropna().join(labels.select("doc_id", "label").distinct(), "doc_id")
+    labels = labels.select("doc_id", "label").distinct()
+    labelled = scored.select("doc_id", "lang", "score").dropna().join(labels, "doc_id")
     steps = labelled.groupBy("lang", F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")).agg(
         F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
     )
@@ -76,4 +77,5 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame, default: float = 0.5) -
     """Add each row's ``threshold``, which is ``default`` for a language without one, and whether it is ``flagged``."""
     rows = lookup_join(scored.select("doc_id", "lang", "score"), thresholds, ["lang"], spread_by=["doc_id"])
     threshold = F.coalesce("threshold", F.lit(default))
-    return rows.select("doc_id", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged"))
+    flagged = F.col("score") >= threshold
+    return rows.select("doc_id", "lang", "score", threshold.alias("threshold"), flagged.alias("flagged"))

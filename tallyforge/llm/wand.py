@@ -58,7 +58,9 @@ class Shard:
         found = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         return np.where(self.terms[found] == terms, found, -1).astype(np.int32)
 
-    def top(self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray, int]:
+    def top(
+        self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k`` documents that reach the threshold, and the number of pivots scored."""
         present = lists >= 0
         lists, weights = lists[present], weights[present]

@@ -38,7 +38,8 @@ def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     buckets, values = np.array([1, 5, 7, 19]), draw.normal(size=4)
     pairs = combinations(machine.factors[buckets] * values[:, None], 2)
     expected = machine.bias[0] + machine.weights[buckets] @ values + sum(left @ right for left, right in pairs)
-    assert machine.margins(SparseRows(np.array([0, 0, 4]), buckets, values)) == pytest.approx([machine.bias[0], expected])
+    empty_and_filled = SparseRows(np.array([0, 0, 4]), buckets, values)
+    assert machine.margins(empty_and_filled) == pytest.approx([machine.bias[0], expected])
 
 
 def test_quality_learns_an_interaction_of_a_word_with_metadata(table):
@@ -52,7 +53,7 @@ def test_quality_learns_an_interaction_of_a_word_with_metadata(table):
 def test_quality_tells_unseen_junk_from_prose_and_scores_odd_rows(table):
     def text(draw, words, kind):
         plain = prose(draw, words, draw.randint(10, 200)) + "."
-        return [plain, plain, plain.upper().replace(" ", "!! "), plain.split()[0] * 3 + f" {draw.choice(words)}" * 50][kind]
+        return [plain, plain, plain.upper().replace(" ", "!! "), f"{draw.choice(words)} " * 50][kind]
 
     draw, seen, unseen = random.Random(1), vocabulary(1), vocabulary(2)
     docs = table(TEXTS, [(n, text(draw, seen, n % 4)) for n in range(400)] + [(400, None)])
@@ -111,7 +112,8 @@ def test_languages_are_told_apart_and_odd_rows_are_defined(table):
     alphabets = ["aeiklmn", "aoustvr", "eiöüchs", "абвгдео", "αβγδεο", "aeioxyz", "eioubdg", "的一是不了人我"]
     draw, languages = random.Random(4), [vocabulary(n, 300, letters) for n, letters in enumerate(alphabets)]
     rows = [(n, prose(draw, languages[n % 8], draw.randint(5, 60)), f"l{n % 8}") for n in range(800)]
-    model = fit_language_model(with_clashing_columns(table(WITH_LANGUAGE, rows[:600] + [(900, "x", None), (901, None, "l0")])))
+    training = table(WITH_LANGUAGE, [*rows[:600], (900, "x", None), (901, None, "l0")])
+    model = fit_language_model(with_clashing_columns(training))
     found = model.identify(table(WITH_LANGUAGE, rows[600:])).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.ambiguous) for row in found] == [(row[2], False) for row in rows[600:]]
 
@@ -127,7 +129,7 @@ def test_empty_tables_give_neutral_models_and_empty_results(table):
     nothing, one, no_labels = table(WITH_LANGUAGE, []), table(WITH_LANGUAGE, [(1, "word", "en")]), table(LABELS, [])
     quality, toxicity = fit_quality_model(nothing, no_labels), fit_toxicity_model(nothing, no_labels)
     language = fit_language_model(nothing)
-    assert quality.score(nothing).collect() == toxicity.score(nothing).collect() == language.identify(nothing).collect() == []
+    assert all(apply(nothing).collect() == [] for apply in (quality.score, toxicity.score, language.identify))
     assert (quality.score(one).first().score, toxicity.score(one).first().score) == (0.5, 0.0)
     assert language.identify(one).first().lang_pred == "und"
     assert fit_language_model(one).identify(one).first()[1:] == ("en", 1.0, None, False)

@@ -28,7 +28,8 @@ def assert_fold(rows, fold, of):
 )
 def test_scores_rank_held_out_labels(spark, job, label, fold, of, threshold, least_auc):
     result = job(spark, tables_at("sf0.1"))
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert result.columns[:4] == ["doc_id", "held_out", "score", "predicted"]
+    assert [kind for _, kind in result.dtypes[:4]] == ["bigint", "boolean", "double", "int"]
     rows = with_inputs(result, "sf0.1")
     assert_fold(rows, fold, of)
     assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= threshold)).all()

@@ -59,7 +59,8 @@ def test_texts_equal_brute_force_and_no_python_runs(table, written_plans):
     common = [prose(draw, words, length) for length in (1, 2, 6, 8, 30)]
 
     def line():
-        return edited(draw, draw.choice(common), draw.randrange(4), "xyz") if draw.random() < 0.6 else prose(draw, words, 7)
+        is_copy = draw.random() < 0.6
+        return edited(draw, draw.choice(common), draw.randrange(4), "xyz") if is_copy else prose(draw, words, 7)
 
     documents = [[line() for _ in range(draw.randint(1, 6))] for _ in range(120)]
     distinct = list(dict.fromkeys(line for document in documents for line in document))

@@ -17,6 +17,10 @@ def document(doc_id, text, lang="en", source="src0"):
     return doc_id, text, lang, source, None if text is None else len(text)
 
 
+def only_an_id(doc_id):
+    return document(doc_id, None, None, None)
+
+
 @pytest.fixture
 def apply(wide_spark, table):
     return lambda stage, rows: stage(wide_spark, with_clashing_columns(table(DOCUMENTS, rows)), tables_at("sf0.001"))
@@ -32,27 +36,27 @@ def test_the_quality_stage_drops_junk(apply):
 
 def test_the_line_stage_rewrites_texts_and_drops_emptied_documents(apply):
     footer = "Follow us for more stories like this one."
-    same = [document(1, f"{LONG_TEXT}\n{footer}"), document(None, "no id"), document(4, None, None, None), document(5, "")]
+    same = [document(1, f"{LONG_TEXT}\n{footer}"), document(None, "no id"), only_an_id(4), document(5, "")]
     rows = [*same, *[document(2, f"{footer[:-1]}!\nown line")] * 2, document(3, f"{footer}\n")]
     assert_same_rows(apply(stages.drop_repeated_lines, rows).collect(), [*same, *[document(2, "own line")] * 2])
 
 
 def test_the_near_duplicate_stage_keeps_one_row_of_each_group(apply):
-    kept = [document(1, LONG_TEXT), document(3, None, None, None), document(5, "a b c"), document(None, "a b c")]
+    kept = [document(1, LONG_TEXT), only_an_id(3), document(5, "a b c"), document(None, "a b c")]
     rows = [*kept, document(2, f"{LONG_TEXT} more"), document(4, ""), document(5, "a b c"), document(6, "A  b c")]
     assert_same_rows(apply(stages.drop_near_duplicates, rows).collect(), kept)
 
 
 def test_the_decontamination_stage_drops_leaks(apply):
     item = pd.read_parquet(f"{tables_at('sf0.001')}/benchmark.parquet").text[0]
-    kept = [document(1, LONG_TEXT), document(2, None, None, None), document(3, ""), document(3, ""), document(None, "x")]
+    kept = [document(1, LONG_TEXT), only_an_id(2), document(3, ""), document(3, ""), document(None, "x")]
     rows = [*kept, *[document(4, f"{LONG_TEXT} {item}")] * 2]
     assert_same_rows(apply(stages.drop_benchmark_leaks, rows).collect(), kept)
 
 
 def test_the_mixing_stage_repeats_scarce_documents_and_cuts_the_last(apply):
     scarce = document(2, "rare  words", None, "src1")
-    rows = [document(1, LONG_TEXT, source=None), scarce, scarce, document(3, None), document(4, ""), document(None, "x")]
+    rows = [document(1, LONG_TEXT, source=None), scarce, scarce, only_an_id(3), document(4, ""), document(None, "x")]
     cut = document(1, " ".join(LONG_TEXT.split()[:-2]), source=None)
     assert_same_rows(
         apply(stages.mix_to_weights, rows).collect(),

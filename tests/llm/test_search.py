@@ -49,7 +49,8 @@ def test_hits_equal_brute_force_for_any_shards_and_query_blocks(table, partition
 
 def test_most_documents_are_never_scored():
     draw, documents, terms = np.random.default_rng(1), 8_000, 30
-    impacts = draw.uniform(0.5, 2, (terms, documents)) * (draw.random((terms, documents)) < 1 / np.arange(1, terms + 1)[:, None])
+    occurs = draw.random((terms, documents)) < 1 / np.arange(1, terms + 1)[:, None]
+    impacts = draw.uniform(0.5, 2, (terms, documents)) * occurs
     held = np.nonzero(impacts)
     shard = Shard.of(np.arange(documents), np.arange(terms), np.bincount(held[0]), held[1], impacts[held])
     lists, weights = np.array([0, 3, 12, 25]), np.array([0.1, 1.4, 2.5, 3.2])
@@ -60,9 +61,10 @@ def test_most_documents_are_never_scored():
 
 def test_odd_rows_have_defined_results(table):
     long_text = "filler " * 200_000 + "Nadel"
-    rows = [(1, None), (2, ""), (3, "Äpfel, äpfel!"), (3, "Äpfel, äpfel!"), (None, "nadel"), (4, long_text), (5, "nadel")]
+    rows = [(1, None), (2, ""), *[(3, "Äpfel, äpfel!")] * 2, (None, "nadel"), (4, long_text), (5, "nadel")]
     queries = [(1, None), (2, "?"), (3, "ÄPFEL"), (3, "ÄPFEL"), (None, "nadel"), (4, "nadel"), (5, long_text)]
-    found = build_index(with_clashing_columns(table(TEXTS, rows))).search(with_clashing_columns(table(QUERIES, queries)))
+    index = build_index(with_clashing_columns(table(TEXTS, rows)))
+    found = index.search(with_clashing_columns(table(QUERIES, queries)))
     assert_same_rows(found.collect(), brute_force(rows, queries, 10))
 
 

@@ -37,7 +37,7 @@ def library_counter(name):
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_of_pretokens_add_up_to_the_library_count(name):
     counter, expected = load_counter(name, Path(path_of(name)).read_bytes()), library_counter(name)
-    anything = st.text(st.characters(codec="utf-8"), max_size=3) | st.text(st.characters(max_codepoint=0x52F), max_size=3)
+    anything = st.text(st.characters(codec="utf-8") | st.characters(max_codepoint=0x52F), max_size=3)
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.sampled_from(AWKWARD) | anything, max_size=12).map("".join))

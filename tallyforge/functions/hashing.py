@@ -21,6 +21,12 @@ def uniform(purpose: str, seed: int, *keys: ColumnLike) -> Column:
     return F.shiftrightunsigned(draw(purpose, seed, *keys), 64 - MANTISSA_BITS) / float(2**MANTISSA_BITS)
 
 
-def hash_bucket(buckets: int, *keys: ColumnLike) -> Column:
+def hash_bucket(buckets: int | Column, *keys: ColumnLike) -> Column:
     """A stable bucket from 0 to ``buckets - 1`` for each key."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
+def code_point_bucket(buckets: int, text: ColumnLike) -> Column:
+    """The sum of a text's code points modulo ``buckets``, which any other system can reproduce; 0 if it is empty."""
+    total = F.aggregate(F.split(text, ""), F.lit(0).cast("long"), lambda so_far, sign: so_far + F.ascii(sign))
+    return (total % buckets).cast("int")

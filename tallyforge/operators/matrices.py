@@ -25,3 +25,16 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squares += (left**2).sum(axis=1)[:, None]
     squares += (right**2).sum(axis=1)
     return np.maximum(squares, 0, out=squares)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread every bit of unsigned 64-bit values over all bits, with the constants of the SplitMix64 generator."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def uniform_draws(keys: np.ndarray, purposes: np.ndarray) -> np.ndarray:
+    """A number in (0, 1) for each 64-bit key (columns) and purpose (rows), the same in any task and order."""
+    mixed = scramble(scramble(keys.view(np.uint64)) ^ scramble(purposes.astype(np.uint64) + np.uint64(1))[:, None])
+    return ((mixed >> np.uint64(12)) + 0.5) / 2.0**52

@@ -1,42 +1,45 @@
 """Nearest-neighbour joins between two tables of vectors.
 
-The work is cut into tiles of a few thousand points and queries. A task compares one tile's vectors as a
-matrix product and emits only each query's best hits, which Spark then merges.
-
-* If the queries fit into one tile, they are broadcast and the points are scanned where they lie.
-* If either side fills only a few tiles, every query still meets every point. Both of these are exact.
-* Otherwise both sides are sorted along several randomly turned Z-order curves, and a query meets only
-  the stretch of points around it on each curve (Zhang, Li and Jestes, "Efficient parallel kNN joins for
-  large data in MapReduce", 2012). Each curve costs linear work. Distances are still true, but a nearer
-  point may be missed, so a sample of the queries is also answered exactly, and curves are added until the
-  sample is matched well enough.
+The points are grouped into cells around random pivots (Lu et al., "Efficient Processing of k Nearest Neighbor
+Joins using MapReduce", 2012), and a query visits only some cells. A task compares a tile of a few thousand
+vectors as a matrix product and emits only each query's best hits, which Spark then merges. The caller chooses the
+guarantee, and it is the same at every size:
+
+* An exact search visits the query's own cell first, and then every cell that distance bounds cannot rule out.
+  Queries that fit into one tile are instead broadcast to the points where they lie, which gives the same hits.
+* An approximate search visits a fixed number of the nearest cells: the fewest with which a sample of the queries,
+  answered exactly, reaches the wanted recall.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.hashing import DEFAULT_SEED, draw, hash_bucket
-from tallyforge.functions.numeric import quotient
-from tallyforge.operators.matrices import as_list_array, as_matrix
-from tallyforge.operators.ordering import running_totals, top_rows
+from tallyforge.operators.matrices import as_matrix, squared_distances
+from tallyforge.operators.ordering import MOST_TOP_ROWS, top_rows
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
 TILE_ROWS = 4096
+CELLS_PER_TILE = 4
+MOST_CELLS = 1 << 16
 QUERIES_PER_PRODUCT = 32
-PROBE_QUERIES = 512
-CURVE_BITS = 62
-CURVE_SAMPLE_ROWS = 2048
-TILE = ("_curve", "_stretch", "_slice")
+DISTANCES_PER_STEP = 1 << 21
+SAMPLE_QUERIES = 512
+# A sample query is given this many times the wanted hits, since a farther one may be near enough.
+SAMPLE_DEPTH = 8
+TILE = ("_cell", "_stretch", "_slice")
 
 
 @dataclass(frozen=True)
@@ -45,18 +48,16 @@ class Search:
 
     ``metric`` is ``distance`` (Euclidean) or ``dot``, whose ``distance`` is minus the dot product. With
     ``decimals``, distances are rounded before they are ranked. ``skip_self`` leaves out the point that has
-    the query's own id. ``exact`` makes every query meet every point, whatever that costs. Otherwise a large
-    search goes on until a ``recall`` share of the hits lie within ``tolerance`` times the true distance of their rank.
+    the query's own id. The search is exact unless a ``recall`` is given: then that share of the queries must have
+    every hit within ``tolerance`` times the true distance of its rank.
     """
 
     count: int
     metric: str = "distance"
     decimals: int | None = None
     skip_self: bool = False
-    exact: bool = False
-    recall: float = 0.94
-    tolerance: float = 1.05
-    curves: int = 6
+    recall: float | None = None
+    tolerance: float = 1.0
     tile_rows: int = TILE_ROWS
     seed: int = DEFAULT_SEED
 
@@ -65,6 +66,8 @@ class Search:
             raise ValueError(f"The metric is 'distance' or 'dot', not {self.metric!r}")
         if not 0 < self.count < self.tile_rows:
             raise ValueError(f"The number of neighbours must lie between 1 and {self.tile_rows - 1}")
+        if self.recall is not None and (self.metric == "dot" or not 0 < self.recall < 1):
+            raise ValueError("An approximate search needs the metric 'distance' and a recall between 0 and 1")
 
 
 def nearest_neighbours(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
@@ -74,41 +77,120 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, search: Search) ->
     columns of the points are passed on with each hit. Ties go to the smaller id.
     """
     queries = queries.select("id", "vector")
-    query_count = queries.count()
-    if query_count <= search.tile_rows:
+    is_exact, query_count = search.recall is None, queries.count()
+    if query_count <= (search.tile_rows if is_exact else 0) or points.isEmpty():
         return _best_hits(_scan_points(queries, points, search), search)
 
-    point_count = points.count()
-    stretches, slices = (max(math.ceil(rows / search.tile_rows), 1) for rows in (point_count, query_count))
-    if search.metric == "distance" and not search.exact:
-        # Comparing everything copies the larger side once per tile of the smaller; a curve costs about two copies.
-        found = _search_along_curves(queries, points, point_count, search, most_curves=min(stretches, slices) // 2)
-        if found is not None:
-            return found
-    return _best_hits(_search_tiles(*_every_tile(queries, points, stretches, slices), search), search)
-
-
-def _search_along_curves(
-    queries: DataFrame, points: DataFrame, point_count: int, search: Search, most_curves: int
-) -> DataFrame | None:
-    """The best hits from as few curves as reach the wanted recall, or ``None`` if that takes too many."""
-    if most_curves < search.curves:
-        return None
-    probes = queries.orderBy(draw("probes", search.seed, "id")).limit(PROBE_QUERIES)
-    truth = _best_hits(_scan_points(probes, points.select("id", "vector"), search), search)
-    truth = materialize(truth.select("query_id", "rank", F.col("distance").alias("true_distance")))
-    best = None
-    for attempt in range(most_curves // search.curves):
-        turned = replace(search, seed=search.seed + attempt)
-        hits = _search_tiles(*_curve_tiles(queries, points, point_count, turned), search)
-        if best is not None:
-            hits = hits.unionByName(best.drop("rank"))
-        best = materialize(_best_hits(hits.repartition("query_id").distinct(), search))
-        compared = best.join(F.broadcast(truth), ["query_id", "rank"])
-        near_enough = compared.where(F.col("distance") <= search.tolerance * F.col("true_distance"))
-        if near_enough.count() >= search.recall * truth.count():
-            return best
-    return None
+    cells = _Cells.of(points, search)
+    if not is_exact:
+        return _best_hits(cells.visited_by(queries, partial(_nearest_cells, cells.visits_needed(queries))), search)
+    at_home = materialize(_best_hits(cells.visited_by(queries, partial(_nearest_cells, 1)), search))
+    reach = at_home.where(F.col("rank") == search.count).selectExpr("query_id AS id", "distance AS _reach")
+    reaching = queries.join(reach, "id", "left").fillna(math.inf, "_reach")
+    elsewhere = cells.visited_by(reaching, partial(_cells_in_reach, cells.radii(), search))
+    return _best_hits(at_home.drop("rank").unionByName(elsewhere), search)
+
+
+# Takes rows, the pivots and the squared distances between them, and gives row numbers with the cell that each visits.
+CellChoice = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """At most ``MOST_CELLS`` pivots, and the points with the ``_cell`` of their nearest and their ``_gap`` from it."""
+
+    pivots: Broadcast
+    points: DataFrame
+    search: Search
+
+    @classmethod
+    def of(cls, points: DataFrame, search: Search) -> _Cells:
+        # Of equal vectors only the first few can ever win, so a hot vector shrinks before it is shuffled.
+        first_copies = top_rows(points, ["vector"], ["id"], search.count + search.skip_self, "_copy")
+        points = materialize(first_copies.drop("_copy"))
+        count = min(math.ceil(points.count() * CELLS_PER_TILE / search.tile_rows), MOST_CELLS)
+        drawn = points.orderBy(draw("pivots", search.seed, "id")).limit(count).select("vector").toArrow()
+        pivots = points.sparkSession.sparkContext.broadcast(np.unique(as_matrix(drawn["vector"]), axis=0))
+        return cls(pivots, materialize(_placed(points, pivots, partial(_nearest_cells, 1))), search)
+
+    def radii(self) -> np.ndarray:
+        """How far from its pivot each cell's farthest point lies."""
+        found = self.points.groupBy("_cell").agg(F.max("_gap")).toArrow()
+        return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(self.pivots.value))
+
+    def visits_needed(self, queries: DataFrame) -> int:
+        """How many of its nearest cells a query must visit for the wanted share of a sample to be answered well."""
+        search, deep = self.search, min(SAMPLE_DEPTH * self.search.count, MOST_TOP_ROWS)
+        deeper = replace(search, count=deep, tile_rows=max(search.tile_rows, TILE_ROWS))
+        sample = queries.orderBy(draw("sample queries", search.seed, "id")).limit(SAMPLE_QUERIES).toArrow()
+        located = self.points.select("id", "vector", F.col("_cell").alias("cell"))
+        asked = queries.sparkSession.createDataFrame(sample, queries.schema)
+        truth = _best_hits(_scan_points(asked, located, deeper), deeper).toArrow().sort_by("rank").to_pandas()
+        vectors, needed = dict(zip(sample["id"].to_pylist(), as_matrix(sample["vector"]))), [1]
+        for query_id, hits in truth.groupby("query_id"):
+            squares, distances = squared_distances(vectors[query_id][None], self.pivots.value)[0], hits.distance.values
+            visits = (squares <= squares[hits.cell.values, None]).sum(axis=1)
+            limits = enumerate(search.tolerance * distances[: search.count])
+            needed.append(max(np.sort(visits[distances <= limit])[rank] for rank, limit in limits))
+        return int(np.quantile(needed, search.recall, method="higher"))
+
+    def visited_by(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
+        """Each query's best hits in each cell that it visits. A cell of many points or visitors is cut into tiles."""
+        visits = materialize(_placed(queries, self.pivots, choose).select("id", "vector", "_cell"))
+        stretches = self.points.groupBy("_cell").agg(F.ceil(F.count("*") / self.search.tile_rows).alias("_stretches"))
+        slices = visits.groupBy("_cell").agg(F.ceil(F.count("*") / (8 * self.search.tile_rows)).alias("_slices"))
+        shapes = F.broadcast(stretches.join(slices, "_cell"))
+
+        def tiled(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+            shaped = rows.join(shapes, "_cell").withColumn(own, hash_bucket(F.col(own_count), "id"))
+            copied = shaped.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)))
+            return copied.drop(own_count, other_count)
+
+        asked = tiled(visits, "_slice", "_slices", "_stretch", "_stretches")
+        stored = tiled(self.points.drop("_gap"), "_stretch", "_stretches", "_slice", "_slices")
+        return _search_tiles(asked, stored, self.search)
+
+
+def _placed(rows: DataFrame, pivots: Broadcast, choose: CellChoice) -> DataFrame:
+    """Each row once for every ``_cell`` chosen for it, with its ``_gap`` from that cell's pivot."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, DISTANCES_PER_STEP // pivots.value.size)
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
+            vectors = as_matrix(part["vector"])
+            chosen, cells = choose(part, pivots.value, squared_distances(vectors, pivots.value))
+            gaps = np.linalg.norm(vectors[chosen] - pivots.value[cells], axis=1)
+            yield part.take(chosen).append_column("_cell", pa.array(cells)).append_column("_gap", pa.array(gaps))
+
+    return spread(rows).mapInArrow(place, StructType([*rows.schema, *StructType.fromDDL("_cell long, _gap double")]))
+
+
+def _nearest_cells(
+    count: int, rows: pa.RecordBatch, pivots: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(np.arange(len(squares)), count), np.argpartition(squares, count - 1)[:, :count].ravel()
+
+
+def _cells_in_reach(
+    radii: np.ndarray, search: Search, rows: pa.RecordBatch, pivots: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells, besides its own, that may hold a point within a query's ``_reach``.
+
+    A cell's points lie within its radius of its pivot, and beyond the plane midway to any other pivot.
+    """
+    vectors, (numbers, home) = as_matrix(rows["vector"]), _nearest_cells(1, rows, pivots, squares)
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    rounding = 1e-12 * (lengths + np.linalg.norm(pivots, axis=1).max() + radii.max()) ** 2
+    if search.metric == "dot":
+        least = -(vectors @ pivots.T) - lengths * radii - rounding
+    else:
+        apart = np.sqrt(squared_distances(pivots[home], pivots) + rounding) + np.finfo(float).eps
+        beyond_plane = (squares - squares[numbers, home, None] - rounding) / (2 * apart)
+        least = np.maximum(np.sqrt(np.maximum(squares - rounding, 0)) - radii, beyond_plane)
+    step = 0.0 if search.decimals is None else 10.0**-search.decimals
+    in_reach = least <= rows["_reach"].to_numpy()[:, None] + step
+    in_reach[numbers, home] = False
+    return np.nonzero(in_reach)
 
 
 def _best_hits(hits: DataFrame, search: Search) -> DataFrame:
@@ -146,70 +228,6 @@ def _keep_best(hits: pa.Table, count: int) -> pa.Table:
     return ranked.filter(_place_in_run(query_numbers) < count)
 
 
-def _every_tile(queries: DataFrame, points: DataFrame, stretches: int, slices: int) -> tuple[DataFrame, DataFrame]:
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    queries = queries.withColumns({"_curve": F.lit(0), "_slice": hash_bucket(slices, "id")})
-    points = points.withColumns({"_curve": F.lit(0), "_stretch": hash_bucket(stretches, "id")})
-    return queries.withColumn("_stretch", each_of(stretches)), points.withColumn("_slice", each_of(slices))
-
-
-def _curve_tiles(
-    queries: DataFrame, points: DataFrame, point_count: int, search: Search
-) -> tuple[DataFrame, DataFrame]:
-    """Cut each curve after every so many points, and again wherever too many queries crowd together."""
-    both = points.withColumn("_is_point", F.lit(True)).unionByName(
-        queries.withColumn("_is_point", F.lit(False)), allowMissingColumns=True
-    )
-    placed = both.select("*", F.posexplode(_curve_places(points, search)).alias("_curve", "_place"))
-    seen = {"_points": F.col("_is_point").cast("int"), "_queries": (~F.col("_is_point")).cast("int")}
-    counted = running_totals(placed, ["_place", "id", F.desc("_is_point")], seen, by=["_curve"])
-
-    last_stretch = max(point_count // search.tile_rows, 1) - 1
-    stretch = F.least(quotient(F.greatest(F.col("_points") - 1, F.lit(0)), search.tile_rows), F.lit(last_stretch))
-    crowd = quotient("_queries", 8 * search.tile_rows)
-    tiled = materialize(counted.withColumns({"_stretch": stretch, "_slice": crowd}).drop("_place", *seen))
-
-    tiled_queries = tiled.where(~F.col("_is_point")).select("id", "vector", *TILE)
-    wanted = tiled_queries.select(*TILE).distinct()
-    tiled_points = tiled.where("_is_point").drop("_is_point", "_slice").join(wanted, ["_curve", "_stretch"])
-    return tiled_queries, tiled_points
-
-
-def _curve_places(points: DataFrame, search: Search) -> Column:
-    """The array of a vector's places on all curves.
-
-    A bounded sample tells how the points spread along each random axis, so that the leading bits of a
-    place cut through the data rather than through empty space.
-    """
-    sample = points.orderBy(draw("curves", search.seed, "id")).limit(CURVE_SAMPLE_ROWS).select("vector")
-    examples = as_matrix(sample.toArrow()["vector"])
-    axis_count = min(examples.shape[1], CURVE_BITS)
-    depth = min(CURVE_BITS // axis_count, 40)
-    random = np.random.default_rng(search.seed)
-    frames = []
-    for _ in range(search.curves):
-        axes = np.linalg.qr(random.normal(size=(examples.shape[1], axis_count)))[0]
-        low, centre, high = np.quantile(examples @ axes, [0.1, 0.5, 0.9], axis=0)
-        width = np.where(high > low, high - low, 1.0)
-        frames.append((axes, centre + width * random.uniform(-0.15, 0.15, axis_count), width))
-
-    @F.arrow_udf("array<long>")
-    def places(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors)
-        codes = np.zeros((len(matrix), len(frames)), np.int64)
-        for curve, (axes, centre, width) in enumerate(frames):
-            share = 0.5 + np.arctan(4 * (matrix @ axes - centre) / width) / np.pi
-            cells = np.minimum((share * 2**depth).astype(np.int64), 2**depth - 1)
-            for level in reversed(range(depth)):
-                bits = ((cells >> level) & 1) @ (1 << np.arange(axis_count))
-                codes[:, curve] = (codes[:, curve] << axis_count) | bits
-        return as_list_array(codes)
-
-    return places("vector")
-
-
 def _search_tiles(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
     # Tiles are few bytes but much work, so the partitions are fixed here rather than coalesced by size.
     spark = points.sparkSession

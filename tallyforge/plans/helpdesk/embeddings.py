@@ -15,6 +15,7 @@ from tallyforge.workspace import materialize
 
 DIMENSIONS = 64
 SCORE_DECIMALS = 6
+NEAR_OTHERS = Search(5, skip_self=True, recall=0.94, tolerance=1.05)
 # Enough for a standard error of 0.003 even if the points' silhouettes deviate by 0.3.
 SILHOUETTE_ANCHORS = 10_000
 
@@ -36,7 +37,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = materialize(centroids(stored.dropna(), "label", DIMENSIONS).withColumnRenamed("label", "id"))
 
     def best(metric: str, count: int, perfect_score: int) -> DataFrame:
-        hits = nearest_neighbours(queries, stored.drop("label"), Search(count, metric, SCORE_DECIMALS, exact=True))
+        hits = nearest_neighbours(queries, stored.drop("label"), Search(count, metric, SCORE_DECIMALS))
         return hits.select(
             F.col("query_id").alias("query_label"),
             F.lit(metric).alias("metric"),
@@ -50,9 +51,9 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near others for every stored vector: exactly in a small store, to a measured accuracy in a large one."""
+    """Five near others for every stored vector, nearly always within 5% of the true distance of their rank."""
     stored = stored_vectors(spark, data_dir).drop("label")
-    hits = nearest_neighbours(stored, stored, Search(5, skip_self=True))
+    hits = nearest_neighbours(stored, stored, NEAR_OTHERS)
     return hits.selectExpr("query_id AS vec_id", "rank", "neighbour_id", "distance")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
 from functools import partial
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
+from tallyforge.operators.matrices import scramble
 from tallyforge.operators.neighbours import Search, nearest_neighbours
 from tallyforge.operators.user_code import Encoder, embed_texts
 from tallyforge.parallel import run_together
@@ -30,12 +30,12 @@ def spelling_encoder(dimensions: int = 384) -> Encoder:
     """An encoder that needs no model files. It counts hashed letter triples, so it knows spelling, not meaning."""
 
     def encode(texts: list[str]) -> np.ndarray:
-        counts = np.zeros((len(texts), dimensions))
-        for row, text in enumerate(texts):
-            letters = f" {' '.join(text.lower().split())} ".encode()
-            buckets = [zlib.crc32(letters[start : start + 3]) % dimensions for start in range(len(letters) - 2)]
-            np.add.at(counts[row], buckets, 1)
-        return np.sqrt(counts)
+        padded = [f" {' '.join(text.lower().split())} ".encode() for text in texts]
+        letters = np.frombuffer(b"".join(padded), np.uint8).astype(np.uint64)
+        rows = np.repeat(np.arange(len(texts)), list(map(len, padded)))
+        buckets = (scramble(letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]) % dimensions).astype(np.int64)
+        cells = (rows[2:] * dimensions + buckets)[rows[:-2] == rows[2:]]
+        return np.sqrt(np.bincount(cells, minlength=len(texts) * dimensions).reshape(len(texts), dimensions))
 
     return encode
 
@@ -65,17 +65,20 @@ def store_embeddings(documents: DataFrame, root: str, load_encoder: Callable[[],
 def search_embeddings(
     queries: DataFrame, root: str, load_encoder: Callable[[], Encoder], count: int = HITS_PER_COLLECTION
 ) -> DataFrame:
-    """For each distinct ``query`` text, the most similar stored documents of each collection by cosine."""
+    """For each distinct ``query`` text, the most similar stored documents of each collection by cosine.
+
+    Vectors of length 1 rank alike by cosine and by distance, for which the search has the better bounds. A text
+    whose vector is zero has no direction, and neither finds nor is found.
+    """
     spark = queries.sparkSession
-    as_doubles = F.col("vector").cast("array<double>")
+    as_doubles, has_direction = F.col("vector").cast("array<double>"), F.exists("vector", lambda entry: entry != 0)
     asked = materialize(embed_texts(queries, "query", load_encoder).select(F.col("query").alias("id"), as_doubles))
-    stored = read_published(spark, root, "vectors").withColumn("vector", as_doubles)
-    searches = (
-        partial(nearest_neighbours, asked, stored.where(F.col("collection") == name), Search(count, "dot"))
-        for name in COLLECTIONS
-    )
-    return union_all(run_together(spark, searches)).selectExpr(
-        "query_id AS query", "collection", "rank", "neighbour_id AS document", "title", "-distance AS similarity"
+    stored = read_published(spark, root, "vectors").where(has_direction).withColumn("vector", as_doubles)
+    search = partial(nearest_neighbours, asked.where(has_direction), search=Search(count))
+    hits = run_together(spark, (partial(search, stored.where(F.col("collection") == name)) for name in COLLECTIONS))
+    similarity = "1 - distance * distance / 2 AS similarity"
+    return union_all(hits).selectExpr(
+        "query_id AS query", "collection", "rank", "neighbour_id AS document", "title", similarity
     )
 
 

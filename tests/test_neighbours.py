@@ -9,7 +9,7 @@ import pytest
 
 from tallyforge.operators import oversampling
 from tallyforge.operators.neighbours import Search, nearest_neighbours
-from tallyforge.plans.helpdesk.embeddings import vector_neighbours_approx
+from tallyforge.plans.helpdesk.embeddings import NEAR_OTHERS, vector_neighbours_approx
 from tallyforge.plans.payments.fraud import SIGNALS, VOTERS, minority_oversampling, nearest_neighbour_vote
 from tests.support import tables_at
 
@@ -27,8 +27,8 @@ def as_grid(hits, column):
     return hits.pivot(index="query_id", columns="rank", values=column).to_numpy()
 
 
-@pytest.mark.parametrize("tile_rows", [4096, 64], ids=["scan", "tiles"])
-def test_small_searches_are_exact_even_among_copies(points, tile_rows):
+@pytest.mark.parametrize("tile_rows", [4096, 64], ids=["scan", "cells"])
+def test_searches_are_exact_even_among_copies(points, tile_rows):
     stored = np.random.default_rng(0).integers(0, 4, (300, 3)).astype(float)
     stored[::3] = stored[0]
     truth = distances_between(stored, stored)
@@ -38,36 +38,37 @@ def test_small_searches_are_exact_even_among_copies(points, tile_rows):
     np.testing.assert_allclose(as_grid(hits, "distance"), np.sort(truth)[:, :5])
 
 
-def test_curves_find_nearly_all_true_neighbours_in_few_dimensions(points):
+def test_the_nearest_cells_hold_nearly_all_true_neighbours_in_few_dimensions(points):
     random = np.random.default_rng(1)
     stored, queries = random.normal(size=(6000, 6)), random.normal(size=(5000, 6))
     queries[::3] = queries[0]
-    hits = nearest_neighbours(points(queries), points(stored), replace(VOTERS, tile_rows=200)).toPandas()
+    hits = nearest_neighbours(points(queries), points(stored), replace(VOTERS, recall=0.97, tile_rows=200)).toPandas()
     truth = np.sort(distances_between(queries, stored))[:, :7]
     found = as_grid(hits, "distance")
     assert (found >= truth - 1e-12).all()
     assert np.isclose(found, truth)[1::3].all(axis=1).mean() > 0.9
 
 
-def test_curves_find_near_neighbours_in_many_dimensions(points):
+def test_the_nearest_cells_hold_near_neighbours_in_many_dimensions(points):
     stored = np.random.default_rng(2).normal(size=(3000, 64))
-    hits = nearest_neighbours(points(stored), points(stored), Search(5, skip_self=True, tile_rows=128)).toPandas()
+    hits = nearest_neighbours(points(stored), points(stored), replace(NEAR_OTHERS, tile_rows=128)).toPandas()
     truth = np.sort(distances_between(stored, stored))[:, 1:6]
     assert not hits.duplicated(["query_id", "neighbour_id"]).any() and (hits.query_id != hits.neighbour_id).all()
     assert (as_grid(hits, "distance") <= 1.05 * truth).mean() > 0.9
 
 
-def test_a_recall_that_curves_cannot_reach_is_reached_exactly(points):
-    stored = np.random.default_rng(4).normal(size=(400, 64))
-    search = Search(3, recall=1.0, tolerance=1.0, curves=2, tile_rows=50)
-    hits = nearest_neighbours(points(stored), points(stored), search).toPandas()
-    np.testing.assert_allclose(as_grid(hits, "distance"), np.sort(distances_between(stored, stored))[:, :3])
+@pytest.mark.parametrize("metric, dimensions", [("distance", 2), ("distance", 64), ("dot", 3)])
+def test_bounds_on_cells_lose_no_neighbour(points, metric, dimensions):
+    stored, queries = np.random.default_rng(4).normal(size=(2, 900, dimensions))
+    truth = -queries @ stored.T if metric == "dot" else distances_between(queries, stored)
+    hits = nearest_neighbours(points(queries), points(stored), Search(3, metric, tile_rows=50)).toPandas()
+    np.testing.assert_array_equal(as_grid(hits, "neighbour_id"), np.argsort(truth)[:, :3])
 
 
-@pytest.mark.parametrize("tile_rows", [4096, 64, 8], ids=["scan", "tiles", "curves"])
-def test_further_columns_come_with_each_hit(wide_spark, tile_rows):
+@pytest.mark.parametrize("tile_rows, recall", [(4096, None), (16, None), (16, 0.9)])
+def test_further_columns_come_with_each_hit(wide_spark, tile_rows, recall):
     line = wide_spark.range(100).selectExpr("id", "array(double(id * id)) AS vector", "array(id, -id) AS note")
-    hits = nearest_neighbours(line, line, Search(1, tile_rows=tile_rows)).collect()
+    hits = nearest_neighbours(line, line, Search(1, recall=recall, tile_rows=tile_rows)).collect()
     assert sorted((hit.query_id, hit.note) for hit in hits) == [(number, [number, -number]) for number in range(100)]
 
 

@@ -1,12 +1,14 @@
 """Keyword search over an inverted index, for a whole table of queries at once.
 
-A query meets only the documents that share a term with it. Documents that share none all score alike, so
-the few of them that win on the tie-break are enough to fill up short result lists.
+A query meets only the documents that share a term with it, and those pairs are never shuffled. The larger of the
+two sides is partitioned by its key, the smaller is broadcast in blocks of bounded size, and each task passes on
+only its best hits. Documents that share no term all score alike, so the few of them that win on the tie-break are
+enough to fill up short result lists.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,13 +17,16 @@ from pyspark.sql import functions as F
 from tallyforge.functions.columns import ColumnLike
 from tallyforge.functions.text import words
 from tallyforge.operators.joins import lookup_join
-from tallyforge.operators.ordering import top_rows
+from tallyforge.operators.ordering import running_totals, top_rows
 from tallyforge.sources import files
 from tallyforge.sources.store import Versions, write_tables
+from tallyforge.sources.tables import union_all
 from tallyforge.workspace import materialize
 
 BM25_SATURATION = 1.5
 BM25_LENGTH_WEIGHT = 0.75
+# A broadcast block has at most this many postings or query terms, plus those of one text.
+BLOCK_ROWS = 1_000_000
 
 
 def search_tokens(text: ColumnLike) -> Column:
@@ -117,8 +122,8 @@ def search_bm25(index: Index, queries: DataFrame, ranking: Ranking = Ranking())
     relative_length = F.try_divide("length", F.lit(index.mean_length))
     damping = BM25_SATURATION * (1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * relative_length)
     saturated = F.col("tf") * (BM25_SATURATION + 1) / (F.col("tf") + damping)
-    pairs = _contenders(index, queries, F.col("asked") * F.col("bm25_idf") * saturated, ranking)
-    return ranking.best(pairs.select("query", "doc", F.col("total").alias("score")))
+    per_term = F.col("asked") * F.col("bm25_idf") * saturated
+    return _best_hits(index, queries, per_term, {"bm25": F.col("total")}, ranking).drop("method")
 
 
 def search_tfidf(
@@ -131,33 +136,48 @@ def search_tfidf(
     """
     idf = F.col("tfidf_idf")
     product = (F.col("asked") * idf / F.col("query_norm")) * (F.col("tf") * idf / F.col("norm"))
-    pairs = _contenders(index, queries, product, ranking)
     squared_lengths = F.signum("query_norm") + F.signum("norm")
     scores = {
         "cosine": F.col("total"),
         "euclidean": -F.sqrt(F.greatest(squared_lengths - 2 * F.col("total"), F.lit(0.0))),
     }
-    by_method = (F.struct(F.lit(name).alias("method"), scores[name].alias("score")) for name in methods)
-    return ranking.best(pairs.select("query", "doc", F.inline(F.array(*by_method))), "method")
+    return _best_hits(index, queries, product, {name: scores[name] for name in methods}, ranking)
 
 
-def _contenders(index: Index, queries: DataFrame, per_term: Column, ranking: Ranking) -> DataFrame:
-    """For each query, the documents that could rank, with the ``total`` of ``per_term`` over shared terms."""
+def _best_hits(
+    index: Index, queries: DataFrame, per_term: Column, scores: Mapping[str, Column], ranking: Ranking
+) -> DataFrame:
+    """The top hits by each ``method``, whose score rises with the ``total`` of ``per_term`` over shared terms."""
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        by_method = (F.struct(F.lit(name).alias("method"), score.alias("score")) for name, score in scores.items())
+        return pairs.select("query", "doc", F.inline(F.array(*by_method)))
+
+    def best_matches(resident: DataFrame, block: DataFrame) -> DataFrame:
+        pairs = resident.join(F.broadcast(block), "term").groupBy("query", "query_norm", "doc", "norm")
+        return ranking.best(scored(pairs.agg(F.sum(per_term).alias("total"))), "method").drop("rank")
+
     asked = materialize(_query_terms(index, queries))
     known = asked.where(F.col("tfidf_idf").isNotNull())
-    each_query = asked.where("leads").select("query", "query_norm")
-    # A common term is a hot key on the larger side, so that is the side to spread.
-    if each_query.count() <= index.size:
-        shared = lookup_join(index.postings, known, ["term"], spread_by=["doc"], how="inner")
+    sides = [(known.count(), "query", known), (index.terms.agg(F.sum("df")).first()[0] or 0, "doc", index.postings)]
+    (size, key, smaller), (_, resident_key, larger) = sorted(sides, key=lambda side: side[0])
+    resident = larger.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), resident_key)
+    if size <= BLOCK_ROWS:
+        matches = [best_matches(resident, smaller)]
     else:
-        shared = lookup_join(known, index.postings, ["term"], spread_by=["query"], how="inner")
-    matches = shared.select("query", "query_norm", "doc", "norm", per_term.alias("part"))
-    fillers = each_query.select("*", F.inline(_tie_winners(index, ranking)), F.lit(0.0).alias("part"))
-    return (
-        matches.unionByName(fillers)
-        .groupBy("query", "doc")
-        .agg(F.sum("part").alias("total"), F.max("query_norm").alias("query_norm"), F.max("norm").alias("norm"))
-    )
+        matches = [materialize(best_matches(resident, block)) for block in _blocks(smaller, key, size)]
+    each_query = asked.where("leads").select("query", "query_norm")
+    fillers = scored(each_query.select("*", F.inline(_tie_winners(index, ranking)), F.lit(0.0).alias("total")))
+    contenders = union_all([*matches, fillers]).repartition("query").groupBy("query", "doc", "method")
+    return ranking.best(contenders.agg(F.max("score").alias("score")), "method")
+
+
+def _blocks(rows: DataFrame, key: str, size: int) -> list[DataFrame]:
+    """Cut ``size`` rows into blocks of about ``BLOCK_ROWS``, keeping the rows of a key together."""
+    counted = running_totals(rows.groupBy(key).count(), [key], {"through": F.col("count")})
+    numbers = counted.select(key, F.floor((F.col("through") - 1) / BLOCK_ROWS).alias("block"))
+    numbered = materialize(rows.join(numbers, key))
+    return [numbered.where(F.col("block") == number) for number in range((size - 1) // BLOCK_ROWS + 1)]
 
 
 def _query_terms(index: Index, queries: DataFrame) -> DataFrame:

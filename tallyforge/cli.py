@@ -14,20 +14,21 @@ from tallyforge import catalog
 from tallyforge.learning.recipe import Model, Recipe
 from tallyforge.learning.training import train, train_from_csv
 from tallyforge.operators.schema import MissingColumnsError
-from tallyforge.session import STATE_ON_DISK, build_session, local_session
+from tallyforge.session import build_session, local_session
 from tallyforge.sources.csv_files import CsvLayout
 from tallyforge.sources.store import publish_tables
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
     if arguments.local:
-        return local_session(os.cpu_count(), settings=STATE_ON_DISK)
-    return build_session(f"tallyforge {arguments.command} {arguments.name}", STATE_ON_DISK)
+        return local_session(os.cpu_count())
+    return build_session(f"tallyforge {arguments.command} {arguments.name}")
 
 
 def _layout(recipe: Recipe, arguments: argparse.Namespace) -> CsvLayout:
     renames = {**recipe.csv.renames, **dict(arguments.rename)}
-    return replace(recipe.csv, renames=renames, names=arguments.columns or recipe.csv.names)
+    names = arguments.columns or recipe.csv.names
+    return replace(recipe.csv, renames=renames, names=names, multi_line=arguments.multi_line)
 
 
 def _list(arguments: argparse.Namespace) -> None:
@@ -90,6 +91,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"), help="rename a CSV column"
         )
+        command.add_argument(
+            "--multi-line", action=argparse.BooleanOptionalAction, help="whether CSV fields span lines; saves a scan"
+        )
     return parser
 
 

@@ -23,7 +23,7 @@ from tallyforge.learning.vectors import FEATURES, Assemble
 from tallyforge.operators.sampling import split
 from tallyforge.operators.schema import conform, declare
 from tallyforge.parallel import run_together
-from tallyforge.sources.csv_files import read_csv
+from tallyforge.sources.csv_files import CsvLayout, read_csv
 from tallyforge.sources.store import Versions, publish_tables, write_tables
 from tallyforge.sources.tables import read_once, small_table, spread, union_all
 from tallyforge.workspace import materialize, output_folder
@@ -185,9 +185,11 @@ def train_weather(
     return scored
 
 
-def train_weather_from_csv(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+def train_weather_from_csv(
+    spark: SparkSession, path: str, output_dir: str | None = None, layout: CsvLayout = CsvLayout()
+) -> DataFrame:
     """``train_weather`` on a CSV file or folder with a header."""
-    return train_weather(read_csv(spark, path, TRAINING_SCHEMA).distinct(), output_dir)
+    return train_weather(read_csv(spark, path, TRAINING_SCHEMA, layout).distinct(), output_dir)
 
 
 def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:

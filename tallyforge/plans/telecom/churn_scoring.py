@@ -16,7 +16,7 @@ from tallyforge.learning.training import ensure_trained
 from tallyforge.operators.cleaning import validate
 from tallyforge.operators.schema import require_columns
 from tallyforge.plans.telecom.churn import CATEGORIES, CHURN, NUMBERS
-from tallyforge.sources.csv_files import read_csv_text, write_csv
+from tallyforge.sources.csv_files import CsvLayout, read_csv_text, write_csv
 from tallyforge.sources.store import Versions
 from tallyforge.sources.tables import read_table
 from tallyforge.workspace import materialize, output_folder
@@ -52,13 +52,14 @@ def score_upload(
     destination: str,
     actions: Mapping[str, str] | None = None,
     fallback_action: str = FALLBACK_ACTION,
+    layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
     """Score a CSV upload and write it to a new CSV folder with the verdicts; bad rows read ``Error``.
 
     ``actions`` maps a risk level, such as ``High Risk``, to the ``recommended_action`` to attach.
     """
     model = Model.load(spark, CHURN, model_dir)
-    requests = read_csv_text(spark, upload)
+    requests = read_csv_text(spark, upload, layout)
     probability = F.col("probability")
     verdicts = {
         "prediction": F.when(probability > 0.5, "Churn").when(probability <= 0.5, "Retain").otherwise("Error"),

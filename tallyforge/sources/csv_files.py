@@ -17,6 +17,8 @@ from tallyforge.sources.tables import as_struct
 LATIN_1 = "ISO-8859-1"
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An export may hold line breaks in its fields, and then each of its files is read by one task.
+ROWS_PER_FILE = 500_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Spark reads a quoted empty field as null unless it is given a stand-in. U+FFFF is never part of a text.
 EMPTY_STAND_IN = "\uffff"
@@ -31,19 +33,20 @@ class CsvLayout:
 
     ``names`` are the columns of a file without a header. ``renames`` maps header names to expected ones,
     and ``unnamed_first`` names a first column whose header cell is blank. Spark cannot split a file whose
-    fields may span lines, so switch ``multi_line`` off for huge files that have none.
+    fields may span lines. Unless ``multi_line`` says whether any do, a parallel scan of the lines finds out.
     """
 
     encoding: str = "UTF-8"
     names: Sequence[str] | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
     unnamed_first: str | None = None
-    multi_line: bool = True
+    multi_line: bool | None = None
 
 
 def read_csv_text(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Every column of a CSV file or folder as text, under tidied names."""
-    reader = spark.read.options(**DIALECT, encoding=layout.encoding, multiLine=layout.multi_line)
+    multi_line = _may_span_lines(spark, path, layout.encoding) if layout.multi_line is None else layout.multi_line
+    reader = spark.read.options(**DIALECT, encoding=layout.encoding, multiLine=multi_line)
     if layout.names:
         return reader.schema(", ".join(f"`{name}` string" for name in layout.names)).csv(path)
     rows = reader.csv(path, header=True)
@@ -73,7 +76,7 @@ def write_csv(rows: DataFrame, path: str, header: bool = True, encoding: str = "
     if encoding == LATIN_1:
         rows = rows.withColumns({name: F.regexp_replace(name, r"[^\x00-\xFF]", "?") for name in _texts(rows)})
     options = {**DIALECT, "header": header, "encoding": encoding, "timestampNTZFormat": TIMESTAMP_FORMAT}
-    rows.write.options(**options, lineSep="\n").csv(path)
+    rows.write.options(**options, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str, encoding: str = "UTF-8") -> DataFrame:
@@ -99,5 +102,14 @@ def csv_fields(line: ColumnLike) -> Column:
     return F.when(matches_whole(terminated, f"(?:{any_field},)++"), F.transform(raw_fields, unquoted))
 
 
+def _may_span_lines(spark: SparkSession, path: str, encoding: str) -> bool:
+    """Whether some line is not a whole record by itself. Only encodings that extend ASCII can be checked so."""
+    if encoding.upper() not in ("UTF-8", "US-ASCII", LATIN_1):
+        return True
+    quoted = spark.read.text(path).where(F.col("value").contains('"'))
+    is_whole = matches_whole(F.concat("value", F.lit(",")), f"(?:(?:{QUOTED_FIELD}|{PLAIN_FIELD}),)++")
+    return not quoted.where(~is_whole).isEmpty()
+
+
 def _texts(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]

@@ -18,6 +18,13 @@ Trigger = Mapping[str, object]
 # Work through everything that has arrived, then stop. Use ``{"processingTime": "1 minute"}`` to keep running.
 UNTIL_IDLE: Trigger = {"availableNow": True}
 REPLAY_BATCHES = 3
+# The streams keep state for every key they have seen, which belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arriving(spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +55,13 @@ def replay_table(
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Pass the new or changed rows of each batch, with the batch's number, to ``handle``."""
+    """Pass the new or changed rows of each batch, with the batch's number, to ``handle``.
+
+    State is kept on disk, unless the session has chosen another state store.
+    """
+    for name, value in STATE_ON_DISK.items():
+        if stream.sparkSession.conf.get(name, None) is None:
+            stream.sparkSession.conf.set(name, value)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(handle).start()
 

@@ -1,20 +1,25 @@
 """Track the status and running time of agent tasks from a stream of status reports.
 
-A late ending report may belong to any earlier start, so every start has to be kept. They are kept in a table
-rather than in the query's state, where one busy task's starts would have to fit into a single row.
+An ending that arrives late can only move a task's last ending forward. So of all reports, few can still matter:
+the last one, the last ending, the start that it closed, and the starts after it. Every few batches the log is
+compacted to those, and no batch reads further back. They are kept in a table rather than in the query's state,
+where one busy task's starts would have to fit into a single row.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.catalog import job
-from tallyforge.functions.columns import recode
+from tallyforge.functions.columns import holds, recode
 from tallyforge.functions.dates import seconds_between
 from tallyforge.operators.joins import salted_join
-from tallyforge.sources.store import AppendTable
+from tallyforge.sources.store import Versions
+from tallyforge.sources.tables import small_table
 from tallyforge.streaming.runner import UNTIL_IDLE, KeyedTable, Trigger, finish, replay_table, start_batches
 from tallyforge.workspace import materialize, output_folder
 
@@ -24,42 +29,74 @@ TASK_SCHEMA = "task_id long, status string, started_at timestamp_ntz, ended_at t
 
 START = "start"
 ENDINGS = ("completed", "failed")
+COMPACT_EVERY = 8
 
 
-def summarise_tasks(reports: DataFrame) -> DataFrame:
-    """Each task's last status, last start and last ending, and the seconds of the run that this ending closed."""
-    moment, command = F.struct("ts", "request_id"), F.col("command")
+def _milestones(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each task's ``last`` report, ``start``, ``ending`` and the start that this ``closed``; and all later starts."""
+    report, command = F.struct("ts", "request_id", "command"), F.col("command")
     tasks = reports.groupBy("task_id").agg(
-        F.max_by(command, moment).alias("status"),
-        F.max(F.when(command == START, F.col("ts"))).alias("started_at"),
-        F.max(F.when(command.isin(*ENDINGS), moment)).alias("ending"),
+        F.max(report).alias("last"),
+        F.max(F.when(command == START, report)).alias("start"),
+        F.max(F.when(command.isin(*ENDINGS), report)).alias("ending"),
     )
     endings = tasks.select("task_id", "ending")
     starts = salted_join(reports.where(command == START), endings, ["task_id"], spread_by=["request_id"])
-    closed_runs = starts.where(moment < F.col("ending")).groupBy("task_id").agg(F.max("ts").alias("run_started_at"))
-    return tasks.join(closed_runs, "task_id", "left").select(
+    is_closed = holds(report < F.col("ending"))
+    closed = starts.where(is_closed).groupBy("task_id").agg(F.max(report).alias("closed"))
+    return tasks.join(closed, "task_id", "left"), starts.where(~is_closed).drop("ending")
+
+
+def _statuses(milestones: DataFrame) -> DataFrame:
+    return milestones.select(
         "task_id",
-        recode("status", {START: "started_running"}, default=F.col("status")).alias("status"),
-        "started_at",
+        recode("last.command", {START: "started_running"}, default=F.col("last.command")).alias("status"),
+        F.col("start.ts").alias("started_at"),
         F.col("ending.ts").alias("ended_at"),
-        seconds_between("run_started_at", "ending.ts").alias("seconds"),
+        seconds_between("closed.ts", "ending.ts").alias("seconds"),
     )
 
 
+@dataclass(frozen=True)
+class _CarriedReports:
+    """The reports that a batch inherits: those that still mattered at the last compaction, and all since then."""
+
+    versions: Versions
+    batch: int
+
+    def read(self) -> DataFrame:
+        since = (self.batch - 1) // COMPACT_EVERY * COMPACT_EVERY
+        folders = [folder for number, folder in self.versions.published().items() if since <= number < self.batch]
+        spark = self.versions.spark
+        return spark.read.schema(REPORT_SCHEMA).parquet(*folders) if folders else small_table(spark, [], REPORT_SCHEMA)
+
+    def write(self, reports: DataFrame) -> None:
+        if self.batch in self.versions.published():
+            return
+        if self.batch and self.batch % COMPACT_EVERY == 0:
+            milestones, open_starts = _milestones(materialize(self.read().unionByName(reports)))
+            kept = milestones.select("task_id", F.inline(F.array_compact(F.array("last", "ending", "closed"))))
+            reports = kept.unionByName(open_starts).distinct()
+        with self.versions.publish(self.batch) as folder:
+            reports.write.parquet(folder)
+
+
 def task_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored status of every task."""
     return KeyedTable(spark, f"{root}/tasks", TASK_SCHEMA, ["task_id"])
 
 
 def start_task_status(requests: DataFrame, root: str, trigger: Trigger = UNTIL_IDLE) -> list[StreamingQuery]:
-    """After each batch, log its reports and update ``task_table`` for the tasks that they concern."""
+    """After each batch, update ``task_table`` for the tasks that its reports concern."""
 
     def handle(reports: DataFrame, batch: int) -> None:
-        log = AppendTable(reports.sparkSession, f"{root}/reports", REPORT_SCHEMA)
-        log.append(reports, batch)
+        spark, reports = reports.sparkSession, materialize(reports)
+        carried = _CarriedReports(Versions(spark, f"{root}/reports"), batch)
         touched = reports.select("task_id").distinct()
-        concerned = salted_join(log.read(), touched, ["task_id"], spread_by=["request_id"], how="inner")
-        task_table(reports.sparkSession, root).update(summarise_tasks(materialize(concerned)), batch)
+        earlier = salted_join(carried.read(), touched, ["task_id"], spread_by=["request_id"], how="inner")
+        milestones, _ = _milestones(materialize(earlier.unionByName(reports)))
+        task_table(spark, root).update(_statuses(milestones), batch)
+        carried.write(reports)
 
     is_report = (F.col("app") == "tasks") & F.col("command").isin(START, "running", *ENDINGS)
     stream = requests.where(is_report & F.col("task_id").isNotNull()).drop("app")

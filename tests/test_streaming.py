@@ -6,7 +6,7 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from tallyforge.session import STATE_ON_DISK
+from tallyforge.sources.store import Versions
 from tallyforge.sources.tables import small_table
 from tallyforge.streaming import conversations, devices, spending, tasks
 from tallyforge.streaming.runner import KeyedTable, finish, read_arriving
@@ -21,8 +21,7 @@ def at(day, month=1):
 def deliver(spark, tmp_path):
     """Drop a file into the inbox, then start the queries anew and let them catch up."""
     session = spark.newSession()
-    for name, value in {**STATE_ON_DISK, "spark.sql.shuffle.partitions": "2"}.items():
-        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -79,6 +78,21 @@ def test_a_late_ending_is_matched_with_its_own_start(spark, deliver, folder):
     assert_same_rows(tasks.task_table(spark, folder).read().collect(), expected)
 
 
+def test_task_reports_are_compacted_to_those_that_can_still_matter(spark, deliver, folder, monkeypatch):
+    monkeypatch.setattr(tasks, "COMPACT_EVERY", 1)
+    history = [(day, at(day), 9, "start" if day % 2 else "completed") for day in range(1, 21)]
+    for rows in (history, [(22, at(22), 9, "start"), (27, at(27), 9, "start")], [(25, at(25), 9, "failed")]):
+        deliver(tasks.start_task_status, tasks.REQUEST_SCHEMA, [(*row, "tasks") for row in rows])
+    assert tasks.task_table(spark, folder).read().collect() == [(9, "started_running", at(27), at(25), 3 * 86_400.0)]
+    carried = spark.read.parquet(Versions(spark, f"{folder}/reports").latest())
+    assert sorted(row.request_id for row in carried.collect()) == [22, 25, 27]
+
+
+def test_state_is_kept_on_disk_by_default(deliver, tmp_path):
+    deliver(spending.start_spend_alerts, spending.PAYMENT_SCHEMA, [(1, 7, at(5), 600.0)])
+    assert "RocksDB" in (tmp_path / "checkpoints/totals/offsets/0").read_text()
+
+
 def test_the_last_message_is_the_latest_sent(spark, deliver, folder):
     first = [(2, 1, "support", at(4), "thanks a lot"), (3, 1, "email", at(9), "other")]
     second = [(4, 1, "support", at(1), "hello"), (5, 1, "support", None, "")]

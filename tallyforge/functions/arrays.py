@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyforge.functions.columns import ColumnLike, holds, once
+from tallyforge.functions.columns import ColumnLike, as_column, holds, once
 from tallyforge.functions.numeric import is_finite
 
 
@@ -75,3 +75,10 @@ def commonest(values: ColumnLike, element_type: str = "string") -> Column:
     return F.aggregate(
         F.sort_array(placed), start, step, lambda state: F.greatest(state["best"], state["current"])["item"]
     )
+
+
+def merge_maps(older: ColumnLike, newer: ColumnLike) -> Column:
+    """All entries of two maps, with the newer one's value where both have a key. A null map counts as empty."""
+    older, newer = as_column(older), as_column(newer)
+    kept = F.map_filter(older, lambda key, _: ~F.map_contains_key(newer, key))
+    return F.coalesce(F.map_concat(kept, newer), newer, older)

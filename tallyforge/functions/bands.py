@@ -75,6 +75,11 @@ def chunk_number(position: ColumnLike, size: ColumnLike, chunks: int) -> Column:
     return (index + 1).cast("int")
 
 
+def chunk_after(position: ColumnLike, cuts: Sequence[int]) -> Column:
+    """Which run, from 1, holds a 1-based position if the order is cut after each of the given positions."""
+    return edges_below(position, cuts) + 1
+
+
 def trend(value: ColumnLike, baseline: ColumnLike, margin: float, up: str, down: str, flat: str) -> Column:
     """Whether the value lies above, below or within a relative margin around the baseline."""
     value, baseline = as_column(value), as_column(baseline)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnLike
-from tallyforge.functions.numeric import quotient
+from tallyforge.functions.numeric import finite, quotient
 from tallyforge.operators.ordering import running_totals
 
 STRETCH_ROWS = 100_000
@@ -74,14 +74,27 @@ def with_indicators(
 
 
 def with_running_product(
-    rows: DataFrame, factor: Column, name: str, order: Sequence[ColumnLike], by: Sequence[str] = ()
+    rows: DataFrame,
+    factor: Column,
+    name: str,
+    order: Sequence[ColumnLike],
+    by: Sequence[str] = (),
+    magnitude: str | None = None,
+    position: str | None = None,
 ) -> DataFrame:
-    """Add the product of a factor from the start of the series through each row; null factors count as 1."""
+    """Add the product of a factor from the start of the series through each row; null factors count as 1.
+
+    The product is null while a double cannot hold it. ``magnitude`` names a column for the base-10 logarithm of its
+    absolute value, however large, which is null for 0. ``position`` names one for the row's number in the series.
+    """
     parts = {
-        "_log_size": F.log(F.abs(factor)),
+        "_log_size": F.log10(F.abs(factor.cast("double"))),
         "_zeros": (factor == 0).cast("int"),
         "_negatives": (factor < 0).cast("int"),
     }
-    signed = (1 - 2 * (F.col("_negatives") % 2)) * F.exp("_log_size")
-    product = F.when(F.col("_zeros") > 0, 0.0).otherwise(signed)
-    return running_totals(rows, order, parts, by).withColumn(name, product).drop(*parts)
+    signed = (1 - 2 * (F.col("_negatives") % 2)) * F.pow(F.lit(10.0), "_log_size")
+    added = {name: F.when(F.col("_zeros") > 0, 0.0).otherwise(finite(signed))}
+    if magnitude:
+        added[magnitude] = F.when(F.col("_zeros") == 0, F.col("_log_size"))
+    counted = {position: F.lit(1)} if position else {}
+    return running_totals(rows, order, parts | counted, by).withColumns(added).drop(*parts)

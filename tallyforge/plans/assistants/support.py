@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
-from tallyforge.functions.text import contains_any, has_phrase, is_listed, words
+from tallyforge.functions.text import NON_SPACE_CLASS, SPACE_CLASS, contains_any, has_phrase, is_listed, words
 from tallyforge.plans.content.messages import messages_of
 from tallyforge.sources.store import AppendTable
 from tallyforge.sources.tables import spread
@@ -51,10 +53,18 @@ def support_triage(spark: SparkSession, data_dir: str, output_dir: str | None =
     return triaged.drop("user_id", "body")
 
 
+def word_polarity(messages: DataFrame) -> DataFrame:
+    """Each ``word`` with its number of messages. A listed phrase is one negative entry, not several words."""
+    phrases = [f"{SPACE_CLASS}+".join(map(re.escape, phrase.split())) for phrase in NEGATIVE_PHRASES]
+    pattern = f"(?:{'|'.join(sorted(phrases, key=len, reverse=True))})(?!{NON_SPACE_CLASS})|{NON_SPACE_CLASS}+"
+    found = F.regexp_extract_all("body", F.lit(pattern), 0)
+    entries = F.array_distinct(F.transform(found, lambda entry: F.regexp_replace(entry, f"{SPACE_CLASS}+", " ")))
+    counts = messages.select(F.explode(entries).alias("word")).groupBy("word").agg(F.count("*").alias("messages"))
+    polarity = F.when(is_listed(F.col("word"), NEGATIVE_PHRASES), "negative").otherwise("positive")
+    return counts.withColumn("polarity", polarity)
+
+
 @job
 def support_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of the support messages, in how many it occurs, and whether it is on the negative list."""
-    messages = spread(messages_of(spark, data_dir, "support", "body"))
-    occurrences = messages.select(F.explode(F.array_distinct(words("body"))).alias("word"))
-    polarity = F.when(is_listed(F.col("word"), NEGATIVE_PHRASES), "negative").otherwise("positive")
-    return occurrences.groupBy("word").agg(F.count("*").alias("messages")).withColumn("polarity", polarity)
+    """Every word and listed phrase of the support messages, in how many it occurs, and whether it is negative."""
+    return word_polarity(spread(messages_of(spark, data_dir, "support", "body")))

@@ -1,4 +1,4 @@
-"""Load research papers from stored Atom feeds."""
+"""Load research papers from stored Atom feeds, and rank those that searches found."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
+from tallyforge.functions.text import fold, or_empty
+from tallyforge.operators.ordering import first_rows, top_rows
 from tallyforge.operators.user_code import apply_to_values
 from tallyforge.sources.store import AppendTable, publish_tables
+from tallyforge.sources.tables import read_table
 from tallyforge.sources.text_files import read_folder, read_stored_files
 from tallyforge.workspace import materialize, output_folder
 
 FOLDER = "feeds"
+PAPERS_PER_TOPIC = 5
 ATOM = {"": "http://www.w3.org/2005/Atom"}
 ENTRIES_TYPE = "array<struct<title string, summary string, link string, authors array<string>>>"
 PAPER_SCHEMA = (
@@ -75,3 +79,18 @@ def paper_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def papers_from_folder(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """The papers in the feeds below ``<root>/feeds``."""
     return load_papers(read_folder(spark, root, FOLDER), output_dir)
+
+
+def rank_papers(hits: DataFrame, count: int = PAPERS_PER_TOPIC) -> DataFrame:
+    """The most cited papers of each topic, the earlier hit on ties. A paper's last hit for a topic describes it."""
+    named = hits.withColumns({"topic": fold("topic"), "citations": F.coalesce("citations", F.lit(0))})
+    latest = first_rows(named.where(F.col("topic") != ""), ["topic", "paper_id"], [F.desc("hit_id")])
+    authors = or_empty(F.array_join("authors", "; ")).alias("authors")
+    ranked = top_rows(latest, ["topic"], [F.desc("citations"), "hit_id"], count)
+    return ranked.select("topic", "rank", "paper_id", "citations", "title", "summary", "link", authors)
+
+
+@job
+def paper_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most cited papers found for each topic, however the topic was capitalised or padded."""
+    return rank_papers(read_table(spark, data_dir, "paper_hits"))

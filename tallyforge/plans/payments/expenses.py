@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
-from tallyforge.functions.arrays import array_sum
+from tallyforge.functions.arrays import array_sum, merge_maps
 from tallyforge.functions.columns import first_match
 from tallyforge.functions.dates import weekday_name, year_month
 from tallyforge.functions.numeric import cents, finite, is_finite
@@ -99,12 +99,12 @@ def expense_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
     root = output_folder(spark, "expense_snapshot", output_dir)
     save_snapshot(_expenses(spark, data_dir, "category"), root)
     months = load_snapshot(spark, root).select("customer_id", F.explode("months").alias("month", "sums"))
-    named = {name.replace(" ", "_"): F.try_element_at("sums", F.lit(name)) for name in NAMED_CATEGORIES}
+    nothing_spent = F.create_map(*(F.lit(item) for name in NAMED_CATEGORIES for item in (name, 0.0)))
+    months = months.withColumn("sums", merge_maps(nothing_spent, "sums"))
+    named = {name.replace(" ", "_"): F.col("sums")[name] for name in NAMED_CATEGORIES}
     unnamed = F.map_filter("sums", lambda name, _: ~name.isin(*NAMED_CATEGORIES))
     sums = {**named, OTHERS: array_sum(F.map_values(unnamed)), "total": array_sum(F.map_values("sums"))}
-    return months.select(
-        "customer_id", "month", *(cents(F.coalesce(amount, F.lit(0.0))).alias(name) for name, amount in sums.items())
-    )
+    return months.select("customer_id", "month", *(cents(amount).alias(name) for name, amount in sums.items()))
 
 
 @job

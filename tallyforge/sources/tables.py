@@ -17,6 +17,7 @@ DELIVERY_KEYS = {
     "assistant_requests": "request_id",
     "bank_customers": "customer_id",
     "card_payments": "payment_id",
+    "paper_hits": "hit_id",
     "patients": "patient_id",
     "site_readings": "reading_id",
     "store_weeks": "record_id",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyforge.session import local_session
 from tallyforge.sources.tables import small_table
 from tallyforge.workspace import CHECKPOINT_SETTING
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,22 @@ def table(wide_spark: SparkSession) -> Callable[[str, Iterable[Sequence]], DataF
 def folder(tmp_path) -> str:
     """A new empty folder."""
     return str(tmp_path)
+
+
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of every checkpoint and table that is written while the test runs."""
+    plans, frames = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frames.checkpoint
+
+    def recording_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    def recording_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    monkeypatch.setattr(frames, "checkpoint", recording_checkpoint)
+    return plans

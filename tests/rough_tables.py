@@ -18,6 +18,7 @@ NEVER_NULL = {
     "embeddings": {"vec_id"},
     "employees": {"emp_no"},
     "messages": {"message_id", "user_id", "channel", "body"},
+    "paper_hits": {"hit_id", "paper_id"},
     "patients": {"patient_id"},
     "ratings": set(),
     "site_readings": {"reading_id", "site_id"},
@@ -31,6 +32,7 @@ HOT_COLUMNS = {
     "card_payments": {"customer_id", "amount"},
     "employees": {"reports_to"},
     "messages": {"user_id"},
+    "paper_hits": {"topic"},
     "ratings": {"user_id", "product_id"},
     "site_readings": {"site_id"},
     "staff_history": {"emp_no", "dept_no"},

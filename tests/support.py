@@ -58,6 +58,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result.collect(), rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that computes the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def auc(actual: pd.Series, score: pd.Series) -> float:
     """The area under the ROC curve, by ranks."""
     positives, negatives = (actual == 1).sum(), (actual != 1).sum()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import constant_array
 from tallyforge.functions.hashing import DEFAULT_SEED, draw
-from tallyforge.learning.learners import MOST_ROWS_PER_TASK, TrainingSet
+from tallyforge.learning.learners import TrainingSet
 from tallyforge.learning.tasks import Oversampling
 from tallyforge.learning.vectors import FEATURES, nominal_metadata
 from tallyforge.operators.neighbours import Search
@@ -21,6 +21,11 @@ from tallyforge.parallel import run_together
 from tallyforge.sources.tables import union_all
 from tallyforge.workspace import materialize
 
+# MLlib starts a job for every pass over the rows, and each of its tasks sends statistics for the whole model.
+LEAST_ROWS_PER_TASK = 20_000
+MOST_ROWS_PER_TASK = 250_000
+TASKS_BEFORE_GROWING = 4
+
 
 def grown_sizes(sizes: Mapping[int, int], oversampling: Oversampling | None) -> dict[int, int]:
     """The number of rows of each label after oversampling."""
@@ -28,10 +33,10 @@ def grown_sizes(sizes: Mapping[int, int], oversampling: Oversampling | None) ->
     return {label: size + missing.get(label, 0) for label, size in sizes.items()}
 
 
-def regression_set(rows: DataFrame, widest_category: int = 0) -> TrainingSet:
+def regression_set(rows: DataFrame, unordered: Mapping[int, int] | None = None) -> TrainingSet:
     """The training set of rows with an ``id``, a numeric ``label`` and ``features``."""
     size = rows.count()
-    return TrainingSet(_settled(rows.withColumn("weight", F.lit(1.0)), size), size, 0, widest_category)
+    return TrainingSet(_settled(rows.withColumn("weight", F.lit(1.0)), size), size, 0, unordered or {})
 
 
 def classification_set(
@@ -39,7 +44,7 @@ def classification_set(
     sizes: Mapping[int, int],
     oversampling: Oversampling | None = None,
     balance: bool = False,
-    widest_category: int = 0,
+    unordered: Mapping[int, int] | None = None,
 ) -> TrainingSet:
     """The training set of rows whose ``label`` is 0, 1, ...; ``sizes`` counts the rows of every label."""
     final = grown_sizes(sizes, oversampling)
@@ -60,7 +65,7 @@ def classification_set(
     weighted = rows.withColumn("weight", constant_array(weights, "double")[F.col("label").cast("int")])
     settled = _settled(weighted, size).withMetadata(FEATURES, metadata)
     classes = max(len(final), 2)
-    return TrainingSet(settled.withMetadata("label", nominal_metadata(classes)), size, classes, widest_category)
+    return TrainingSet(settled.withMetadata("label", nominal_metadata(classes)), size, classes, unordered or {})
 
 
 def _new_rows(rows: DataFrame, label: int, size: int, wanted: int, neighbours: int) -> DataFrame:
@@ -75,6 +80,6 @@ def _new_rows(rows: DataFrame, label: int, size: int, wanted: int, neighbours: i
 
 
 def _settled(rows: DataFrame, size: int) -> DataFrame:
-    """The rows in even partitions and a fixed order, so that the learners' own sampling repeats."""
-    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / MOST_ROWS_PER_TASK))
+    """The rows in a partitioning and order that only they decide, so that the learners' own sampling repeats."""
+    partitions = math.ceil(max(min(size / LEAST_ROWS_PER_TASK, TASKS_BEFORE_GROWING), size / MOST_ROWS_PER_TASK, 1))
     return materialize(rows.repartition(partitions, "id").sortWithinPartitions("id"))

@@ -1,0 +1,255 @@
+"""Gradient boosting in few Spark jobs.
+
+MLlib starts a job for every level of every tree of every class. Here a pass grows the trees of all classes and of
+several rounds at once. Each round draws its own rows and features, but the rounds of a pass share their gradients,
+so they are only as many as add up to a learning rate of ``RATE_PER_PASS``.
+
+The rows are packed into blocks of binned sparse cells. A pass sums histograms over all blocks, a level at a time.
+If there is just one block, each task gets a copy of it and grows whole trees instead. Gradients are rounded so that
+their sums are exact, which makes both plans, and any partitioning, give the same trees from the same bins.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyforge.functions.hashing import DEFAULT_SEED
+from tallyforge.learning import trees
+from tallyforge.learning.trees import NODE, Bins, Entries
+from tallyforge.learning.vectors import FEATURES
+from tallyforge.operators.matrices import uniform_draws
+from tallyforge.workspace import materialize
+
+RATE_PER_PASS = 0.5
+BINS_PER_FEATURE = 64
+BLOCK_CELLS = 4_000_000
+ROUNDS_PER_CHECKPOINT = 20
+GRADIENT_BITS = 16
+
+BLOCK_ARRAYS = {"ids": "i8", "labels": "f8", "weights": "f8", "margins": "f8", "sizes": "i4", "bins": "i4"}
+BLOCK_SCHEMA = ", ".join(["lane int", *(f"{name} binary" for name in BLOCK_ARRAYS)])
+TREE_SCHEMA = "tree long, nodes binary"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How many rounds there are, and what each may use."""
+
+    trees: int
+    depth: int
+    rate: float = 0.1
+    row_share: float = 1.0
+    feature_share: float = 1.0
+
+
+def outputs_for(classes: int) -> int:
+    """The number of trees in a round: one for each of three or more classes, else one."""
+    return classes if classes > 2 else 1
+
+
+def from_margins(margins: np.ndarray, classes: int) -> np.ndarray:
+    """Estimates, the probability of the second of two classes, or those of all classes, by output and row."""
+    if classes > 2:
+        odds = np.exp(margins - margins.max(axis=0))
+        return odds / odds.sum(axis=0)
+    return 0.5 + 0.5 * np.tanh(margins / 2) if classes else margins
+
+
+def boost(
+    rows: DataFrame, classes: int, unordered: Mapping[int, int], schedule: Schedule
+) -> tuple[float, list[np.ndarray], int]:
+    """Fit all rounds on rows of ``id``, ``label``, ``weight`` and ``features``; ``classes`` is 0 for a regression.
+
+    Returns the margin that every row starts from, the trees, and the length of the feature vectors.
+    """
+    rows = rows.select(F.col("id").cast("long"), "label", "weight", F.unwrap_udt(FEATURES).alias("vector"))
+    stored = F.size("vector.values")
+    cells, width, mean, deviation = rows.agg(
+        F.sum(stored + 1), F.max(F.coalesce("vector.size", stored)), F.avg("label"), F.stddev_pop("label")
+    ).first()
+    unit = 2.0 ** ((0 if classes else math.frexp(deviation)[1]) - GRADIENT_BITS)
+    start = 0.0 if classes else round(mean / unit) * unit
+    state = _Pass(schedule, _fit_bins(rows, width, unordered), classes, unit)
+
+    rounds_per_pass = max(1, int(RATE_PER_PASS / schedule.rate))
+    in_one_block = cells <= BLOCK_CELLS
+    blocks = (rows.coalesce(1) if in_one_block else rows).mapInArrow(partial(state.pack, start=start), BLOCK_SCHEMA)
+    if in_one_block:
+        state = replace(state, lanes=min(rounds_per_pass, rows.sparkSession.sparkContext.defaultParallelism))
+        copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(state.lanes - 1))))
+        blocks = copies.repartitionById(state.lanes, "lane")
+    blocks, grown = materialize(blocks), []
+    for first in range(0, schedule.trees, rounds_per_pass):
+        if len(state.pending) >= ROUNDS_PER_CHECKPOINT * state.outputs:
+            blocks, state = materialize(blocks.mapInArrow(state.settle, BLOCK_SCHEMA)), replace(state, pending=())
+        numbers = range(first * state.outputs, min(first + rounds_per_pass, schedule.trees) * state.outputs)
+        new = (_grow_in_tasks if in_one_block else _grow_by_levels)(blocks, state, numbers)
+        grown += new
+        state = replace(state, pending=(*state.pending, *new))
+    return start, grown, width
+
+
+def _fit_bins(rows: DataFrame, width: int, unordered: Mapping[int, int]) -> Bins:
+    """Cut each feature at 0 and at sketched quantiles of its other values, or at every code if it is unordered."""
+    cells = rows.select("vector.indices", F.posexplode("vector.values").alias("place", "value")).where("value != 0")
+    cuts = F.percentile_approx("value", [cut / BINS_PER_FEATURE for cut in range(1, BINS_PER_FEATURE + 1)])
+    found = cells.groupBy(F.coalesce(F.get("indices", "place"), "place").alias("feature")).agg(cuts.alias("cuts"))
+    found = found.select("feature", F.explode(F.array_distinct("cuts")).alias("cut")).toArrow()
+    sketched = np.clip(found["cut"].to_numpy(), -trees.LARGEST, trees.LARGEST).astype(np.float32)
+    edges = [found["feature"].to_numpy() + 1j * sketched, np.arange(width), np.arange(width) + 1j * trees.LARGEST]
+    edges = np.unique(np.concatenate(edges + [feature + 1j * np.arange(codes) for feature, codes in unordered.items()]))
+    feature = edges.real.astype(np.int32)
+    return Bins(feature, edges.imag.astype(np.float32), np.isin(feature, list(unordered)))
+
+
+def _grow_in_tasks(blocks: DataFrame, state: _Pass, numbers: range) -> list[np.ndarray]:
+    found = dict(blocks.mapInArrow(partial(state.whole_trees, numbers=numbers), TREE_SCHEMA).collect())
+    return [np.frombuffer(found[number], NODE) for number in numbers]
+
+
+def _grow_by_levels(blocks: DataFrame, state: _Pass, numbers: range) -> list[np.ndarray]:
+    grown = dict.fromkeys(numbers, trees.leaves(0, np.zeros(1)))
+    growing = {number: (tree, 0) for number, tree in grown.items()}
+    for _ in range(state.schedule.depth):
+        parts = blocks.mapInArrow(partial(state.level_sums, growing=growing), "tree long, cell long, part double")
+        sums = parts.groupBy("tree", "cell").agg(F.sum("part").alias("total"))
+        split = sums.groupBy("tree").applyInArrow(lambda cells: state.split_level(growing, cells), TREE_SCHEMA)
+        grown |= {number: np.frombuffer(nodes, NODE) for number, nodes in split.collect()}
+        growing = {n: (grown[n], len(tree)) for n, (tree, _) in growing.items() if len(grown[n]) > len(tree)}
+        if not growing:
+            break
+    return list(grown.values())
+
+
+@dataclass(frozen=True)
+class _Block:
+    ids: np.ndarray
+    entries: Entries
+    bins: np.ndarray
+    margins: np.ndarray
+    gradients: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Draw:
+    """What one tree sees of a block: the cells of its rows and features, and its rows' slopes and curvatures."""
+
+    entries: Entries
+    bins: np.ndarray
+    by_row: np.ndarray
+    by_cell: np.ndarray
+
+    def sums(self, at: np.ndarray, first: int, nodes: int, bins: int) -> np.ndarray:
+        """The histograms for ``split_last_level``. Rows that rest in earlier leaves go to a node that is cut off."""
+        starts = np.where(at >= first, at - first, nodes).astype(np.int64) * (bins + 1)
+        cells = starts.take(self.entries.rows) + self.bins
+        sums = np.empty((2, nodes + 1, bins + 1))
+        for part, by_cell, by_row in zip(sums, self.by_cell, self.by_row):
+            part.flat = np.bincount(cells, by_cell, part.size)
+            part[:, -1] = np.bincount(starts // (bins + 1), by_row, nodes + 1)
+        return sums[:, :-1]
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """What the tasks of a pass know. ``pending`` are the trees that the blocks' stored margins do not hold yet."""
+
+    schedule: Schedule
+    bins: Bins
+    classes: int
+    unit: float
+    lanes: int = 1
+    pending: Sequence[np.ndarray] = ()
+
+    @property
+    def outputs(self) -> int:
+        return outputs_for(self.classes)
+
+    def pack(self, batches: Iterable[pa.RecordBatch], start: float) -> Iterator[pa.RecordBatch]:
+        def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            ids, labels, weights, vectors = pa.concat_batches(held).columns
+            entries = Entries.of(vectors)
+            margins, sizes = np.full((self.outputs, len(ids)), start), np.bincount(entries.rows, minlength=len(ids))
+            arrays = (ids, labels, weights, margins, sizes, self.bins.of(entries.features, entries.values))
+            packs = ([np.asarray(part, kind).tobytes()] for part, kind in zip(arrays, BLOCK_ARRAYS.values()))
+            return pa.record_batch([pa.array([0], pa.int32()), *packs], ["lane", *BLOCK_ARRAYS])
+
+        held, cells = [], 0
+        for batch in batches:
+            held.append(batch)
+            cells += len(batch["vector"].field("values").flatten()) + len(batch)
+            if cells > BLOCK_CELLS:
+                yield packed(held)
+                held, cells = [], 0
+        if held:
+            yield packed(held)
+
+    def settle(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            margins = pa.array([self._open(row).margins.tobytes()])
+            yield row.set_column(row.schema.get_field_index("margins"), "margins", margins)
+
+    def whole_trees(self, batches: Iterable[pa.RecordBatch], numbers: range) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            block = self._open(row)
+            for number in numbers[row["lane"][0].as_py() :: self.lanes]:
+                draw = self._draw(block, number)
+                tree, first, at = trees.leaves(0, np.zeros(1)), 0, np.zeros(block.entries.count, np.int64)
+                for _ in range(self.schedule.depth):
+                    sums = draw.sums(at, first, len(tree) - first, len(self.bins.upper))
+                    first, tree = len(tree), trees.split_last_level(tree, sums, self.bins, self.schedule.rate)
+                    if first == len(tree):
+                        break
+                    at = trees.descend(tree, at, draw.entries)
+                yield pa.record_batch({"tree": [number], "nodes": [tree.tobytes()]})
+
+    def level_sums(self, batches: Iterable[pa.RecordBatch], growing: Mapping[int, tuple]) -> Iterator[pa.RecordBatch]:
+        for block in map(self._open, _single_rows(batches)):
+            for number, (tree, first) in growing.items():
+                draw = self._draw(block, number)
+                at = trees.leaves_reached([tree], draw.entries)[0]
+                sums = draw.sums(at, first, len(tree) - first, len(self.bins.upper)).ravel()
+                cells = np.flatnonzero(sums)
+                yield pa.record_batch({"tree": np.full(len(cells), number), "cell": cells, "part": sums[cells]})
+
+    def split_level(self, growing: Mapping[int, tuple], cells: pa.Table) -> pa.Table:
+        number = cells["tree"][0].as_py()
+        tree, first = growing[number]
+        sums = np.zeros((2, len(tree) - first, len(self.bins.upper) + 1))
+        sums.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+        grown = trees.split_last_level(tree, sums, self.bins, self.schedule.rate)
+        return pa.table({"tree": [number], "nodes": [grown.tobytes()]})
+
+    def _open(self, row: pa.RecordBatch) -> _Block:
+        stored = (np.frombuffer(row[name][0].as_py(), kind) for name, kind in BLOCK_ARRAYS.items())
+        ids, labels, weights, margins, sizes, bins = stored
+        rows = np.repeat(np.arange(len(ids)), sizes)
+        entries = Entries(len(ids), rows, self.bins.feature.take(bins), self.bins.upper.take(bins))
+        margins = margins.reshape(self.outputs, -1) + trees.total_values(self.pending, entries, self.outputs)
+        expected = from_margins(margins, self.classes)
+        slopes = expected - (labels == np.arange(self.classes)[:, None] if self.classes > 2 else labels)
+        curvatures = min(self.outputs, 2) * expected * (1 - expected) if self.classes else np.ones_like(slopes)
+        gradients = np.stack([np.rint(slopes * weights / self.unit), np.ceil(curvatures * weights / self.unit)], axis=1)
+        return _Block(ids, entries, bins, margins, gradients * self.unit)
+
+    def _draw(self, block: _Block, number: int) -> _Draw:
+        round_number, output = divmod(number, self.outputs)
+        rows = uniform_draws(block.ids, np.array([round_number]))[0] < self.schedule.row_share
+        width = self.bins.feature[-1] + 1
+        places = np.random.default_rng([DEFAULT_SEED, number]).permutation(width)
+        features = places < max(1, round(width * self.schedule.feature_share))
+        kept = np.flatnonzero(rows.take(block.entries.rows) & features.take(block.entries.features))
+        entries, by_row = block.entries.only(kept), block.gradients[output] * rows
+        return _Draw(entries, block.bins[kept], by_row, by_row.take(entries.rows, axis=1))
+
+
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))

@@ -4,54 +4,41 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyforge.functions.hashing import DEFAULT_SEED, uniform
-from tallyforge.learning.predictors import Groves, OneAgainstRest, Predictor, SingleModel, Voters
-from tallyforge.learning.vectors import FEATURES, nominal_metadata
+from tallyforge.functions.hashing import DEFAULT_SEED
+from tallyforge.learning.boosting import Schedule, boost
+from tallyforge.learning.predictors import BoostedTrees, Groves, Predictor, SingleModel, Voters
+from tallyforge.learning.vectors import FEATURES
 from tallyforge.parallel import MAX_ACTIONS_IN_FLIGHT, run_together
 
 SPLIT_CANDIDATES = 32
-# MLlib starts a job for every pass over the rows, and a task with fewer rows than this is mostly overhead.
-LEAST_ROWS_PER_TASK = 20_000
-MOST_ROWS_PER_TASK = 250_000
-LEAST_NODES_PER_GROVE = 30_000
+LEAST_NODES_PER_GROVE = 60_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """``size`` rows of ``id``, ``label``, ``weight`` and ``features``.
 
-    ``classes`` is the number of labels 0, 1, ..., or 0 for a regression. ``widest_category`` is the most values
-    that one unordered entry of the vector takes.
+    ``classes`` is the number of labels 0, 1, ..., or 0 for a regression. ``unordered`` gives, for each entry of the
+    vector that holds unordered codes, how many there are.
     """
 
     rows: DataFrame
     size: int
     classes: int
-    widest_category: int = 0
+    unordered: Mapping[int, int]
 
-    def fit(self, estimator: Estimator, side_by_side: int = 1) -> Model:
-        """Fit an MLlib estimator on all rows, as one of ``side_by_side`` fits that share the cluster.
-
-        Every task of a pass sends statistics for the whole model, so there are no more tasks than keep cores busy.
-        """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        useful = min(self.size / LEAST_ROWS_PER_TASK, 2 * cores / side_by_side)
-        tasks = math.ceil(max(useful, self.size / MOST_ROWS_PER_TASK, 1))
-        return estimator.setWeightCol("weight").fit(self.rows.coalesce(tasks))
-
-    def one_against_rest(self, label: int) -> TrainingSet:
-        """The two-class problem of telling one label from all others."""
-        is_label = (F.col("label") == label).cast("double").alias("label", metadata=nominal_metadata(2))
-        return replace(self, rows=self.rows.select("id", is_label, "weight", FEATURES), classes=2)
+    def fit(self, estimator: Estimator) -> Model:
+        """Fit an MLlib estimator on all rows."""
+        return estimator.setWeightCol("weight").fit(self.rows)
 
 
 class Learner(ABC):
@@ -124,7 +111,7 @@ class NaiveBayes(MllibLearner):
 
 
 def _tree_settings(training: TrainingSet, depth: int, leaf_rows: int) -> dict:
-    bins = max(SPLIT_CANDIDATES, training.widest_category)
+    bins = max([SPLIT_CANDIDATES, *training.unordered.values()])
     return {"maxDepth": depth, "minInstancesPerNode": leaf_rows, "maxBins": bins, "seed": DEFAULT_SEED}
 
 
@@ -143,10 +130,11 @@ class Tree(MllibLearner):
 
 @dataclass(frozen=True)
 class Forest(MllibLearner):
-    """A random forest. Each split tries the square root of the inputs, or a third for a regression.
+    """A random forest. Each split tries the square root of the inputs, or all of them for a regression.
 
     Between passes MLlib handles every node of a forest in one thread. Since the trees are independent, a large
-    forest is grown as several groves side by side, each with its own seed and each from all rows.
+    forest is grown as several groves side by side, each with its own seed and each from all rows. Their number
+    follows from the settings alone, so the same rows give the same forest on any cluster.
     """
 
     name: ClassVar[str] = "forest"
@@ -157,53 +145,33 @@ class Forest(MllibLearner):
     def estimator(self, training: TrainingSet) -> Estimator:
         kind = classification.RandomForestClassifier if training.classes else regression.RandomForestRegressor
         settings = _tree_settings(training, self.depth, self.leaf_rows)
-        inputs_tried = "sqrt" if training.classes else "onethird"
+        inputs_tried = "sqrt" if training.classes else "all"
         return kind(numTrees=self.trees, featureSubsetStrategy=inputs_tried, cacheNodeIds=True, **settings)
 
     def fit(self, training: TrainingSet) -> Groves:
-        likely_nodes = self.trees * min(2 ** (self.depth + 1), training.size / self.leaf_rows)
-        count = min(math.ceil(likely_nodes / LEAST_NODES_PER_GROVE), MAX_ACTIONS_IN_FLIGHT, self.trees)
+        most_nodes = self.trees * 2 ** (self.depth + 1)
+        count = min(math.ceil(most_nodes / LEAST_NODES_PER_GROVE), MAX_ACTIONS_IN_FLIGHT, self.trees)
         groves = (
             self.estimator(training).setNumTrees((self.trees + grove) // count).setSeed(DEFAULT_SEED + grove * 2**32)
             for grove in range(count)
         )
-        fits = (partial(training.fit, grove, side_by_side=count) for grove in groves)
+        fits = (partial(training.fit, grove) for grove in groves)
         return Groves(tuple(run_together(training.rows.sparkSession, fits)))
 
 
 @dataclass(frozen=True)
-class Boosted(MllibLearner):
-    """Gradient-boosted trees, each fitted on ``row_share`` of the rows; one ensemble per class beyond two.
-
-    With a ``validation_share``, that part of the training rows is set aside, and boosting ends early once
-    another tree no longer lowers the loss on it.
-    """
+class Boosted(Schedule, Learner):
+    """Gradient-boosted trees. Every round is fitted, on its own ``row_share`` and ``feature_share``."""
 
     name: ClassVar[str] = "boosted"
-    trees: int
-    depth: int
-    rate: float = 0.1
-    row_share: float = 1.0
-    validation_share: float = 0.0
-
-    def estimator(self, training: TrainingSet) -> Estimator:
-        kind = classification.GBTClassifier if training.classes else regression.GBTRegressor
-        settings = _tree_settings(training, self.depth, 1)
-        if self.validation_share:
-            settings |= {"validationIndicatorCol": "validates", "validationTol": 0.0}
-        return kind(maxIter=self.trees, stepSize=self.rate, subsamplingRate=self.row_share, **settings)
 
     def fit(self, training: TrainingSet) -> Predictor:
-        if training.classes > 2:
-            fits = (partial(self.fit, training.one_against_rest(label)) for label in range(training.classes))
-            return OneAgainstRest(tuple(part.models[0] for part in run_together(training.rows.sparkSession, fits)))
-        if self.validation_share:
-            validates = uniform("validation", DEFAULT_SEED, "id") < self.validation_share
-            training = replace(training, rows=training.rows.withColumn("validates", validates))
-        return super().fit(training)
+        start, trees, width = boost(training.rows, training.classes, training.unordered, Schedule(**asdict(self)))
+        return BoostedTrees(tuple(trees), start, training.classes, width)
 
 
-SELF_LIMITING_BOOSTING = Boosted(trees=300, depth=5, row_share=0.8, validation_share=0.1)
+SHALLOW_BOOSTING = Boosted(trees=300, depth=5, row_share=0.8, feature_share=0.7)
+DEEP_BOOSTING = Boosted(trees=500, depth=8, row_share=0.8, feature_share=0.8)
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnLike, as_column, constant_array
 from tallyforge.functions.numeric import ratio_or_zero
-from tallyforge.operators.ordering import running_totals
+from tallyforge.operators.dictionary import INLINE_ENTRIES
+from tallyforge.operators.ordering import number_rows, running_totals
 
 CLASS_MEASURES = ("precision", "recall", "f1")
-MAX_CLASSES = 2_000
 
 
 def count_outcomes(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -22,12 +22,18 @@ def count_outcomes(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counted outcomes with a zero for every pair of classes that never occurs."""
-    found = outcomes.select(F.explode(F.array("actual", "predicted"))).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"A full confusion matrix is limited to {MAX_CLASSES} classes; use the counted outcomes")
-    classes = constant_array([row[0] for row in found], dict(outcomes.dtypes)["actual"])
+    classes = outcomes.select(F.explode(F.array("actual", "predicted")).alias("label")).distinct()
     groups = outcomes.select(*by, F.lit(0).alias("rows")).distinct()
-    zeros = groups.withColumn("actual", F.explode(classes)).withColumn("predicted", F.explode(classes))
+    found = classes.limit(INLINE_ENTRIES + 1).collect()
+    if len(found) <= INLINE_ENTRIES:
+        listed = constant_array([row[0] for row in found], dict(outcomes.dtypes)["actual"])
+        zeros = groups.withColumn("actual", F.explode(listed)).withColumn("predicted", F.explode(listed))
+    else:
+        numbered = number_rows(classes, ["label"])
+        every_number = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(numbered.count())))
+        lines = groups.withColumn("position", every_number).join(numbered.toDF("actual", "position"), "position")
+        cells = lines.repartition("position").withColumn("position", every_number)
+        zeros = cells.join(numbered.toDF("predicted", "position"), "position").drop("position")
     return outcomes.unionByName(zeros).groupBy(*by, "actual", "predicted").agg(F.sum("rows").alias("rows"))
 
 

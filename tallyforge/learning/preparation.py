@@ -20,7 +20,7 @@ from tallyforge.functions.numeric import finite
 from tallyforge.operators.cleaning import map_columns
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import first_rows
-from tallyforge.operators.quantiles import column_medians, count_values, long_form
+from tallyforge.operators.quantiles import column_medians, column_quantiles, count_values, long_form
 from tallyforge.operators.schema import columns_of_type
 from tallyforge.operators.statistics import value_counts
 from tallyforge.sources import files
@@ -72,10 +72,6 @@ class Preparation:
                 rows = step.undo(rows, state)
         return rows
 
-    def state_of(self, step: Step) -> State:
-        """What one of the steps has learned."""
-        return self.states[self.steps.index(step)]
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write what was learned into a new folder."""
         manifest, tables = [], {}
@@ -135,16 +131,13 @@ def _commonest(counts: DataFrame) -> dict[str, Any]:
 
 
 def typical_values(rows: DataFrame, columns: Sequence[str], statistic: str) -> dict[str, float | None]:
-    """One statistic of the finite values of each numeric column; ``None`` without values.
+    """The exact ``mean``, ``median`` or ``mode`` (the smallest on ties) of each numeric column's finite values.
 
-    ``mean``, ``mode`` (the smallest on ties) and ``exact_median`` are exact. ``median`` comes from a one-pass
-    sketch and is off by at most a ten-thousandth of the rows, which is ample for filling model inputs.
+    A column without any has ``None``.
     """
     if statistic == "mean":
         return _per_column(rows, columns, F.avg)
     if statistic == "median":
-        return _per_column(rows, columns, lambda value: F.percentile_approx(value, 0.5))
-    if statistic == "exact_median":
         return column_medians(rows, columns)
     if statistic == "mode":
         found = _commonest(count_values(long_form(rows, columns), "value", ["column_name"]))
@@ -245,7 +238,8 @@ class QuantileBin(Step):
 
     def fit(self, rows: DataFrame) -> State:
         fractions = [cut / self.bins for cut in range(1, self.bins)]
-        return {"edges": rows.agg(F.percentile_approx(_number(self.column), fractions)).first()[0] or []}
+        edges = column_quantiles(rows, [self.column], fractions)[self.column]
+        return {"edges": [edge for edge in edges if edge is not None]}
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
         return rows.withColumn(self.name, edges_below(self.column, state["edges"]))

@@ -34,7 +34,8 @@ class Recipe:
     * ``examples`` keeps the rows to learn from and gives them their ``actual`` value. A random fifth of them is held
       out or, with a ``time_order``, the latest fifth.
     * ``steps`` turn the inputs into a feature vector, learning from training rows only.
-    * The best of the ``candidates`` is kept, or the one named by ``keep``.
+    * The best of the ``candidates`` is kept, or the one named by ``keep``. The others score only held-out rows,
+      unless ``all_verdicts`` is set.
     * ``interpret`` gives further columns for scored rows; it sees them as given, and the steps' ``carry`` columns.
     * ``reports`` gives tables to write besides the standard ones.
     * ``result`` lists, as SQL expressions, the columns that the job returns.
@@ -55,6 +56,7 @@ class Recipe:
     identity: tuple[str, ...] = ()
     time_order: tuple[str, ...] = ()
     keep: str | None = None
+    all_verdicts: bool = False
     interpret: Callable[[Model], Mapping[str, Column]] | None = None
     carry: tuple[str, ...] = ()
     reports: Callable[[DataFrame, Model], Mapping[str, DataFrame]] | None = None

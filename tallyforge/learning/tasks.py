@@ -27,6 +27,10 @@ class Classes:
         """The classes as an array constant."""
         return constant_array(self.values, self.type)
 
+    def place_of(self, column: str) -> Column:
+        """The 0-based place of a column's value among the classes."""
+        return (F.array_position(self.array(), F.col(column)) - 1).cast("int")
+
 
 @dataclass(frozen=True)
 class Oversampling:
@@ -89,6 +93,24 @@ class Classification:
         return measures[self.select_by]
 
 
+@dataclass(frozen=True)
+class Grading(Classification):
+    """Take the classes, in sorted order, as the grades 0, 1, ... of a scale, and estimate the grade by regression.
+
+    ``actual`` becomes the grade. The estimate is the ``score``, and is judged as the grade that it rounds to.
+    """
+
+    binary: bool = False
+
+    def read_output(self, output: Column, classes: Classes) -> dict[str, Column]:
+        """The unclipped ``score``, and ``predicted``, which rounds it, halves to even."""
+        return {"score": output, "predicted": F.bround(output).cast("int")}
+
+    def curves(self, predictions: DataFrame, classes: Classes) -> dict[str, DataFrame]:
+        """A grade has no threshold to vary."""
+        return {}
+
+
 @dataclass(frozen=True)
 class Regression:
     """Predict a number, limited to the range from ``low`` to ``high``; the lowest RMSE wins."""

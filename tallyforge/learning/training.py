@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tallyforge.functions.hashing import DEFAULT_SEED, draw
 from tallyforge.learning.balancing import classification_set, grown_sizes, regression_set
 from tallyforge.learning.learners import TrainingSet
-from tallyforge.learning.metrics import MAX_CLASSES
+from tallyforge.learning.predictors import Predictor
 from tallyforge.learning.preparation import Preparation
 from tallyforge.learning.recipe import Model, Recipe, flat_columns
-from tallyforge.learning.tasks import Classes, Classification
+from tallyforge.learning.tasks import Classes, Classification, Grading
 from tallyforge.learning.vectors import FEATURES
 from tallyforge.operators.sampling import split, split_by_time
 from tallyforge.operators.schema import conform
@@ -31,11 +31,16 @@ from tallyforge.workspace import materialize, output_folder
 
 @dataclass(frozen=True)
 class Contest:
-    """A recipe's fitted candidates, the examples with each one's raw output, and the tables that judge them."""
+    """A recipe's fitted candidates and the tables that judge them.
+
+    ``outputs`` are the examples that every candidate has scored, with each one's raw output. ``unscored`` are the
+    other examples, if there are any, with their features.
+    """
 
     recipe: Recipe
     models: Mapping[str, Model]
     outputs: DataFrame
+    unscored: DataFrame | None
     reports: Mapping[str, DataFrame]
 
     @property
@@ -47,21 +52,30 @@ class Contest:
         return max(self.models.values(), key=lambda model: merit(model.measures) if model.measures else 0.0)
 
     def scored(self) -> DataFrame:
-        """All examples as the winner scores them. ``verdicts`` holds every candidate's prediction."""
+        """All examples as the winner scores them. ``verdicts`` holds what the candidates that scored one predict."""
         winner, task, outputs = self.winner, self.recipe.task, F.col("outputs")
         verdicts = (task.read_output(outputs[name], winner.classes)["predicted"].alias(name) for name in self.models)
-        compared = self.outputs.withColumn("verdicts", F.struct(*verdicts))
+        compared = self._all_outputs.withColumn("verdicts", F.struct(*verdicts))
         return winner.read_output(compared, outputs[winner.candidate]).drop("outputs")
 
+    @cached_property
+    def _all_outputs(self) -> DataFrame:
+        if self.unscored is None:
+            return self.outputs
+        rest = _with_outputs(self.unscored, {self.winner.candidate: self.winner.predictor})
+        return self.outputs.unionByName(rest, allowMissingColumns=True)
+
 
 def hold_out(recipe: Recipe, rows: DataFrame) -> DataFrame:
     """The recipe's examples among distinct input rows, with ``actual`` and ``is_test``."""
     declared = as_struct(recipe.training_schema).names
     examples = recipe.examples(conform(rows, recipe.training_schema, recipe.optional).select(*declared))
     if recipe.time_order:
-        return materialize(split_by_time(examples, recipe.time_order))
-    stratify = isinstance(recipe.task, Classification) and recipe.task.stratify
-    return materialize(split(examples, recipe.example_key, ["actual"] if stratify else []))
+        return split_by_time(examples, recipe.time_order)
+    if isinstance(recipe.task, Classification) and recipe.task.stratify:
+        # Every split stores its rows. Only this one ends in a window, which later scans should not repeat.
+        return materialize(split(examples, recipe.example_key, ["actual"]))
+    return split(examples, recipe.example_key)
 
 
 def compete(recipe: Recipe, examples: DataFrame) -> Contest:
@@ -73,14 +87,13 @@ def compete(recipe: Recipe, examples: DataFrame) -> Contest:
     preparation = Preparation.fit(recipe.steps, training_rows)
     prepared = materialize(recipe.prepare(spread(examples), preparation))
     training, classes, tables = _training_set(recipe, prepared.where(~F.col("is_test")), preparation)
+    if isinstance(recipe.task, Grading):
+        prepared = prepared.withColumn("actual", classes.place_of("actual"))
 
     names = [candidate.name for candidate in recipe.candidates]
     predictors = run_together(spark, (partial(candidate.fit, training) for candidate in recipe.candidates))
-    outputs = prepared
-    for name, predictor in zip(names, predictors):
-        outputs = predictor.predict(outputs, f"_by_{name}")
-    together = F.struct(*(F.col(f"_by_{name}").alias(name) for name in names))
-    outputs = materialize(outputs.select(*prepared.columns, together.alias("outputs")).drop(FEATURES))
+    scores_all = recipe.all_verdicts or len(names) == 1
+    outputs = _with_outputs(prepared if scores_all else prepared.where("is_test"), dict(zip(names, predictors)))
 
     tables |= recipe.task.judge(_test_predictions(recipe, outputs, classes))
     standings = tables["leaderboard"].collect()
@@ -90,7 +103,7 @@ def compete(recipe: Recipe, examples: DataFrame) -> Contest:
         name: Model(recipe, preparation, predictor, name, classes, measures.get(name, {}))
         for name, predictor in zip(names, predictors)
     }
-    return Contest(recipe, models, outputs, tables)
+    return Contest(recipe, models, outputs, None if scores_all else prepared.where("NOT is_test"), tables)
 
 
 def publish(contest: Contest, output_dir: str) -> None:
@@ -145,6 +158,15 @@ def ensure_trained(recipe: Recipe, spark: SparkSession, data_dir: str, output_di
     return output_dir
 
 
+def _with_outputs(prepared: DataFrame, predictors: Mapping[str, Predictor]) -> DataFrame:
+    """The rows with a struct of each predictor's raw output in place of their features."""
+    rows = prepared
+    for name, predictor in predictors.items():
+        rows = predictor.predict(rows, f"_by_{name}")
+    together = F.struct(*(F.col(f"_by_{name}").alias(name) for name in predictors))
+    return materialize(rows.select(*prepared.columns, together.alias("outputs")).drop(FEATURES))
+
+
 def _test_predictions(recipe: Recipe, outputs: DataFrame, classes: Classes) -> DataFrame:
     """A row for each held-out example and ``model``."""
     held_out = outputs.where("is_test").select("actual", "outputs.*").unpivot("actual", None, "model", "output")
@@ -155,19 +177,21 @@ def _training_set(
     recipe: Recipe, rows: DataFrame, preparation: Preparation
 ) -> tuple[TrainingSet, Classes, dict[str, DataFrame]]:
     task = recipe.task
-    widest = preparation.states[-1].get("widest_category", 0)
+    unordered = dict(preparation.states[-1].get("unordered", ()))
     row_id = draw("row", DEFAULT_SEED, *recipe.example_key).alias("id")
     if not isinstance(task, Classification):
         labelled = rows.select(row_id, F.col("actual").cast("double").alias("label"), FEATURES)
-        return regression_set(labelled, widest), Classes(), {}
+        return regression_set(labelled, unordered), Classes(), {}
 
-    counts = dict(rows.groupBy("actual").count().limit(MAX_CLASSES + 1).collect())
-    if not 2 <= len(counts) <= MAX_CLASSES:
-        raise ValueError(f"The {recipe.name} model needs training rows of 2 to {MAX_CLASSES} classes")
+    counts = dict(rows.groupBy("actual").count().collect())
+    if len(counts) < 2:
+        raise ValueError(f"The {recipe.name} model needs training rows of 2 or more classes")
     classes = Classes([0, 1] if task.binary else sorted(counts), dict(rows.dtypes)["actual"])
     sizes = {label: counts.get(value, 0) for label, value in enumerate(classes.values)}
-    label = (F.array_position(classes.array(), F.col("actual")) - 1).cast("double").alias("label")
-    training = classification_set(rows.select(row_id, label, FEATURES), sizes, task.oversampling, task.balance, widest)
+    labelled = rows.select(row_id, classes.place_of("actual").cast("double").alias("label"), FEATURES)
+    if isinstance(task, Grading):
+        return regression_set(labelled, unordered), classes, {}
+    training = classification_set(labelled, sizes, task.oversampling, task.balance, unordered)
 
     growth = zip(classes.values, sizes.values(), grown_sizes(sizes, task.oversampling).values())
     schema = f"label {classes.type}, before_oversampling long, after_oversampling long"

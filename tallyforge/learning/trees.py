@@ -1,0 +1,136 @@
+"""The arithmetic of regression trees over sparse rows, as the tasks of a boosting job need it.
+
+A tree is an array of nodes in the order of their levels. A row goes to a node's ``left`` child if its value of the
+node's ``feature`` lies in ``(low, high]``, and otherwise to the node after that child. A leaf is its own left child.
+Splits and leaf values follow Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (2016).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+NODE = np.dtype([("feature", "i4"), ("low", "f4"), ("high", "f4"), ("left", "i4"), ("value", "f8"), ("gain", "f8")])
+LARGEST = np.finfo(np.float32).max
+LEAF_PENALTY = 1.0
+LEAST_LEAF_CURVATURE = 1.0
+CELLS_PER_STEP = 1 << 16
+
+
+@dataclass(frozen=True)
+class Entries:
+    """The stored cells of ``count`` feature vectors, row after row. All other cells are 0."""
+
+    count: int
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.StructArray) -> Entries:
+        """Read MLlib vectors, dense or sparse, that ``unwrap_udt`` has opened."""
+        sizes = vectors.field("values").value_lengths().to_numpy()
+        rows = np.repeat(np.arange(len(vectors)), sizes)
+        features = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+        is_sparse = vectors.field("indices").is_valid().to_numpy(zero_copy_only=False)
+        features[is_sparse[rows]] = vectors.field("indices").flatten().to_numpy()
+        values = np.clip(vectors.field("values").flatten().to_numpy(), -LARGEST, LARGEST).astype(np.float32)
+        return cls(len(vectors), rows, features, values).only(values != 0)
+
+    def only(self, kept: np.ndarray) -> Entries:
+        """The same rows with just the marked cells."""
+        return Entries(self.count, self.rows[kept], self.features[kept], self.values[kept])
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The value ranges of all features in one list, each with its ``feature`` and ``upper`` edge.
+
+    The bins of an ``unordered`` feature are its codes, and a split sets one of them against all others.
+    """
+
+    feature: np.ndarray
+    upper: np.ndarray
+    unordered: np.ndarray
+
+    def of(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The bin of each value. Complex numbers sort by their real part first, so one search serves all features."""
+        return np.searchsorted(self.feature + 1j * self.upper, features + 1j * values)
+
+
+def leaves(first: int, values: np.ndarray) -> np.ndarray:
+    """Leaf nodes with these values, numbered from ``first``."""
+    nodes = np.zeros(len(values), NODE)
+    nodes["low"], nodes["high"], nodes["left"], nodes["value"] = -np.inf, np.inf, first + np.arange(len(values)), values
+    return nodes
+
+
+def leaves_reached(trees: Sequence[np.ndarray], entries: Entries) -> np.ndarray:
+    """For each tree (rows) and vector (columns), its leaf's number among the nodes of all trees together."""
+    roots = np.cumsum([0, *map(len, trees[:-1])])
+    feature, low, high, left = (np.concatenate([tree[name] for tree in trees]) for name in NODE.names[:4])
+    left = left + np.repeat(roots, list(map(len, trees)))
+    used, column = np.unique(feature, return_inverse=True)
+    entries = entries.only(np.isin(entries.features, used))
+    reached = np.empty((len(trees), entries.count), np.int64)
+    step = max(1, CELLS_PER_STEP // max(len(used), len(trees)))
+    for start in range(0, entries.count, step):
+        size, cells = min(step, entries.count - start), slice(*np.searchsorted(entries.rows, [start, start + step]))
+        dense = np.zeros((size, len(used)), np.float32)
+        dense[entries.rows[cells] - start, np.searchsorted(used, entries.features[cells])] = entries.values[cells]
+        at, before, row_starts = np.tile(roots[:, None], size), None, np.arange(size) * len(used)
+        while not np.array_equal(at, before):
+            value = dense.take(row_starts + column.take(at))
+            at, before = left.take(at) + ((value <= low.take(at)) | (value > high.take(at))), at
+        reached[:, start : start + size] = at
+    return reached
+
+
+def total_values(trees: Sequence[np.ndarray], entries: Entries, outputs: int) -> np.ndarray:
+    """For each output (rows) and vector (columns), the sum of its trees. The trees take turns among the outputs."""
+    if not len(trees):
+        return np.zeros((outputs, entries.count))
+    values = np.concatenate([tree["value"] for tree in trees])[leaves_reached(trees, entries)]
+    return values.reshape(len(trees) // outputs, outputs, entries.count).sum(axis=0)
+
+
+def descend(tree: np.ndarray, at: np.ndarray, entries: Entries) -> np.ndarray:
+    """Move every row one level down from the node that it is at."""
+    tested = np.flatnonzero(entries.features == tree["feature"].take(at).take(entries.rows))
+    value = np.zeros(entries.count, np.float32)
+    value[entries.rows.take(tested)] = entries.values.take(tested)
+    return tree["left"].take(at) + ((value <= tree["low"].take(at)) | (value > tree["high"].take(at)))
+
+
+def split_last_level(tree: np.ndarray, sums: np.ndarray, bins: Bins, rate: float) -> np.ndarray:
+    """Give each node of the last level the split that gains most, if any gains.
+
+    ``sums`` holds the slopes and the curvatures of the loss, by node and by bin of the stored cells; its last
+    column has each node's totals.
+    """
+    first, width = len(tree) - sums.shape[1], bins.feature[-1] + 1
+    totals, sums = sums[:, :, -1:], sums[:, :, :-1]
+    stored = np.add.reduceat(sums, np.searchsorted(bins.feature, np.arange(width)), axis=2)
+    sums[:, :, bins.upper == 0] += totals - stored
+    inside = np.where(bins.unordered, sums, sums.cumsum(axis=2) - bins.feature * totals)
+    outside = totals - inside
+
+    def merit(part: np.ndarray) -> np.ndarray:
+        return part[0] ** 2 / (part[1] + LEAF_PENALTY)
+
+    is_allowed = np.minimum(inside[1], outside[1]) >= LEAST_LEAF_CURVATURE
+    gains = (merit(inside) + merit(outside) - merit(totals)) * is_allowed
+    nodes = np.flatnonzero(gains.max(axis=1) > 0)
+    best = gains[nodes].argmax(axis=1)
+    slopes, curvatures = np.stack([inside[:, nodes, best], outside[:, nodes, best]], axis=2).reshape(2, -1)
+
+    grown = np.concatenate([tree, leaves(len(tree), -rate * slopes / (curvatures + LEAF_PENALTY))])
+    grown["value"][first : len(tree)] = -rate * totals[0, :, 0] / (totals[1, :, 0] + LEAF_PENALTY)
+    split = first + nodes
+    grown["feature"][split], grown["high"][split] = bins.feature[best], bins.upper[best]
+    grown["low"][split] = np.where(bins.unordered[best], bins.upper[best] - 1, -np.inf)
+    grown["left"][split], grown["gain"][split] = len(tree) + 2 * np.arange(len(nodes)), gains[nodes, best]
+    return grown

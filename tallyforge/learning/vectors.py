@@ -5,7 +5,6 @@ Each of these steps records the ``names`` of the vector's entries in its state.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, OneHotEncoder, VectorAssembler
@@ -13,64 +12,44 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.columns import constant_array
+from tallyforge.learning.levels import Levels
 from tallyforge.learning.preparation import State, Step
-from tallyforge.operators.cleaning import map_columns
 from tallyforge.operators.dictionary import unseen_code
-from tallyforge.operators.ordering import top_rows
-from tallyforge.operators.statistics import value_counts
 from tallyforge.operators.terms import fit_vocabulary, with_terms
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
 FEATURES = "features"
-# A model knows at most this many values of one category column; rarer ones score like unseen values.
-MAX_LEVELS = 1_000
-
-
-def fit_levels(rows: DataFrame, columns: Sequence[str], shared: bool = False) -> dict[str, list[str]]:
-    """The sorted non-null values of each column, as text. With ``shared``, all columns get their union."""
-    if not columns:
-        return {}
-    counts = value_counts(rows, columns)
-    if shared:
-        pooled = counts.groupBy("value").agg(F.sum("frequency").alias("frequency"))
-        common = pooled.orderBy(F.desc("frequency"), "value").limit(MAX_LEVELS).collect()
-        return dict.fromkeys(columns, sorted(row["value"] for row in common))
-    common = top_rows(counts, ["column_name"], [F.desc("frequency"), "value"], MAX_LEVELS).collect()
-    return {name: sorted(row["value"] for row in common if row["column_name"] == name) for name in columns}
-
-
-def level_code(name: str, levels: Sequence[str], unseen: int) -> Column:
-    """A value's 0-based place among the levels, or ``unseen``, as a double."""
-    place = F.array_position(constant_array(levels), F.col(name).cast("string"))
-    return F.when(place > 0, place - 1).otherwise(unseen).cast("double")
 
 
 @dataclass(frozen=True)
 class Codes(Step):
-    """Replace categories by their place in sorted order. ``unseen`` is a policy of ``unseen_code``."""
+    """Replace categories by their place in sorted order.
+
+    An unseen value counts as ``stand_in`` if training saw that, and otherwise follows the ``unseen_code`` policy.
+    """
 
     columns: tuple[str, ...]
     unseen: str = "zero"
+    stand_in: str | None = None
 
     def fit(self, rows: DataFrame) -> State:
-        return fit_levels(rows, self.columns)
+        levels = Levels.fit(rows, self.columns)
+        by_policy = {name: unseen_code(self.unseen, levels.sizes[name]) for name in self.columns}
+        unseen = {name: levels.code_of(name, self.stand_in, code) for name, code in by_policy.items()}
+        return {**levels.as_state(), "unseen": unseen}
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
-        def code(name: str) -> Column:
-            return level_code(name, state[name], unseen_code(self.unseen, len(state[name])))
-
-        return map_columns(rows, self.columns, code)
+        return Levels.of(state).with_codes(rows, {name: (name, state["unseen"][name]) for name in self.columns})
 
 
 @dataclass(frozen=True)
 class Assemble(Step):
     """Pack complete ``numbers`` and categories into a vector.
 
-    A ``one_hot`` column gives an indicator per value, all zero for null and unseen values. An ``unordered``
-    column stays one entry that trees split into subsets of its values, with an extra value for null and
-    unseen ones; with ``shared_levels``, all of these columns use the same codes.
+    A ``one_hot`` column gives a sparse indicator per value, all zero for null and unseen values. An ``unordered``
+    column stays one entry whose codes trees do not take as ordered, with 0 for null and unseen values; with
+    ``shared_levels``, all of these columns use the same codes.
     """
 
     numbers: tuple[str, ...] = ()
@@ -79,37 +58,32 @@ class Assemble(Step):
     shared_levels: bool = False
 
     def fit(self, rows: DataFrame) -> State:
-        levels = fit_levels(rows, self.one_hot + self.unordered, self.shared_levels)
-        indicators = [f"{name}_{value}" for name in self.one_hot for value in levels[name]]
-        widest = max((len(levels[name]) + 1 for name in self.unordered), default=0)
-        return {"levels": levels, "names": [*self.numbers, *self.unordered, *indicators], "widest_category": widest}
+        levels = Levels.fit(rows, self.one_hot + self.unordered, self.shared_levels)
+        indicators = [f"{name}_{value}" for name in self.one_hot for value in levels.values(name)]
+        codes = [(entry, levels.sizes[name] + 1) for entry, name in enumerate(self.unordered, len(self.numbers))]
+        return {**levels.as_state(), "names": [*self.numbers, *self.unordered, *indicators], "unordered": codes}
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
-        levels = state["levels"]
-        spread_out = [name for name in self.one_hot if levels[name]]
-        subsets = [f"_subset_{name}" for name in self.unordered]
-        places = [f"_place_{name}" for name in spread_out]
+        levels = Levels.of(state)
+        spread_out = [name for name in self.one_hot if levels.sizes[name]]
+        subsets = {f"_subset_{name}": (name, -1) for name in self.unordered}
+        places = {f"_place_{name}": (name, levels.sizes[name]) for name in spread_out}
         indicators = [f"_indicators_{name}" for name in spread_out]
-        rows = rows.select(
-            "*",
-            *(
-                _nominal(level_code(name, levels[name], -1) + 1, alias, max(len(levels[name]) + 1, 2))
-                for name, alias in zip(self.unordered, subsets)
-            ),
-            *(
-                _nominal(level_code(name, levels[name], len(levels[name])), alias, len(levels[name]) + 1)
-                for name, alias in zip(spread_out, places)
-            ),
+        rows = levels.with_codes(rows, subsets | places).select(
+            *(f"`{name}`" for name in rows.columns),
+            *(_nominal(F.col(alias) + 1, alias, levels.sizes[name] + 1) for alias, (name, _) in subsets.items()),
+            *(_nominal(F.col(alias), alias, unseen + 1) for alias, (_, unseen) in places.items()),
         )
         if spread_out:
             # The last code stands for unseen values, so dropping its indicator leaves all zeros.
-            rows = OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=True).fit(rows).transform(rows)
+            encoder = OneHotEncoder(inputCols=list(places), outputCols=indicators, dropLast=True)
+            rows = encoder.fit(rows).transform(rows)
         assembler = VectorAssembler(inputCols=[*self.numbers, *subsets, *indicators], outputCol=FEATURES)
         return assembler.transform(rows).drop(*subsets, *places, *indicators)
 
 
 def _nominal(code: Column, name: str, values: int) -> Column:
-    return code.alias(name, metadata=nominal_metadata(values))
+    return code.alias(name, metadata=nominal_metadata(max(values, 2)))
 
 
 def nominal_metadata(values: int) -> dict:
@@ -119,30 +93,37 @@ def nominal_metadata(values: int) -> dict:
 
 @dataclass(frozen=True)
 class TfIdf(Step):
-    """Unit-length TF-IDF of a text's ``size`` commonest words and, with ``pairs``, word pairs."""
+    """Unit-length TF-IDF of a text's ``size`` commonest words and, with ``pairs``, word pairs.
+
+    Complete ``numbers`` follow the terms in the vector.
+    """
 
     column: str
     size: int = 5_000
     stop_words: frozenset[str] = frozenset()
     pairs: bool = True
+    numbers: tuple[str, ...] = ()
 
     def fit(self, rows: DataFrame) -> State:
         terms = materialize(self._with_terms(spread(rows.select(self.column))).select("terms"))
         idf = dict(fit_vocabulary(terms, self.size).collect())
         if not idf:
             raise ValueError(f"The training rows have no words in {self.column}")
-        return {"names": list(idf), "idf": list(idf.values())}
+        return {"names": [*idf, *self.numbers], "idf": list(idf.values())}
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
-        stages = (
-            CountVectorizerModel.from_vocabulary(state["names"], inputCol="terms", outputCol="_counts"),
+        vocabulary = state["names"][: len(state["idf"])]
+        stages = [
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="_counts"),
             ElementwiseProduct(scalingVec=Vectors.dense(state["idf"]), inputCol="_counts", outputCol="_weights"),
-            Normalizer(inputCol="_weights", outputCol=FEATURES),
-        )
+            Normalizer(inputCol="_weights", outputCol="_unit" if self.numbers else FEATURES),
+        ]
+        if self.numbers:
+            stages.append(VectorAssembler(inputCols=["_unit", *self.numbers], outputCol=FEATURES))
         rows = self._with_terms(rows)
         for stage in stages:
             rows = stage.transform(rows)
-        return rows.drop("terms", "_counts", "_weights")
+        return rows.drop("terms", "_counts", "_weights", "_unit")
 
     def _with_terms(self, rows: DataFrame) -> DataFrame:
         return with_terms(rows, self.column, self.stop_words, self.pairs)

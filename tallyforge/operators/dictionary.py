@@ -22,8 +22,8 @@ def build_dictionary(entries: DataFrame, value: str, first_code: int = 0) -> Dat
 
 
 def unseen_code(policy: str, entries: int) -> int:
-    """The code for a value outside a dictionary numbered from 0: ``zero``, ``middle`` or ``minus_one``."""
-    codes = {"zero": 0, "middle": entries // 2, "minus_one": -1}
+    """The code for a value outside a dictionary numbered from 0, by one of four policies."""
+    codes = {"zero": 0, "middle": entries // 2, "lower_middle": max(entries - 1, 0) // 2, "minus_one": -1}
     if policy not in codes:
         raise ValueError(f"Unknown policy {policy!r} for unseen values; choose from {sorted(codes)}")
     return codes[policy]

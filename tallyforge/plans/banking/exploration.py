@@ -49,7 +49,7 @@ def _copies_to_scale() -> dict[str, Column]:
 
 FILL_AND_SCALE = (
     Impute(("annual_income",), "mean", fallback=None),
-    Impute(("account_balance",), "exact_median", fallback=None),
+    Impute(("account_balance",), "median", fallback=None),
     ImputeText(("profession",)),
     Derive(_copies_to_scale),
     Scale(("income_z",), "standard"),

@@ -5,7 +5,7 @@ from dataclasses import replace
 from tallyforge.learning.learners import Boosted, Forest, Learner
 from tallyforge.learning.recipe import Recipe
 
-TREES = {Forest: 15, Boosted: 8}
+TREES = {Forest: 15, Boosted: 30}
 
 
 def with_few_trees(learner: Learner) -> Learner:

@@ -9,7 +9,7 @@ import pytest
 
 from tallyforge import catalog
 from tallyforge.learning.recipe import Model
-from tallyforge.learning.tasks import Classification
+from tallyforge.learning.tasks import Classification, Grading
 from tallyforge.learning.training import train
 from tallyforge.sources.store import Versions
 from tallyforge.sources.tables import as_struct
@@ -19,15 +19,20 @@ from tests.support import auc, r_squared, run_sql, selected, started_together, t
 RECIPES = catalog.recipes()
 
 # What each recipe must reach on held-out rows: ROC AUC for two classes, accuracy for more, R² for a number.
+# Personal details say nothing about the customer category, so there the floor is chance less its noise.
 LEAST_QUALITY = {
     "ad_clicks": 0.8,
+    "ad_clicks_boosted": 0.8,
     "ad_conversion": 0.7,
+    "ad_sales_count": 0.5,
     "basket_value": 0.9,
+    "basket_value_boosted": 0.9,
     "campaign_response": 0.7,
     "churn": 0.75,
     "churn_boosted": 0.7,
     "churn_trials": 0.65,
     "credit_risk": 0.7,
+    "customer_category": 0.4,
     "default_from_profile": 0.7,
     "demand": 0.6,
     "demand_boosted": 0.4,
@@ -36,6 +41,8 @@ LEAST_QUALITY = {
     "energy_use": 0.6,
     "exam_pass": 0.8,
     "fake_news": 0.6,
+    "fake_news_boosted": 0.6,
+    "feedback_grades": 0.75,
     "feedback_sentiment": 0.7,
     "flight_price": 0.8,
     "fraud": 0.7,
@@ -45,14 +52,18 @@ LEAST_QUALITY = {
     "loan_approval": 0.8,
     "loan_default": 0.7,
     "medical_cost": 0.6,
+    "outdoor_play_boosted": 0.7,
     "post_sentiment": 0.65,
     "product_affinity": 0.7,
     "resume_screening": 0.7,
     "retail_sales": 0.9,
+    "retail_sales_boosted": 0.9,
     "salary": 0.6,
     "spam": 0.85,
+    "spam_boosted": 0.85,
     "stock_price": 0.9,
     "stock_price_backtest": 0.5,
+    "stock_price_boosted": 0.9,
     "student_score": 0.7,
     "taxi_fare": 0.85,
     "taxi_surge": 0.85,
@@ -104,6 +115,8 @@ def test_held_out_quality(name, outcome):
     task, rows = RECIPES[name].task, outcome.held_out
     if not isinstance(task, Classification):
         quality = r_squared(rows.actual, rows.predicted)
+    elif isinstance(task, Grading):
+        quality = (rows.actual == rows.predicted).mean()
     else:
         np.testing.assert_allclose(np.stack(rows.probabilities).sum(axis=1), 1)
         quality = auc(rows.actual, rows.probability) if task.binary else (rows.actual == rows.predicted).mean()
@@ -157,6 +170,7 @@ DERIVED_COLUMNS = [
     ("employee_attrition", "predicted", lambda r: r.probability >= 0.5),
     ("energy_use", "usage_level", lambda r: tiers(r.predicted, [40, 80], ["Low", "Moderate", "High"], right=True)),
     ("fake_news", "prediction", lambda r: tiers(r.probability_true, [0.5], ["Fake", "True"], right=True)),
+    ("feedback_grades", "predicted", lambda r: r.score.round()),
     ("feedback_sentiment", "confidence_band", lambda r: tiers(r.confidence, [0.4, 0.7], RISKS, right=True)),
     ("fraud", "risk", lambda r: tiers(r.probability, [0.4, 0.7], RISKS)),
     ("loan_approval", "risk", lambda r: tiers(r.probability, [0.45, 0.5], ["Medium", "Low", "High"], right=True)),
@@ -230,6 +244,11 @@ def test_value_levels_are_thirds_of_the_range(name, outcome):
 
 LABELLED_ROWS = {
     "ad_clicks": "SELECT count(*) FILTER (event_type = 'click') FROM events GROUP BY user_id, ts::DATE",
+    "ad_sales_count": """
+        SELECT sales FROM (
+            SELECT count(*) FILTER (event_type = 'purchase') AS sales FROM events GROUP BY user_id, ts::DATE
+        ) QUALIFY count(*) OVER (PARTITION BY sales) > 1""",
+    "customer_category": "SELECT var_1 IS NOT DISTINCT FROM 'Cat_6' FROM (SELECT DISTINCT * FROM bank_customers)",
     "churn_boosted": """
         SELECT churn = 'Yes' FROM (SELECT DISTINCT * EXCLUDE (billing) FROM subscribers)
         WHERE COLUMNS(*) IS NOT NULL AND isfinite(monthly_charges) AND churn IN ('Yes', 'No')""",

@@ -11,20 +11,33 @@ from tallyforge.learning.recipe import Model
 from tallyforge.learning.runs import RunLog
 from tallyforge.learning.training import ensure_trained, train_from_csv
 from tallyforge.operators.schema import MissingColumnsError
-from tallyforge.plans.banking import lending, segments
+from tallyforge.plans.banking import lending, loan_forms, segments
 from tallyforge.plans.buildings import weather
 from tallyforge.plans.content import classifiers
 from tallyforge.plans.content.messages import latin1_csv_round_trip
 from tallyforge.plans.health import symptoms
 from tallyforge.plans.retail import ratings
 from tallyforge.plans.telecom import churn, churn_scoring
-from tallyforge.plans.workforce import people_models
+from tallyforge.plans.workforce import people_models, resume_forms
 from tallyforge.sources.csv_files import write_csv
 from tallyforge.sources.store import Versions, read_published
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.churn import churn_stream_scoring
 from tests.small_models import small, with_few_trees
-from tests.support import assert_same_rows, auc, tables_at
+from tests.support import assert_matches_sql, assert_same_rows, auc, tables_at
+
+VALID_LOAN_FORMS = """
+    SELECT DISTINCT customer_id,
+        coalesce(
+            employed IS NOT NULL AND missed_payments IS NOT NULL AND age BETWEEN 18 AND 85
+            AND annual_income >= 50000 AND isfinite(annual_income) AND application.amount_asked >= 1000
+            AND credit_score BETWEEN 300 AND 900 AND application.loan_term BETWEEN 1 AND 40
+            AND credit.debtinc BETWEEN 1 AND 40 AND loan_amount >= 0 AND isfinite(loan_amount)
+            AND no_of_children BETWEEN 0 AND 10, false
+        ) AS is_valid,
+        if(is_valid, loan_amount, NULL) * if(missed_payments >= 3, 1.2, if(missed_payments >= 1, 1, 0.8))
+            * least(greatest(credit.debtinc / 10 + application.loan_term / 24, 0.6), 1.6) AS adjusted_balance
+    FROM bank_customers WHERE application IS NOT NULL"""
 
 
 def read_written_csv(folder):
@@ -139,18 +152,58 @@ def test_diagnosis_uses_the_first_five_symptoms(spark, tmp_path):
 
 def test_missing_inputs_are_estimated_from_short_forms(table):
     loans = [(1000.0, 5.0, 12, " Poor"), (1000.0, 1.0, 1, None), (1000.0, 30.0, 60, "average")]
-    schema = "debt double, interest_rate double, term_months int, credit_history string"
-    balances = lending.with_estimated_balance(table(schema, loans)).toPandas().account_balance
+    schema = "debt double, interest_rate double, loan_term int, credit_history string"
+    balances = loan_forms.with_estimated_balance(table(schema, loans)).toPandas().account_balance
     assert balances.tolist() == pytest.approx([1200, 480, 1600])
 
-    schema = "resume_length int, project_count int, code_activity int, resume_text string, certifications int"
-    resume = table(f"{schema}, skills_count int", [(None, 9, None, "short", 1, 4)])
-    assert people_models.with_estimated_resume_figures(resume).first()[:3] == (120, 9, 100)
+    schema = "resume_length int, project_count int, code_activity int, skills_match_score int, education_level string"
+    given = [(None, 9, None, None, "", text, 1, 4) for text in ("short", "long" * 50)]
+    resumes = table(f"{schema}, resume_text string, certifications int, skills_count int", given)
+    filled = [row[:5] for row in resume_forms.with_estimated_resume_figures(resumes).collect()]
+    assert filled == [(120, 9, 100, 70, "Bachelors"), (200, 9, 100, 70, "Bachelors")]
 
     student = table("last_exam double, assignment_completion double", [(80.0, 50.0)])
     assert people_models.with_estimated_past_score(student).first().past_exam_scores == pytest.approx(71)
 
 
+def test_loan_forms_are_validated_and_scored_by_the_saved_model(spark, folder):
+    data_dir = tables_at("sf0.01")
+    with pytest.raises(FileNotFoundError, match="No loan_default model"):
+        loan_forms.loan_form_scoring(spark, data_dir, folder, f"{folder}/model")
+    ensure_trained(small(lending.LOAN_DEFAULT), spark, data_dir, f"{folder}/model")
+    scored = loan_forms.loan_form_scoring(spark, data_dir, folder, f"{folder}/model")
+    assert_matches_sql(scored.select("customer_id", "is_valid", "adjusted_balance"), VALID_LOAN_FORMS, data_dir)
+    rows = scored.toPandas()
+    valid = rows[rows.is_valid]
+    assert list(rows)[3:] == ["default_pct", "prediction", "risk"]
+    assert rows[~rows.is_valid].iloc[:, 2:].isna().all(axis=None)
+    assert valid.default_pct.rank().corr(valid.adjusted_balance.rank()) < 0
+    assert ((valid.risk == "High") == (valid.default_pct >= 70)).all()
+    assert ((valid.prediction == "Default") == (valid.default_pct > 50)).all()
+    assert read_published(spark, f"{folder}/reports", "model").first().accuracy > 0.6
+
+
+def test_resume_forms_are_completed_and_scored_by_the_saved_model(spark, table, folder):
+    data_dir = tables_at("sf0.01")
+    model_dir = ensure_trained(small(people_models.RESUME_SCREENING), spark, data_dir, f"{folder}/model")
+    scored = resume_forms.resume_form_scoring(spark, data_dir, folder, model_dir)
+    assert [kind for _, kind in scored.dtypes] == "bigint boolean double int int bigint string string double".split()
+    labelled = people_models.resumes(spark, data_dir).where("shortlisted IS NOT NULL")
+    judged = scored.where("is_valid").join(labelled, "emp_no")
+    assert judged.selectExpr("avg(int((result = 'Shortlist Recommended') = (shortlisted = 'Yes')))").first()[0] > 0.7
+
+    model = Model.load(spark, people_models.RESUME_SCREENING, model_dir)
+    known = model.preparation.states[0]["inline"]["education_level"]
+    lower_middle = known[(len(known) - 1) // 2]
+    given = [(1, 40.0, None, "Unheard of"), (2, 40.0, None, lower_middle), (3, None, 60, ""), (4, 5.0, 49, "")]
+    forms = table("emp_no long, years_experience double, resume_length int, education_level string", given)
+    blank = ("skills_match_score", "project_count", "code_activity", "certifications", "skills_count")
+    forms = forms.selectExpr("*", *(f"int(NULL) AS {name}" for name in blank))
+    unseen, middle, *invalid = sorted(resume_forms.score_resume_forms(forms, model).collect())
+    assert unseen[1:6] == (True, 70, 2, 120, 10) and unseen.suitability == middle.suitability
+    assert [(row.result, row.errors) for row in invalid] == [(None, "years_experience"), (None, "resume_length")]
+
+
 def test_weather_and_segments_are_learned_from_csv(spark, folder):
     data_dir = tables_at("sf0.001")
     write_csv(weather.weather_observations(spark, data_dir), f"{folder}/weather")

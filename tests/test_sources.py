@@ -90,6 +90,38 @@ def test_folders_load_like_the_stored_files(spark, stored_files, folder):
         assert_same_rows(from_folder(spark, folder).collect(), from_table(spark, tables_at("sf0.01")).collect())
 
 
+def test_empty_files_of_a_folder_are_reported(spark, tmp_path):
+    root = tmp_path / "a 100% folder"
+    for path, body in {"tickets/a+b é.json": "", "tickets/whole 1%.json": "{}", "feeds/empty.xml": ""}.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text(body)
+    (ticket,) = tickets_from_folder(spark, str(root), f"{tmp_path}/tickets").collect()
+    assert ticket.ticket_id == "whole 1%"
+    assert read_published(spark, f"{tmp_path}/tickets", "skipped_files").first().file_path == "tickets/a+b é.json"
+    assert papers_from_folder(spark, str(root), f"{tmp_path}/papers").isEmpty()
+    unreadable = read_published(spark, f"{tmp_path}/papers/reports", "unreadable_feeds")
+    assert unreadable.first().file_path == "feeds/empty.xml"
+
+
+@pytest.mark.parametrize("note, is_split", [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_csv_file_is_split_unless_fields_span_lines(spark, tmp_path, note, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "notes.csv").write_text("id,note\n" + "".join(f"{number},{note}\n" for number in range(500)))
+    rows = read_csv(session, f"{tmp_path}/notes.csv", "id int, note string")
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(rows.collect(), [(number, next(csv.reader([note]))[0]) for number in range(500)])
+
+
+def test_the_lines_of_a_split_export_keep_their_numbers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "feedback").mkdir()
+    (tmp_path / "feedback/all.csv").write_text("".join(f"{number},b,c,d,e,f,0.5\r\n" for number in range(1, 500)))
+    lines = feedback_from_folder(session, str(tmp_path)).select("line_no", "text", "confidence")
+    assert_same_rows(lines.collect(), [(number, str(number), 0.5) for number in range(2, 500)])
+
+
 def test_unreadable_tickets_are_reported(wide_spark, table, folder):
     # The broken files are made up for the test.
     files = [

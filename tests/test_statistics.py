@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.learning import metrics
+from tallyforge.learning import clustering, metrics
 from tallyforge.learning.clustering import davies_bouldin, fit_kmeans, silhouettes
 from tallyforge.operators import statistics
 from tallyforge.plans.banking import segments
@@ -102,6 +102,29 @@ def test_silhouettes_with_a_lone_point_one_cluster_and_few_anchors(table):
     assert davies_bouldin(points, 2) is None
 
 
+def test_cluster_measures_take_thousands_of_clusters(table, monkeypatch):
+    monkeypatch.setattr(clustering, "CENTROIDS_PER_BLOCK", 1_500)
+    # Pairs of points 2 apart, in a row of pairs 10 apart.
+    rows = [(2 * pair + side, [10.0 * pair + 2 * side], [pair], pair) for pair in range(2_100) for side in (0, 1)]
+    points = table("id long, vector array<double>, clusters array<int>, cluster int", rows)
+    assert davies_bouldin(points, 1) == pytest.approx(0.2)
+    assert silhouettes(points, anchors=200) == [pytest.approx(7 / 9, abs=0.001)]
+
+
+def test_a_confusion_matrix_takes_thousands_of_classes(spark):
+    predictions = spark.range(2_100).selectExpr("string(id) AS actual", "string(id - id % 2) AS predicted")
+    cells = metrics.confusion_matrix(metrics.count_outcomes(predictions))
+    assert cells.agg(F.count("*"), F.sum("rows"), F.count_distinct("predicted")).first() == (2_100**2, 2_100, 2_100)
+
+
+def test_kmeans_seeds_a_tiny_far_group_among_many_points(spark):
+    crowd = spark.range(30_000).selectExpr("array(randn(1), randn(2)) AS vector")
+    far = spark.range(2).selectExpr("array(1000d + id, 0d) AS vector")
+    found = fit_kmeans(crowd.union(far), [2], starts=3)[2]
+    np.testing.assert_allclose(found.centres, [[0, 0], [1000.5, 0]], atol=0.05)
+    assert found.inertia < 1.1 * 2 * 30_000
+
+
 def test_kmeans_finds_four_points_among_many_copies(table):
     corners = [[0.0, 0.0]] * 300 + [[0.0, 1.0], [5.0, 0.0], [5.0, 1.0]]
     found = fit_kmeans(table("id long, vector array<double>", enumerate(corners)), [4, 6])
@@ -135,8 +158,22 @@ def test_segments_are_converged_saved_and_reusable(spark, standardised, folder):
     assert saved.assign(unseen).select("distance").collect() == saved.assign(missing).select("distance").collect()
 
 
+def least_inertia(vectors, k, starts=60):
+    """The best of many plain k-means runs."""
+    random, found = np.random.default_rng(k), []
+    for _ in range(starts):
+        centres = random.choice(vectors, k, replace=False)
+        for _ in range(25):
+            squares = ((vectors[:, None] - centres) ** 2).sum(axis=2)
+            nearest = squares.argmin(axis=1)
+            centres = np.array([vectors[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
+        found.append(squares.min(axis=1).sum())
+    return min(found)
+
+
 def test_inertia_falls_with_more_segments(spark, standardised):
     sweep = segments.segment_count_sweep(spark, tables_at("sf0.001")).toPandas().sort_values("k")
     assert sweep.k.tolist() == list(range(2, 11)) and set(sweep.customers) == {len(standardised)}
     assert sweep.inertia.is_monotonic_decreasing and sweep.inertia.max() < standardised.size
     assert sweep.silhouette.between(0.1, 0.5).all()
+    assert all(inertia <= 1.1 * least_inertia(standardised, k) for k, inertia in zip(sweep.k, sweep.inertia))

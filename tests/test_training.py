@@ -20,6 +20,7 @@ from tallyforge.plans.banking.lending import LOAN_DEFAULT
 from tallyforge.plans.banking.scaling_experiment import compare_scalings
 from tallyforge.plans.boosted_variants import boosted_variants
 from tallyforge.plans.health.costs import INSURANCE_CLAIM, MEDICAL_COST
+from tallyforge.streaming.runner import UNTIL_IDLE, finish, start_appending
 from tests.small_models import small, with_few_trees
 from tests.support import assert_same_rows, tables_at
 
@@ -32,7 +33,7 @@ def fitted(step, rows):
 
 def test_outliers_become_the_median_taken_before_the_repair(table):
     rows = table("x double", [(-1.0,), (10.0,), (20.0,), (4000.0,), (None,)])
-    repaired = fitted(RepairOutliers(("x",), 0, 3500, "exact_median"), rows)
+    repaired = fitted(RepairOutliers(("x",), 0, 3500), rows)
     assert [row.x for row in repaired.collect()] == [15, 10, 20, 15, None]
 
 
@@ -42,7 +43,7 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(table):
     assert_same_rows(fitted(Scale(tuple(rows.columns)), rows).collect(), [(z, 0.0, None) for z in (-root, 0.0, root)])
 
 
-@pytest.mark.parametrize("statistic, filler", [("mean", 3.0), ("exact_median", 2.5), ("median", 2.0), ("mode", 1.0)])
+@pytest.mark.parametrize("statistic, filler", [("mean", 3.0), ("median", 2.5), ("mode", 1.0)])
 def test_gaps_are_filled(table, statistic, filler):
     rows = table("x double", [(value,) for value in (None, math.inf, 1.0, 1.0, 2.0, 3.0, 3.0, 8.0)])
     assert [row.x for row in fitted(Impute(("x",), statistic), rows).head(2)] == [filler, filler]
@@ -57,6 +58,22 @@ def test_unseen_categories_still_give_a_vector(table):
     assert [list(row.features.toArray()) for row in vectors] == [[2, 3, 0, 0, 1], [1, 0, 0, 0, 0], [1, 0, 0, 0, 0]]
 
 
+def test_every_value_of_a_large_category_is_encoded_also_after_a_reload_and_on_a_stream(spark, folder):
+    def named(count):
+        name = F.format_string("%04d", "id")
+        return spark.range(count).withColumns({"job": name, "flight": name})
+
+    steps = [Codes(("job",), unseen="lower_middle"), Assemble(("job",), one_hot=("flight",))]
+    Preparation.fit(steps, named(1_500)).save(spark, f"{folder}/preparation")
+    preparation = Preparation.load(spark, f"{folder}/preparation", steps)
+    named(1_501).write.parquet(f"{folder}/inbox")
+    stream = preparation.apply(spark.readStream.schema(named(0).schema).parquet(f"{folder}/inbox"))
+    finish([start_appending(stream, folder, "streamed", UNTIL_IDLE)])
+    expected = np.column_stack([[*range(1_500), 749], np.eye(1_501, 1_500)])
+    for rows in (preparation.apply(named(1_501)), spark.read.parquet(f"{folder}/streamed")):
+        np.testing.assert_array_equal([row.features.toArray() for row in rows.orderBy("id").collect()], expected)
+
+
 def test_tfidf_vectors_have_smoothed_weights_and_unit_length(table):
     rows = table("text string", [("Red red, the fox",), ("the fox",), (None,)])
     preparation = Preparation.fit([TfIdf("text", size=3, stop_words=frozenset({"the"}))], rows)
@@ -89,7 +106,7 @@ def borrowers(spark):
 
 
 def test_nothing_is_learned_from_held_out_rows(borrowers):
-    recipe = replace(small(LOAN_DEFAULT), keep="forest")
+    recipe = replace(small(LOAN_DEFAULT), keep="forest", all_verdicts=True)
     examples = hold_out(recipe, borrowers)
     noise = {"account_balance": F.lit(1e9), "actual": 1 - F.col("actual")}
     held_out = F.col("is_test")
@@ -98,6 +115,14 @@ def test_nothing_is_learned_from_held_out_rows(borrowers):
     assert_same_rows(*(rows.select("customer_id", "probability", "verdicts").collect() for rows in (honest, fooled)))
 
 
+def test_losing_candidates_score_only_held_out_rows(borrowers):
+    recipe = replace(LOAN_DEFAULT, candidates=(learners.Logistic(), learners.Tree(depth=3)), keep="tree")
+    scored = compete(recipe, hold_out(recipe, borrowers)).scored().collect()
+    assert len(scored) == 200
+    assert all(row.predicted == row.verdicts.tree for row in scored)
+    assert all((row.verdicts.logistic is not None) == row.is_test for row in scored)
+
+
 def test_a_single_class_and_no_rows_are_clear_errors(borrowers, folder):
     with pytest.raises(ValueError, match="needs training rows of 2"):
         train(LOAN_DEFAULT, borrowers.where("defaulted = 0"), folder)
@@ -126,8 +151,8 @@ def test_experiments_add_to_the_run_log(spark, borrowers, folder):
 
 
 def test_boosted_variants_of_a_classifier_and_a_regression(spark, folder):
-    recipes, boosting = (INSURANCE_CLAIM, MEDICAL_COST), with_few_trees(learners.SELF_LIMITING_BOOSTING)
-    claim, cost = sorted(boosted_variants(spark, tables_at("sf0.01"), folder, recipes, boosting).collect())
+    reruns = [(recipe, with_few_trees(learners.SHALLOW_BOOSTING)) for recipe in (INSURANCE_CLAIM, MEDICAL_COST)]
+    claim, cost = sorted(boosted_variants(spark, tables_at("sf0.01"), folder, reruns).collect())
     assert claim.accuracy > 0.7 and claim.r2 is None and cost.r2 > 0.6 and cost.f1 is None
     assert RunLog(spark, folder).runs().count() == 2
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.llm.alignment import MATCH, smith_waterman
-from tallyforge.llm.scanning import Alphabet, Words, offsets_of, ranges, scramble, text_blocks, top_bits
+from tallyforge.llm.scanning import Alphabet, Words, offsets_of, ranges, text_blocks, top_bits
 from tallyforge.operators.joins import salted_join
+from tallyforge.operators.matrices import scramble
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import as_written_table
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.catalog import job
 from tallyforge.functions.columns import recode
 from tallyforge.llm.decontamination import find_leaks
 from tallyforge.llm.language_id import fit_language_model
@@ -45,16 +46,19 @@ MIXTURE_LEVELS = (
 )
 
 
+@job
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a copy of a benchmark item, with the item, its similarity and its place."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+@job
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a mixture that has as many words as the corpus, in at most two epochs."""
     return select_mixture(read_table(spark, data_dir, "documents"))
 
 
+@job
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the key in ``spark.tallyforge.surrogate.secret``."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
@@ -62,6 +66,7 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.select("doc_id", "text", F.size("spans").alias("n_replaced"), "spans")
 
 
+@job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language. A quarter of the documents is held out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
@@ -69,12 +74,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
 
 
+@job
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the smallest id of its group of near duplicates."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+@job
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows the context. The folder defaults to TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -82,6 +89,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+@job
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, ``predicted`` at one threshold and ``flagged`` at that of its language.
 
@@ -95,11 +103,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(*_verdict(held_out, TOXICITY_THRESHOLD), *by_language)
 
 
+@job
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus within two edits."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 
+@job
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best documents by BM25 for every fiftieth document, whose whole text is the query."""
     docs = read_table(spark, data_dir, "documents")
@@ -107,6 +117,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(docs).search(queries)
 
 
+@job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality. A third of the labels is held out of training."""
     scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))

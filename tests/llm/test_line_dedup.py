@@ -12,7 +12,7 @@ from tallyforge.llm.edit_distance import banded_edit_distance
 from tallyforge.llm.edit_join import edit_join
 from tallyforge.llm.line_dedup import dedup_lines
 from tests.llm.corpora import TEXTS, prose, vocabulary, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def edited(draw, text, edits, letters):
@@ -54,7 +54,7 @@ def test_the_join_finds_every_close_pair_once(table, max_edits, bucket_limit):
     assert_same_rows(found.collect(), all_close_pairs(lines, max_edits))
 
 
-def test_texts_equal_brute_force_and_no_python_runs(table, written_plans):
+def test_texts_equal_brute_force_and_no_python_runs(table, stored_plans):
     draw, words = random.Random(5), vocabulary(5)
     common = [prose(draw, words, length) for length in (1, 2, 6, 8, 30)]
 
@@ -76,7 +76,7 @@ def test_texts_equal_brute_force_and_no_python_runs(table, written_plans):
     found = dedup_lines(table(TEXTS, enumerate(map("\n".join, documents))))
     assert_same_rows(found.select("doc_id", "text", F.expr("n_exact_removed + n_near_removed")).collect(), expected)
     assert found.agg(F.sum("n_links")).first()[0] == 2 * len(close)
-    plans = [*written_plans, found._jdf.queryExecution().executedPlan().toString()]
+    plans = [*stored_plans, physical_plan(found)]
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 

@@ -41,6 +41,11 @@ class Sample:
     labels: np.ndarray
     weights: np.ndarray
 
+    def without_copies(self) -> Sample:
+        """Each labelled text once, so that the rare words of a much copied text do not pass for evidence."""
+        rows = sorted({labelled: row for row, labelled in enumerate(zip(self.texts, self.labels))}.values())
+        return Sample(self.table.take(rows), [self.texts[row] for row in rows], self.labels[rows], self.weights[rows])
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed: int = DEFAULT_SEED) -> Sample:
     """Draw the documents to fit on, equally many of each ``label`` as far as the classes allow.

@@ -99,6 +99,7 @@ def train_text_cnn(
     )
     if not sample.texts:
         return net
+    sample = sample.without_copies()
     net.filters[0, :, :VIEWS] += 1
     parts = [Tokens.of(characters, max(widths)) for characters in Alphabet().read_in_blocks(sample.texts)]
     sizes = np.concatenate([np.diff(part.offsets) for part in parts])
@@ -108,7 +109,7 @@ def train_text_cnn(
     net.static[:] = guess.chance
 
     dense = [Adagrad(values, 0.1) for values in (net.filters, net.filter_bias, net.output, net.output_bias)]
-    vector_steps = Adagrad(net.vectors, 0.1, caution=1e-3)
+    vector_steps = Adagrad(net.vectors, 0.03, caution=1e-3)
     for batch in minibatches(len(sample.texts), epochs, random):
         buckets, bounds = tokens.buckets[ranges(tokens.offsets[batch], sizes[batch])], offsets_of(sizes[batch])
         embedded = net.embed(buckets, guess.without_own(buckets, np.repeat(batch, sizes[batch])))

@@ -31,7 +31,9 @@ from tallyforge.workspace import materialize
 RATE_PER_PASS = 0.5
 BINS_PER_FEATURE = 64
 BLOCK_CELLS = 4_000_000
-ROUNDS_PER_CHECKPOINT = 20
+ROUNDS_PER_CHECKPOINT = 50
+# Starting a task costs about as much as summing this many cells.
+LEAST_CELLS_PER_TASK = 4_000_000
 GRADIENT_BITS = 16
 
 BLOCK_ARRAYS = {"ids": "i8", "labels": "f8", "weights": "f8", "margins": "f8", "sizes": "i4", "bins": "i4"}
@@ -83,7 +85,10 @@ def boost(
     in_one_block = cells <= BLOCK_CELLS
     blocks = (rows.coalesce(1) if in_one_block else rows).mapInArrow(partial(state.pack, start=start), BLOCK_SCHEMA)
     if in_one_block:
-        state = replace(state, lanes=min(rounds_per_pass, rows.sparkSession.sparkContext.defaultParallelism))
+        per_tree = cells * schedule.depth + len(state.bins.upper) * 2**schedule.depth
+        worthwhile = max(2, math.ceil(rounds_per_pass * state.outputs * per_tree / LEAST_CELLS_PER_TASK))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        state = replace(state, lanes=min(worthwhile, rounds_per_pass * state.outputs, cores))
         copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(state.lanes - 1))))
         blocks = copies.repartitionById(state.lanes, "lane")
     blocks, grown = materialize(blocks), []

@@ -48,9 +48,8 @@ def simhash_groups(
         raise ValueError("Blocks tell fingerprints apart only for a max_distance from 0 to 12")
     signed = as_written_table(fingerprints(docs, shingle_words))
     distinct = as_written_table(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    members = salted_join(signed, distinct, ["fingerprint"], spread_by=["doc_id"], how="inner")
     links = _close_links(distinct, max_distance, max(bucket_limit, 2**max_distance))
-    roots = connected_components(links.unionByName(_shared_id_links(members)))
+    roots = connected_components(links.unionByName(_shared_id_links(signed, distinct)))
     component = F.coalesce("root", "node").alias("component_id")
     groups = distinct.join(roots, "node", "left").select("fingerprint", component)
     grouped = salted_join(signed, groups, ["fingerprint"], spread_by=["doc_id"], how="inner")
@@ -83,10 +82,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _shared_id_links(members: DataFrame) -> DataFrame:
+def _shared_id_links(signed: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links between the fingerprints of different texts that carry the same id."""
-    nodes = members.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
-    return nodes.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("root"))
+    shared = signed.groupBy("doc_id").agg(F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
+    ends = shared.select(F.col("doc_id").alias("root"), F.explode("all").alias("fingerprint"))
+    return ends.join(distinct, "fingerprint").select("node", "root")
 
 
 def _close_links(distinct: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:

@@ -56,13 +56,13 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     permuted within their list, which keeps them distinct too, but lets one stand for another that occurs.
     """
     real = as_written_table(found.select("kind", "value").distinct())
-    is_given = F.col("kind") == "given_name"
-    assigned = real.where(is_given).withColumn("surrogate", recode("value", _given_name_cycle(key)))
+    is_given, cycle = F.col("kind") == "given_name", _given_name_cycle(key)
+    assigned = real.where(is_given).withColumn("surrogate", recode("value", cycle))
     pending = real.where(~is_given)
     for attempt in count():
         drawn = pending.withColumn("surrogate", _draw(F.col("kind"), F.col("value"), key, attempt))
         taken = real.toDF("kind", "surrogate").unionByName(assigned.select("kind", "surrogate"))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
+        free = drawn.where(~F.col("surrogate").isin(*cycle)).join(taken, ["kind", "surrogate"], "left_anti")
         won = as_written_table(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
         assigned = assigned.unionByName(won)
         pending = as_written_table(pending.join(won, ["kind", "value"], "left_anti"))

@@ -155,12 +155,14 @@ def _placed(rows: DataFrame, pivots: Broadcast, choose: CellChoice) -> DataFrame
     """Each row once for every ``_cell`` chosen for it, with its ``_gap`` from that cell's pivot."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, DISTANCES_PER_STEP // pivots.value.size)
+        step = DISTANCES_PER_STEP // len(pivots.value)
         for part in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
             vectors = as_matrix(part["vector"])
-            chosen, cells = choose(part, pivots.value, squared_distances(vectors, pivots.value))
-            gaps = np.linalg.norm(vectors[chosen] - pivots.value[cells], axis=1)
-            yield part.take(chosen).append_column("_cell", pa.array(cells)).append_column("_gap", pa.array(gaps))
+            pairs = np.array(choose(part, pivots.value, squared_distances(vectors, pivots.value)))
+            for first in range(0, pairs.shape[1], TILE_ROWS):
+                chosen, cells = pairs[:, first : first + TILE_ROWS]
+                gaps = np.linalg.norm(vectors[chosen] - pivots.value[cells], axis=1)
+                yield part.take(chosen).append_column("_cell", pa.array(cells)).append_column("_gap", pa.array(gaps))
 
     return spread(rows).mapInArrow(place, StructType([*rows.schema, *StructType.fromDDL("_cell long, _gap double")]))
 

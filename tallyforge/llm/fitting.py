@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +65,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed
     fitting = int(np.searchsorted(np.cumsum(places["bytes"].to_numpy()), bound.text_bytes, side="right"))
     chosen = drawn.select("place").orderBy("place").limit(fitting)
     table = drawn.join(F.broadcast(chosen), "place", "left_semi").drop("place").toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("rank", "label", "text")])
+    order = pc.sort_indices(table, [(name, "ascending") for name in ("rank", "label", "text")]).to_numpy()
+    texts, table = decoded(table["text"]), table.drop("text").take(order)
+    pa.default_memory_pool().release_unused()
 
     found = table["label"].to_numpy()
     _, classes, sampled = np.unique(found, return_inverse=True, return_counts=True)
     weights = table["count"].to_numpy() / sampled[classes]
-    return Sample(table.drop("text"), decoded(table["text"]), found, weights * len(weights) / max(weights.sum(), 1))
+    return Sample(table, [texts[row] for row in order], found, weights * len(weights) / max(weights.sum(), 1))
 
 
 def score_texts(

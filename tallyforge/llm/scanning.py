@@ -46,7 +46,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 def decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
     """Python strings. Spark lets bytes that are not UTF-8 pass as text; they become replacement characters."""
-    return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    return [(raw.as_py() or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary())]
 
 
 def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:

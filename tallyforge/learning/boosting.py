@@ -31,7 +31,9 @@ from tallyforge.workspace import materialize
 RATE_PER_PASS = 0.5
 BINS_PER_FEATURE = 64
 BLOCK_CELLS = 4_000_000
-ROUNDS_PER_CHECKPOINT = 50
+# Every pass applies the trees since the last checkpoint again. Where that is cheap, it may be three times as many.
+ROUNDS_PER_CHECKPOINT = 15
+CHEAP_CELLS = 50_000
 # Starting a task costs about as much as summing this many cells.
 LEAST_CELLS_PER_TASK = 4_000_000
 GRADIENT_BITS = 16
@@ -91,9 +93,10 @@ def boost(
         state = replace(state, lanes=min(worthwhile, rounds_per_pass * state.outputs, cores))
         copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(state.lanes - 1))))
         blocks = copies.repartitionById(state.lanes, "lane")
+    most_pending = ROUNDS_PER_CHECKPOINT * state.outputs * (3 if cells * state.outputs <= CHEAP_CELLS else 1)
     blocks, grown = materialize(blocks), []
     for first in range(0, schedule.trees, rounds_per_pass):
-        if len(state.pending) >= ROUNDS_PER_CHECKPOINT * state.outputs:
+        if len(state.pending) >= most_pending:
             blocks, state = materialize(blocks.mapInArrow(state.settle, BLOCK_SCHEMA)), replace(state, pending=())
         numbers = range(first * state.outputs, min(first + rounds_per_pass, schedule.trees) * state.outputs)
         new = (_grow_in_tasks if in_one_block else _grow_by_levels)(blocks, state, numbers)

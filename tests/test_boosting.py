@@ -44,7 +44,7 @@ def test_summing_histograms_over_many_blocks_gives_the_same_trees(spark, monkeyp
     points = np.random.default_rng(1).integers(-9, 10, (600, 3)).astype(float)
     training = training_set(spark, map(Vectors.dense, points), points[:, 0] * points[:, 1] > 0, classes=2)
     learner = Boosted(trees=7, depth=3, row_share=0.8, feature_share=0.7)
-    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 5)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
     in_one_block = learner.fit(training)
     monkeypatch.setattr(boosting, "BLOCK_CELLS", 100)
     in_many = learner.fit(TrainingSet(training.rows.repartition(3, F.col("id")), training.size, 2, {}))

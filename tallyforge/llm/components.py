@@ -6,6 +6,7 @@ links that a task holds takes the place of their small-star step and does at lea
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,6 +19,16 @@ from tallyforge.workspace import as_written_table
 
 LINK_SCHEMA = "node long, root long"
 LINKS_PER_MERGE = 1_000_000
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(stored: DataFrame, copies: int = 1) -> int:
+    """How many tasks are worth starting for a stored table of a few numbers a row, each row taken ``copies`` times.
+
+    Shuffle partitions are sized for the texts. A file and a Python call for each would cost more than such rows do.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(stored.count() * copies / ROWS_PER_TASK))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,9 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _all_stars(links):
         lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
         climbed = salted_join(links, lowest, ["root"], spread_by=["node"])
-        climbed = climbed.select("node", F.coalesce("above", "root").alias("root")).distinct()
-        by_node = climbed.repartition("node").sortWithinPartitions("node")
-        links = as_written_table(by_node.mapInArrow(_merge_in_task, LINK_SCHEMA))
+        climbed = climbed.select("node", F.coalesce("above", "root").alias("root"))
+        by_node = climbed.repartition("node").distinct().sortWithinPartitions("node")
+        links = as_written_table(by_node.coalesce(tasks_for(links)).mapInArrow(_merge_in_task, LINK_SCHEMA))
     return links
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import constant_array
-from tallyforge.llm.components import LINK_SCHEMA, as_stars, connected_components
+from tallyforge.llm.components import LINK_SCHEMA, as_stars, connected_components, tasks_for
 from tallyforge.llm.scanning import ranges, runs_within
 from tallyforge.operators.joins import salted_join
 from tallyforge.sources.tables import spread, union_all
@@ -47,9 +47,10 @@ def simhash_groups(
     if not 0 <= max_distance <= 12:
         raise ValueError("Blocks tell fingerprints apart only for a max_distance from 0 to 12")
     signed = as_written_table(fingerprints(docs, shingle_words))
-    distinct = as_written_table(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = _close_links(distinct, max_distance, max(bucket_limit, 2**max_distance))
-    roots = connected_components(links.unionByName(_shared_id_links(signed, distinct)))
+    tasks = tasks_for(signed, copies=len(_key_masks(max_distance)))
+    distinct = as_written_table(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).coalesce(tasks))
+    links = _close_links(distinct, max_distance, max(bucket_limit, 2**max_distance), tasks)
+    roots = connected_components(links.unionByName(_shared_id_links(signed, distinct).coalesce(tasks)))
     component = F.coalesce("root", "node").alias("component_id")
     groups = distinct.join(roots, "node", "left").select("fingerprint", component)
     grouped = salted_join(signed, groups, ["fingerprint"], spread_by=["doc_id"], how="inner")
@@ -89,7 +90,7 @@ def _shared_id_links(signed: DataFrame, distinct: DataFrame) -> DataFrame:
     return ends.join(distinct, "fingerprint").select("node", "root")
 
 
-def _close_links(distinct: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
+def _close_links(distinct: DataFrame, max_distance: int, bucket_limit: int, tasks: int) -> DataFrame:
     """Links that connect all close fingerprints, fewer than one for each member of a bucket."""
     masked = distinct.withColumn("mask", F.explode(constant_array(_key_masks(max_distance), "long")))
     settled = []
@@ -98,19 +99,20 @@ def _close_links(distinct: DataFrame, max_distance: int, bucket_limit: int) -> D
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         buckets = keyed.groupBy("key", "mask").agg(F.count("*").alias("size"), varying.alias("varying"))
         # Stored first, so that adaptive execution can split the join where a bucket is huge.
-        buckets = as_written_table(buckets.where(F.col("size") > 1))
+        buckets = as_written_table(buckets.where(F.col("size") > 1).coalesce(tasks))
         crowded = buckets.where(F.col("size") > bucket_limit)
         settled.append(
             keyed.join(buckets.where(F.col("size") <= bucket_limit), ["key", "mask"], "left_semi")
             .groupBy("key", "mask")
             .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
             .select("members")
+            .coalesce(tasks)
         )
         if crowded.isEmpty():
             return union_all(settled).mapInArrow(partial(_verify, max_distance=max_distance), LINK_SCHEMA)
         finer = crowded.select("key", "mask", _finer_masks(F.col("varying"), max_distance + 1).alias("finer"))
         masked = keyed.join(finer, ["key", "mask"]).select("fingerprint", "node", F.explode("finer").alias("mask"))
-        masked = as_written_table(masked.distinct())
+        masked = as_written_table(masked.distinct().coalesce(tasks))
 
 
 def _key_masks(max_distance: int) -> list[int]:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from tallyforge.llm.components import connected_components
+from tallyforge.llm.components import ROWS_PER_TASK, connected_components, tasks_for
 from tallyforge.llm.simhash import simhash_groups
 from tests.llm.corpora import TEXTS, prose, smallest_reachable, vocabulary, with_clashing_columns
 from tests.support import assert_same_rows
@@ -71,6 +71,11 @@ def test_an_empty_table_has_no_groups(table):
     assert simhash_groups(table(TEXTS, [])).collect() == []
 
 
+def test_tasks_start_at_the_cores_and_grow_with_the_rows(spark):
+    assert tasks_for(spark.range(0)) == tasks_for(spark.range(1_000)) == spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.range(1_000), copies=ROWS_PER_TASK) == 1_000
+
+
 def test_components_follow_long_chains_and_large_stars(table):
     draw = random.Random(3)
     chain = draw.sample(range(1_000), 400)

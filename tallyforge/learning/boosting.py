@@ -1,8 +1,8 @@
 """Gradient boosting in few Spark jobs.
 
-MLlib starts a job for every level of every tree of every class. Here a pass grows the trees of all classes and of
-several rounds at once. Each round draws its own rows and features, but the rounds of a pass share their gradients,
-so they are only as many as add up to a learning rate of ``RATE_PER_PASS``.
+MLlib starts a job for every level of every tree of every class. Here a pass grows the trees of all classes at once.
+If each round draws its own rows or features, a pass also takes several rounds. Those share their gradients, so they
+are only as many as add up to a learning rate of ``RATE_PER_PASS``.
 
 The rows are packed into blocks of binned sparse cells. A pass sums histograms over all blocks, a level at a time.
 If there is just one block, each task gets a copy of it and grows whole trees instead. Gradients are rounded so that
@@ -53,6 +53,12 @@ class Schedule:
     row_share: float = 1.0
     feature_share: float = 1.0
 
+    @property
+    def rounds_per_pass(self) -> int:
+        """One, unless rounds draw rows or features: from shared gradients they would all grow the same tree."""
+        rounds_differ = min(self.row_share, self.feature_share) < 1
+        return max(1, int(RATE_PER_PASS / self.rate)) if rounds_differ else 1
+
 
 def outputs_for(classes: int) -> int:
     """The number of trees in a round: one for each of three or more classes, else one."""
@@ -83,7 +89,7 @@ def boost(
     start = 0.0 if classes else round(mean / unit) * unit
     state = _Pass(schedule, _fit_bins(rows, width, unordered), classes, unit)
 
-    rounds_per_pass = max(1, int(RATE_PER_PASS / schedule.rate))
+    rounds_per_pass = schedule.rounds_per_pass
     in_one_block = cells <= BLOCK_CELLS
     blocks = (rows.coalesce(1) if in_one_block else rows).mapInArrow(partial(state.pack, start=start), BLOCK_SCHEMA)
     if in_one_block:

@@ -25,6 +25,13 @@ def test_a_stump_takes_the_best_split_and_penalised_leaf_values(spark):
     assert outputs(Boosted(trees=1, depth=1, rate=1.0).fit(training), training).tolist() == [0.5, 0.5, 0.5, 5.0]
 
 
+def test_rounds_on_all_rows_each_fit_what_the_last_one_left(spark):
+    training = training_set(spark, [Vectors.dense(x) for x in (1.0, 2.0)], [0, 8])
+    # Each round takes an eighth, the rate over the penalised count, of residuals that start at 4.
+    left = 4 * 0.875**3
+    assert outputs(Boosted(trees=3, depth=1, rate=0.25).fit(training), training).tolist() == [left, 8 - left]
+
+
 def test_sparse_rows_and_unordered_codes_are_learned_for_several_classes(spark, folder):
     random = np.random.default_rng(0)
     codes, words = random.integers(0, 100, 1_500), random.integers(1, 3_000, 1_500)

@@ -8,8 +8,10 @@ import pytest
 from tallyforge.functions.arrays import merge_maps
 from tallyforge.plans.assistants.support import word_polarity
 from tallyforge.plans.banking.transforms import transform_accounts
+from tallyforge.plans.health.costs import cost_by_age_band
 from tallyforge.plans.helpdesk.papers import rank_papers
-from tallyforge.plans.payments.expenses import budget_status
+from tallyforge.plans.payments.amounts import amount_box_stats
+from tallyforge.plans.payments.expenses import budget_status, expense_category_shares, expense_snapshot, expense_summary
 from tallyforge.plans.workforce.pay import top_earners
 from tallyforge.plans.workforce.sql_report import query_staff
 from tests.support import assert_same_rows
@@ -110,6 +112,45 @@ def test_budgets_are_compared_in_cents(wide_spark, store, folder):
     )
 
 
+def test_refunds_can_cancel_a_customers_expenses(wide_spark, store, folder):
+    sunday, monday = datetime(2024, 1, 7), datetime(2024, 2, 5)
+    paid = [*[(1, 1, sunday, 30.0, "health")] * 2, (2, 1, monday, 10.0, None), (3, 1, monday, math.nan, "toys")]
+    paid += [(4, 2, monday, -5.0, "health"), (5, 2, monday, 5.0, "toys"), (6, 2, None, 9.0, "toys")]
+    schema = "payment_id long, customer_id long, paid_at timestamp_ntz, amount double, category string"
+    store("card_payments", schema, paid)
+    assert_same_rows(
+        expense_summary(wide_spark, folder).collect(),
+        [(1, 2, 40.0, 30.0, "health", 75.0, 30.0), (2, 2, 0.0, 5.0, "health", None, 0.0)],
+    )
+    shares = [(1, "health", 1, 30.0, 75.0), (1, "others", 1, 10.0, 25.0)]
+    of_nothing = [(2, "health", 1, -5.0, None), (2, "toys", 1, 5.0, None)]
+    assert_same_rows(expense_category_shares(wide_spark, folder).collect(), shares + of_nothing)
+    assert_same_rows(
+        expense_snapshot(wide_spark, folder).select("customer_id", "month", "health", "others", "total").collect(),
+        [(1, "2024-01", 30.0, 0.0, 30.0), (1, "2024-02", 0.0, 10.0, 10.0), (2, "2024-02", -5.0, 5.0, 0.0)],
+    )
+
+
+def test_an_amount_on_the_fence_is_a_whisker(wide_spark, store, folder):
+    amounts = {0: [1.0, 2.0, 3.0, 4.0, 7.0, 12.25], 1: [1.0, 2.0, 3.0, 4.0, 7.0, 12.26, math.inf], None: [5.0]}
+    paid = [(label, amount) for label, listed in amounts.items() for amount in listed]
+    numbered = [(number, *payment) for number, payment in enumerate(paid)]
+    store("card_payments", "payment_id long, is_fraud int, amount double", [*numbered, numbered[0]])
+    assert_same_rows(
+        amount_box_stats(wide_spark, folder).collect(),
+        [(0, 6, 2.25, 3.5, 6.25, 1.0, 12.25, 0), (1, 6, 2.25, 3.5, 6.25, 1.0, 7.0, 1)],
+    )
+
+
+def test_age_bands_include_their_upper_edge_and_imputed_ages(wide_spark, store, folder):
+    # The median age is 25.5 and the median of the finite charges is 20.
+    inside = [(1, 25, 20.0, " Yes\xa0"), (2, 26, None, None), (3, None, 40.0, None)]
+    outside = [(4, 17, 10.0, "no"), (5, 71, math.inf, "no")]
+    store("patients", "patient_id long, age int, charges double, smoker string", inside + outside)
+    expected = [("18-25", "yes", 1, 20.0), ("26-35", "unknown", 2, 30.0)]
+    assert_same_rows(cost_by_age_band(wide_spark, folder).collect(), expected)
+
+
 def test_tied_earners_share_their_rank(wide_spark, store, folder):
     early, late = date(2020, 1, 1), date(2021, 1, 1)
     current = [(1, 99, early, None), (1, 50, late, None), (2, 50, early, None), (3, 40, early, None)]

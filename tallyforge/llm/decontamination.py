@@ -1,19 +1,21 @@
 """Find verbatim, edited and paraphrased copies of benchmark items in a corpus, by seeds and local alignment.
 
-One scan counts how many documents hold each word n-gram of the benchmark. The rare ones become seeds. A second
-scan cuts out the passages around seeds, which are joined to their items and scored by Smith-Waterman alignment.
+Every word n-gram of the benchmark is a seed, however many documents hold it: a count cannot tell a stock phrase
+from a copy that has spread. One scan cuts out the passages around seeds. Each distinct passage is joined to its
+items and scored once by Smith-Waterman alignment, and the copies are joined back to the passage's documents.
 The corpus itself is never shuffled, and all that is broadcast is a bit filter of fixed size.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,23 +35,19 @@ REACH = 2
 class Matching:
     """How copies are found.
 
-    A seed is a run of ``seed_words`` words. It is rare if at most ``rare_documents`` documents hold it, beyond
-    twice those that hold the surrounding ``sure_words`` words of the item. So stock phrases are no seeds, while a
-    verbatim run of ``sure_words`` words always has one, however often it has leaked.
+    A seed is a run of ``seed_words`` words. A passage is aligned with every item that it shares a seed with.
 
     A copy must reach ``min_similarity`` of the item's best possible score. A score of ``enough_words`` matching
     words suffices for an item of any length.
     """
 
     seed_words: int = 4
-    sure_words: int = 8
-    rare_documents: int = 10
     min_similarity: float = 0.4
     enough_words: int = 25
 
     def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.sure_words or not 0 < self.min_similarity <= 1:
-            raise ValueError("Seeds need from 1 to sure_words words, and min_similarity lies in (0, 1]")
+        if self.seed_words < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("Seeds need at least one word, and min_similarity lies in (0, 1]")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -64,11 +62,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     docs = spread(docs.select("doc_id", "text").dropna())
     items = as_written_table(_items(benchmark.select("item_id", "text").dropna().distinct(), matching.seed_words))
-    grams = items.select("item", F.posexplode("grams").alias("position", "gram"))
-    seeds = as_written_table(_rare_seeds(grams, _document_counts(docs, _bit_filter(grams), matching), matching))
+    seeds = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 1
-    passages = _passages(docs, _bit_filter(seeds), matching.seed_words, REACH * longest)
-    passages = as_written_table(passages.withColumn("passage", F.monotonically_increasing_id()))
+    places = as_written_table(_passages(docs, _bit_filter(seeds), matching.seed_words, REACH * longest))
+    passages = as_written_table(places.select("passage", "words", "grams").dropDuplicates(["passage"]))
 
     hits = passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram"))
     pairs = salted_join(hits, seeds, ["gram"], spread_by=["passage"], how="inner").select("passage", "item")
@@ -76,9 +73,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     pairs = salted_join(pairs, items.drop("grams"), ["item"], spread_by=["passage"], how="inner")
     aligned = _aligned(pairs.join(passages.drop("grams"), "passage"))
     is_copy = (F.col("similarity") >= matching.min_similarity) | (F.col("score") >= MATCH * matching.enough_words)
+    copies = as_written_table(aligned.where(is_copy))
+
+    places = places.select("passage", "doc_id", "first_word")
+    found = salted_join(places, copies, ["passage"], spread_by=["doc_id", "first_word"], how="inner")
+    found = found.withColumns({name: F.col("first_word") + F.col(name) for name in ("start_word", "end_word")})
     copy = F.struct("score", "similarity", "start_word", "end_word")
     best = F.min_by(copy, F.struct(-F.col("score"), "start_word", "end_word", "similarity")).alias("best")
-    return aligned.where(is_copy).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 @dataclass(frozen=True)
@@ -140,37 +142,11 @@ def _bit_filter(grams: DataFrame) -> Broadcast:
     return grams.sparkSession.sparkContext.broadcast(slots)
 
 
-def _document_counts(docs: DataFrame, bit_filter: Broadcast, matching: Matching) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet = Alphabet()
-        for _, texts in text_blocks(batches):
-            grams = _Grams.of(alphabet, texts, matching.seed_words, bit_filter.value)
-            once_per_document = np.unique(np.column_stack([grams.hashes, grams.rows]), axis=0)[:, 0]
-            yield pa.record_batch(list(np.unique(once_per_document, return_counts=True)), ["gram", "documents"])
-
-    counts = docs.select("text").mapInArrow(count, "gram long, documents long")
-    return counts.groupBy("gram").agg(F.sum("documents").alias("documents"))
-
-
-def _rare_seeds(grams: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
-    """No more documents hold a run of words than hold its rarest n-gram, which is therefore always a seed."""
-    span = matching.sure_words - matching.seed_words
-    along = Window.partitionBy("item").orderBy("position")
-    run, earlier_runs = along.rowsBetween(0, span), along.rowsBetween(-span, 0)
-    is_whole = (F.count("*").over(run) > span) | (F.col("position") == 0)
-    return (
-        grams.join(counts, "gram", "left")
-        .fillna(0, "documents")
-        .withColumn("run_copies", F.when(is_whole, F.min("documents").over(run)))
-        .withColumn("copies", F.max("run_copies").over(earlier_runs))
-        .where(F.col("documents").between(1, 2 * F.col("copies") + matching.rare_documents))
-        .select("gram", "item")
-        .distinct()
-    )
-
-
 def _passages(docs: DataFrame, bit_filter: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """One passage for each stretch of ``reach`` words that has seeds, with ``reach`` words around those seeds."""
+    """One passage for each stretch of ``reach`` words that has seeds, with ``reach`` words around those seeds.
+
+    ``passage`` is a digest of its words and seeds, so equal passages share it wherever they stand.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
@@ -182,10 +158,18 @@ def _passages(docs: DataFrame, bit_filter: Broadcast, seed_words: int, reach: in
             starts = np.maximum(bounds[rows], grams.starts[firsts] - reach)
             sizes = np.minimum(bounds[rows + 1], grams.starts[groups[1:] - 1] + reach) - starts
             words = _lists(grams.word_hashes[ranges(starts, sizes)], offsets_of(sizes))
-            columns = [block["doc_id"].take(rows), starts - bounds[rows], words, _lists(grams.hashes, groups)]
-            yield pa.record_batch(columns, ["doc_id", "first_word", "words", "grams"])
+            seeds = _lists(grams.hashes, groups)
+            digests = pa.array(map(_digest, words, seeds), pa.binary())
+            columns = [block["doc_id"].take(rows), starts - bounds[rows], digests, words, seeds]
+            yield pa.record_batch(columns, schema.names)
+
+    schema = _after_id(docs, ["doc_id"], "first_word long, passage binary, words array<long>, grams array<long>")
+    return docs.mapInArrow(cut, schema)
+
 
-    return docs.mapInArrow(cut, _after_id(docs, ["doc_id"], "first_word long, words array<long>, grams array<long>"))
+def _digest(words: pa.ListScalar, seeds: pa.ListScalar) -> bytes:
+    content = np.concatenate([[len(words)], words.values.to_numpy(), seeds.values.to_numpy()])
+    return hashlib.blake2b(content.tobytes(), digest_size=16).digest()
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
@@ -193,10 +177,9 @@ def _aligned(pairs: DataFrame) -> DataFrame:
         for batch in batches:
             items, passages = ([cell.values.to_numpy() for cell in batch[name]] for name in ("item_words", "words"))
             score, start, end = smith_waterman(items, passages).T
-            first = batch["first_word"].to_numpy()
             similarity = score / (MATCH * batch["item_words"].value_lengths().to_numpy())
-            columns = [batch["doc_id"], batch["item_id"], score, similarity, first + start, first + end]
+            columns = [batch["passage"], batch["item_id"], score, similarity, start, end]
             yield pa.record_batch(columns, schema.names)
 
-    schema = _after_id(pairs, ["doc_id", "item_id"], "score long, similarity double, start_word long, end_word long")
+    schema = _after_id(pairs, ["passage", "item_id"], "score long, similarity double, start_word long, end_word long")
     return pairs.mapInArrow(align, schema)

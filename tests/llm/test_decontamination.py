@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tallyforge.llm.alignment import smith_waterman
 from tallyforge.llm.decontamination import find_leaks
@@ -49,6 +50,21 @@ def test_edited_copies_are_found_as_by_aligning_everything(table):
     assert_same_rows(found.select("doc_id", "item_id", "score").collect(), expected)
 
 
+@pytest.mark.parametrize(("repeats", "verbatim"), [(11, 0), (1_000, 0), (1_000, 1)])
+def test_an_edited_copy_is_found_however_often_it_is_repeated(table, repeats, verbatim):
+    draw, words = random.Random(3), vocabulary(3)
+    # The item and its copy, whose eighth word is changed, are made up for the test.
+    item, others = words[:15], words[15:]
+    edited = [*item[:7], "substitute", *item[8:]]
+    rows, expected = [], []
+    for doc_id, (copy, score) in enumerate([(edited, 27)] * repeats + [(item, 30)] * verbatim):
+        # Half of the documents share one passage at different places. The others each have their own.
+        before = draw.choices(others, k=doc_id % 50) + (others[:40] if doc_id % 2 else [])
+        rows.append((doc_id, " ".join(before + copy)))
+        expected.append((doc_id, 0, score, score / 30, len(before), len(before) + 15))
+    assert_same_rows(find_leaks(table(TEXTS, rows), table(ITEMS, [(0, " ".join(item))])).collect(), expected)
+
+
 def test_odd_rows_have_defined_results(table):
     draw, words = random.Random(2), vocabulary(2)
     question, essay = "Which river runs through the old town of Zürich, and where does it end?", prose(draw, words, 500)

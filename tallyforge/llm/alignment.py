@@ -25,6 +25,15 @@ def smith_waterman(items: Sequence[np.ndarray], passages: Sequence[np.ndarray])
     return found
 
 
+def share_a_run(item: np.ndarray, passage: np.ndarray, length: int) -> bool:
+    """Whether ``length`` consecutive words of the item stand unchanged in the passage."""
+
+    def runs(words: np.ndarray) -> set[bytes]:
+        return {words[start : start + length].tobytes() for start in range(len(words) - length + 1)}
+
+    return not runs(item).isdisjoint(runs(passage))
+
+
 def _padded(sequences: Sequence[np.ndarray], chosen: Sequence[int], filler: int) -> np.ndarray:
     matrix = np.full((len(chosen), max(len(sequences[at]) for at in chosen)), filler, np.int64)
     for row, at in zip(matrix, chosen):

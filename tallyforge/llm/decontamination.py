@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.llm.alignment import MATCH, smith_waterman
+from tallyforge.llm.alignment import MATCH, share_a_run, smith_waterman
 from tallyforge.llm.scanning import Alphabet, Words, offsets_of, ranges, text_blocks, top_bits
 from tallyforge.operators.joins import salted_join
 from tallyforge.operators.matrices import scramble
@@ -38,16 +38,17 @@ class Matching:
     A seed is a run of ``seed_words`` words. A passage is aligned with every item that it shares a seed with.
 
     A copy must reach ``min_similarity`` of the item's best possible score. A score of ``enough_words`` matching
-    words suffices for an item of any length.
+    words suffices for an item of any length, and so does an unbroken verbatim run of ``sure_words`` words.
     """
 
     seed_words: int = 4
+    sure_words: int = 8
     min_similarity: float = 0.4
     enough_words: int = 25
 
     def __post_init__(self) -> None:
-        if self.seed_words < 1 or not 0 < self.min_similarity <= 1:
-            raise ValueError("Seeds need at least one word, and min_similarity lies in (0, 1]")
+        if not 1 <= self.seed_words <= self.sure_words or not 0 < self.min_similarity <= 1:
+            raise ValueError("Seeds need from 1 to sure_words words, and min_similarity lies in (0, 1]")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -71,9 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     pairs = salted_join(hits, seeds, ["gram"], spread_by=["passage"], how="inner").select("passage", "item")
     pairs = as_written_table(pairs.distinct())
     pairs = salted_join(pairs, items.drop("grams"), ["item"], spread_by=["passage"], how="inner")
-    aligned = _aligned(pairs.join(passages.drop("grams"), "passage"))
-    is_copy = (F.col("similarity") >= matching.min_similarity) | (F.col("score") >= MATCH * matching.enough_words)
-    copies = as_written_table(aligned.where(is_copy))
+    copies = as_written_table(_copies(pairs.join(passages.drop("grams"), "passage"), matching))
 
     places = places.select("passage", "doc_id", "first_word")
     found = salted_join(places, copies, ["passage"], spread_by=["doc_id", "first_word"], how="inner")
@@ -172,14 +171,19 @@ def _digest(words: pa.ListScalar, seeds: pa.ListScalar) -> bytes:
     return hashlib.blake2b(content.tobytes(), digest_size=16).digest()
 
 
-def _aligned(pairs: DataFrame) -> DataFrame:
+def _copies(pairs: DataFrame, matching: Matching) -> DataFrame:
+    """The best alignment of each pair that is a copy. A verbatim run counts even if it lies outside that alignment."""
+
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items, passages = ([cell.values.to_numpy() for cell in batch[name]] for name in ("item_words", "words"))
             score, start, end = smith_waterman(items, passages).T
             similarity = score / (MATCH * batch["item_words"].value_lengths().to_numpy())
+            is_copy = (similarity >= matching.min_similarity) | (score >= MATCH * matching.enough_words)
+            for pair in np.flatnonzero(~is_copy & (score >= MATCH * matching.sure_words)):
+                is_copy[pair] = share_a_run(items[pair], passages[pair], matching.sure_words)
             columns = [batch["passage"], batch["item_id"], score, similarity, start, end]
-            yield pa.record_batch(columns, schema.names)
+            yield pa.record_batch(columns, schema.names).filter(is_copy)
 
     schema = _after_id(pairs, ["passage", "item_id"], "score long, similarity double, start_word long, end_word long")
     return pairs.mapInArrow(align, schema)

@@ -65,6 +65,20 @@ def test_an_edited_copy_is_found_however_often_it_is_repeated(table, repeats, ve
     assert_same_rows(find_leaks(table(TEXTS, rows), table(ITEMS, [(0, " ".join(item))])).collect(), expected)
 
 
+def test_a_verbatim_run_of_eight_words_is_a_copy_of_a_long_item(table):
+    words = vocabulary(4)
+    # The item and its excerpts are made up for the test. The broken one outscores a run of eight, but holds none.
+    item, others = words[:59], words[59:]
+    broken = [*item[40:47], "substitute", *item[48:55]]
+    excerpts = [item[10:17], item[10:18], item[10:23], item[10:33], item[-8:], broken, broken + item[:8]]
+    rows = [(doc_id, " ".join(others[:5] + excerpt)) for doc_id, excerpt in enumerate(excerpts)]
+    found = find_leaks(table(TEXTS, rows), table(ITEMS, [(0, " ".join(item))]))
+    assert_same_rows(
+        found.select("doc_id", "score", "start_word", "end_word").collect(),
+        [(1, 16, 5, 13), (2, 26, 5, 18), (3, 46, 5, 28), (4, 16, 5, 13), (6, 27, 5, 20)],
+    )
+
+
 def test_odd_rows_have_defined_results(table):
     draw, words = random.Random(2), vocabulary(2)
     question, essay = "Which river runs through the old town of Zürich, and where does it end?", prose(draw, words, 500)

@@ -54,6 +54,19 @@ def test_the_decontamination_stage_drops_leaks(apply):
     assert_same_rows(apply(stages.drop_benchmark_leaks, rows).collect(), kept)
 
 
+def test_what_the_line_stage_leaves_of_an_item_is_still_a_leak(wide_spark, table, folder):
+    draw, words = random.Random(1), vocabulary(1)
+    # The three-line item and the documents that quote it are made up for the test.
+    first, inner, last = (prose(draw, words, length) for length in (9, 40, 9))
+    item = f"{first}\n{inner}\n{last}"
+    table("item_id long, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    clean = document(0, prose(draw, words, 60))
+    rows = [clean, *(document(n, f"{prose(draw, words, 20)} {item} {prose(draw, words, 20)}") for n in (1, 2, 3))]
+    deduplicated = stages.drop_repeated_lines(wide_spark, table(DOCUMENTS, rows), folder).collect()
+    assert sum(first in row.text and inner not in row.text for row in deduplicated) == 2
+    assert_same_rows(stages.drop_benchmark_leaks(wide_spark, table(DOCUMENTS, deduplicated), folder).collect(), [clean])
+
+
 def test_the_mixing_stage_repeats_scarce_documents_and_cuts_the_last(apply):
     scarce = document(2, "rare  words", None, "src1")
     rows = [document(1, LONG_TEXT, source=None), scarce, scarce, only_an_id(3), document(4, ""), document(None, "x")]

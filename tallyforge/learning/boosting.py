@@ -1,8 +1,7 @@
 """Gradient boosting in few Spark jobs.
 
 MLlib starts a job for every level of every tree of every class. Here a pass grows the trees of all classes at once.
-If each round draws its own rows or features, a pass also takes several rounds. Those share their gradients, so they
-are only as many as add up to a learning rate of ``RATE_PER_PASS``.
+Every round is a pass of its own, and fits the gradients that all earlier rounds have left.
 
 The rows are packed into blocks of binned sparse cells. A pass sums histograms over all blocks, a level at a time.
 If there is just one block, each task gets a copy of it and grows whole trees instead. Gradients are rounded so that
@@ -28,7 +27,6 @@ from tallyforge.learning.vectors import FEATURES
 from tallyforge.operators.matrices import uniform_draws
 from tallyforge.workspace import materialize
 
-RATE_PER_PASS = 0.5
 BINS_PER_FEATURE = 64
 BLOCK_CELLS = 4_000_000
 # Every pass applies the trees since the last checkpoint again. Where that is cheap, it may be three times as many.
@@ -53,12 +51,6 @@ class Schedule:
     row_share: float = 1.0
     feature_share: float = 1.0
 
-    @property
-    def rounds_per_pass(self) -> int:
-        """One, unless rounds draw rows or features: from shared gradients they would all grow the same tree."""
-        rounds_differ = min(self.row_share, self.feature_share) < 1
-        return max(1, int(RATE_PER_PASS / self.rate)) if rounds_differ else 1
-
 
 def outputs_for(classes: int) -> int:
     """The number of trees in a round: one for each of three or more classes, else one."""
@@ -89,22 +81,21 @@ def boost(
     start = 0.0 if classes else round(mean / unit) * unit
     state = _Pass(schedule, _fit_bins(rows, width, unordered), classes, unit)
 
-    rounds_per_pass = schedule.rounds_per_pass
     in_one_block = cells <= BLOCK_CELLS
     blocks = (rows.coalesce(1) if in_one_block else rows).mapInArrow(partial(state.pack, start=start), BLOCK_SCHEMA)
     if in_one_block:
         per_tree = cells * schedule.depth + len(state.bins.upper) * 2**schedule.depth
-        worthwhile = max(2, math.ceil(rounds_per_pass * state.outputs * per_tree / LEAST_CELLS_PER_TASK))
+        worthwhile = max(2, math.ceil(state.outputs * per_tree / LEAST_CELLS_PER_TASK))
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        state = replace(state, lanes=min(worthwhile, rounds_per_pass * state.outputs, cores))
+        state = replace(state, lanes=min(worthwhile, state.outputs, cores))
         copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(state.lanes - 1))))
         blocks = copies.repartitionById(state.lanes, "lane")
     most_pending = ROUNDS_PER_CHECKPOINT * state.outputs * (3 if cells * state.outputs <= CHEAP_CELLS else 1)
     blocks, grown = materialize(blocks), []
-    for first in range(0, schedule.trees, rounds_per_pass):
+    for _ in range(schedule.trees):
         if len(state.pending) >= most_pending:
             blocks, state = materialize(blocks.mapInArrow(state.settle, BLOCK_SCHEMA)), replace(state, pending=())
-        numbers = range(first * state.outputs, min(first + rounds_per_pass, schedule.trees) * state.outputs)
+        numbers = range(len(grown), len(grown) + state.outputs)
         new = (_grow_in_tasks if in_one_block else _grow_by_levels)(blocks, state, numbers)
         grown += new
         state = replace(state, pending=(*state.pending, *new))

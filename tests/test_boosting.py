@@ -32,6 +32,14 @@ def test_rounds_on_all_rows_each_fit_what_the_last_one_left(spark):
     assert outputs(Boosted(trees=3, depth=1, rate=0.25).fit(training), training).tolist() == [left, 8 - left]
 
 
+def test_trees_that_draw_features_each_fit_what_the_last_one_left(spark):
+    # Both features are the same, so the draw changes no split.
+    training = training_set(spark, [Vectors.dense(x, x) for x in (1.0, 2.0)], [0, 8])
+    predictor = Boosted(trees=3, depth=1, rate=0.25, feature_share=0.5).fit(training)
+    left = 4 * 0.875**3
+    assert outputs(predictor, training).tolist() == [left, 8 - left]
+
+
 def test_sparse_rows_and_unordered_codes_are_learned_for_several_classes(spark, folder):
     random = np.random.default_rng(0)
     codes, words = random.integers(0, 100, 1_500), random.integers(1, 3_000, 1_500)

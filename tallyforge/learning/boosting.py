@@ -4,8 +4,8 @@ MLlib starts a job for every level of every tree of every class. Here a pass gro
 Every round is a pass of its own, and fits the gradients that all earlier rounds have left.
 
 The rows are packed into blocks of binned sparse cells. A pass sums histograms over all blocks, a level at a time.
-If there is just one block, each task gets a copy of it and grows whole trees instead. Gradients are rounded so that
-their sums are exact, which makes both plans, and any partitioning, give the same trees from the same bins.
+Gradients are rounded so that their sums are exact, which makes any partitioning give the same trees from the
+same bins.
 """
 
 from __future__ import annotations
@@ -32,12 +32,10 @@ BLOCK_CELLS = 4_000_000
 # Every pass applies the trees since the last checkpoint again. Where that is cheap, it may be three times as many.
 ROUNDS_PER_CHECKPOINT = 15
 CHEAP_CELLS = 50_000
-# Starting a task costs about as much as summing this many cells.
-LEAST_CELLS_PER_TASK = 4_000_000
 GRADIENT_BITS = 16
 
 BLOCK_ARRAYS = {"ids": "i8", "labels": "f8", "weights": "f8", "margins": "f8", "sizes": "i4", "bins": "i4"}
-BLOCK_SCHEMA = ", ".join(["lane int", *(f"{name} binary" for name in BLOCK_ARRAYS)])
+BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
 TREE_SCHEMA = "tree long, nodes binary"
 
 
@@ -81,22 +79,14 @@ def boost(
     start = 0.0 if classes else round(mean / unit) * unit
     state = _Pass(schedule, _fit_bins(rows, width, unordered), classes, unit)
 
-    in_one_block = cells <= BLOCK_CELLS
-    blocks = (rows.coalesce(1) if in_one_block else rows).mapInArrow(partial(state.pack, start=start), BLOCK_SCHEMA)
-    if in_one_block:
-        per_tree = cells * schedule.depth + len(state.bins.upper) * 2**schedule.depth
-        worthwhile = max(2, math.ceil(state.outputs * per_tree / LEAST_CELLS_PER_TASK))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        state = replace(state, lanes=min(worthwhile, state.outputs, cores))
-        copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(state.lanes - 1))))
-        blocks = copies.repartitionById(state.lanes, "lane")
+    blocks = rows.mapInArrow(partial(state.pack, start=start), BLOCK_SCHEMA)
     most_pending = ROUNDS_PER_CHECKPOINT * state.outputs * (3 if cells * state.outputs <= CHEAP_CELLS else 1)
     blocks, grown = materialize(blocks), []
     for _ in range(schedule.trees):
         if len(state.pending) >= most_pending:
             blocks, state = materialize(blocks.mapInArrow(state.settle, BLOCK_SCHEMA)), replace(state, pending=())
         numbers = range(len(grown), len(grown) + state.outputs)
-        new = (_grow_in_tasks if in_one_block else _grow_by_levels)(blocks, state, numbers)
+        new = _grow_by_levels(blocks, state, numbers)
         grown += new
         state = replace(state, pending=(*state.pending, *new))
     return start, grown, width
@@ -115,11 +105,6 @@ def _fit_bins(rows: DataFrame, width: int, unordered: Mapping[int, int]) -> Bins
     return Bins(feature, edges.imag.astype(np.float32), np.isin(feature, list(unordered)))
 
 
-def _grow_in_tasks(blocks: DataFrame, state: _Pass, numbers: range) -> list[np.ndarray]:
-    found = dict(blocks.mapInArrow(partial(state.whole_trees, numbers=numbers), TREE_SCHEMA).collect())
-    return [np.frombuffer(found[number], NODE) for number in numbers]
-
-
 def _grow_by_levels(blocks: DataFrame, state: _Pass, numbers: range) -> list[np.ndarray]:
     grown = dict.fromkeys(numbers, trees.leaves(0, np.zeros(1)))
     growing = {number: (tree, 0) for number, tree in grown.items()}
@@ -171,7 +156,6 @@ class _Pass:
     bins: Bins
     classes: int
     unit: float
-    lanes: int = 1
     pending: Sequence[np.ndarray] = ()
 
     @property
@@ -185,7 +169,7 @@ class _Pass:
             margins, sizes = np.full((self.outputs, len(ids)), start), np.bincount(entries.rows, minlength=len(ids))
             arrays = (ids, labels, weights, margins, sizes, self.bins.of(entries.features, entries.values))
             packs = ([np.asarray(part, kind).tobytes()] for part, kind in zip(arrays, BLOCK_ARRAYS.values()))
-            return pa.record_batch([pa.array([0], pa.int32()), *packs], ["lane", *BLOCK_ARRAYS])
+            return pa.record_batch(list(packs), list(BLOCK_ARRAYS))
 
         held, cells = [], 0
         for batch in batches:
@@ -202,20 +186,6 @@ class _Pass:
             margins = pa.array([self._open(row).margins.tobytes()])
             yield row.set_column(row.schema.get_field_index("margins"), "margins", margins)
 
-    def whole_trees(self, batches: Iterable[pa.RecordBatch], numbers: range) -> Iterator[pa.RecordBatch]:
-        for row in _single_rows(batches):
-            block = self._open(row)
-            for number in numbers[row["lane"][0].as_py() :: self.lanes]:
-                draw = self._draw(block, number)
-                tree, first, at = trees.leaves(0, np.zeros(1)), 0, np.zeros(block.entries.count, np.int64)
-                for _ in range(self.schedule.depth):
-                    sums = draw.sums(at, first, len(tree) - first, len(self.bins.upper))
-                    first, tree = len(tree), trees.split_last_level(tree, sums, self.bins, self.schedule.rate)
-                    if first == len(tree):
-                        break
-                    at = trees.descend(tree, at, draw.entries)
-                yield pa.record_batch({"tree": [number], "nodes": [tree.tobytes()]})
-
     def level_sums(self, batches: Iterable[pa.RecordBatch], growing: Mapping[int, tuple]) -> Iterator[pa.RecordBatch]:
         for block in map(self._open, _single_rows(batches)):
             for number, (tree, first) in growing.items():

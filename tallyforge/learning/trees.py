@@ -97,14 +97,6 @@ def total_values(trees: Sequence[np.ndarray], entries: Entries, outputs: int) ->
     return values.reshape(len(trees) // outputs, outputs, entries.count).sum(axis=0)
 
 
-def descend(tree: np.ndarray, at: np.ndarray, entries: Entries) -> np.ndarray:
-    """Move every row one level down from the node that it is at."""
-    tested = np.flatnonzero(entries.features == tree["feature"].take(at).take(entries.rows))
-    value = np.zeros(entries.count, np.float32)
-    value[entries.rows.take(tested)] = entries.values.take(tested)
-    return tree["left"].take(at) + ((value <= tree["low"].take(at)) | (value > tree["high"].take(at)))
-
-
 def split_last_level(tree: np.ndarray, sums: np.ndarray, bins: Bins, rate: float) -> np.ndarray:
     """Give each node of the last level the split that gains most, if any gains.
 

@@ -1,4 +1,4 @@
-"""Gradient boosting: its arithmetic on a known case, what it can learn, and its two plans."""
+"""Gradient boosting: its arithmetic on a known case, what it can learn, and how it spreads its work."""
 
 import numpy as np
 from pyspark.ml.linalg import Vectors
@@ -60,7 +60,21 @@ def test_summing_histograms_over_many_blocks_gives_the_same_trees(spark, monkeyp
     training = training_set(spark, map(Vectors.dense, points), points[:, 0] * points[:, 1] > 0, classes=2)
     learner = Boosted(trees=7, depth=3, row_share=0.8, feature_share=0.7)
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
-    in_one_block = learner.fit(training)
+    in_one_block = learner.fit(TrainingSet(training.rows.coalesce(1), training.size, 2, {}))
     monkeypatch.setattr(boosting, "BLOCK_CELLS", 100)
     in_many = learner.fit(TrainingSet(training.rows.repartition(3, F.col("id")), training.size, 2, {}))
     np.testing.assert_array_equal(np.concatenate(in_many.trees), np.concatenate(in_one_block.trees))
+
+
+def test_a_small_training_set_keeps_its_partitions(spark, monkeypatch):
+    training = training_set(spark, [Vectors.dense(x) for x in range(60)], [x > 30 for x in range(60)], classes=2)
+    stored, materialize = [], boosting.materialize
+
+    def recording(blocks):
+        stored.append(materialize(blocks))
+        return stored[-1]
+
+    monkeypatch.setattr(boosting, "materialize", recording)
+    Boosted(trees=1, depth=1).fit(TrainingSet(training.rows.repartition(3, F.col("id")), training.size, 2, {}))
+    ids = [np.frombuffer(block.ids, np.int64) for block in stored[0].collect()]
+    assert len(ids) == 3 and sorted(np.concatenate(ids)) == list(range(60))

@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-All of them read a table of documents with the columns ``doc_id`` and ``text``. They select the columns they need
-before anything else, so other columns are ignored whatever their names. Nothing else in the library imports
-this package.
+Whitening reads a table of vectors, and all others a table of documents with the columns ``doc_id`` and ``text``.
+They select the columns they need before anything else, so other columns are ignored whatever their names. Nothing
+else in the library imports this package.
 """

@@ -1,4 +1,4 @@
-"""Each corpus operator applied, with its production settings, to the whole ``documents`` table of a folder."""
+"""Each corpus operator applied, with its production settings, to the whole of its table in a folder."""
 
 from __future__ import annotations
 
@@ -8,17 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
-from tallyforge.functions.columns import recode
+from tallyforge.functions.columns import constant_array, recode
 from tallyforge.llm.decontamination import find_leaks
 from tallyforge.llm.language_id import fit_language_model
 from tallyforge.llm.line_dedup import dedup_lines
 from tallyforge.llm.mixing import Level, mix_sources
 from tallyforge.llm.pii import replace_pii
 from tallyforge.llm.quality import QualityModel, fit_quality_model
+from tallyforge.llm.quality_rules import clean_documents
 from tallyforge.llm.search import build_index
 from tallyforge.llm.simhash import simhash_groups
+from tallyforge.llm.token_alignment import align_tokens, group_notation
 from tallyforge.llm.token_counts import count_tokens
 from tallyforge.llm.toxicity import fit_toxicity_model, flag_toxic, language_thresholds
+from tallyforge.llm.whitening import fit_whitening, identity_error, is_finite_vector
 from tallyforge.sources.tables import read_table
 from tallyforge.workspace import as_written_table
 
@@ -26,7 +29,9 @@ QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 TOKENIZER_FILE, CONTEXT_TOKENS = "byte_bpe_50k.json", 1024
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 QUERY_EVERY = 50
+GRID_STEPS, WHITENED_COMPONENTS = 256, 4
 
 SURROGATE_KEY_SETTING = "spark.tallyforge.surrogate.secret"
 # Anyone can read this key, so it serves trial runs only.
@@ -124,6 +129,47 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_verdict(_in_fold(1, of=3), QUALITY_THRESHOLD))
 
 
+@job
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word statistics, its text without menus, notices and junk lines, and whether it is kept."""
+    return clean_documents(read_table(spark, data_dir, "documents"))
+
+
+@job
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, with a digest of its groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in (TOKENIZER_FILE, SECOND_TOKENIZER_FILE))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *files).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2(group_notation("groups"), 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+@job
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every finite embedding, after rounding it down to 256ths.
+
+    Each row also has the number ``n`` of distinct vectors, its exact scaled ``deviation`` from their mean, its
+    component's ``explained`` share of the variance, and how far the result's covariance is from the identity.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    points = finite.select("vec_id", on_grid.alias("vector"))
+    whitening = fit_whitening(points, WHITENED_COMPONENTS)
+    marks = {"deviation": whitening.scaled_deviation("vector"), "vector_hash": F.xxhash64("vector")}
+    whitened = whitening.project(points.withColumns(marks), ["vec_id", *marks])
+    error = identity_error(whitened.dropDuplicates(["vector_hash"]))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.size).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(constant_array(whitening.explained, "double"), F.col("place")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality model of a folder. Its only metadata is the size class, so it favours no language or source."""
     labels = _labels(spark, data_dir, "quality").where(~_in_fold(1, of=3))

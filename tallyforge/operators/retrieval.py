@@ -1,9 +1,8 @@
 """Keyword search over an inverted index, for a whole table of queries at once.
 
-A query meets only the documents that share a term with it, and those pairs are never shuffled. The larger of the
-two sides is partitioned by its key, the smaller is broadcast in blocks of bounded size, and each task passes on
-only its best hits. Documents that share no term all score alike, so the few of them that win on the tie-break are
-enough to fill up short result lists.
+Scores are dot products of a query's term weights with a document's impacts, and ``sparse_products`` computes only
+those that can be among the best. Documents that share no term all score alike, so the few of them that win on the
+tie-break are enough to fill up short result lists.
 """
 
 from __future__ import annotations
@@ -17,16 +16,14 @@ from pyspark.sql import functions as F
 from tallyforge.functions.columns import ColumnLike
 from tallyforge.functions.text import words
 from tallyforge.operators.joins import lookup_join
-from tallyforge.operators.ordering import running_totals, top_rows
+from tallyforge.operators.ordering import top_rows
+from tallyforge.operators.sparse_products import Ranking, contending_products
 from tallyforge.sources import files
 from tallyforge.sources.store import Versions, write_tables
-from tallyforge.sources.tables import union_all
 from tallyforge.workspace import materialize
 
 BM25_SATURATION = 1.5
 BM25_LENGTH_WEIGHT = 0.75
-# A broadcast block has at most this many postings or query terms, plus those of one text.
-BLOCK_ROWS = 1_000_000
 
 
 def search_tokens(text: ColumnLike) -> Column:
@@ -99,31 +96,13 @@ class Index:
         return cls(*tables, **files.read_json(spark, f"{folder}/corpus.json"))
 
 
-@dataclass(frozen=True)
-class Ranking:
-    """How many hits to keep, to how many decimals scores are compared, and which key wins a tie."""
-
-    count: int = 5
-    decimals: int = 4
-    greater_key_wins: bool = True
-
-    def tie_break(self) -> Column:
-        """The order of documents with equal scores."""
-        return F.desc("doc") if self.greater_key_wins else F.asc("doc")
-
-    def best(self, scored: DataFrame, *by: str) -> DataFrame:
-        """The top hits of each query, with a ``rank`` from 1 and the rounded ``score``."""
-        rounded = scored.withColumn("score", F.round("score", self.decimals))
-        return top_rows(rounded, ["query", *by], [F.desc("score"), self.tie_break()], self.count)
-
-
 def search_bm25(index: Index, queries: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
     """The best documents for each unique ``query`` key with its ``tokens``; a repeated token counts again."""
     relative_length = F.try_divide("length", F.lit(index.mean_length))
     damping = BM25_SATURATION * (1 - BM25_LENGTH_WEIGHT + BM25_LENGTH_WEIGHT * relative_length)
     saturated = F.col("tf") * (BM25_SATURATION + 1) / (F.col("tf") + damping)
-    per_term = F.col("asked") * F.col("bm25_idf") * saturated
-    return _best_hits(index, queries, per_term, {"bm25": F.col("total")}, ranking).drop("method")
+    weight = F.col("asked") * F.col("bm25_idf")
+    return _best_hits(index, queries, weight, saturated, {"bm25": F.col("total")}, ranking).drop("method")
 
 
 def search_tfidf(
@@ -135,51 +114,35 @@ def search_tfidf(
     holds are ignored, and a vector without terms stays zero.
     """
     idf = F.col("tfidf_idf")
-    product = (F.col("asked") * idf / F.col("query_norm")) * (F.col("tf") * idf / F.col("norm"))
+    weight, impact = F.col("asked") * idf * idf / F.col("query_norm"), F.col("tf") / F.col("norm")
     squared_lengths = F.signum("query_norm") + F.signum("norm")
     scores = {
         "cosine": F.col("total"),
         "euclidean": -F.sqrt(F.greatest(squared_lengths - 2 * F.col("total"), F.lit(0.0))),
     }
-    return _best_hits(index, queries, product, {name: scores[name] for name in methods}, ranking)
+    return _best_hits(index, queries, weight, impact, {name: scores[name] for name in methods}, ranking)
 
 
 def _best_hits(
-    index: Index, queries: DataFrame, per_term: Column, scores: Mapping[str, Column], ranking: Ranking
+    index: Index, queries: DataFrame, weight: Column, impact: Column, scores: Mapping[str, Column], ranking: Ranking
 ) -> DataFrame:
-    """The top hits by each ``method``, whose score rises with the ``total`` of ``per_term`` over shared terms."""
+    """The top hits by each ``method``, whose score rises with the ``total`` of weight times impact of shared terms."""
 
     def scored(pairs: DataFrame) -> DataFrame:
         by_method = (F.struct(F.lit(name).alias("method"), score.alias("score")) for name, score in scores.items())
         return pairs.select("query", "doc", F.inline(F.array(*by_method)))
 
-    def best_matches(resident: DataFrame, block: DataFrame) -> DataFrame:
-        pairs = resident.join(F.broadcast(block), "term").groupBy("query", "query_norm", "doc", "norm")
-        return ranking.best(scored(pairs.agg(F.sum(per_term).alias("total"))), "method").drop("rank")
-
     asked = materialize(_query_terms(index, queries))
-    known = asked.where(F.col("tfidf_idf").isNotNull())
-    sides = [(known.count(), "query", known), (index.terms.agg(F.sum("df")).first()[0] or 0, "doc", index.postings)]
-    (size, key, smaller), (_, resident_key, larger) = sorted(sides, key=lambda side: side[0])
-    resident = larger.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), resident_key)
-    if size <= BLOCK_ROWS:
-        matches = [best_matches(resident, smaller)]
-    else:
-        matches = [materialize(best_matches(resident, block)) for block in _blocks(smaller, key, size)]
+    known = asked.where(F.col("tfidf_idf").isNotNull()).select("query", "term", weight.alias("weight"))
+    products = contending_products(known, index.postings.select("doc", "term", impact.alias("impact")), ranking)
+    # Both ends of a match have terms, so their vectors have the length 1.
+    matches = ranking.best(scored(products.totals.selectExpr("*", "1 AS query_norm", "1 AS norm")), "method")
     each_query = asked.where("leads").select("query", "query_norm")
     fillers = scored(each_query.select("*", F.inline(_tie_winners(index, ranking)), F.lit(0.0).alias("total")))
-    contenders = union_all([*matches, fillers]).repartition("query").groupBy("query", "doc", "method")
+    contenders = matches.drop("rank").unionByName(fillers).repartition("query").groupBy("query", "doc", "method")
     return ranking.best(contenders.agg(F.max("score").alias("score")), "method")
 
 
-def _blocks(rows: DataFrame, key: str, size: int) -> list[DataFrame]:
-    """Cut ``size`` rows into blocks of about ``BLOCK_ROWS``, keeping the rows of a key together."""
-    counted = running_totals(rows.groupBy(key).count(), [key], {"through": F.col("count")})
-    numbers = counted.select(key, F.floor((F.col("through") - 1) / BLOCK_ROWS).alias("block"))
-    numbered = materialize(rows.join(numbers, key))
-    return [numbered.where(F.col("block") == number) for number in range((size - 1) // BLOCK_ROWS + 1)]
-
-
 def _query_terms(index: Index, queries: DataFrame) -> DataFrame:
     """How often each query ``asked`` for each term, with the term's weights. One row of each query ``leads``."""
     tokens = queries.repartition("query").select("query", F.explode_outer("tokens").alias("term"))

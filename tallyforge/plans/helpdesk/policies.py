@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyforge.catalog import job
 from tallyforge.functions.text import blank_to_null
 from tallyforge.operators.joins import lookup_join
-from tallyforge.operators.retrieval import Index, Ranking, search_tfidf, search_tokens
+from tallyforge.operators.retrieval import Index, search_tfidf, search_tokens
+from tallyforge.operators.sparse_products import Ranking
 from tallyforge.plans.content.messages import messages_of
 from tallyforge.sources.store import AppendTable
 from tallyforge.sources.tables import spread

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from xml.etree import ElementTree
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
 from tallyforge.functions.text import fold, or_empty
 from tallyforge.operators.ordering import first_rows, top_rows
-from tallyforge.operators.user_code import apply_to_values
+from tallyforge.sources.atom import read_feeds
 from tallyforge.sources.store import AppendTable, publish_tables
 from tallyforge.sources.tables import read_table
 from tallyforge.sources.text_files import read_folder, read_stored_files
@@ -18,31 +16,14 @@ from tallyforge.workspace import materialize, output_folder
 
 FOLDER = "feeds"
 PAPERS_PER_TOPIC = 5
-ATOM = {"": "http://www.w3.org/2005/Atom"}
-ENTRIES_TYPE = "array<struct<title string, summary string, link string, authors array<string>>>"
 PAPER_SCHEMA = (
     "file_path string, entry_no int, title string, summary string, link string, authors string, author_count int"
 )
 
 
-def _entries(feed: str) -> list[dict]:
-    """The entries of one feed. Spark's XML reader would keep the first entries of a feed that is cut off."""
-    return [
-        {
-            "title": entry.findtext("title", "", ATOM) or None,
-            "summary": entry.findtext("summary", "", ATOM) or None,
-            "link": next((link.get("href", "") for link in entry.iterfind("link", ATOM)), ""),
-            "authors": [author.findtext("name", "", ATOM) for author in entry.iterfind("author", ATOM)],
-        }
-        for entry in ElementTree.fromstring(feed).iterfind("entry", ATOM)
-    ]
-
-
 def parse_feeds(files: DataFrame) -> DataFrame:
     """Each ``.xml`` file's path with its ``entries``, or with the ``reason`` why it cannot be read."""
-    feeds = files.where(F.col("file_path").endswith(".xml"))
-    parsed = apply_to_values(feeds, "body", _entries, "entries", ENTRIES_TYPE, errors="reason")
-    return parsed.select("file_path", "entries", "reason")
+    return read_feeds(files.where(F.col("file_path").endswith(".xml")))
 
 
 def papers_of(feeds: DataFrame) -> DataFrame:

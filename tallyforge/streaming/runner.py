@@ -18,7 +18,7 @@ Trigger = Mapping[str, object]
 # Work through everything that has arrived, then stop. Use ``{"processingTime": "1 minute"}`` to keep running.
 UNTIL_IDLE: Trigger = {"availableNow": True}
 REPLAY_BATCHES = 3
-# The streams keep state for every key they have seen, which belongs on disk rather than on the heap.
+# Most streams keep state for every key they have seen, which belongs on disk rather than on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,6 +52,31 @@ def replay_table(
     return read_arriving(spark, inbox, schema, math.ceil(file_count / batches))
 
 
+def read_appended(table: AppendTable) -> DataFrame:
+    """The stream of the files that are appended to a table."""
+    return table.spark.readStream.schema(table.schema).parquet(f"{table.versions.root}/[0-9]*")
+
+
+def replay_in_order(
+    table: DataFrame,
+    schema: str,
+    order: str,
+    root: str,
+    catch_up: Callable[[DataFrame], None],
+    batches: int = REPLAY_BATCHES,
+) -> None:
+    """Deliver a table into ``<root>/inbox`` in rising ranges of an integer column, equal values together.
+
+    After each delivery, ``catch_up`` works off the stream of the inbox. A rerun delivers nothing twice.
+    """
+    inbox = AppendTable(table.sparkSession, f"{root}/inbox", schema)
+    low, high = table.agg(F.min(order), F.max(order)).fillna(0).first()
+    bounds = [low + (high + 1 - low) * batch // batches for batch in range(batches + 1)]
+    for batch, (start, end) in enumerate(zip(bounds, bounds[1:])):
+        inbox.append(table.where(F.col(order).between(start, end - 1)), batch)
+        catch_up(read_appended(inbox))
+
+
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:

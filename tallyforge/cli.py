@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, and train or score the model of a recipe."""
+"""The command line: list and run jobs, train or score the model of a recipe, and keep a vector index."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from tallyforge import catalog
 from tallyforge.learning.recipe import Model, Recipe
 from tallyforge.learning.training import train, train_from_csv
-from tallyforge.operators.schema import MissingColumnsError
+from tallyforge.operators.schema import MissingColumnsError, require_columns
+from tallyforge.operators.vector_index import VectorIndex
 from tallyforge.session import build_session, local_session
 from tallyforge.sources.csv_files import CsvLayout
 from tallyforge.sources.store import publish_tables
@@ -61,6 +62,41 @@ def _score(arguments: argparse.Namespace) -> None:
     print(arguments.destination)
 
 
+def _index(arguments: argparse.Namespace) -> None:
+    spark = _session(arguments)
+    vectors = spark.read.parquet(arguments.vectors)
+    require_columns(vectors, ["id", "vector"])
+    if arguments.name == "build":
+        index = VectorIndex.build(vectors, arguments.index_dir)
+        print(index.tune(vectors, arguments.count, arguments.recall, skip_self=True))
+        return
+    index = VectorIndex.load(spark, arguments.index_dir)
+    if arguments.name == "add":
+        index.add(vectors)
+    elif arguments.name == "tune":
+        print(index.tune(vectors, arguments.count, arguments.recall))
+    else:
+        index.search(vectors, arguments.count).hits.write.parquet(arguments.destination)
+        print(arguments.destination)
+
+
+def _add_index_commands(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(act=_index)
+    actions = parser.add_subparsers(dest="name", required=True)
+    build = actions.add_parser("build", help="index the vectors, replacing an earlier index, and tune it on them")
+    add = actions.add_parser("add", help="add vectors with new ids")
+    tune = actions.add_parser("tune", help="choose how many cells to visit, from typical queries")
+    search = actions.add_parser("search", help="find the stored vectors nearest to each query")
+    for action in (build, add, tune, search):
+        action.add_argument("--index-dir", required=True, help="where the index is kept")
+        action.add_argument("--vectors", required=True, help="a Parquet table with the columns id and vector")
+    for action in (build, tune, search):
+        action.add_argument("--count", type=int, default=5, help="the number of hits for each query")
+    for action in (build, tune):
+        action.add_argument("--recall", type=float, default=0.95, help="the share of hits that must be the true ones")
+    search.add_argument("--destination", required=True, help="a new folder for the hits")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyforge", description=__doc__)
     parser.add_argument("--local", action="store_true", help="use settings suited to a single machine")
@@ -84,6 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--destination", required=True, help="a new folder for the scored CSV")
     scoring.set_defaults(act=_score)
 
+    _add_index_commands(commands.add_parser("index", help="build, extend or search a stored vector index"))
+
     for command in (training, scoring):
         command.add_argument("name", metavar="RECIPE", choices=catalog.recipes())
         command.add_argument("--model-dir", required=True, help="where the model and its reports are kept")

@@ -1,33 +1,28 @@
-"""Nearest-neighbour joins between two tables of vectors.
+"""Exact nearest-neighbour joins between two tables of vectors. ``vector_index`` has the approximate search.
 
 The points are grouped into cells around random pivots (Lu et al., "Efficient Processing of k Nearest Neighbor
-Joins using MapReduce", 2012), and a query visits only some cells. A task compares a tile of a few thousand
-vectors as a matrix product and emits only each query's best hits, which Spark then merges. The caller chooses the
-guarantee, and it is the same at every size:
-
-* An exact search visits the query's own cell first, and then every cell that distance bounds cannot rule out.
-  Queries that fit into one tile are instead broadcast to the points where they lie, which gives the same hits.
-* An approximate search visits a fixed number of the nearest cells: the fewest with which a sample of the queries,
-  answered exactly, reaches the wanted recall.
+Joins using MapReduce", 2012). A query visits its own cell first, and then every cell that distance bounds cannot rule
+out. A task compares a tile of a few thousand vectors as a matrix product and emits only each query's best hits, which
+Spark then merges. Queries that fit into one tile are instead broadcast to the points, which gives the same hits.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.hashing import DEFAULT_SEED, draw, hash_bucket
 from tallyforge.operators.matrices import as_matrix, squared_distances
-from tallyforge.operators.ordering import MOST_TOP_ROWS, top_rows
+from tallyforge.operators.ordering import top_rows
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
@@ -36,9 +31,6 @@ CELLS_PER_TILE = 4
 MOST_CELLS = 1 << 16
 QUERIES_PER_PRODUCT = 32
 DISTANCES_PER_STEP = 1 << 21
-SAMPLE_QUERIES = 512
-# A sample query is given this many times the wanted hits, since a farther one may be near enough.
-SAMPLE_DEPTH = 8
 TILE = ("_cell", "_stretch", "_slice")
 
 
@@ -48,16 +40,13 @@ class Search:
 
     ``metric`` is ``distance`` (Euclidean) or ``dot``, whose ``distance`` is minus the dot product. With
     ``decimals``, distances are rounded before they are ranked. ``skip_self`` leaves out the point that has
-    the query's own id. The search is exact unless a ``recall`` is given: then that share of the queries must have
-    every hit within ``tolerance`` times the true distance of its rank.
+    the query's own id.
     """
 
     count: int
     metric: str = "distance"
     decimals: int | None = None
     skip_self: bool = False
-    recall: float | None = None
-    tolerance: float = 1.0
     tile_rows: int = TILE_ROWS
     seed: int = DEFAULT_SEED
 
@@ -66,8 +55,6 @@ class Search:
             raise ValueError(f"The metric is 'distance' or 'dot', not {self.metric!r}")
         if not 0 < self.count < self.tile_rows:
             raise ValueError(f"The number of neighbours must lie between 1 and {self.tile_rows - 1}")
-        if self.recall is not None and (self.metric == "dot" or not 0 < self.recall < 1):
-            raise ValueError("An approximate search needs the metric 'distance' and a recall between 0 and 1")
 
 
 def nearest_neighbours(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
@@ -77,14 +64,11 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, search: Search) ->
     columns of the points are passed on with each hit. Ties go to the smaller id.
     """
     queries = queries.select("id", "vector")
-    is_exact, query_count = search.recall is None, queries.count()
-    if query_count <= (search.tile_rows if is_exact else 0) or points.isEmpty():
+    if queries.count() <= search.tile_rows or points.isEmpty():
         return _best_hits(_scan_points(queries, points, search), search)
 
     cells = _Cells.of(points, search)
-    if not is_exact:
-        return _best_hits(cells.visited_by(queries, partial(_nearest_cells, cells.visits_needed(queries))), search)
-    at_home = materialize(_best_hits(cells.visited_by(queries, partial(_nearest_cells, 1)), search))
+    at_home = materialize(_best_hits(cells.visited_by(queries, _nearest_cell), search))
     reach = at_home.where(F.col("rank") == search.count).selectExpr("query_id AS id", "distance AS _reach")
     reaching = queries.join(reach, "id", "left").fillna(math.inf, "_reach")
     elsewhere = cells.visited_by(reaching, partial(_cells_in_reach, cells.radii(), search))
@@ -111,44 +95,41 @@ class _Cells:
         count = min(math.ceil(points.count() * CELLS_PER_TILE / search.tile_rows), MOST_CELLS)
         drawn = points.orderBy(draw("pivots", search.seed, "id")).limit(count).select("vector").toArrow()
         pivots = points.sparkSession.sparkContext.broadcast(np.unique(as_matrix(drawn["vector"]), axis=0))
-        return cls(pivots, materialize(_placed(points, pivots, partial(_nearest_cells, 1))), search)
+        return cls(pivots, materialize(_placed(points, pivots, _nearest_cell)), search)
 
     def radii(self) -> np.ndarray:
         """How far from its pivot each cell's farthest point lies."""
         found = self.points.groupBy("_cell").agg(F.max("_gap")).toArrow()
         return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(self.pivots.value))
 
-    def visits_needed(self, queries: DataFrame) -> int:
-        """How many of its nearest cells a query must visit for the wanted share of a sample to be answered well."""
-        search, deep = self.search, min(SAMPLE_DEPTH * self.search.count, MOST_TOP_ROWS)
-        deeper = replace(search, count=deep, tile_rows=max(search.tile_rows, TILE_ROWS))
-        sample = queries.orderBy(draw("sample queries", search.seed, "id")).limit(SAMPLE_QUERIES).toArrow()
-        located = self.points.select("id", "vector", F.col("_cell").alias("cell"))
-        asked = queries.sparkSession.createDataFrame(sample, queries.schema)
-        truth = _best_hits(_scan_points(asked, located, deeper), deeper).toArrow().sort_by("rank").to_pandas()
-        vectors, needed = dict(zip(sample["id"].to_pylist(), as_matrix(sample["vector"]))), [1]
-        for query_id, hits in truth.groupby("query_id"):
-            squares, distances = squared_distances(vectors[query_id][None], self.pivots.value)[0], hits.distance.values
-            visits = (squares <= squares[hits.cell.values, None]).sum(axis=1)
-            limits = enumerate(search.tolerance * distances[: search.count])
-            needed.append(max(np.sort(visits[distances <= limit])[rank] for rank, limit in limits))
-        return int(np.quantile(needed, search.recall, method="higher"))
-
     def visited_by(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
-        """Each query's best hits in each cell that it visits. A cell of many points or visitors is cut into tiles."""
+        """Each query's best hits in each cell that it visits."""
         visits = materialize(_placed(queries, self.pivots, choose).select("id", "vector", "_cell"))
-        stretches = self.points.groupBy("_cell").agg(F.ceil(F.count("*") / self.search.tile_rows).alias("_stretches"))
-        slices = visits.groupBy("_cell").agg(F.ceil(F.count("*") / (8 * self.search.tile_rows)).alias("_slices"))
-        shapes = F.broadcast(stretches.join(slices, "_cell"))
+        points, search = self.points.drop("_gap"), self.search
+        tiles = paired_tiles(visits, points, "_cell", search.tile_rows)
+        return tiles.applyInArrow(lambda asked, stored: _compare(asked, stored, search), _hit_schema(visits, points))
+
+
+def paired_tiles(visits: DataFrame, points: DataFrame, place: str, tile_rows: int) -> PandasCogroupedOps:
+    """Bring each visit together with all points of its ``place``, of which there must be a bounded number.
 
-        def tiled(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
-            shaped = rows.join(shapes, "_cell").withColumn(own, hash_bucket(F.col(own_count), "id"))
-            copied = shaped.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)))
-            return copied.drop(own_count, other_count)
+    Both sides have an ``id``. A place with many points or visitors is cut into a grid of tiles.
+    """
+    stretches = points.groupBy(place).agg(F.ceil(F.count("*") / tile_rows).alias("_stretch"))
+    slices = visits.groupBy(place).agg(F.ceil(F.count("*") / (8 * tile_rows)).alias("_slice"))
+    shapes = F.broadcast(stretches.join(slices, place))
+    # Tiles are few bytes but much work, so the partitions are fixed here rather than coalesced by size.
+    spark = points.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.join(shapes, place).withColumn(own, hash_bucket(F.col(own), "id"))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Fresh aliases keep the two sides apart when both come from the same table.
+        fresh = copied.select(*(F.col(name).alias(name) for name in copied.columns))
+        return fresh.repartition(partitions, place, "_stretch", "_slice").groupBy(place, "_stretch", "_slice")
 
-        asked = tiled(visits, "_slice", "_slices", "_stretch", "_stretches")
-        stored = tiled(self.points.drop("_gap"), "_stretch", "_stretches", "_slice", "_slices")
-        return _search_tiles(asked, stored, self.search)
+    return tiled(visits, "_slice", "_stretch").cogroup(tiled(points, "_stretch", "_slice"))
 
 
 def _placed(rows: DataFrame, pivots: Broadcast, choose: CellChoice) -> DataFrame:
@@ -167,10 +148,8 @@ def _placed(rows: DataFrame, pivots: Broadcast, choose: CellChoice) -> DataFrame
     return spread(rows).mapInArrow(place, StructType([*rows.schema, *StructType.fromDDL("_cell long, _gap double")]))
 
 
-def _nearest_cells(
-    count: int, rows: pa.RecordBatch, pivots: np.ndarray, squares: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(np.arange(len(squares)), count), np.argpartition(squares, count - 1)[:, :count].ravel()
+def _nearest_cell(rows: pa.RecordBatch, pivots: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(squares)), squares.argmin(axis=1)
 
 
 def _cells_in_reach(
@@ -180,7 +159,7 @@ def _cells_in_reach(
 
     A cell's points lie within its radius of its pivot, and beyond the plane midway to any other pivot.
     """
-    vectors, (numbers, home) = as_matrix(rows["vector"]), _nearest_cells(1, rows, pivots, squares)
+    vectors, (numbers, home) = as_matrix(rows["vector"]), _nearest_cell(rows, pivots, squares)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     rounding = 1e-12 * (lengths + np.linalg.norm(pivots, axis=1).max() + radii.max()) ** 2
     if search.metric == "dot":
@@ -230,20 +209,6 @@ def _keep_best(hits: pa.Table, count: int) -> pa.Table:
     return ranked.filter(_place_in_run(query_numbers) < count)
 
 
-def _search_tiles(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
-    # Tiles are few bytes but much work, so the partitions are fixed here rather than coalesced by size.
-    spark = points.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-
-    def grouped(side: DataFrame) -> GroupedData:
-        # Fresh aliases keep the two sides apart when both come from the same table.
-        fresh = side.select(*(F.col(name).alias(name) for name in side.columns))
-        return fresh.repartition(partitions, *TILE).groupBy(*TILE)
-
-    tiles = grouped(queries).cogroup(grouped(points))
-    return tiles.applyInArrow(lambda asked, stored: _compare(asked, stored, search), _hit_schema(queries, points))
-
-
 def _compare(asked: pa.Table, stored: pa.Table, search: Search) -> pa.Table:
     """Each query's best hits among the points of one tile."""
     stored = stored.sort_by("id")

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
 from tallyforge.functions.arrays import is_complete_vector
-from tallyforge.learning.clustering import centroids, davies_bouldin, silhouettes
+from tallyforge.functions.numeric import quotient
+from tallyforge.learning.clustering import centroids, davies_bouldin
+from tallyforge.learning.silhouette import silhouettes
 from tallyforge.operators.neighbours import Search, nearest_neighbours
+from tallyforge.operators.ordering import number_rows
+from tallyforge.operators.vector_index import VectorIndex
 from tallyforge.parallel import run_together
+from tallyforge.sources.store import publish_tables
 from tallyforge.sources.tables import read_table, small_table, union_all
-from tallyforge.workspace import materialize
+from tallyforge.workspace import materialize, output_folder
 
 DIMENSIONS = 64
 SCORE_DECIMALS = 6
-NEAR_OTHERS = Search(5, skip_self=True, recall=0.94, tolerance=1.05)
+NEAR_OTHERS = 5
+LOADS, NEAR_STORED = 4, 3
+RECALL = 0.92
+SEARCH_REPORT = "load_no int, probes int, sample_recall double, share_compared double"
 # Enough for a standard error of 0.003 even if the points' silhouettes deviate by 0.3.
 SILHOUETTE_ANCHORS = 10_000
 
@@ -50,11 +58,42 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near others for every stored vector, nearly always within 5% of the true distance of their rank."""
+def vector_neighbours_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index all vectors and find five near others for each, nine in ten of them the true neighbour of their rank.
+
+    The report ``searches`` has the measured recall and the share of all pairs that was compared.
+    """
+    root = output_folder(spark, "vector_neighbours_approx", output_dir)
     stored = stored_vectors(spark, data_dir).drop("label")
-    hits = nearest_neighbours(stored, stored, NEAR_OTHERS)
-    return hits.selectExpr("query_id AS vec_id", "rank", "neighbour_id", "distance")
+    index = VectorIndex.build(stored, f"{root}/index")
+    tuning = index.tune(stored, NEAR_OTHERS, RECALL, skip_self=True)
+    answers = index.search(stored, NEAR_OTHERS, skip_self=True)
+    report = [(1, tuning.probes, tuning.sample_recall, answers.share_compared)]
+    publish_tables(spark, f"{root}/reports", {"searches": small_table(spark, report, SEARCH_REPORT)})
+    return answers.hits.selectExpr("query_id AS vec_id", "rank", "neighbour_id", "distance")
+
+
+@job
+def vector_store_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the vectors in four loads by rising id, finding each new one's three nearest stored ones before adding it.
+
+    The first load builds the index anew. Loads may drift, so each is searched with probes tuned on a sample of itself.
+    """
+    root = output_folder(spark, "vector_store_updates", output_dir)
+    numbered = number_rows(stored_vectors(spark, data_dir).drop("label"), ["id"], size="size")
+    load_no = quotient(LOADS * (F.col("position") - 1), "size") + 1
+    first, *later = (numbered.where(load_no == number + 1).select("id", "vector") for number in range(LOADS))
+    VectorIndex.build(first, f"{root}/index")
+    found, report = [], []
+    for number, load in enumerate(map(materialize, later), 2):
+        index = VectorIndex.load(spark, f"{root}/index")
+        tuning = index.tune(load, NEAR_STORED, RECALL)
+        answers = index.search(load, NEAR_STORED)
+        index.add(load)
+        found.append(answers.hits.withColumn("load_no", F.lit(number)))
+        report.append((number, tuning.probes, tuning.sample_recall, answers.share_compared))
+    publish_tables(spark, f"{root}/reports", {"searches": small_table(spark, report, SEARCH_REPORT)})
+    return union_all(found).selectExpr("query_id AS vec_id", "load_no", "rank", "neighbour_id", "distance")
 
 
 @job

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
 from tallyforge.operators.matrices import scramble
-from tallyforge.operators.neighbours import Search, nearest_neighbours
 from tallyforge.operators.user_code import Encoder, embed_texts
+from tallyforge.operators.vector_index import VectorIndex
 from tallyforge.parallel import run_together
 from tallyforge.plans.helpdesk import papers
 from tallyforge.plans.helpdesk.policies import policy_sections
 from tallyforge.plans.helpdesk.tickets import logged_searches, ticket_texts
-from tallyforge.sources.store import publish_tables, read_published
 from tallyforge.sources.tables import union_all
 from tallyforge.sources.text_files import read_stored_files
 from tallyforge.workspace import materialize, output_folder
 
 COLLECTIONS = ("tickets", "papers", "policies")
 HITS_PER_COLLECTION = 3
+RECALL = 0.95
 
 
 def spelling_encoder(dimensions: int = 384) -> Encoder:
@@ -56,28 +56,45 @@ def knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_embeddings(documents: DataFrame, root: str, load_encoder: Callable[[], Encoder]) -> None:
-    """Embed the rows of a knowledge base, replacing the vectors stored under ``root``."""
-    vectors = embed_texts(documents, "text", load_encoder).drop("text")
-    publish_tables(documents.sparkSession, root, {"vectors": vectors})
+def _embedded(rows: DataFrame, text: str, load_encoder: Callable[[], Encoder]) -> DataFrame:
+    """A text whose vector is zero has no direction, and neither finds nor is found."""
+    vectors = materialize(embed_texts(rows, text, load_encoder).drop(text))
+    return vectors.where(F.exists("vector", lambda entry: entry != 0))
+
+
+def store_embeddings(
+    documents: DataFrame,
+    root: str,
+    load_encoder: Callable[[], Encoder],
+    typical_queries: DataFrame,
+    recall: float = RECALL,
+) -> None:
+    """Embed a knowledge base and replace the index of each collection, tuned to that recall on the ``query`` texts."""
+    vectors = _embedded(documents, "text", load_encoder)
+    typical = _embedded(typical_queries.selectExpr("query AS id", "query"), "query", load_encoder)
+
+    def index(name: str) -> None:
+        built = VectorIndex.build(vectors.where(F.col("collection") == name), f"{root}/{name}")
+        built.tune(typical, HITS_PER_COLLECTION, recall)
+
+    run_together(documents.sparkSession, (partial(index, name) for name in COLLECTIONS))
 
 
 def search_embeddings(
     queries: DataFrame, root: str, load_encoder: Callable[[], Encoder], count: int = HITS_PER_COLLECTION
 ) -> DataFrame:
-    """For each distinct ``query`` text, the most similar stored documents of each collection by cosine.
+    """For each distinct ``query`` text, the most similar documents by cosine in the stored index of each collection.
 
-    Vectors of length 1 rank alike by cosine and by distance, for which the search has the better bounds. A text
-    whose vector is zero has no direction, and neither finds nor is found.
+    Vectors of length 1 rank alike by cosine and by distance.
     """
     spark = queries.sparkSession
-    as_doubles, has_direction = F.col("vector").cast("array<double>"), F.exists("vector", lambda entry: entry != 0)
-    asked = materialize(embed_texts(queries, "query", load_encoder).select(F.col("query").alias("id"), as_doubles))
-    stored = read_published(spark, root, "vectors").where(has_direction).withColumn("vector", as_doubles)
-    search = partial(nearest_neighbours, asked.where(has_direction), search=Search(count))
-    hits = run_together(spark, (partial(search, stored.where(F.col("collection") == name)) for name in COLLECTIONS))
+    asked = _embedded(queries.selectExpr("query AS id", "query"), "query", load_encoder)
+
+    def search(name: str) -> DataFrame:
+        return VectorIndex.load(spark, f"{root}/{name}").search(asked, count).hits
+
     similarity = "1 - distance * distance / 2 AS similarity"
-    return union_all(hits).selectExpr(
+    return union_all(run_together(spark, (partial(search, name) for name in COLLECTIONS))).selectExpr(
         "query_id AS query", "collection", "rank", "neighbour_id AS document", "title", similarity
     )
 
@@ -88,11 +105,13 @@ def semantic_text_search(
     data_dir: str,
     output_dir: str | None = None,
     load_encoder: Callable[[], Encoder] = spelling_encoder,
+    recall: float = RECALL,
 ) -> DataFrame:
-    """Embed and store the knowledge base, and answer every logged search from each of its collections.
+    """Embed and index the knowledge base, and answer every logged search from each of its collections.
 
     ``load_encoder`` is called once per task and returns a function from a list of texts to their vectors.
     """
     root = output_folder(spark, "semantic_text_search", output_dir)
-    store_embeddings(knowledge_base(spark, data_dir), root, load_encoder)
-    return search_embeddings(logged_searches(spark, data_dir), root, load_encoder)
+    searches = materialize(logged_searches(spark, data_dir))
+    store_embeddings(knowledge_base(spark, data_dir), root, load_encoder, searches, recall)
+    return search_embeddings(searches, root, load_encoder)

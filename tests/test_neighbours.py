@@ -1,7 +1,6 @@
 """Nearest-neighbour search and oversampling, against brute force."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,8 +8,7 @@ import pytest
 
 from tallyforge.operators import oversampling
 from tallyforge.operators.neighbours import Search, nearest_neighbours
-from tallyforge.plans.helpdesk.embeddings import NEAR_OTHERS, vector_neighbours_approx
-from tallyforge.plans.payments.fraud import SIGNALS, VOTERS, minority_oversampling, nearest_neighbour_vote
+from tallyforge.plans.payments.fraud import SIGNALS, minority_oversampling, nearest_neighbour_vote
 from tests.support import tables_at
 
 
@@ -38,25 +36,6 @@ def test_searches_are_exact_even_among_copies(points, tile_rows):
     np.testing.assert_allclose(as_grid(hits, "distance"), np.sort(truth)[:, :5])
 
 
-def test_the_nearest_cells_hold_nearly_all_true_neighbours_in_few_dimensions(points):
-    random = np.random.default_rng(1)
-    stored, queries = random.normal(size=(6000, 6)), random.normal(size=(5000, 6))
-    queries[::3] = queries[0]
-    hits = nearest_neighbours(points(queries), points(stored), replace(VOTERS, recall=0.97, tile_rows=200)).toPandas()
-    truth = np.sort(distances_between(queries, stored))[:, :7]
-    found = as_grid(hits, "distance")
-    assert (found >= truth - 1e-12).all()
-    assert np.isclose(found, truth)[1::3].all(axis=1).mean() > 0.9
-
-
-def test_the_nearest_cells_hold_near_neighbours_in_many_dimensions(points):
-    stored = np.random.default_rng(2).normal(size=(3000, 64))
-    hits = nearest_neighbours(points(stored), points(stored), replace(NEAR_OTHERS, tile_rows=128)).toPandas()
-    truth = np.sort(distances_between(stored, stored))[:, 1:6]
-    assert not hits.duplicated(["query_id", "neighbour_id"]).any() and (hits.query_id != hits.neighbour_id).all()
-    assert (as_grid(hits, "distance") <= 1.05 * truth).mean() > 0.9
-
-
 @pytest.mark.parametrize("metric, dimensions", [("distance", 2), ("distance", 64), ("dot", 3)])
 def test_bounds_on_cells_lose_no_neighbour(points, metric, dimensions):
     stored, queries = np.random.default_rng(4).normal(size=(2, 900, dimensions))
@@ -65,10 +44,10 @@ def test_bounds_on_cells_lose_no_neighbour(points, metric, dimensions):
     np.testing.assert_array_equal(as_grid(hits, "neighbour_id"), np.argsort(truth)[:, :3])
 
 
-@pytest.mark.parametrize("tile_rows, recall", [(4096, None), (16, None), (16, 0.9)])
-def test_further_columns_come_with_each_hit(wide_spark, tile_rows, recall):
+@pytest.mark.parametrize("tile_rows", [4096, 16])
+def test_further_columns_come_with_each_hit(wide_spark, tile_rows):
     line = wide_spark.range(100).selectExpr("id", "array(double(id * id)) AS vector", "array(id, -id) AS note")
-    hits = nearest_neighbours(line, line, Search(1, recall=recall, tile_rows=tile_rows)).collect()
+    hits = nearest_neighbours(line, line, Search(1, tile_rows=tile_rows)).collect()
     assert sorted((hit.query_id, hit.note) for hit in hits) == [(number, [number, -number]) for number in range(100)]
 
 
@@ -78,13 +57,6 @@ def test_fewer_points_than_asked_for(points):
     assert nearest_neighbours(points([]), points([[0, 0]]), Search(7)).collect() == []
 
 
-def test_stored_vectors_get_their_true_neighbours(spark):
-    stored = pd.read_parquet(f"{tables_at('sf0.001')}/embeddings.parquet").sort_values("vec_id")
-    vectors = np.stack(stored.embedding).astype(float)
-    hits = vector_neighbours_approx(spark, tables_at("sf0.001")).toPandas().rename(columns={"vec_id": "query_id"})
-    np.testing.assert_allclose(as_grid(hits, "distance"), np.sort(distances_between(vectors, vectors))[:, 1:6])
-
-
 def usable_payments(data_dir):
     payments = pd.read_parquet(f"{data_dir}/card_payments.parquet").drop_duplicates("payment_id")
     return payments[np.isfinite(payments[list(SIGNALS)]).all(axis=1)].set_index("payment_id").sort_index()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyforge.plans.assistants import mail, office, support
 from tallyforge.plans.banking.exploration import impute_and_scale, load_fill_and_scale
 from tallyforge.plans.content import messages
-from tallyforge.plans.helpdesk import semantic_search, tickets
+from tallyforge.plans.helpdesk import tickets
 from tallyforge.plans.helpdesk.policies import attach_context
 from tallyforge.plans.payments.expenses import load_snapshot
 from tallyforge.plans.retail.inventory import REQUEST_SCHEMA, Inventory, replay_in_loads
@@ -132,21 +132,6 @@ def test_without_policies_there_is_no_context(table):
     assert attach_context(emails, no_sections).collect() == [(1, None, None)]
 
 
-def test_semantic_search_equals_brute_force(spark, folder):
-    hits = semantic_search.semantic_text_search(spark, tables_at("sf0.001"), folder).toPandas()
-    documents = semantic_search.knowledge_base(spark, tables_at("sf0.001")).toPandas()
-    assert set(hits.collection) == set(semantic_search.COLLECTIONS)
-
-    def unit_vectors(texts):
-        vectors = semantic_search.spelling_encoder()(list(texts))
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
-
-    stored = unit_vectors(documents.text)
-    for (query, collection), found in hits.sort_values("rank").groupby(["query", "collection"]):
-        similarities = stored[documents.collection == collection] @ unit_vectors([query])[0]
-        np.testing.assert_allclose(found.similarity, np.sort(similarities)[::-1][:3], atol=1e-5)
-
-
 def test_a_callers_functions_run_on_every_message(spark):
     def handle_only(row):
         return {"post": row["sender"]}[row["channel"]]

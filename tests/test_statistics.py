@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.learning import clustering, metrics
-from tallyforge.learning.clustering import davies_bouldin, fit_kmeans, silhouettes
+from tallyforge.learning import clustering, metrics, silhouette
+from tallyforge.learning.clustering import davies_bouldin, fit_kmeans
+from tallyforge.learning.silhouette import Silhouette, euclidean_silhouette, silhouettes, squared_silhouette
 from tallyforge.operators import statistics
 from tallyforge.plans.banking import segments
 from tallyforge.plans.helpdesk.embeddings import cluster_quality
@@ -71,10 +72,10 @@ def test_the_confusion_matrix_has_its_zero_cells(table):
     ]
 
 
-def brute_silhouette(vectors, labels):
+def brute_silhouette(vectors, labels, power=1):
     scores = []
     for vector, own in zip(vectors, labels):
-        gaps = np.linalg.norm(vectors - vector, axis=1)
+        gaps = np.linalg.norm(vectors - vector, axis=1) ** power
         within = gaps[labels == own].sum() / max((labels == own).sum() - 1, 1)
         between = min(gaps[labels == other].mean() for other in set(labels) - {own})
         scores.append((between - within) / max(within, between) if (labels == own).sum() > 1 else 0)
@@ -102,6 +103,22 @@ def test_silhouettes_with_a_lone_point_one_cluster_and_few_anchors(table):
     assert davies_bouldin(points, 2) is None
 
 
+def test_the_exact_the_squared_and_the_estimated_silhouette(table, monkeypatch):
+    monkeypatch.setattr(silhouette, "TILE_ROWS", 40)
+    random = np.random.default_rng(5)
+    labels = np.array([-5, *random.choice([2, 3, 70], 599)])
+    vectors = random.normal(size=(600, 2)) + (labels[:, None] == 70) * 4
+    vectors[1::3] = vectors[1]
+    points = table("id long, vector array<double>, cluster int", zip(range(600), vectors.tolist(), labels.tolist()))
+    truth = brute_silhouette(vectors, labels)
+    assert euclidean_silhouette(points, anchors=None) == Silhouette(pytest.approx(truth), 0.0, 600)
+    assert squared_silhouette(points) == pytest.approx(brute_silhouette(vectors, labels, power=2))
+    estimate = euclidean_silhouette(points, anchors=150)
+    assert estimate.points == 150 and 0 < abs(estimate.mean - truth) < 3 * estimate.error < 0.15
+    alike = points.where("cluster = 2")
+    assert squared_silhouette(alike) is None and euclidean_silhouette(alike, anchors=None).mean is None
+
+
 def test_cluster_measures_take_thousands_of_clusters(table, monkeypatch):
     monkeypatch.setattr(clustering, "CENTROIDS_PER_BLOCK", 1_500)
     # Pairs of points 2 apart, in a row of pairs 10 apart.
@@ -150,6 +167,8 @@ def test_segments_are_converged_saved_and_reusable(spark, standardised, folder):
     np.testing.assert_allclose(members.distance, gaps.min(axis=1), atol=0.05)
     quality = read_published(spark, folder, "reports/quality").first()
     assert quality.silhouette == pytest.approx(brute_silhouette(standardised, members.cluster.to_numpy()))
+    assert quality.squared_silhouette == pytest.approx(brute_silhouette(standardised, members.cluster.to_numpy(), 2))
+    assert segments.segment_quality(spark, tables_at("sf0.001"), folder, None).first() == pytest.approx(quality)
     assert read_published(spark, folder, "reports/profiles").toPandas().customers.sum() == len(members)
 
     saved = segments.Segmentation.load(spark, folder)

@@ -1,4 +1,4 @@
-"""Listing folders and passing small JSON files through whatever file system Spark is configured for."""
+"""Listing folders and passing small files through whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -33,21 +33,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file. It is an error if one is there already."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. It is an error if one is there already."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a JSON file. It is an error if one is there already."""
+    write_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    return json.loads(read_bytes(spark, path))

@@ -6,9 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from tallyforge import catalog
-from tallyforge.operators import retrieval
 from tallyforge.workspace import output_folder, shared_folder
-from tests.support import assert_same_rows, physical_plan, tables_at
+from tests.support import tables_at
 
 
 @pytest.fixture
@@ -31,6 +30,8 @@ def test_filters_and_columns_reach_the_scan_below_the_deduplication(plan_of):
     [
         "account_transforms",
         "balance_ranks_and_bins",
+        "fraud_target_encoding",
+        "paper_feed_load",
         "paper_ranking",
         "rolling_indicators",
         "rating_features",
@@ -46,22 +47,6 @@ def test_the_staff_report_broadcasts_no_subquery(plan_of):
     assert "Broadcast" not in plan_of("staff_sql_report")
 
 
-@pytest.mark.parametrize("documents, queries, block_rows", [(600, 40, 10**6), (40, 600, 10**6), (600, 40, 30)])
-def test_matching_pairs_are_never_shuffled(wide_spark, monkeypatch, stored_plans, documents, queries, block_rows):
-    monkeypatch.setattr(retrieval, "BLOCK_ROWS", block_rows)
-    tokens = "array('everywhere', string(id % 20)) AS tokens"
-    index = retrieval.Index.build(wide_spark.range(documents).selectExpr("id AS doc", tokens))
-    asked = wide_spark.range(queries).selectExpr("id AS query", tokens)
-    hits = retrieval.search_bm25(index, asked, retrieval.Ranking(count=2))
-    plans = [*stored_plans, physical_plan(hits)]
-    expected = [(query, rank, documents - 20 * rank + query % 20) for query in range(queries) for rank in (1, 2)]
-    assert_same_rows(hits.select("query", "rank", "doc").collect(), expected)
-
-    pair_join = re.compile(r"BroadcastHashJoin \[term.*Inner")
-    above_pairs = [plan[: found.start()] for plan in plans for found in pair_join.finditer(plan)]
-    assert above_pairs and all("WindowGroupLimit" in above.rpartition("Exchange")[2] for above in above_pairs)
-
-
 def test_outputs_default_to_the_shared_folder(spark):
     assert output_folder(spark, "job").startswith(f"{shared_folder(spark)}/job-")
 

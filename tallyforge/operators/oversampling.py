@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.hashing import DEFAULT_SEED, draw, uniform
 from tallyforge.functions.numeric import quotient
+from tallyforge.operators import sparse_vectors
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.neighbours import Search, nearest_neighbours
 from tallyforge.operators.ordering import number_rows
 from tallyforge.workspace import materialize
@@ -30,14 +32,31 @@ def interpolate(members: DataFrame, size: int, wanted: int, search: Search = Sea
 
     ``members`` are the ``size`` rows of one class, at least two, with a unique ``id`` and a ``vector``. The
     result has ``synthetic_no``, ``source_id``, ``neighbour_id``, ``gap`` and ``vector``. ``search`` says how
-    many neighbours to choose from, how closely to look for them, and the seed.
+    many neighbours to choose from, and the seed.
     """
-    seed = search.seed
-    shuffled = materialize(_shuffled(members.select("id", "vector"), seed))
+    shuffled = materialize(_shuffled(members.select("id", "vector"), search.seed))
     sources = shuffled.where(F.col("_turn") <= wanted)
     points = shuffled.select("id", "vector", F.col("vector").alias("far_end"))
     reach = max(min(search.count, size - 1), 1)
     hits = nearest_neighbours(sources, points, replace(search, count=reach, skip_self=True))
+    between = F.zip_with("vector", "pick.far_end", lambda start, end: start + F.col("gap") * (end - start))
+    return _blended(sources, hits, size, wanted, between, search.seed)
+
+
+def interpolate_sparse(
+    members: DataFrame, size: int, wanted: int, neighbours: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``interpolate`` for the arrays of terms and weights of ``sparse_vectors``, which stay sparse throughout."""
+    shuffled = materialize(_shuffled(members.select("id", "vector"), seed))
+    sources = shuffled.where(F.col("_turn") <= wanted)
+    hits = sparse_vectors.nearest_others(sources, shuffled, neighbours)
+    far_ends = shuffled.selectExpr("id AS neighbour_id", "vector AS far_end")
+    hits = lookup_join(hits, far_ends, ["neighbour_id"], spread_by=["query_id"], how="inner")
+    return _blended(sources, hits, size, wanted, sparse_vectors.blend("vector", "pick.far_end", F.col("gap")), seed)
+
+
+def _blended(sources: DataFrame, hits: DataFrame, size: int, wanted: int, between: Column, seed: int) -> DataFrame:
+    """Draw for each new vector a ``pick`` of its source's hits and a ``gap``, which ``between`` makes it from."""
     choices = hits.groupBy(F.col("query_id").alias("id")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "far_end"))).alias("choices")
     )
@@ -45,7 +64,6 @@ def interpolate(members: DataFrame, size: int, wanted: int, search: Search = Sea
     drawn = _deal(sources.join(choices, "id"), size, wanted).withColumns(
         {"pick": pick, "gap": uniform("gap", seed, "synthetic_no")}
     )
-    between = F.zip_with("vector", "pick.far_end", lambda start, end: start + F.col("gap") * (end - start))
     return drawn.select(
         "synthetic_no", F.col("id").alias("source_id"), "pick.neighbour_id", "gap", between.alias("vector")
     )

@@ -14,9 +14,9 @@ from tallyforge.functions.columns import constant_array
 from tallyforge.functions.hashing import DEFAULT_SEED, draw
 from tallyforge.learning.learners import TrainingSet
 from tallyforge.learning.tasks import Oversampling
-from tallyforge.learning.vectors import FEATURES, nominal_metadata
+from tallyforge.learning.vectors import FEATURES, nominal_metadata, sparse_entries, with_sparse_features
 from tallyforge.operators.neighbours import Search
-from tallyforge.operators.oversampling import interpolate, repeat, shortfalls
+from tallyforge.operators.oversampling import interpolate, interpolate_sparse, repeat, shortfalls
 from tallyforge.parallel import run_together
 from tallyforge.sources.tables import union_all
 from tallyforge.workspace import materialize
@@ -52,7 +52,7 @@ def classification_set(
     metadata = rows.schema[FEATURES].metadata
     if final != dict(sizes):
         growths = (
-            partial(_new_rows, rows, label, sizes[label], final[label] - sizes[label], oversampling.neighbours)
+            partial(_new_rows, rows, label, sizes[label], final[label] - sizes[label], oversampling)
             for label in sizes
             if final[label] > sizes[label]
         )
@@ -68,9 +68,13 @@ def classification_set(
     return TrainingSet(settled.withMetadata("label", nominal_metadata(classes)), size, classes, unordered or {})
 
 
-def _new_rows(rows: DataFrame, label: int, size: int, wanted: int, neighbours: int) -> DataFrame:
-    members = rows.where(F.col("label") == label)
-    if neighbours and size > 1:
+def _new_rows(rows: DataFrame, label: int, size: int, wanted: int, oversampling: Oversampling) -> DataFrame:
+    members, neighbours = rows.where(F.col("label") == label), oversampling.neighbours
+    if neighbours and size > 1 and oversampling.sparse:
+        points = members.select("id", sparse_entries(FEATURES).alias("vector"))
+        width = rows.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
+        made = with_sparse_features(interpolate_sparse(points, size, wanted, neighbours), "vector", width)
+    elif neighbours and size > 1:
         points = members.select("id", vector_to_array(FEATURES).alias("vector"))
         made = interpolate(points, size, wanted, Search(neighbours)).withColumn(FEATURES, array_to_vector("vector"))
     else:

@@ -5,22 +5,24 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyforge.functions.hashing import DEFAULT_SEED
-from tallyforge.learning.boosting import Schedule, boost
-from tallyforge.learning.predictors import BoostedTrees, Groves, Predictor, SingleModel, Voters
-from tallyforge.learning.vectors import FEATURES
+from tallyforge.learning.predictors import Groves, OneAgainstRest, Predictor, SingleModel, Voters
+from tallyforge.learning.vectors import FEATURES, nominal_metadata
 from tallyforge.parallel import MAX_ACTIONS_IN_FLIGHT, run_together
 
 SPLIT_CANDIDATES = 32
 LEAST_NODES_PER_GROVE = 60_000
+# Every boosting task carries all trees since the last checkpoint.
+ROUNDS_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,11 @@ class TrainingSet:
         """Fit an MLlib estimator on all rows."""
         return estimator.setWeightCol("weight").fit(self.rows)
 
+    def against_rest(self, label: int) -> TrainingSet:
+        """The same rows in two classes: 1 for this label and 0 for all others."""
+        rows = self.rows.withColumn("label", (F.col("label") == label).cast("double"))
+        return replace(self, rows=rows.withMetadata("label", nominal_metadata(2)), classes=2)
+
 
 class Learner(ABC):
     """The settings of one kind of model."""
@@ -160,14 +167,36 @@ class Forest(MllibLearner):
 
 
 @dataclass(frozen=True)
-class Boosted(Schedule, Learner):
-    """Gradient-boosted trees. Every round is fitted, on its own ``row_share`` and ``feature_share``."""
+class Boosted(MllibLearner):
+    """Gradient-boosted trees. A round draws ``row_share`` of the rows, and a split ``feature_share`` of the inputs.
+
+    All rounds are fitted. Three or more classes get an ensemble each, against the rest, and these grow side by side.
+    """
 
     name: ClassVar[str] = "boosted"
+    trees: int
+    depth: int
+    rate: float = 0.1
+    row_share: float = 1.0
+    feature_share: float = 1.0
+
+    def estimator(self, training: TrainingSet) -> Estimator:
+        kind = classification.GBTClassifier if training.classes else regression.GBTRegressor
+        return kind(
+            maxIter=self.trees,
+            stepSize=self.rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            checkpointInterval=ROUNDS_PER_CHECKPOINT,
+            **_tree_settings(training, self.depth, leaf_rows=1),
+        )
 
     def fit(self, training: TrainingSet) -> Predictor:
-        start, trees, width = boost(training.rows, training.classes, training.unordered, Schedule(**asdict(self)))
-        return BoostedTrees(tuple(trees), start, training.classes, width)
+        if training.classes <= 2:
+            return super().fit(training)
+        contests = map(training.against_rest, range(training.classes))
+        fits = (partial(contest.fit, self.estimator(contest)) for contest in contests)
+        return OneAgainstRest(tuple(run_together(training.rows.sparkSession, fits)))
 
 
 SHALLOW_BOOSTING = Boosted(trees=300, depth=5, row_share=0.8, feature_share=0.7)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallyforge.functions.columns import constant_array
+from tallyforge.functions.text import fold
 from tallyforge.learning.preparation import State
 from tallyforge.operators.dictionary import INLINE_ENTRIES
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import number_rows, top_rows
 from tallyforge.operators.schema import columns_of_type
 from tallyforge.operators.statistics import value_counts
+from tallyforge.sources.tables import small_table
 from tallyforge.workspace import materialize
 
 
@@ -59,11 +61,20 @@ class Levels:
         """The levels as part of a step's state."""
         return {"sizes": self.sizes, "inline": self.inline, "table": self.table}
 
-    def values(self, name: str) -> list[str]:
-        """A column's values in the order of their codes, for naming the entries of a vector that has one for each."""
+    def respell(self, rows: DataFrame, name: str, ignored: str) -> DataFrame:
+        """Replace a column's text by the value that it equals but for case and padding, or else by the first value.
+
+        The value ``ignored``, which stands for null, is never chosen.
+        """
         if name in self.inline:
-            return self.inline[name]
-        return sorted(self._entries(name).select("value").toArrow()["value"].to_pylist())
+            values = small_table(rows.sparkSession, zip(self.inline[name]), "value string")
+        else:
+            values = self._entries(name)
+        values = values.where(F.col("value") != ignored)
+        spellings = values.groupBy(fold("value").alias("_level")).agg(F.min("value").alias("_spelling"))
+        first = F.lit(values.agg(F.min("value")).first()[0])
+        matched = _joined(rows.withColumn("_level", fold(name)), spellings)
+        return matched.withColumn(name, F.coalesce("_spelling", first)).drop("_spelling")
 
     def code_of(self, name: str, value: str | None, unseen: int) -> int:
         """The code of one value."""

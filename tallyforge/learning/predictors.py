@@ -17,17 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import as_shares
-from tallyforge.learning.boosting import from_margins, outputs_for
-from tallyforge.learning.trees import NODE, Entries, total_values
 from tallyforge.learning.vectors import FEATURES
-from tallyforge.operators.matrices import as_list_array, as_matrix
+from tallyforge.operators.matrices import as_matrix
 from tallyforge.operators.neighbours import Search, nearest_neighbours
 from tallyforge.parallel import run_together
 from tallyforge.sources import files
 from tallyforge.workspace import materialize, output_folder
 
 MANIFEST = "predictor.json"
-ROWS_PER_PREDICTION = 2_048
 
 
 class Predictor(ABC):
@@ -165,48 +162,14 @@ def _leaf_estimates(spark: SparkSession, forest: Model) -> list[np.ndarray]:
     return np.split(found["prediction"].to_numpy(), np.flatnonzero(np.diff(found["treeID"].to_numpy())) + 1)
 
 
-@dataclass(frozen=True)
-class BoostedTrees(Predictor):
-    """Trees over vectors of ``width`` entries, whose values add up, from ``start``, to an estimate or to margins."""
-
-    trees: tuple[np.ndarray, ...]
-    start: float
-    classes: int
-    width: int
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        trees, start, classes = rows.sparkSession.sparkContext.broadcast(self.trees), self.start, self.classes
-
-        @F.arrow_udf("array<double>" if classes else "double")
-        def output(vectors: pa.Array) -> pa.Array:
-            starts = range(0, len(vectors), ROWS_PER_PREDICTION)
-            parts = (Entries.of(vectors.slice(first, ROWS_PER_PREDICTION)) for first in starts)
-            margins = start + np.hstack([total_values(trees.value, part, outputs_for(classes)) for part in parts])
-            expected = from_margins(margins, classes)
-            if not classes:
-                return pa.array(expected[0])
-            return as_list_array((np.vstack([1 - expected, expected]) if classes == 2 else expected).T)
+class OneAgainstRest(MllibModels):
+    """A two-class ensemble for each class. Their probabilities are scaled to sum to 1."""
 
-        return rows.withColumn(name, output(F.unwrap_udt(FEATURES)))
+    def combine(self, outputs: list[Column]) -> Column:
+        return as_shares(F.array(*(output[1] for output in outputs)))
 
     def importances(self) -> np.ndarray:
-        nodes = np.concatenate(self.trees)
-        return np.bincount(nodes["feature"], nodes["gain"], self.width) / (nodes["gain"].sum() or 1.0)
-
-    def write_parts(self, spark: SparkSession, folder: str) -> dict:
-        nodes, sizes = np.concatenate(self.trees), list(map(len, self.trees))
-        places = {"tree": np.repeat(np.arange(len(sizes)), sizes), "node": np.concatenate(list(map(np.arange, sizes)))}
-        table = pa.table(places | {name: nodes[name] for name in NODE.names})
-        spark.createDataFrame(table).write.parquet(f"{folder}/nodes")
-        return {"start": self.start, "classes": self.classes, "width": self.width}
-
-    @classmethod
-    def read_parts(cls, spark: SparkSession, folder: str, start: float, classes: int, width: int) -> BoostedTrees:
-        table = spark.read.parquet(f"{folder}/nodes").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        nodes = np.zeros(len(table), NODE)
-        for name in NODE.names:
-            nodes[name] = table[name].to_numpy()
-        return cls(tuple(np.split(nodes, np.flatnonzero(table["node"].to_numpy() == 0)[1:])), start, classes, width)
+        return np.mean([model.featureImportances.toArray() for model in self.models], axis=0)
 
 
 def vote(hits: DataFrame, classes: int) -> DataFrame:
@@ -251,5 +214,5 @@ class Voters(Predictor):
 def load_predictor(spark: SparkSession, folder: str) -> Predictor:
     """Read back a saved predictor."""
     manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
-    kinds = {kind.__name__: kind for kind in (SingleModel, Groves, BoostedTrees, Voters)}
+    kinds = {kind.__name__: kind for kind in (SingleModel, Groves, OneAgainstRest, Voters)}
     return kinds[manifest["kind"]].read_parts(spark, folder, **manifest["details"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +23,20 @@ from tallyforge.operators.ordering import first_rows
 from tallyforge.operators.quantiles import column_medians, column_quantiles, count_values, long_form
 from tallyforge.operators.schema import columns_of_type
 from tallyforge.operators.statistics import value_counts
+from tallyforge.operators.target_encoding import SMOOTHING, TargetStatistics
 from tallyforge.sources import files
 from tallyforge.sources.store import write_tables
 from tallyforge.workspace import materialize
 
 State = dict[str, Any]
+# Training rows carry this column, for the steps that must keep a row's own label from it.
+FOLD = "_fold"
 
 
 class Step(ABC):
-    """One stage of preparation."""
+    """One stage of preparation. If it ``reads_folds``, it treats training rows unlike the same rows in scoring."""
+
+    reads_folds: ClassVar[bool] = False
 
     def fit(self, rows: DataFrame) -> State:
         """Learn whatever ``apply`` needs from the training rows."""
@@ -258,3 +263,19 @@ class GroupStatistics(Step):
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
         return lookup_join(rows, state["groups"], self.by, spread_by=columns_of_type(rows, AtomicType))
+
+
+@dataclass(frozen=True)
+class TargetMeans(Step):
+    """Replace categories by the smoothed mean of ``actual``, which a training row gets from the other folds only."""
+
+    reads_folds: ClassVar[bool] = True
+    columns: tuple[str, ...]
+    smoothing: float = SMOOTHING
+
+    def fit(self, rows: DataFrame) -> State:
+        return vars(TargetStatistics.fit(rows, self.columns, "actual", FOLD))
+
+    def apply(self, rows: DataFrame, state: State) -> DataFrame:
+        in_place, fold = {name: name for name in self.columns}, FOLD if FOLD in rows.columns else None
+        return TargetStatistics(**state).encode(rows, in_place, fold, self.smoothing)

@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tallyforge.functions.columns import recode
+from tallyforge.functions.columns import ColumnLike, as_column, recode
 from tallyforge.functions.numeric import clip, is_finite
 from tallyforge.learning.learners import Learner
 from tallyforge.learning.predictors import Predictor, load_predictor
-from tallyforge.learning.preparation import Preparation, Step
+from tallyforge.learning.preparation import FOLD, Preparation, Step
 from tallyforge.learning.tasks import Classes, Task
-from tallyforge.learning.vectors import FEATURES
+from tallyforge.learning.vectors import FEATURES, named_importances
+from tallyforge.operators.ordering import number_rows
 from tallyforge.operators.schema import columns_of_type, conform, find_text_column, require_columns
 from tallyforge.sources import files
 from tallyforge.sources.csv_files import CsvLayout, read_csv_text, write_csv
 from tallyforge.sources.store import Versions
-from tallyforge.sources.tables import as_struct, small_table
+from tallyforge.sources.tables import as_struct
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class Recipe:
         require_columns(rows, (name for name in declared.names if name not in self.optional))
         given = F.struct(*(f"`{name}`" for name in rows.columns if name not in (FEATURES, *self.carry)))
         typed = conform(rows.withColumn("_given", given), declared, self.optional)
-        prepared = preparation.apply(typed.select("_given", *declared.names))
+        prepared = preparation.apply(typed.select("_given", *declared.names, *{FOLD} & set(rows.columns)))
         return prepared.select("_given.*", *self.carry, FEATURES)
 
 
@@ -114,30 +115,22 @@ class Model:
             rows = rows.withColumn(as_struct(self.recipe.inputs).names[0], F.col(f"`{text}`"))
         write_csv(flat_columns(self.score(rows)), destination)
 
-    def estimate_range(self, least_margin: float, rmse_share: float) -> dict[str, Column]:
+    def estimate_range(
+        self, least_margin: float, rmse_share: float, around: ColumnLike = "predicted"
+    ) -> dict[str, Column]:
         """``low`` and ``high`` around a regression's prediction, wider the greater its test error."""
         margin = max(least_margin, rmse_share * (self.measures.get("rmse") or 0.0))
-        task, predicted = self.recipe.task, F.col("predicted")
+        task, predicted = self.recipe.task, as_column(around)
         return {
             "low": clip(predicted - margin, task.low, task.high),
             "high": clip(predicted + margin, task.low, task.high),
         }
 
-    @property
-    def feature_names(self) -> list[str]:
-        """The names of the entries of the feature vector."""
-        return self.preparation.states[-1]["names"]
-
-    def ranked_features(self) -> list[tuple[str, float]]:
-        """Names and importances, the most important first; empty if the learner cannot tell."""
-        importances = self.predictor.importances()
-        named = [] if importances is None else zip(self.feature_names, importances.tolist(), strict=True)
-        return sorted(named, key=lambda item: (-item[1], item[0]))
-
     def importance_table(self, spark: SparkSession) -> DataFrame:
-        """``ranked_features`` as a table."""
-        ranked = [(rank, *feature) for rank, feature in enumerate(self.ranked_features(), 1)]
-        return small_table(spark, ranked, "rank int, feature string, importance double")
+        """Each ``feature`` with its ``importance``, ``rank`` and vector ``entry``; empty if the learner cannot tell."""
+        named = named_importances(spark, self.preparation.states[-1], self.predictor.importances())
+        ranked = number_rows(named, [F.desc("importance"), "feature"], name="rank")
+        return ranked.select(F.col("rank").cast("int"), "feature", "importance", "entry")
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the model with its preparation into a new folder."""

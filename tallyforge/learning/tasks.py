@@ -37,10 +37,12 @@ class Oversampling:
     """Grow every class of at least ``smallest_class`` training rows to the size of the largest.
 
     New rows lie between a member and one of its ``neighbours`` nearest others; with 0 they are plain copies.
+    ``sparse`` is for wide vectors without negative entries, such as TF-IDF weights, and never makes them dense.
     """
 
     neighbours: int = 5
     smallest_class: int = 2
+    sparse: bool = False
 
 
 @dataclass(frozen=True)

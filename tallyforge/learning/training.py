@@ -16,12 +16,13 @@ from tallyforge.functions.hashing import DEFAULT_SEED, draw
 from tallyforge.learning.balancing import classification_set, grown_sizes, regression_set
 from tallyforge.learning.learners import TrainingSet
 from tallyforge.learning.predictors import Predictor
-from tallyforge.learning.preparation import Preparation
+from tallyforge.learning.preparation import FOLD, Preparation
 from tallyforge.learning.recipe import Model, Recipe, flat_columns
 from tallyforge.learning.tasks import Classes, Classification, Grading
 from tallyforge.learning.vectors import FEATURES
 from tallyforge.operators.sampling import split, split_by_time
 from tallyforge.operators.schema import conform
+from tallyforge.operators.target_encoding import FOLDS
 from tallyforge.parallel import run_together
 from tallyforge.sources.csv_files import CsvLayout, read_csv_text, write_csv
 from tallyforge.sources.store import Versions, write_tables
@@ -81,12 +82,17 @@ def hold_out(recipe: Recipe, rows: DataFrame) -> DataFrame:
 def compete(recipe: Recipe, examples: DataFrame) -> Contest:
     """Fit every candidate on the examples that are not ``is_test``, and judge it on those that are."""
     spark = examples.sparkSession
-    training_rows = examples.where(~F.col("is_test"))
+    fold = F.pmod(draw("fold", DEFAULT_SEED, *recipe.example_key), FOLDS)
+    training_rows = examples.where(~F.col("is_test")).withColumn(FOLD, fold)
     if training_rows.isEmpty():
         raise ValueError(f"There are no labelled rows to train the {recipe.name} model on")
     preparation = Preparation.fit(recipe.steps, training_rows)
     prepared = materialize(recipe.prepare(spread(examples), preparation))
-    training, classes, tables = _training_set(recipe, prepared.where(~F.col("is_test")), preparation)
+    if any(step.reads_folds for step in recipe.steps):
+        learned_from = materialize(recipe.prepare(training_rows, preparation))
+    else:
+        learned_from = prepared.where(~F.col("is_test"))
+    training, classes, tables = _training_set(recipe, learned_from, preparation)
     if isinstance(recipe.task, Grading):
         prepared = prepared.withColumn("actual", classes.place_of("actual"))
 

@@ -1,22 +1,27 @@
 """The last step of a preparation, which packs columns or text into the ``features`` vector of a learner.
 
-Each of these steps records the ``names`` of the vector's entries in its state.
+Each of these steps records the ``names`` of the vector's entries in its state. The indicators of a large category come
+last in the vector, and their names stay in the table of its levels.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, OneHotEncoder, VectorAssembler
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.columns import recode
 from tallyforge.learning.levels import Levels
 from tallyforge.learning.preparation import State, Step
 from tallyforge.operators.dictionary import unseen_code
 from tallyforge.operators.terms import fit_vocabulary, with_terms
-from tallyforge.sources.tables import spread
+from tallyforge.sources.tables import small_table, spread
 from tallyforge.workspace import materialize
 
 FEATURES = "features"
@@ -59,13 +64,17 @@ class Assemble(Step):
 
     def fit(self, rows: DataFrame) -> State:
         levels = Levels.fit(rows, self.one_hot + self.unordered, self.shared_levels)
-        indicators = [f"{name}_{value}" for name in self.one_hot for value in levels.values(name)]
+        indicators = [f"{name}_{value}" for name in self.one_hot for value in levels.inline.get(name, ())]
+        names = [*self.numbers, *self.unordered, *indicators]
+        large = [name for name in self.one_hot if name not in levels.inline]
+        first_entries = dict(zip(large, accumulate(map(levels.sizes.get, large), initial=len(names))))
         codes = [(entry, levels.sizes[name] + 1) for entry, name in enumerate(self.unordered, len(self.numbers))]
-        return {**levels.as_state(), "names": [*self.numbers, *self.unordered, *indicators], "unordered": codes}
+        return {**levels.as_state(), "names": names, "first_entries": first_entries, "unordered": codes}
 
     def apply(self, rows: DataFrame, state: State) -> DataFrame:
         levels = Levels.of(state)
-        spread_out = [name for name in self.one_hot if levels.sizes[name]]
+        large_last = sorted(self.one_hot, key=lambda name: name not in levels.inline)
+        spread_out = [name for name in large_last if levels.sizes[name]]
         subsets = {f"_subset_{name}": (name, -1) for name in self.unordered}
         places = {f"_place_{name}": (name, levels.sizes[name]) for name in spread_out}
         indicators = [f"_indicators_{name}" for name in spread_out]
@@ -127,3 +136,37 @@ class TfIdf(Step):
 
     def _with_terms(self, rows: DataFrame) -> DataFrame:
         return with_terms(rows, self.column, self.stop_words, self.pairs)
+
+
+def named_importances(spark: SparkSession, state: State, importances: np.ndarray | None) -> DataFrame:
+    """A row for each ``entry`` of a step's vector, with its ``feature`` name and a model's ``importance`` for it."""
+    schema = "entry long, feature string, importance double"
+    if importances is None:
+        return small_table(spark, [], schema)
+    listed = small_table(spark, zip(range(len(importances)), state["names"], map(float, importances)), schema)
+    if not state.get("first_entries"):
+        return listed
+    entry = recode("column_name", state["first_entries"]) + F.col("code")
+    names = state["table"].select(entry.alias("entry"), F.concat_ws("_", "column_name", "value").alias("feature"))
+    used = np.flatnonzero(importances)
+    weights = spark.createDataFrame(pa.table({"entry": used, "importance": importances[used]}))
+    return listed.unionByName(names.dropna().join(weights, "entry", "left").fillna(0.0, "importance"))
+
+
+def sparse_entries(features: str) -> Column:
+    """An MLlib vector as an array of the ``term`` number and the ``weight`` of each entry that is not zero."""
+    vector = F.unwrap_udt(features)
+
+    def entry(value: Column, place: Column) -> Column:
+        return F.struct(F.coalesce(F.get(vector["indices"], place), place).alias("term"), value.alias("weight"))
+
+    return F.filter(F.transform(vector["values"], entry), lambda stored: stored["weight"] != 0)
+
+
+def with_sparse_features(rows: DataFrame, entries: str, width: int) -> DataFrame:
+    """Replace a column of ``sparse_entries`` by sparse MLlib vectors, as ``features``."""
+    parts = (F.lit(0).cast("byte"), F.lit(width), F.col(entries)["term"], F.col(entries)["weight"])
+    fields = (part.alias(name) for part, name in zip(parts, VectorUDT.sqlType().names))
+    laid_out = rows.withColumn(FEATURES, F.struct(*fields)).drop(entries)
+    # Spark cannot cast a struct to a vector, but it reads Arrow batches of that layout as vectors.
+    return laid_out.mapInArrow(lambda batches: batches, laid_out.drop(FEATURES).schema.add(FEATURES, VectorUDT()))

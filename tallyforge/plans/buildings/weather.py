@@ -19,13 +19,13 @@ from tallyforge.learning.learners import Forest
 from tallyforge.learning.predictors import Groves, load_predictor
 from tallyforge.learning.preparation import Derive, Impute, ImputeText, Preparation, Scale
 from tallyforge.learning.tasks import Oversampling
-from tallyforge.learning.vectors import FEATURES, Assemble
+from tallyforge.learning.vectors import FEATURES, Assemble, named_importances
 from tallyforge.operators.sampling import split
 from tallyforge.operators.schema import conform, declare
 from tallyforge.parallel import run_together
 from tallyforge.sources.csv_files import CsvLayout, read_csv
 from tallyforge.sources.store import Versions, publish_tables, write_tables
-from tallyforge.sources.tables import read_once, small_table, spread, union_all
+from tallyforge.sources.tables import read_once, spread, union_all
 from tallyforge.workspace import materialize, output_folder
 
 NUMBERS = ("temperature", "humidity", "wind_speed", "pressure", "rainfall")
@@ -153,15 +153,13 @@ def _reports(scored: DataFrame, model: WeatherModel, targets: Sequence[Target])
         )
         for target in targets
     )
-    importances = [
-        (estimate, name, importance)
-        for estimate, (own, forest) in model.forests.items()
-        for name, importance in zip(own.states[-1]["names"], forest.importances().tolist())
-    ]
-    schema = "target string, feature string, importance double"
+    importances = union_all(
+        named_importances(scored.sparkSession, own.states[-1], forest.importances()).withColumn("target", F.lit(name))
+        for name, (own, forest) in model.forests.items()
+    )
     return {
         "errors": metrics.regression_metrics(predictions, ["target"]),
-        "feature_importances": small_table(scored.sparkSession, importances, schema),
+        "feature_importances": importances.select("target", "feature", "importance"),
     }
 
 

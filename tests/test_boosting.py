@@ -1,80 +1,52 @@
-"""Gradient boosting: its arithmetic on a known case, what it can learn, and how it spreads its work."""
+"""Gradient boosting: the settings that reach MLlib, and an ensemble for each of several classes."""
 
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
-from tallyforge.learning import boosting
 from tallyforge.learning.learners import Boosted, TrainingSet
 from tallyforge.learning.predictors import load_predictor
 
 
-def training_set(spark, vectors, labels, classes=0, unordered=None):
+def training_set(spark, vectors, labels, classes=0):
     rows = [(number, float(label), 1.0, vector) for number, (label, vector) in enumerate(zip(labels, vectors))]
-    table = spark.createDataFrame(rows, ["id", "label", "weight", "features"])
-    return TrainingSet(table, len(rows), classes, unordered or {})
+    table = spark.createDataFrame(rows, ["id", "label", "weight", "features"]).coalesce(2).cache()
+    return TrainingSet(table, len(rows), classes, {})
 
 
 def outputs(predictor, training):
     return np.array([row.output for row in predictor.predict(training.rows, "output").orderBy("id").collect()])
 
 
-def test_a_stump_takes_the_best_split_and_penalised_leaf_values(spark):
-    training = training_set(spark, [Vectors.dense(x) for x in (-1.0, 0.0, 2.0, 3.0)], [0, 0, 0, 8])
-    # The mean is 2. The residuals sum to -6 over three rows and to 6 over one, and each count is raised by 1.
-    assert outputs(Boosted(trees=1, depth=1, rate=1.0).fit(training), training).tolist() == [0.5, 0.5, 0.5, 5.0]
+def test_each_round_fits_what_the_last_one_left(spark):
+    corners = [Vectors.dense(x, y) for x in (0.0, 1.0) for y in (0.0, 1.0)]
+    training = training_set(spark, corners, [0, 2, 8, 10])
+    # The first stump leaves residuals of 1. Each further one takes the rate times the gradient, twice the residual.
+    left = 0.8**2
+    found = outputs(Boosted(trees=3, depth=1, rate=0.1).fit(training), training)
+    assert found.tolist() == pytest.approx([left, 2 - left, 8 + left, 10 - left])
 
 
-def test_rounds_on_all_rows_each_fit_what_the_last_one_left(spark):
-    training = training_set(spark, [Vectors.dense(x) for x in (1.0, 2.0)], [0, 8])
-    # Each round takes an eighth, the rate over the penalised count, of residuals that start at 4.
-    left = 4 * 0.875**3
-    assert outputs(Boosted(trees=3, depth=1, rate=0.25).fit(training), training).tolist() == [left, 8 - left]
+def test_all_rounds_are_fitted_on_drawn_rows_and_features(spark):
+    points = np.random.default_rng(1).normal(size=(200, 4))
+    training = training_set(spark, map(Vectors.dense, points), points[:, 0] > 0, classes=2)
+    (drawing,) = Boosted(trees=12, depth=1, row_share=0.8, feature_share=0.25).fit(training).models
+    (greedy,) = Boosted(trees=12, depth=1).fit(training).models
+    assert len(drawing.treeWeights) == len(greedy.treeWeights) == 12 and drawing.getSubsamplingRate() == 0.8
+    assert greedy.featureImportances.numNonzeros() == 1 < drawing.featureImportances.numNonzeros()
 
 
-def test_trees_that_draw_features_each_fit_what_the_last_one_left(spark):
-    # Both features are the same, so the draw changes no split.
-    training = training_set(spark, [Vectors.dense(x, x) for x in (1.0, 2.0)], [0, 8])
-    predictor = Boosted(trees=3, depth=1, rate=0.25, feature_share=0.5).fit(training)
-    left = 4 * 0.875**3
-    assert outputs(predictor, training).tolist() == [left, 8 - left]
-
-
-def test_sparse_rows_and_unordered_codes_are_learned_for_several_classes(spark, folder):
+def test_sparse_rows_are_learned_for_several_classes(spark, folder):
     random = np.random.default_rng(0)
-    codes, words = random.integers(0, 100, 1_500), random.integers(1, 3_000, 1_500)
+    codes, words = random.integers(0, 10, 600), random.integers(1, 300, 600)
     words[::3] = 7
-    labels = np.where(words == 7, 2, np.isin(codes, [0, 41, 99]))
-    vectors = [Vectors.sparse(3_000, {0: float(code), int(word): 0.5}) for code, word in zip(codes, words)]
-    training = training_set(spark, vectors, labels, classes=3, unordered={0: 100})
-    predictor = Boosted(trees=42, depth=4, row_share=0.8, feature_share=0.8).fit(training)
+    labels = np.where(words == 7, 2, np.isin(codes, [0, 9]))
+    vectors = [Vectors.sparse(300, {0: float(code), int(word): 0.5}) for code, word in zip(codes, words)]
+    training = training_set(spark, vectors, labels, classes=3)
+    predictor = Boosted(trees=8, depth=4, row_share=0.8).fit(training)
     probabilities = outputs(predictor, training)
-    assert len(predictor.trees) == 3 * 42 and (probabilities.argmax(axis=1) == labels).all()
-    assert predictor.importances()[[0, 7]].sum() > 0.99
+    assert [len(model.treeWeights) for model in predictor.models] == [8] * 3
+    assert (probabilities.argmax(axis=1) == labels).all() and predictor.importances()[[0, 7]].sum() > 0.99
+    np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     predictor.save(spark, f"{folder}/model")
     np.testing.assert_array_equal(outputs(load_predictor(spark, f"{folder}/model"), training), probabilities)
-
-
-def test_summing_histograms_over_many_blocks_gives_the_same_trees(spark, monkeypatch):
-    points = np.random.default_rng(1).integers(-9, 10, (600, 3)).astype(float)
-    training = training_set(spark, map(Vectors.dense, points), points[:, 0] * points[:, 1] > 0, classes=2)
-    learner = Boosted(trees=7, depth=3, row_share=0.8, feature_share=0.7)
-    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 1)
-    in_one_block = learner.fit(TrainingSet(training.rows.coalesce(1), training.size, 2, {}))
-    monkeypatch.setattr(boosting, "BLOCK_CELLS", 100)
-    in_many = learner.fit(TrainingSet(training.rows.repartition(3, F.col("id")), training.size, 2, {}))
-    np.testing.assert_array_equal(np.concatenate(in_many.trees), np.concatenate(in_one_block.trees))
-
-
-def test_a_small_training_set_keeps_its_partitions(spark, monkeypatch):
-    training = training_set(spark, [Vectors.dense(x) for x in range(60)], [x > 30 for x in range(60)], classes=2)
-    stored, materialize = [], boosting.materialize
-
-    def recording(blocks):
-        stored.append(materialize(blocks))
-        return stored[-1]
-
-    monkeypatch.setattr(boosting, "materialize", recording)
-    Boosted(trees=1, depth=1).fit(TrainingSet(training.rows.repartition(3, F.col("id")), training.size, 2, {}))
-    ids = [np.frombuffer(block.ids, np.int64) for block in stored[0].collect()]
-    assert len(ids) == 3 and sorted(np.concatenate(ids)) == list(range(60))

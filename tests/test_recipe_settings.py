@@ -70,7 +70,7 @@ SETTINGS = {
         None,
         "doc_id actual is_test probability_true prediction suspicious_words trustworthy_words",
     ),
-    "fake_news_boosted": ([Boosted(300, 5, 0.1, 0.8, 0.7)], None, "doc_id actual is_test probability predicted"),
+    "fake_news_boosted": ([Boosted(300, 5, 0.1, 0.8, 0.7)], 5, "doc_id actual is_test probability predicted"),
     "feedback_grades": ([Boosted(300, 5, 0.1, 0.8, 0.7)], None, "file_path line_no actual is_test score predicted"),
     "feedback_sentiment": (
         [Logistic(), Tree(12), Forest(180, 14)],
@@ -137,7 +137,7 @@ SETTINGS = {
     ),
     "salary": ([Forest(120, 12)], None, "emp_no actual is_test predicted"),
     "spam": ([Logistic()], None, "message_id actual is_test probability predicted confidence indicators"),
-    "spam_boosted": ([Boosted(300, 5, 0.1, 0.8, 0.7)], None, "message_id actual is_test probability predicted"),
+    "spam_boosted": ([Boosted(300, 5, 0.1, 0.8, 0.7)], 5, "message_id actual is_test probability predicted"),
     "stock_price": (
         [Linear(), Tree(8), Forest(220, 10, 2)],
         None,

@@ -15,7 +15,7 @@ from tallyforge.learning.preparation import Impute, Preparation, RepairOutliers,
 from tallyforge.learning.recipe import Model
 from tallyforge.learning.runs import RunLog
 from tallyforge.learning.training import compete, hold_out, train
-from tallyforge.learning.vectors import Assemble, Codes, TfIdf
+from tallyforge.learning.vectors import Assemble, Codes, TfIdf, named_importances
 from tallyforge.plans.banking.lending import LOAN_DEFAULT
 from tallyforge.plans.banking.scaling_experiment import compare_scalings
 from tallyforge.plans.boosted_variants import boosted_variants
@@ -74,6 +74,16 @@ def test_every_value_of_a_large_category_is_encoded_also_after_a_reload_and_on_a
         np.testing.assert_array_equal([row.features.toArray() for row in rows.orderBy("id").collect()], expected)
 
 
+def test_the_indicator_names_of_a_large_category_stay_a_table(spark):
+    rows = spark.range(600).selectExpr("id AS x", "format_string('%03d', id) AS flight", "string(id % 2) AS cabin")
+    preparation = Preparation.fit([Assemble(("x",), one_hot=("flight", "cabin"))], rows)
+    assert preparation.states[0]["names"] == ["x", "cabin_0", "cabin_1"]
+    vector = preparation.apply(rows.where("x = 77")).first().features.toArray()
+    named = named_importances(spark, preparation.states[0], vector).collect()
+    assert sorted(row.entry for row in named) == list(range(603))
+    assert {row.feature: row.importance for row in named if row.importance} == {"x": 77, "cabin_1": 1, "flight_077": 1}
+
+
 def test_tfidf_vectors_have_smoothed_weights_and_unit_length(table):
     rows = table("text string", [("Red red, the fox",), ("the fox",), (None,)])
     preparation = Preparation.fit([TfIdf("text", size=3, stop_words=frozenset({"the"}))], rows)

@@ -8,19 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.learning.recipe import Model, Recipe
+from tallyforge.learning.tasks import Regression
 from tallyforge.learning.training import ensure_trained
 from tallyforge.operators.cleaning import validate
+from tallyforge.operators.schema import declare
 from tallyforge.sources.store import publish_tables
 from tallyforge.sources.tables import small_table
 
 
 def saved_model(recipe: Recipe, spark: SparkSession, data_dir: str, root: str, model_dir: str | None) -> Model:
-    """Load the model in ``model_dir``, and publish its name and test accuracy under ``<root>/reports`` as ``model``.
+    """Load the model in ``model_dir``, and publish its name and test measures under ``<root>/reports`` as ``model``.
 
     It is an error if that folder holds no model. Without a ``model_dir``, one is trained under ``root`` on first use.
     """
     model = Model.load(spark, recipe, model_dir or ensure_trained(recipe, spark, data_dir, f"{root}/model"))
-    about = small_table(spark, [(model.candidate, model.measures.get("accuracy"))], "model string, accuracy double")
+    measures = ["rmse", "r2"] if isinstance(recipe.task, Regression) else ["accuracy"]
+    line = (model.candidate, *map(model.measures.get, measures))
+    about = small_table(spark, [line], declare(string=["model"], double=measures))
     publish_tables(spark, f"{root}/reports", {"model": about})
     return model
 

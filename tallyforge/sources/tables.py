@@ -21,6 +21,7 @@ DELIVERY_KEYS = {
     "patients": "patient_id",
     "site_readings": "reading_id",
     "store_weeks": "record_id",
+    "student_forms": "form_id",
     "subscribers": "customer_id",
 }
 

@@ -10,7 +10,7 @@ import pytest
 from tallyforge.learning.recipe import Model
 from tallyforge.learning.runs import RunLog
 from tallyforge.learning.training import ensure_trained, train_from_csv
-from tallyforge.operators.schema import MissingColumnsError
+from tallyforge.operators.schema import MissingColumnsError, declare
 from tallyforge.plans.banking import lending, loan_forms, segments
 from tallyforge.plans.buildings import weather
 from tallyforge.plans.content import classifiers
@@ -18,7 +18,7 @@ from tallyforge.plans.content.messages import latin1_csv_round_trip
 from tallyforge.plans.health import symptoms
 from tallyforge.plans.retail import ratings
 from tallyforge.plans.telecom import churn, churn_scoring
-from tallyforge.plans.workforce import people_models, resume_forms
+from tallyforge.plans.workforce import people_models, resume_forms, student_forms
 from tallyforge.sources.csv_files import write_csv
 from tallyforge.sources.store import Versions, read_published
 from tallyforge.sources.tables import read_table
@@ -38,6 +38,20 @@ VALID_LOAN_FORMS = """
         if(is_valid, loan_amount, NULL) * if(missed_payments >= 3, 1.2, if(missed_payments >= 1, 1, 0.8))
             * least(greatest(credit.debtinc / 10 + application.loan_term / 24, 0.6), 1.6) AS adjusted_balance
     FROM bank_customers WHERE application IS NOT NULL"""
+VALID_STUDENT_FORMS = """
+    SELECT DISTINCT form_id,
+        coalesce(
+            student_age BETWEEN 14 AND 30 AND study_hours BETWEEN 0 AND 60 AND sleep_hours BETWEEN 0 AND 16
+            AND attendance_percentage BETWEEN 0 AND 100 AND previous_exam_scores BETWEEN 0 AND 100
+            AND assignment_completion_rate BETWEEN 0 AND 100
+            AND length(gender) >= 1 AND length(participation_level) >= 2 AND length(subject) >= 2, false
+        ) AS is_valid,
+        if(is_valid, 0.7 * previous_exam_scores + 0.3 * assignment_completion_rate, NULL) AS past_score,
+        CASE WHEN NOT is_valid THEN NULL
+            WHEN regexp_full_match(lower(participation_level), '[\\s\\pZ]*(low|inactive|no)[\\s\\pZ]*') THEN 'No'
+            ELSE 'Yes' END AS extracurricular
+    FROM student_forms"""
+STUDENT_FORM = declare(long=["form_id"], double=student_forms.RANGES, string=student_forms.LEAST_LENGTHS)
 
 
 def read_written_csv(folder):
@@ -162,8 +176,8 @@ def test_missing_inputs_are_estimated_from_short_forms(table):
     filled = [row[:5] for row in resume_forms.with_estimated_resume_figures(resumes).collect()]
     assert filled == [(120, 9, 100, 70, "Bachelors"), (200, 9, 100, 70, "Bachelors")]
 
-    student = table("last_exam double, assignment_completion double", [(80.0, 50.0)])
-    assert people_models.with_estimated_past_score(student).first().past_exam_scores == pytest.approx(71)
+    student = table(STUDENT_FORM, [(1, 20, 10.0, 8.0, 90.0, 80.0, 50.0, "F", "High", "PhD")])
+    assert student_forms.as_exam_records(student).first().past_exam_scores == pytest.approx(71)
 
 
 def test_loan_forms_are_validated_and_scored_by_the_saved_model(spark, folder):
@@ -204,6 +218,32 @@ def test_resume_forms_are_completed_and_scored_by_the_saved_model(spark, table,
     assert [(row.result, row.errors) for row in invalid] == [(None, "years_experience"), (None, "resume_length")]
 
 
+def test_student_forms_are_validated_and_scored_by_the_saved_model(spark, table, folder):
+    data_dir = tables_at("sf0.01")
+    with pytest.raises(FileNotFoundError, match="No student_score model"):
+        student_forms.student_form_scoring(spark, data_dir, folder, f"{folder}/model")
+    linear = replace(people_models.STUDENT_SCORE, candidates=people_models.STUDENT_SCORE.candidates[:1])
+    model_dir = ensure_trained(linear, spark, data_dir, f"{folder}/model")
+    scored = student_forms.student_form_scoring(spark, data_dir, folder, model_dir)
+    assert_matches_sql(scored.select(scored.columns[:4]), VALID_STUDENT_FORMS, data_dir)
+    rows, about = scored.toPandas(), read_published(spark, f"{folder}/reports", "model").first()
+    valid, margin = rows[rows.is_valid], max(3, 0.75 * about.rmse)
+    assert list(rows)[4:] == ["predicted", "low", "high", "grade"] and about.model == "linear" and about.r2 > 0.7
+    assert rows[~rows.is_valid].iloc[:, 2:].isna().all(axis=None) and valid.predicted.corr(valid.past_score) > 0.4
+    np.testing.assert_allclose(valid.high, (valid.predicted + margin).clip(0, 100).round(2))
+    grades = pd.cut(valid.predicted, [0, 50, 65, 75, 85, 101], right=False, labels=list("FDCBA"))
+    assert valid.grade.tolist() == grades.tolist()
+
+    model = Model.load(spark, linear, model_dir)
+    levels = people_models.exam_records(spark, data_dir).toPandas().parental_education_level
+    first, *_, last = sorted(set(levels.dropna().str.strip()))
+    subjects = [first, "Unheard of", last, f"\xa0{last.swapcase()}\t"]
+    given = [(number, 14, 10.0, 8.0, 90.0, 80.0, 50.0, "f", "No", subject) for number, subject in enumerate(subjects)]
+    scores = student_forms.score_student_forms(table(STUDENT_FORM, given), model).select("form_id", "predicted")
+    known, unseen, other, respelt = (row.predicted for row in sorted(scores.collect()))
+    assert known == unseen != other == respelt
+
+
 def test_weather_and_segments_are_learned_from_csv(spark, folder):
     data_dir = tables_at("sf0.001")
     write_csv(weather.weather_observations(spark, data_dir), f"{folder}/weather")

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyforge.functions.text import WHITE_SPACE
-from tallyforge.llm.pretokens import WORD_MARK
+from tallyforge.llm.pretokens import BYTE_LEVEL_PATTERN, UNSETTLED_CHARACTER, WORD_MARK
 from tallyforge.llm.scanning import decoded, offsets_of, runs_within
 
 MOST_REMEMBERED_WORDS = 500_000
 MOST_REMEMBERED_BYTES = 32 << 20
 BYTES_PER_CALL = 1 << 16
+WORDS_PER_PHRASE = 64
 
 # Byte-level vocabularies spell these bytes as the character of the same number, and the others, in order, from U+0100.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -52,6 +56,10 @@ class Vocabulary:
         """The number of bytes of each id."""
         return pc.binary_length(self.tokens).to_numpy()
 
+    def spell(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), b"")
+
 
 def id_type(ids: int) -> np.dtype:
     """The narrowest type for the ids of a vocabulary of this size."""
@@ -64,13 +72,32 @@ def _byte_level_vocabulary(content: bytes) -> Vocabulary:
     to_latin_1 = {0x100 + place: byte for place, byte in enumerate(unprintable)}
     entries = {number: entry for entry, number in tokenizer.get_vocab().items()}
     spelled = (entries.get(number, "").translate(to_latin_1) for number in range(max(entries) + 1))
+    tokens = pa.array([entry.encode("latin-1", "replace") for entry in spelled], pa.binary())
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    return Vocabulary(
-        pa.array([entry.encode("latin-1", "replace") for entry in spelled], pa.binary()),
-        partial(_start_byte_level, content),
-        splits_words and tokenizer.normalizer is None and all(token.special for token in added),
-    )
+    is_plain = splits_words and tokenizer.normalizer is None and all(token.special for token in added)
+    merged = _merged_entries(tokenizer, json.loads(content)["model"].get("merges", ())) if is_plain else 0
+    start = partial(_start_by_ranks, content, tokens[:merged]) if merged else partial(_start_byte_level, content)
+    return Vocabulary(tokens, start, is_plain)
+
+
+def _merged_entries(tokenizer: Tokenizer, merges: Sequence[str | list[str]]) -> int:
+    """The number of bytes and merged entries if merging by id gives the same as by the list of merges, else 0.
+
+    It does if the ids follow the order of the merges and every entry is encoded as itself.
+    """
+    for number, merge in enumerate(merges, 256):
+        if [token.id for token in tokenizer.model.tokenize("".join(merge).replace(" ", ""))] != [number]:
+            return 0
+    return 256 + len(merges) if merges else 0
+
+
+def _start_by_ranks(content: bytes, tokens: pa.BinaryArray) -> Encode:
+    """Several times faster. Texts whose characters the two libraries might class differently go to the file's own."""
+    ranks = dict(zip(tokens.to_numpy(zero_copy_only=False), range(len(tokens))))
+    fast = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    own, unsettled = cache(partial(_start_byte_level, content)), re.compile(UNSETTLED_CHARACTER)
+    return lambda texts: [own()([text])[0] if unsettled.search(text) else fast.encode_ordinary(text) for text in texts]
 
 
 def _start_byte_level(content: bytes) -> Encode:
@@ -152,15 +179,25 @@ class JointEncoder:
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.RecordBatch:
         """Each ``word``, whether it ``is_spelled`` exactly by all vocabularies, and its packed ids in each."""
-        texts, is_spelled, packed = decoded(words), True, {}
+        is_spelled, packed = True, {}
         for vocabulary, encode in zip(self.vocabularies, self.encoders):
-            ids = pa.array(encode(texts), pa.list_(pa.int32()))
-            spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, vocabulary.tokens.take(ids.values)), b"")
-            is_spelled = pc.and_(is_spelled, pc.equal(spelled, words))
+            ids = self._ids_in_phrases(vocabulary, encode, words)
+            if vocabulary.spell(ids) != words:
+                ids = pa.array(encode(decoded(words)), pa.list_(pa.int32()))
+            is_spelled = pc.and_(is_spelled, pc.equal(vocabulary.spell(ids), words))
             narrow = ids.values.to_numpy().astype(id_type(len(vocabulary.tokens)))
             packed[f"ids_{len(packed)}"] = _binary_array(ids.offsets.to_numpy() * narrow.itemsize, pa.py_buffer(narrow))
         return pa.record_batch({"word": words, "is_spelled": is_spelled, **packed})
 
+    def _ids_in_phrases(self, vocabulary: Vocabulary, encode: Encode, words: pa.BinaryArray) -> pa.ListArray:
+        """Encode many words in one call, and part their ids by the bytes that they spell. One wrong byte spoils it."""
+        data, bounds = b"".join(words.to_numpy(zero_copy_only=False)), offsets_of(pc.binary_length(words).to_numpy())
+        is_cut = np.append(True, ~self.ends_word[np.frombuffer(data, np.uint8)[bounds[1:] - 1]])
+        is_cut[::WORDS_PER_PHRASE] = is_cut[-1] = True
+        phrases = decoded(_binary_array(bounds[is_cut], pa.py_buffer(data)))
+        ids = pa.array(encode(phrases), pa.list_(pa.int32())).values
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(vocabulary.lengths[ids])[:-1], bounds), ids)
+
 
 def _binary_array(offsets: np.ndarray, data: pa.Buffer) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), data])

@@ -18,7 +18,7 @@ from tallyforge.llm.quality import QualityModel, fit_quality_model
 from tallyforge.llm.quality_rules import clean_documents
 from tallyforge.llm.search import build_index
 from tallyforge.llm.simhash import simhash_groups
-from tallyforge.llm.token_alignment import align_tokens, group_notation
+from tallyforge.llm.token_alignment import align_tokens
 from tallyforge.llm.token_counts import count_tokens
 from tallyforge.llm.toxicity import fit_toxicity_model, flag_toxic, language_thresholds
 from tallyforge.llm.whitening import fit_whitening, identity_error, is_finite_vector
@@ -140,8 +140,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """How each document's tokens line up under two tokenizers, with a digest of its groups."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     files = (os.path.join(folder, name) for name in (TOKENIZER_FILE, SECOND_TOKENIZER_FILE))
-    aligned = align_tokens(read_table(spark, data_dir, "documents"), *files).documents()
-    digest = F.when(F.col("n_groups") > 0, F.sha2(group_notation("groups"), 256)).otherwise("")
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *files).documents(groups_as_text=True)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return aligned.withColumn("groups_sha256", digest).drop("groups")
 
 

@@ -18,11 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.functions.columns import ColumnLike
 from tallyforge.llm.byte_tokens import JointEncoder, Vocabulary, id_type
 from tallyforge.llm.scanning import offsets_of, runs_within
 from tallyforge.sources.tables import spread
@@ -34,6 +33,8 @@ LINKS_PER_TALLY = 1 << 21
 # An id pair is one number: the A id above these bits and the B id in them.
 B_BITS = 32
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
+# What follows an id in the text form: within a side, at the end of the A side, of a group, and of a document.
+ID_ENDINGS = (",", "|", ";", "")
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> Alignment:
@@ -79,12 +80,14 @@ class Alignment:
         a_id, b_id = F.shiftright("pair", B_BITS).cast("int"), F.col("b_id").cast("int")
         return self._counts.select(a_id.alias("a_id"), b_id, "count", "is_best")
 
-    def documents(self, common_limit: int = 2_000_000) -> DataFrame:
+    def documents(self, common_limit: int = 2_000_000, groups_as_text: bool = False) -> DataFrame:
         """For each input row its ``doc_id``, ``n_a`` and ``n_b`` tokens, ``n_groups``, ``n_links`` and these columns:
 
         * ``n_best``: the links whose id pair is best in ``pair_counts``.
         * ``count_sum``: the sum over its links of their pair's count.
         * ``groups``: in order, the ids ``a`` and ``b`` of each group and the byte offset in the text of its ``end``.
+          As text, which is far cheaper to pass on, they read ``1,2|7;3|8,9``: a semicolon between groups and a bar
+          between their A and B ids.
 
         The commonest pairs, at most ``common_limit`` and among them every hot one, are looked up inside the scan.
         The others are joined by a shuffle. The limit changes the plan only.
@@ -101,8 +104,9 @@ class Alignment:
         else:
             packed = packed.withColumns(dict.fromkeys(["rare_best", "rare_sum"], F.lit(0)))
         counts = ", ".join(f"{name} long" for name in (*SIZES, "n_best", "count_sum"))
-        schema = _keyed(packed, f"{counts}, groups array<struct<a: array<int>, b: array<int>, end: long>>")
-        return self._scan(packed, partial(_document_rows, common), schema)
+        groups = "string" if groups_as_text else "array<struct<a: array<int>, b: array<int>, end: long>>"
+        rows = partial(_document_rows, common, max(map(len, self.lengths.value)) if groups_as_text else 0)
+        return self._scan(packed, rows, _keyed(packed, f"{counts}, groups {groups}"))
 
     @cached_property
     def _counts(self) -> DataFrame:
@@ -131,15 +135,6 @@ class Alignment:
         return packed.mapInArrow(scan, schema)
 
 
-def group_notation(groups: ColumnLike) -> Column:
-    """Groups as text, such as ``1,2|7;3|8,9``: a semicolon between groups, and a bar between their A and B ids."""
-
-    def noted(group: Column) -> Column:
-        return F.concat_ws("|", *(F.concat_ws(",", group[side].cast("array<string>")) for side in "ab"))
-
-    return F.concat_ws(";", F.transform(groups, noted))
-
-
 def coalesce_intervals(a_bounds: np.ndarray, b_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first A and B token of each group, and the A and B token of each link, as two rows of token numbers each.
 
@@ -207,6 +202,17 @@ class _Block:
         groups = pa.StructArray.from_arrays(fields, ["a", "b", "end"])
         return pa.ListArray.from_arrays(self.offsets_among(self.groups), groups)
 
+    def group_texts(self, numerals: pa.StringArray) -> pa.StringArray:
+        """Each document's groups as text. ``numerals`` has every id once with each of the ``ID_ENDINGS``."""
+        a_cuts, b_cuts = np.column_stack([self.groups, [len(self.a.ids), len(self.b.ids)]])
+        a_ends, b_ends, offsets = a_cuts[1:] + b_cuts[:-1], a_cuts[1:] + b_cuts[1:], self.a.offsets + self.b.offsets
+        ids, endings = np.empty(offsets[-1], np.int32), np.zeros(offsets[-1], np.int8)
+        ids[np.arange(a_cuts[-1]) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = self.a.ids
+        ids[np.arange(b_cuts[-1]) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = self.b.ids
+        for ending, places in enumerate([a_ends, b_ends, offsets[offsets > 0]], 1):
+            endings[places - 1] = ending
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, numerals.take(ids * len(ID_ENDINGS) + endings)), "")
+
 
 @dataclass(frozen=True)
 class _CommonPairs:
@@ -268,7 +274,10 @@ def _rare_links(common: Broadcast, blocks: Iterable[_Block]) -> Iterator[pa.Reco
         yield pa.record_batch({"row": rows, "pair": pairs[is_rare]})
 
 
-def _document_rows(common: Broadcast, blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
+def _document_rows(common: Broadcast, ids_as_text: int, blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
+    """The groups are written as text if the number of ids for that is given."""
+    ids, endings = np.divmod(np.arange(ids_as_text * len(ID_ENDINGS)), len(ID_ENDINGS))
+    numerals = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(ID_ENDINGS).take(endings), "")
     for block in blocks:
         places, first_links = common.value.places_of(block.pairs()), block.offsets_among(block.links)
         offsets = (block.a.offsets, block.b.offsets, block.offsets_among(block.groups), first_links)
@@ -276,4 +285,4 @@ def _document_rows(common: Broadcast, blocks: Iterable[_Block]) -> Iterator[pa.R
         amounts = {"n_best": (common.value.is_best, "rare_best"), "count_sum": (common.value.counts, "rare_sum")}
         for name, (by_pair, rare) in amounts.items():
             columns[name] = np.diff(offsets_of(by_pair[places])[first_links]) + block.rows[rare].fill_null(0).to_numpy()
-        yield pa.record_batch(columns | {"groups": block.group_lists()})
+        yield pa.record_batch(columns | {"groups": block.group_texts(numerals) if ids_as_text else block.group_lists()})

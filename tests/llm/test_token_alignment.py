@@ -7,13 +7,16 @@ from collections import Counter
 from functools import cache
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyforge.llm import jobs
+from tallyforge.llm.byte_tokens import JointEncoder, Vocabulary
 from tallyforge.llm.token_alignment import align_tokens
 from tests.llm.corpora import TEXTS, prose, vocabulary, with_clashing_columns
 from tests.support import assert_same_rows, tables_at
@@ -86,6 +89,18 @@ def odd_rows():
     return [*enumerate(texts), (None, "no id"), (5, "twice"), (5, "twice")]
 
 
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts():
+    draw, encoder = random.Random(5), JointEncoder([Vocabulary.load(path) for path in tokenizer_files()])
+    entries = [libraries()[0].decode([number]) for number in range(0, 50_256, 7)]
+    signs = [chr(code) for code in (*range(0x250), *range(0x2000, 0x2070), 0x3000, 0x1C89, 0x1F600, 0x31350)]
+    texts = ["".join(map(draw.choice, draw.choices([entries, entries, signs, " \n"], k=12))) for _ in range(3_000)]
+    for block in (texts[:1_500], [*texts[1_000:], *(text for _, text in odd_rows())]):
+        for text, *sides in zip(block, *encoder.encode(pa.array(block))):
+            groups = plain_alignment(text)[0]
+            expected = [[number for group in groups for number in group[side]] for side in (0, 1)]
+            assert [np.frombuffer(packed.as_py(), "<u2").tolist() for packed in sides] == expected
+
+
 def test_groups_links_and_counts_equal_the_plain_version_under_both_plans(table):
     rows = odd_rows()
     documents, links, pairs = plain_results(rows)

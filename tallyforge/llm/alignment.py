@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -25,13 +25,14 @@ def smith_waterman(items: Sequence[np.ndarray], passages: Sequence[np.ndarray])
     return found
 
 
-def share_a_run(item: np.ndarray, passage: np.ndarray, length: int) -> bool:
-    """Whether ``length`` consecutive words of the item stand unchanged in the passage."""
+def share_a_run(item: np.ndarray, passage: np.ndarray, length: int, spans: Iterable[Sequence[int]]) -> bool:
+    """Whether ``length`` consecutive words of the item that cover one of these spans stand unchanged in the passage."""
 
-    def runs(words: np.ndarray) -> set[bytes]:
-        return {words[start : start + length].tobytes() for start in range(len(words) - length + 1)}
+    def runs(words: np.ndarray, starts: Iterable[int]) -> set[bytes]:
+        return {words[start : start + length].tobytes() for start in starts if 0 <= start <= len(words) - length}
 
-    return not runs(item).isdisjoint(runs(passage))
+    covering = {start for first, end in spans for start in range(end - length, first + 1)}
+    return not runs(item, covering).isdisjoint(runs(passage, range(len(passage))))
 
 
 def _padded(sequences: Sequence[np.ndarray], chosen: Sequence[int], filler: int) -> np.ndarray:

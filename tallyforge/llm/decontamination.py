@@ -1,21 +1,21 @@
 """Find verbatim, edited and paraphrased copies of benchmark items in a corpus, by seeds and local alignment.
 
-Every word n-gram of the benchmark is a seed, however many documents hold it: a count cannot tell a stock phrase
-from a copy that has spread. One scan cuts out the passages around seeds. Each distinct passage is joined to its
-items and scored once by Smith-Waterman alignment, and the copies are joined back to the passage's documents.
-The corpus itself is never shuffled, and all that is broadcast is a bit filter of fixed size.
+The seeds are the word n-grams that few items of the benchmark hold. That leaves out its stock phrases, whereas a
+count of documents would also leave out a copy that has spread. One scan cuts out the passages around seeds. Each
+distinct passage is joined to its items and scored once by Smith-Waterman alignment, and the copies are joined back
+to the passage's documents. The corpus itself is never shuffled, and all that is broadcast is a filter of fixed size.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,8 @@ from tallyforge.operators.matrices import scramble
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import as_written_table
 
-FILTER_BITS = 26
-# A passage reaches this many item lengths to either side of a seed, which leaves room for inserted words.
+FILTER_BITS = 24
+# A passage reaches at least this many item lengths to either side of a seed, which leaves room for inserted words.
 REACH = 2
 
 
@@ -35,13 +35,20 @@ REACH = 2
 class Matching:
     """How copies are found.
 
-    A seed is a run of ``seed_words`` words. A passage is aligned with every item that it shares a seed with.
+    A seed is a run of ``seed_words`` words, of one word fewer if those have ``seed_letters`` letters, or a whole item
+    that is shorter still. At most ``rare_items`` differently worded items may hold it; an item without such a run gets
+    its rarest ones. A passage is aligned with every item that it shares a seed with. Items of fewer than
+    ``least_item_words`` words are not looked for; raise that if a benchmark has items such as "Yes".
 
-    A copy must reach ``min_similarity`` of the item's best possible score. A score of ``enough_words`` matching
-    words suffices for an item of any length, and so does an unbroken verbatim run of ``sure_words`` words.
+    A copy must reach ``min_similarity`` of the item's best possible score, and the score of ``seed_words`` words if the
+    item has so many. A score of ``enough_words`` matching words suffices for an item of any length, and so does an
+    unbroken verbatim run of ``sure_words`` words that holds a seed.
     """
 
     seed_words: int = 4
+    seed_letters: int = 12
+    rare_items: int = 10
+    least_item_words: int = 1
     sure_words: int = 8
     min_similarity: float = 0.4
     enough_words: int = 25
@@ -58,20 +65,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     span from ``start_word`` up to ``end_word`` among the document's words. Words are runs of letters and digits,
     compared without case. Of equally good copies, the first is given.
 
-    Null and empty texts match nothing, nor do items with fewer words than a seed. Texts of any length are read
-    whole. Repeated rows count once, and rows without an id are left out. If either table is empty, so is the result.
+    Null and empty texts match nothing. Texts of any length are read whole. Repeated rows count once, and rows without
+    an id are left out. Further columns are ignored, whatever their names. If either table is empty, so is the result.
     """
     docs = spread(docs.select("doc_id", "text").dropna())
-    items = as_written_table(_items(benchmark.select("item_id", "text").dropna().distinct(), matching.seed_words))
-    seeds = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
-    longest = items.agg(F.max(F.size("item_words"))).first()[0] or 1
-    places = as_written_table(_passages(docs, _bit_filter(seeds), matching.seed_words, REACH * longest))
+    items = as_written_table(_items(benchmark.select("item_id", "text").dropna().distinct(), matching))
+    seeds = as_written_table(_rare_grams(items, matching))
+    places = as_written_table(_passages(docs, seeds, matching))
     passages = as_written_table(places.select("passage", "words", "grams").dropDuplicates(["passage"]))
 
     hits = passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram"))
     pairs = salted_join(hits, seeds, ["gram"], spread_by=["passage"], how="inner").select("passage", "item")
     pairs = as_written_table(pairs.distinct())
-    pairs = salted_join(pairs, items.drop("grams"), ["item"], spread_by=["passage"], how="inner")
+    spans = seeds.groupBy("item").agg(F.collect_list(F.array("start", "end")).alias("seed_spans"))
+    pairs = salted_join(pairs, items.drop("grams").join(spans, "item"), ["item"], spread_by=["passage"], how="inner")
     copies = as_written_table(_copies(pairs.join(passages.drop("grams"), "passage"), matching))
 
     places = places.select("passage", "doc_id", "first_word")
@@ -84,33 +91,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 @dataclass(frozen=True)
 class _Grams:
-    """The hashed words of a block of texts, and the hashed n-grams with the word at which each starts."""
+    """The hashed words of a block of texts, and the hashed n-grams by their first word, with their sizes."""
 
     words: Words
     word_hashes: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, alphabet: Alphabet, texts: list[str], size: int, bit_filter: np.ndarray | None = None) -> _Grams:
+    def of(
+        cls,
+        alphabet: Alphabet,
+        texts: list[str],
+        matching: Matching,
+        may_be_item: Callable[[Words, int], np.ndarray | bool],
+        passes: Callable[[np.ndarray], np.ndarray | slice] = lambda hashes: slice(None),
+    ) -> _Grams:
+        """The possible seeds that ``passes`` keeps, among them the shorter runs that ``may_be_item`` marks by start."""
         characters = alphabet.read(texts)
         words = characters.words()
+        rows, letters = words.rows, offsets_of(words.ends - words.starts)
         hashes = word_hashes = characters.hashes(words.starts, words.ends)
-        for later in range(1, size):
-            hashes = scramble(hashes[:-1]) + word_hashes[later:]
-        rows = words.rows
-        wanted = rows[: len(hashes)] == rows[size - 1 :]
-        if bit_filter is not None:
-            bits = top_bits(hashes, FILTER_BITS)
-            wanted &= (bit_filter[bits >> 6] >> (bits & 63)) & 1 == 1
-        return cls(words, word_hashes.view(np.int64), hashes[wanted].view(np.int64), np.flatnonzero(wanted))
-
-    @property
-    def rows(self) -> np.ndarray:
-        return np.searchsorted(self.words.offsets, self.starts, side="right") - 1
-
-
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        has_seed, found = np.zeros(len(rows), bool), []
+        for size in range(1, matching.seed_words + 1):
+            fits, is_seed = np.zeros_like(has_seed), np.full_like(has_seed, size == matching.seed_words)
+            fits[: len(hashes)] = rows[: len(hashes)] == rows[size - 1 :]
+            if size == matching.seed_words - 1:
+                is_seed[: len(hashes)] = letters[size:] - letters[: len(hashes)] >= matching.seed_letters
+            starts = np.flatnonzero(fits & (is_seed & ~has_seed | may_be_item(words, size)))
+            starts = starts[passes(hashes[starts])]
+            found.append([hashes[starts].view(np.int64), starts, np.full(len(starts), size)])
+            hashes, has_seed = scramble(hashes[:-1]) + word_hashes[size:], is_seed
+        grams = np.concatenate(found, axis=1)
+        return cls(words, word_hashes.view(np.int64), *grams[:, np.argsort(grams[1], kind="stable")])
+
+
+def _lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
@@ -118,48 +135,74 @@ def _after_id(rows: DataFrame, ids: list[str], columns: str) -> StructType:
     return StructType([*(rows.schema[name] for name in ids), *StructType.fromDDL(columns)])
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
         for block, texts in text_blocks(batches):
-            grams = _Grams.of(alphabet, texts, seed_words)
+            grams = _Grams.of(alphabet, texts, matching, lambda words, size: words.counts[words.rows] == size)
+            fields = [grams.hashes, grams.starts, grams.starts + grams.sizes]
+            spans = pa.StructArray.from_arrays(fields, ["gram", "start", "end"])
             words = _lists(grams.word_hashes, grams.words.offsets)
-            listed = _lists(grams.hashes, np.searchsorted(grams.starts, grams.words.offsets))
+            listed = _lists(spans, np.searchsorted(grams.starts, grams.words.offsets))
             yield pa.record_batch({"item_id": block["item_id"], "item_words": words, "grams": listed})
 
-    schema = _after_id(benchmark, ["item_id"], "item_words array<long>, grams array<long>")
-    return benchmark.mapInArrow(split, schema).withColumn("item", F.monotonically_increasing_id())
+    columns = "item_words array<long>, grams array<struct<gram: long, start: long, end: long>>"
+    items = benchmark.mapInArrow(split, _after_id(benchmark, ["item_id"], columns))
+    long_enough = items.where(F.size("item_words") >= matching.least_item_words)
+    return long_enough.withColumn("item", F.monotonically_increasing_id())
+
 
+def _rare_grams(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's seeds with their spans in it, and its ``length``."""
+    worded = items.withColumns({"wording": F.xxhash64("item_words"), "length": F.size("item_words")})
+    grams = worded.select("item", "wording", "length", F.inline("grams"))
+    holders = grams.groupBy("gram").agg(F.count_distinct("wording").alias("holders"))
+    counted = salted_join(grams, holders, ["gram"], spread_by=["item"], how="inner")
+    most = F.greatest(F.min("holders").over(Window.partitionBy("item")), F.lit(matching.rare_items))
+    return counted.withColumn("most", most).where("holders <= most").select("item", "length", "gram", "start", "end")
 
-def _bit_filter(grams: DataFrame) -> Broadcast:
-    """A filter of 8 MB that lets these n-grams pass, and a share of others that the joins then drop."""
-    bit = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    found = grams.groupBy(F.shiftright(bit, 6).alias("slot")).agg(F.bit_or(flag).alias("flags")).toArrow()
-    slots = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    slots[found["slot"].to_numpy()] = found["flags"].to_numpy()
-    return grams.sparkSession.sparkContext.broadcast(slots)
 
+def _length_filter(seeds: DataFrame) -> Broadcast:
+    """A Bloom filter of 16 MB whose slots hold the bits in the length of the longest item with a seed there.
+
+    It lets a share of other n-grams pass, which the joins then drop.
+    """
+    slots = F.array(F.shiftrightunsigned("gram", 64 - FILTER_BITS), F.pmod("gram", F.lit(1 << FILTER_BITS)))
+    placed = seeds.select(F.explode(slots).alias("slot"), F.length(F.bin(F.col("length") - 1)).alias("bits"))
+    found = placed.groupBy(F.col("slot").cast("int")).agg(F.max("bits").cast("byte")).toArrow()
+    lengths = np.zeros(1 << FILTER_BITS, np.int8)
+    lengths[found[0].to_numpy()] = found[1].to_numpy()
+    return seeds.sparkSession.sparkContext.broadcast(lengths)
 
-def _passages(docs: DataFrame, bit_filter: Broadcast, seed_words: int, reach: int) -> DataFrame:
-    """One passage for each stretch of ``reach`` words that has seeds, with ``reach`` words around those seeds.
+
+def _passages(docs: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
+    """The words within reach of the seeds in each text. Seeds of equal reach within one stretch of it share a passage.
 
     ``passage`` is a digest of its words and seeds, so equal passages share it wherever they stand.
     """
+    length_filter = _length_filter(seeds)
+    short = seeds.where(F.col("length") < matching.seed_words).agg(F.collect_set("length")).first()[0]
+
+    def length_bits(hashes: np.ndarray) -> np.ndarray:
+        slots = (top_bits(hashes, FILTER_BITS), hashes.view(np.int64) & (1 << FILTER_BITS) - 1)
+        return np.minimum(*map(length_filter.value.take, slots)).astype(np.int64)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
         for block, texts in text_blocks(batches):
-            grams = _Grams.of(alphabet, texts, seed_words, bit_filter.value)
-            rows, bounds = grams.rows, grams.words.offsets
-            _, firsts = np.unique(grams.starts - (grams.starts - bounds[rows]) % reach, return_index=True)
-            groups, rows = np.append(firsts, len(rows)), rows[firsts]
-            starts = np.maximum(bounds[rows], grams.starts[firsts] - reach)
-            sizes = np.minimum(bounds[rows + 1], grams.starts[groups[1:] - 1] + reach) - starts
+            grams = _Grams.of(alphabet, texts, matching, lambda _, size: size in short, lambda h: length_bits(h) > 0)
+            bounds, bits = grams.words.offsets, length_bits(grams.hashes.view(np.uint64))
+            order = np.argsort(bits, kind="stable")
+            bits, places = bits[order], grams.starts[order]
+            rows, reach = np.searchsorted(bounds, places, side="right") - 1, REACH << bits
+            _, firsts = np.unique(bits * bounds[-1] + places - (places - bounds[rows]) % reach, return_index=True)
+            groups, rows, reach = np.append(firsts, len(rows)), rows[firsts], reach[firsts]
+            starts = np.maximum(bounds[rows], places[firsts] - reach)
+            sizes = np.minimum(bounds[rows + 1], places[groups[1:] - 1] + reach) - starts
             words = _lists(grams.word_hashes[ranges(starts, sizes)], offsets_of(sizes))
-            seeds = _lists(grams.hashes, groups)
-            digests = pa.array(map(_digest, words, seeds), pa.binary())
-            columns = [block["doc_id"].take(rows), starts - bounds[rows], digests, words, seeds]
+            held = _lists(grams.hashes[order], groups)
+            digests = pa.array(map(_digest, words, held), pa.binary())
+            columns = [block["doc_id"].take(rows), starts - bounds[rows], digests, words, held]
             yield pa.record_batch(columns, schema.names)
 
     schema = _after_id(docs, ["doc_id"], "first_word long, passage binary, words array<long>, grams array<long>")
@@ -178,10 +221,13 @@ def _copies(pairs: DataFrame, matching: Matching) -> DataFrame:
         for batch in batches:
             items, passages = ([cell.values.to_numpy() for cell in batch[name]] for name in ("item_words", "words"))
             score, start, end = smith_waterman(items, passages).T
-            similarity = score / (MATCH * batch["item_words"].value_lengths().to_numpy())
-            is_copy = (similarity >= matching.min_similarity) | (score >= MATCH * matching.enough_words)
+            lengths = batch["item_words"].value_lengths().to_numpy()
+            similarity, least_score = score / (MATCH * lengths), MATCH * np.minimum(lengths, matching.seed_words)
+            is_similar = (similarity >= matching.min_similarity) & (score >= least_score)
+            is_copy = is_similar | (score >= MATCH * matching.enough_words)
             for pair in np.flatnonzero(~is_copy & (score >= MATCH * matching.sure_words)):
-                is_copy[pair] = share_a_run(items[pair], passages[pair], matching.sure_words)
+                seeds = batch["seed_spans"][pair].as_py()
+                is_copy[pair] = share_a_run(items[pair], passages[pair], matching.sure_words, seeds)
             columns = [batch["passage"], batch["item_id"], score, similarity, start, end]
             yield pa.record_batch(columns, schema.names).filter(is_copy)
 

@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from tallyforge.llm import decontamination
 from tallyforge.llm.alignment import smith_waterman
-from tallyforge.llm.decontamination import find_leaks
+from tallyforge.llm.decontamination import Matching, find_leaks
 from tests.llm.corpora import TEXTS, prose, vocabulary, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -79,6 +80,41 @@ def test_a_verbatim_run_of_eight_words_is_a_copy_of_a_long_item(table):
     )
 
 
+def test_copies_with_a_quarter_of_their_words_edited_are_found(table):
+    draw, words = random.Random(5), vocabulary(5)
+    items, copies = [draw.choices(words, k=length) for length in (12, 20, 40, 60) * 5], []
+    for number in range(200):
+        copy = list(items[number % len(items)])
+        every_fourth, anywhere = range(3, len(copy), 4), draw.sample(range(len(copy)), len(copy) // 4)
+        for at in sorted(every_fourth if number < len(items) else anywhere, reverse=True):
+            copy[at : at + 1] = ["substitute"] * (1 if number < len(items) else draw.choice([0, 1, 1, 2]))
+        copies.append([*draw.choices(words, k=draw.randrange(40)), *copy])
+    pairs = [(doc_id, doc_id % len(items)) for doc_id in range(len(copies))]
+    expected = {(d, i, score) for d, i in pairs if (score := plain_score(items[i], copies[d])) >= 0.8 * len(items[i])}
+    found = find_leaks(table(TEXTS, enumerate(map(" ".join, copies))), table(ITEMS, enumerate(map(" ".join, items))))
+    found = set(found.select("doc_id", "item_id", "score").collect())
+    assert len(expected) == 200 and found <= expected and len(found) >= 196
+
+
+def test_a_stock_phrase_is_no_seed_and_passages_fit_their_items(table, monkeypatch):
+    draw, words, phrase = random.Random(6), vocabulary(6), "which of the following is the best answer"
+    items = [f"{phrase} {prose(draw, words, 8)}" for _ in range(200)] + [prose(draw, words, 3_000)]
+    unrelated = [f"{prose(draw, vocabulary(7, 50), 100)} {phrase} anyway" for _ in range(1_000)]
+    aligned, copies = [], decontamination._copies
+    monkeypatch.setattr(decontamination, "_copies", lambda pairs, how: aligned.append(pairs) or copies(pairs, how))
+    docs = table(TEXTS, enumerate([f"{unrelated[0]} {items[7]} {unrelated[1]}", *unrelated]))
+    assert find_leaks(docs, table(ITEMS, enumerate(items))).select("doc_id", "item_id").collect() == [(0, 7)]
+    assert [len(pair.words) < 100 for pair in aligned[0].collect()] == [True]
+
+
+def test_items_without_a_rare_run_and_short_items_are_found(table):
+    shared = " ".join(vocabulary(8, 12))
+    items = [shared, *(f"{shared} variant{number}" for number in range(11)), "ab cd ef", "Paris"]
+    docs = table(TEXTS, enumerate([f"so {shared}", "then AB, cd ef.", "ab cd", "in Paris"]))
+    found = find_leaks(docs, table(ITEMS, enumerate(items)), Matching(least_item_words=2))
+    assert sorted(found.select("doc_id", "item_id").collect()) == [(0, 0), (1, 12)]
+
+
 def test_odd_rows_have_defined_results(table):
     draw, words = random.Random(2), vocabulary(2)
     question, essay = "Which river runs through the old town of Zürich, and where does it end?", prose(draw, words, 500)
@@ -97,7 +133,13 @@ def test_odd_rows_have_defined_results(table):
     ]
     assert_same_rows(
         find_leaks(with_clashing_columns(table(TEXTS, rows)), with_clashing_columns(table(ITEMS, items))).collect(),
-        [(1, 1, 28, 1.0, 100_000, 100_014), (2, 1, 28, 1.0, 0, 14), (6, 5, 60, 0.06, 0, 30), (7, 6, 20, 1.0, 2, 12)],
+        [
+            (1, 1, 28, 1.0, 100_000, 100_014),
+            (2, 1, 28, 1.0, 0, 14),
+            (5, 4, 4, 1.0, 0, 2),
+            (6, 5, 60, 0.06, 0, 30),
+            (7, 6, 20, 1.0, 2, 12),
+        ],
     )
 
 

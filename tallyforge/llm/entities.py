@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+from itertools import groupby
+
 # Common given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
     ("latin", "female"): (
@@ -19,8 +23,28 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αγγελική Βασιλική Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
 }
+# What a made-up name ends in once its list is used up, in the order of the lists.
+GIVEN_NAME_ENDINGS = ("a", "o", "а", "ий", "α", "ος")
 # Forms of address. They mark the words after them as a name, and stay in the text.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Srta".split()
+GENDERED_TITLES = {
+    "female": "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta".split(),
+    "male": "Herr Monsieur Mr Señor Sr".split(),
+}
+TITLES = [*GENDERED_TITLES["female"], *GENDERED_TITLES["male"], "Dr", "Prof"]
+# Two capitalised words are a name after one of these words, or before one of those verbs.
+WORDS_BEFORE_NAMES = (
+    "asked, author, called, contact, dear, hello, hi, met, name is, named, regards, signed by, sincerely, thanks, "
+    "told, written by, heiße, heißt, liebe, lieber, appelle, cher, chère, estimada, estimado, llama, llamo"
+).split(", ")
+VERBS_AFTER_NAMES = (
+    "asked, called, died, met, replied, said, says, signed, told, was born, writes, wrote, "
+    "sagte, schrieb, traf, a déclaré, a dit, a écrit, dijo, escribió, nació"
+).split(", ")
+# Words that are capitalised only because they open a sentence.
+SENTENCE_OPENERS = (
+    "After An And As At Before But Dear For From If In Later Meanwhile Now On Once Since So That The Then These This "
+    "Today What When Where While Yesterday Als Dann Das Der Die Und Alors Et La Le Les Puis Cuando El Los Luego Pero"
+).split()
 # Endings of family names that show the gender, and are therefore kept.
 GENDERED_ENDINGS = "ova eva ov ev ska ski ова ева ина ская ов ев ин ский ος ός ης ής ας άς ου ού".split()
 # A character is replaced by another of the same group, so surrogates keep their script and stay pronounceable.
@@ -36,8 +60,15 @@ ALPHABETS = (
     "βγδζθκλμνξπρστφχψ",
 )
 HEX_ALPHABETS = ("0123456789", "abcdef")
+LEAST_ALPHABET, LAST_LETTER = 16, 0x323AF
 
-WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Thai, Lao, kana, Han and Hangul, whose words may stand right next to a number or an address.
+UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af"
+SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
+WORD_START, WORD_END = f"(?<!{SPACED})", f"(?!{SPACED})"
+HEXTET = "[0-9A-Fa-f]{1,4}"
+# The international calling codes have one, two or three digits.
+CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # Public prefixes of access keys, which say what kind of key follows and are kept.
 KEY_PREFIX = r"(?:AKIA|ASIA|gh[opsu]_|sk-|sk_live_|xox[abp]-)"
@@ -45,10 +76,14 @@ SECRET_LABEL = r"""(?i:api[_-]?key|passw(?:or)?d|secret|token)["']? ?[=:] ?["']?
 
 # The first kind that matches wins. No pattern has a capturing group.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+    "email": (
+        rf"(?=[^\s@]{{1,64}}+@)(?:{SPACED}[{SPACED}._%+-]{{0,63}}+|[{UNSPACED}]{{1,16}}+[\d._-]*+)"
+        rf"@(?:[\p{{L}}\p{{M}}\p{{N}}-]{{1,63}}\.){{1,8}}(?:[{SPACED}&&\P{{N}}]{{2,24}}|[{UNSPACED}]{{2,3}})"
+    ),
     "secret": rf"{KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+|{SECRET_LABEL}(?=[A-Za-z_/+-]{{0,64}}\d)[A-Za-z0-9_/+-]{{8,}}+",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "ip": rf"(?=\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"[0-9A-Fa-f]{{4}}(?:(?::{HEXTET}){{7}}|(?::{HEXTET}){{0,5}}:(?::{HEXTET}){{1,6}})",
     "card": r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){8,13})",
@@ -56,9 +91,46 @@ PATTERNS = {
 STRUCTURED = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
 NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+SHOUTED_WORD = r"\p{Lu}{2,}+(?:-\p{Lu}{2,}+)?"
 _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
 _TITLE = "(?:" + "|".join(TITLES) + r")\.?"
-PERSON = (
-    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
-    rf"(?:(?:{_TITLE} ){{1,3}}{NAME_WORD}(?: {NAME_WORD})?|(?:{_GIVEN} ){{1,3}}(?:\p{{Lu}}\. )?{NAME_WORD})"
+_INITIAL = r"(?:\p{Lu}\. )?"
+_FULL_NAME = f"(?!(?:{'|'.join(SENTENCE_OPENERS)}) ){NAME_WORD} {_INITIAL}{NAME_WORD}"
+_NAME_FORMS = (
+    f"(?:{_TITLE} ){{1,3}}{NAME_WORD}(?: {_INITIAL}{NAME_WORD})?",
+    f"(?:{_GIVEN} ){{1,3}}{_INITIAL}{NAME_WORD}",
+    f"(?:{_GIVEN.upper()} ){{1,3}}{_INITIAL}{SHOUTED_WORD}",
+    rf"(?={_FULL_NAME})(?<=\b(?iu:{'|'.join(WORDS_BEFORE_NAMES)})[,:]?\s){_FULL_NAME}",
+    f"{_FULL_NAME}(?= (?:{'|'.join(VERBS_AFTER_NAMES)}){WORD_END})",
 )
+PERSON = rf"(?=\p{{Lu}}[\p{{L}}'’-]++\.? \p{{Lu}})(?:{'|'.join(_NAME_FORMS)})"
+
+
+def titled_given_name(gender: str) -> str:
+    """A pattern whose group is the first of two name words after a form of address for this gender."""
+    title = "|".join(GENDERED_TITLES[gender])
+    return rf"{WORD_START}(?:{title})\.? (?:{_TITLE} )*+({NAME_WORD}) {_INITIAL}{NAME_WORD}"
+
+
+@cache
+def script_alphabets() -> list[dict[str, int]]:
+    """For the letters from each ``start`` on, the ``first`` and the ``size`` of a run of letters of their script.
+
+    A letter's alphabet is the run of small or caseless letters that it lies in or, if that is short, the first long one
+    of its script. The first word of a letter's Unicode name tells its script.
+    """
+
+    def script(code: int) -> str | None:
+        is_letter = unicodedata.category(chr(code)) in ("Ll", "Lo")
+        return unicodedata.name(chr(code), "unnamed").split()[0] if is_letter else None
+
+    runs = [(name, list(codes)) for name, codes in groupby(range(LAST_LETTER + 1), script) if name]
+    usual = dict(sorted(reversed(runs), key=lambda run: min(len(run[1]), LEAST_ALPHABET)))
+
+    def alphabet(run: tuple[str, list[int]]) -> tuple[int, int]:
+        letters = run[1] if len(run[1]) >= LEAST_ALPHABET else usual[run[0]]
+        letters = letters if len(letters) > 1 else usual["LATIN"]
+        return letters[0], len(letters)
+
+    stretches = groupby(runs, alphabet)
+    return [{"start": next(alike)[1][0], "first": first, "size": size} for (first, size), alike in stretches]

@@ -1,6 +1,6 @@
 """Replace personal data by keyed surrogates of the same type, in DataFrame operations only.
 
-E-mail addresses, phone, card, account and social security numbers, IPv4 addresses, secrets and names are found by
+E-mail addresses, phone, card, account and social security numbers, IP addresses, secrets and names are found by
 pattern. One entity gets one surrogate throughout the corpus, however its mentions are written. Documents without
 a mention, usually nearly all, pass straight through the scan and are never shuffled.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.columns import constant_array, first_match
+from tallyforge.functions.columns import constant_array, first_match, once
 from tallyforge.llm import entities
 from tallyforge.llm.entities import PERSON, STRUCTURED, WORD_END, WORD_START
 from tallyforge.llm.surrogates import assign_surrogates, entity_value, written_like
@@ -25,13 +25,15 @@ END = "end"
 def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     """Return ``doc_id``, the new ``text`` and the ``spans`` (``kind``, ``start`` from 0, ``length``) of its surrogates.
 
-    A name is a listed given name, or a form of address, followed by capitalised words. Its words are then replaced
-    wherever they occur in that document, so "Anna Weber" and a later "Weber" stay one person. The same ``key`` and
-    corpus give the same result. Values derived from the key appear in the query plan, so guard plans and the shared
-    folder like the corpus itself.
+    Capitalised words are a name after a listed given name or a form of address, or in a context such as "Dear ..." or
+    "... said". A name's words are then replaced wherever they stand in that document, capitalised or in capitals, so
+    "Anna Weber" and a later "WEBER" stay one person. Names in scripts without capitals are not found. A given name
+    keeps the gender of its list or of its form of address. The same ``key`` and corpus give the same result. Values
+    derived from the key appear in the query plan, so guard plans and the shared folder like the corpus itself.
 
     Null and empty texts stay as they are, without spans. Texts of any length are read whole. Repeated rows and rows
-    without an id are treated like any other. An empty table gives an empty result.
+    without an id are treated like any other. Further columns are ignored, whatever their names. An empty table gives
+    an empty result.
     """
     if not key:
         raise ValueError("Surrogates need a key")
@@ -39,8 +41,9 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     has_mention = F.col("text").rlike(f"{WORD_START}(?:{STRUCTURED}|{PERSON}){WORD_END}").eqNullSafe(True)
     cut = _cut_at_mentions(docs.where(has_mention))
     pieces = (
-        cut.select("row", "doc_id", F.posexplode(F.arrays_zip("gaps", "mentions")).alias("number", "piece"))
-        .select("row", "doc_id", "number", F.col("piece.gaps").alias("gap"), F.col("piece.mentions").alias("mention"))
+        cut.select("row", "doc_id", F.posexplode(F.arrays_zip("gaps", "mentions", "genders")))
+        .select("row", "doc_id", "pos", "col.*")
+        .toDF("row", "doc_id", "number", "gap", "mention", "gender")
         .withColumn("kind", F.when(F.col("mention").isNotNull(), _kind(F.col("mention"))).otherwise(END))
         .withColumn("value", F.coalesce(entity_value(F.col("kind"), F.col("mention")), F.col("row").cast("string")))
     )
@@ -52,24 +55,44 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _cut_at_mentions(docs: DataFrame) -> DataFrame:
-    """Each text as its mentions and the gaps around them. Every word of a name is a mention of its own."""
-    names = F.array_join(F.regexp_extract_all("text", F.lit(f"{WORD_START}{PERSON}{WORD_END}"), 0), " ")
-    capitalised = F.regexp_extract_all(names, F.lit(entities.NAME_WORD), 0)
+    """Each text as its mentions, the genders that titles give them, and the gaps around them.
+
+    Every word of a name is a mention of its own.
+    """
+    names = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_START + PERSON + WORD_END), 0)), ";")
+    capitalised = F.regexp_extract_all("names", F.lit(f"{entities.NAME_WORD}|{entities.SHOUTED_WORD}"), 0)
     name_words = F.array_except(capitalised, constant_array(entities.TITLES))
+    spellings = F.flatten(F.transform(name_words, lambda word: F.array(word, F.upper(word), F.initcap(word))))
     # Sorted backwards, a double name is tried before its first half.
-    choices = F.concat_ws("|", F.lit(STRUCTURED), F.sort_array(name_words, asc=False))
-    return docs.withColumn("pattern", F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))).select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        F.regexp_extract_all("text", F.col("pattern"), 0).alias("mentions"),
-        F.split("text", F.col("pattern")).alias("gaps"),
+    choices = F.concat_ws("|", F.lit(STRUCTURED), F.sort_array(F.array_distinct(spellings), asc=False))
+    titled = (
+        F.regexp_extract_all("names", F.lit(entities.titled_given_name(gender))).alias(gender)
+        for gender in entities.GENDERED_TITLES
+    )
+
+    def genders(given: Column) -> Column:
+        def gender_of(mention: Column) -> Column:
+            return first_match([(F.array_contains(given[name], mention), name) for name in entities.GENDERED_TITLES])
+
+        return F.transform("mentions", gender_of)
+
+    return (
+        docs.withColumn("names", names)
+        .withColumn("pattern", F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}")))
+        .withColumn("mentions", F.regexp_extract_all("text", F.col("pattern"), 0))
+        .select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            "mentions",
+            once(F.struct(*titled), genders).alias("genders"),
+            F.split("text", F.col("pattern")).alias("gaps"),
+        )
     )
 
 
 def _kind(mention: Column) -> Column:
-    given_names = [name for names in entities.GIVEN_NAMES.values() for name in names]
     structured = [(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in entities.PATTERNS.items()]
-    return first_match([*structured, (F.array_contains(constant_array(given_names), mention), "given_name")], "name")
+    return first_match(structured, "name")
 
 
 def _joined_again(pieces: DataFrame) -> DataFrame:

@@ -14,22 +14,36 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.columns import first_match, once, recode
+from tallyforge.functions.columns import constant_array, first_match, once, recode
 from tallyforge.llm import entities
+from tallyforge.sources.tables import union_all
 from tallyforge.workspace import as_written_table
 
 # After so many draws, an entity's format is taken to be used up, and each further draw is one character longer.
 DRAWS_IN_FORMAT = 12
-NATIONAL_DIGITS = 10
+# A given name is drawn so often from the list of its gender and script, and after that made up with a fitting ending.
+DRAWS_FROM_LIST = 4
 SECRET_HEAD = f"^(?:{entities.SECRET_LABEL})?{entities.KEY_PREFIX}?"
+# The start and the end of a value that its surrogate keeps.
+KEPT_PARTS = {
+    "email": ("", r"\.[^.]+"),
+    "name": ("", f"(?:(?<=..)(?:{'|'.join(entities.GENDERED_ENDINGS)}))?"),
+    "phone": (entities.CALLING_CODE, ""),
+    "card": (r"\d", ""),
+    "iban": ("[A-Z]{2}", ""),
+    "ipv6": ("..", ""),
+}
 
 
 def entity_value(kind: Column, mention: Column) -> Column:
-    """What two mentions of one entity have in common: neither case, separators, country code nor label."""
+    """What two mentions of one entity have in common: neither case, separators nor label.
+
+    A phone number without a calling code has the North American form, and gets that code.
+    """
     digits = F.regexp_replace(mention, r"\D", "")
     return first_match(
         [
-            (kind == "phone", F.right(digits, F.lit(NATIONAL_DIGITS))),
+            (kind == "phone", F.when(mention.startswith("+"), digits).otherwise(F.concat(F.lit("1"), digits))),
             (kind.isin("card", "ssn"), digits),
             (kind == "iban", F.replace(mention, F.lit(" "))),
             (kind == "secret", F.regexp_replace(mention, SECRET_HEAD, "")),
@@ -52,54 +66,55 @@ def written_like(kind: Column, mention: Column, value: Column, surrogate: Column
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """Return ``kind``, ``value`` and ``surrogate`` for each distinct entity. This table undoes the replacement.
 
-    A contested surrogate goes to the smallest value, and the others draw again. Listed given names are instead
-    permuted within their list, which keeps them distinct too, but lets one stand for another that occurs.
+    A contested surrogate goes to the smallest value, and the others draw again. A name that is not listed has the
+    ``gender`` of most of its mentions that have one, the first by alphabet in a tie.
     """
-    real = as_written_table(found.select("kind", "value").distinct())
-    is_given, cycle = F.col("kind") == "given_name", _given_name_cycle(key)
-    assigned = real.where(is_given).withColumn("surrogate", recode("value", cycle))
-    pending = real.where(~is_given)
+    real = as_written_table(found.groupBy("kind", "value").agg(F.mode("gender", deterministic=True).alias("gender")))
+    pending, taken, assigned = real.withColumn("names", _name_list()), real.selectExpr("kind", "value AS surrogate"), []
     for attempt in count():
-        drawn = pending.withColumn("surrogate", _draw(F.col("kind"), F.col("value"), key, attempt))
-        taken = real.toDF("kind", "surrogate").unionByName(assigned.select("kind", "surrogate"))
-        free = drawn.where(~F.col("surrogate").isin(*cycle)).join(taken, ["kind", "surrogate"], "left_anti")
-        won = as_written_table(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
-        assigned = assigned.unionByName(won)
-        pending = as_written_table(pending.join(won, ["kind", "value"], "left_anti"))
+        drawn = as_written_table(pending.select("kind", "value", _draw(key, attempt).alias("surrogate")))
+        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
+        assigned.append(as_written_table(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))))
+        taken = taken.unionByName(assigned[-1].drop("value"))
+        pending = as_written_table(pending.join(assigned[-1], ["kind", "value"], "left_anti"))
         if pending.isEmpty():
-            return assigned
+            return union_all(assigned)
 
 
-def _given_name_cycle(key: str) -> dict[str, str]:
-    """Each listed name with the next of its list in a keyed order, so that none stands for itself."""
-    cycle = {}
-    for names in entities.GIVEN_NAMES.values():
-        ordered = sorted(map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        cycle.update(zip(ordered, ordered[1:] + ordered[:1]))
-    return cycle
+def _name_list() -> Column:
+    """For a given name of known gender, the list of its gender and script with the ``ending`` of made-up names."""
+    lists = [
+        {"script": script, "gender": gender, "choices": list(map(str.lower, names)), "ending": ending}
+        for ((script, gender), names), ending in zip(entities.GIVEN_NAMES.items(), entities.GIVEN_NAME_ENDINGS)
+    ]
+    lists = constant_array(lists, "struct<script: string, gender: string, choices: array<string>, ending: string>")
+    script = first_match([(F.col("value").rlike(rf"^\p{{Is{name}}}"), name) for name, _ in entities.GIVEN_NAMES])
+    listed = F.filter(lists, lambda names: F.array_contains(names["choices"], F.col("value")))
+    titled = F.filter(lists, lambda names: (names["gender"] == F.col("gender")) & (names["script"] == script))
+    return F.when(F.col("kind") == "name", F.get(F.concat(listed, titled), 0))
 
 
-def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
+def _draw(key: str, attempt: int) -> Column:
     inner, outer = (F.lit(hmac.digest(key.encode(), f"{side}{attempt}".encode(), "sha256").hex()) for side in "io")
-    extra = max(0, attempt + 1 - DRAWS_IN_FORMAT)
+    kind, value, names = F.col("kind"), F.col("value"), F.col("names")
+    shapes = {name: f"^({head})(.*?)({tail})$" for name, (head, tail) in KEPT_PARTS.items()}
+    shape = recode(kind, shapes, "^()(.*)()$")
+    start, middle, end = (F.call_function("regexp_extract", value, shape, F.lit(group)) for group in (1, 2, 3))
+    filler = F.repeat(recode(kind, {"email": "b", "name": "a"}, "0"), max(0, attempt + 1 - DRAWS_IN_FORMAT))
+    is_hex = (kind == "ipv6") | (kind == "secret") & value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
 
     def surrogate(seed: Column) -> Column:
-        def redrawn(head: str, tail: str, filler: str, alphabets: Sequence[str] = entities.ALPHABETS) -> Column:
-            start, middle, end = (F.regexp_extract(value, f"^({head})(.*?)({tail})$", group) for group in (1, 2, 3))
-            return F.concat(start, _redraw(F.concat(middle, F.lit(filler * extra)), seed, alphabets), end)
-
-        is_hex = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
-        return first_match(
-            [
-                (kind == "email", redrawn("", r"\.[^.]+", "b")),
-                (kind == "name", redrawn("", f"(?:(?<=..)(?:{'|'.join(entities.GENDERED_ENDINGS)}))?", "a")),
-                (kind == "ip", F.concat(_address(value, seed), _redraw(F.lit("0" * extra), seed, entities.ALPHABETS))),
-                (kind == "card", once(redrawn(r"\d", "", "0"), lambda drawn: _with_luhn_sum(drawn, _luhn_sum(value)))),
-                (kind == "iban", once(redrawn("[A-Z]{2}", "", "0"), _with_iban_check)),
-                ((kind == "secret") & is_hex, redrawn("", "", "0", entities.HEX_ALPHABETS)),
-            ],
-            redrawn("", "", "0"),
-        )
+        def finished(drawn: Column) -> Column:
+            listed = F.get(names["choices"], _pick(seed, F.lit(-1), F.size(names["choices"])))
+            by_kind = [
+                (names.isNotNull(), listed if attempt < DRAWS_FROM_LIST else F.concat(drawn, names["ending"])),
+                (kind == "ip", F.concat(_address(value, seed), F.substr(drawn, F.length(value) + 1))),
+                (kind == "card", _with_luhn_sum(drawn, _luhn_sum(value))),
+                (kind == "iban", _with_iban_check(drawn)),
+            ]
+            return first_match(by_kind, drawn)
+
+        return once(F.concat(start, _redraw(F.concat(middle, filler), seed, is_hex), end), finished)
 
     return once(F.sha2(F.concat(outer, F.sha2(F.concat_ws(":", inner, kind, value), 256)), 256), surrogate)
 
@@ -108,14 +123,31 @@ def _each_character(text: Column, change: Callable[[Column, Column], Column]) ->
     return F.array_join(F.transform(F.split(text, ""), change), "")
 
 
-def _redraw(text: Column, seed: Column, alphabets: Sequence[str]) -> Column:
-    """Replace each character by a random one of its alphabet and case. Other characters stay."""
-    groups = {character: group for group in (*alphabets, *map(str.upper, alphabets)) for character in group}
-    table = F.str_to_map(F.lit(",".join(f"{character}:{group}" for character, group in groups.items())))
+def _pick(seed: Column, place: Column, choices: Column) -> Column:
+    return F.pmod(F.xxhash64(seed, place), choices).cast("int")
+
+
+def _redraw(text: Column, seed: Column, is_hex: Column) -> Column:
+    """Replace each letter and digit by a random one of its alphabet and case, or else of its script."""
+
+    def group_among(alphabets: Sequence[str], character: Column) -> Column:
+        groups = constant_array([*alphabets, *map(str.upper, alphabets)])
+        return F.get(F.filter(groups, lambda group: group.contains(character)), 0)
 
     def replace(character: Column, place: Column) -> Column:
-        group = F.coalesce(F.try_element_at(table, character), character)
-        return F.substring(group, F.pmod(F.xxhash64(seed, place), F.length(group)).cast("int") + 1, F.lit(1))
+        def from_group(group: Column) -> Column:
+            return F.substring(group, _pick(seed, place, F.length(group)) + 1, F.lit(1))
+
+        def from_script(run: Column) -> Column:
+            code = run["first"] + _pick(seed, place, run["size"])
+            return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
+        plain = F.regexp_replace(character, r"\p{N}", "0")
+        in_hex, in_words = (group_among(alphabets, plain) for alphabets in (entities.HEX_ALPHABETS, entities.ALPHABETS))
+        group = F.when(is_hex, in_hex).otherwise(in_words)
+        runs = constant_array(entities.script_alphabets(), "struct<start: int, first: int, size: int>")
+        run = F.try_element_at(F.filter(runs, lambda later: later["start"] <= F.ascii(character)), F.lit(-1))
+        return F.coalesce(once(group, from_group), F.when(character.rlike(r"\p{L}"), once(run, from_script)), character)
 
     return F.when(text == "", text).otherwise(_each_character(text, replace))
 
@@ -167,7 +199,7 @@ def _in_layout(mention: Column, replaced: Column, surrogate: Column) -> Column:
 
 def _in_case(mention: Column, surrogate: Column) -> Column:
     def cased(character: Column, place: Column) -> Column:
-        is_upper = F.substring(mention, place + 1, F.lit(1)).rlike(r"\p{Lu}")
+        is_upper = F.substring(mention, F.least(place + 1, F.length(mention)), F.lit(1)).rlike(r"\p{Lu}")
         return F.when(is_upper, F.upper(character)).otherwise(character)
 
     return _each_character(surrogate, cased)

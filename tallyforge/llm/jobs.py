@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import job
 from tallyforge.functions.columns import constant_array, recode
+from tallyforge.functions.hashing import DEFAULT_SEED, uniform
 from tallyforge.llm.decontamination import find_leaks
 from tallyforge.llm.language_id import fit_language_model
 from tallyforge.llm.line_dedup import dedup_lines
@@ -26,7 +28,7 @@ from tallyforge.sources.tables import read_table
 from tallyforge.workspace import as_written_table
 
 QUALITY_THRESHOLD = 0.5
-TOXICITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD, CALIBRATION_SHARE = 0.3, 0.2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 TOKENIZER_FILE, CONTEXT_TOKENS = "byte_bpe_50k.json", 1024
 SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -67,6 +69,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, under the key in ``spark.tallyforge.surrogate.secret``."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if key == TRIAL_SURROGATE_KEY:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so anyone can recompute these surrogates", stacklevel=2)
     replaced = replace_pii(read_table(spark, data_dir, "documents"), key)
     return replaced.select("doc_id", "text", F.size("spans").alias("n_replaced"), "spans")
 
@@ -98,12 +102,13 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, ``predicted`` at one threshold and ``flagged`` at that of its language.
 
-    A quarter of the labels is held out of both training and calibration.
+    A quarter of the labels is held out. Of the others, a fifth sets the thresholds and the rest fits the network.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     labels = _labels(spark, data_dir, "toxic").where(~held_out)
-    scored = as_written_table(fit_toxicity_model(docs, labels).score(docs))
-    flagged = flag_toxic(scored, language_thresholds(scored, labels), default=TOXICITY_THRESHOLD)
+    calibrates = uniform("calibration", DEFAULT_SEED, "doc_id") < CALIBRATION_SHARE
+    scored = as_written_table(fit_toxicity_model(docs, labels.where(~calibrates)).score(docs))
+    flagged = flag_toxic(scored, language_thresholds(scored, labels.where(calibrates)), default=TOXICITY_THRESHOLD)
     by_language = [F.col("threshold").alias("lang_threshold"), "flagged"]
     return flagged.select(*_verdict(held_out, TOXICITY_THRESHOLD), *by_language)
 

@@ -1,9 +1,9 @@
 """A small convolutional text classifier in NumPy (Kim, "Convolutional Neural Networks for Sentence
 Classification", 2014): hashed word embeddings, filters of several widths, max pooling and a logistic output.
 
-As in that paper's two-channel form, an embedding has a trained part and a static part. One telling word among
-thousands gives max pooling almost no gradient to start from, so the static part is a first guess of how much the
-word, and each of its stems, tells about the label.
+All weights start at random and are learned by gradient descent. A maximum passes its gradient to one window only,
+which among thousands is hardly ever the telling one. Training therefore pools by a smooth maximum that gives every
+window its share, and sharpens it step by step into the plain maximum that scoring uses.
 """
 
 from __future__ import annotations
@@ -19,18 +19,23 @@ from tallyforge.llm.scanning import Alphabet, Characters, offsets_of, ranges, to
 # A word is hashed whole and cut to these lengths, so that its inflected forms share what is learned.
 STEM_LENGTHS = (5, 7)
 VIEWS = 1 + len(STEM_LENGTHS)
-STATIC_BITS, TRAINED_BITS = 21, 16
-# The bucket of the padding after each text. Its embedding is zero.
+BUCKET_BITS = 21
+# The bucket of the padding around each text. Its embedding is zero.
 PADDING = 0
+# So is that of a bucket in fewer training texts than this, which could only serve to learn those texts by heart.
+LEAST_TEXTS = 2
 WORDS_PER_STEP = 1 << 16
-# A bucket's first guess is shrunk as if this many more documents of label 0 held it.
-PRIOR_DOCUMENTS = 3
-UNEXPLAINED_RATE = 0.01
+
+LEAST_STEPS = 400
+# The sharpness of the smooth maximum at the start, the middle and the end of training.
+SHARPNESS = (1.0, 1.0, 16.0)
+# This share of the training words shows only its stems, as an unseen form of a known word will.
+WORD_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The buckets of each word's views. Text ``i`` is ``offsets[i]`` up to the next, and ends with padding."""
+    """The buckets of each word's views. Text ``i`` is ``offsets[i]`` up to the next, with padding at both ends."""
 
     buckets: np.ndarray
     offsets: np.ndarray
@@ -41,17 +46,21 @@ class Tokens:
         words = characters.words()
         ends = np.column_stack([words.ends, *(np.minimum(words.ends, words.starts + n) for n in STEM_LENGTHS)])
         hashes = characters.hashes(words.starts[:, None], ends) * np.arange(1, 2 * VIEWS, 2, dtype=np.uint64)
-        offsets = offsets_of(words.counts + padding)
+        offsets = offsets_of(words.counts + 2 * padding)
         buckets = np.full((offsets[-1], VIEWS), PADDING, np.int32)
-        buckets[np.arange(len(hashes)) + padding * words.rows] = np.maximum(top_bits(hashes, STATIC_BITS), 1)
+        places = np.arange(len(hashes)) + padding * (2 * words.rows + 1)
+        buckets[places] = np.maximum(top_bits(hashes, BUCKET_BITS), 1)
         return cls(buckets, offsets)
 
 
 @dataclass(frozen=True)
 class TextCnn:
-    """``filters[lag]`` applies to the word ``lag`` places on, and is zero for the filters narrower than that."""
+    """Each bucket's row of ``vectors`` is in ``rows``.
+
+    ``filters[lag]`` applies to the word ``lag`` places on, and is zero for the filters narrower than that.
+    """
 
-    static: np.ndarray
+    rows: np.ndarray
     vectors: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -63,16 +72,15 @@ class TextCnn:
         pooled = np.zeros((len(block), len(self.output)), np.float32)
         for start in range(0, len(tokens.buckets), WORDS_PER_STEP):
             buckets = tokens.buckets[start : start + WORDS_PER_STEP + len(self.filters)]
-            responses = self.convolve(self.embed(buckets, self.static[buckets]))[:, :WORDS_PER_STEP]
+            responses = self.convolve(self.embed(self.rows[buckets]))[:, :WORDS_PER_STEP]
             rows = np.flatnonzero((tokens.offsets[1:] > start) & (tokens.offsets[:-1] < start + WORDS_PER_STEP))
             peaks = np.maximum.reduceat(responses, np.maximum(tokens.offsets[rows] - start, 0), axis=1)
             pooled[rows] = np.maximum(pooled[rows], peaks.T)
         return [sigmoid(pooled.astype(np.float64) @ self.output + self.output_bias)]
 
-    def embed(self, buckets: np.ndarray, static: np.ndarray) -> np.ndarray:
-        """Each word's static values followed by its trained vector."""
-        vectors = self.vectors.take(buckets[:, 0] >> STATIC_BITS - TRAINED_BITS, axis=0)
-        return np.hstack([static, vectors], dtype=np.float32)
+    def embed(self, rows: np.ndarray) -> np.ndarray:
+        """Each word's embedding: the sum of the vectors of its views."""
+        return sum(self.vectors.take(view, axis=0) for view in rows.T)
 
     def convolve(self, embedded: np.ndarray) -> np.ndarray:
         """The response of each filter (rows) to the words that start at each place (columns)."""
@@ -87,76 +95,76 @@ def train_text_cnn(
 ) -> TextCnn:
     """Minimise the weighted log loss on a sample with the labels 0 and 1. An empty sample scores all texts 0."""
     random = np.random.default_rng(seed)
+    sample = sample.without_copies() if sample.texts else sample
+    rows, words, offsets = _training_words(sample.texts, max(widths))
     filter_widths = np.repeat(widths, filters_per_width)
     reaches = (np.arange(max(widths))[:, None] < filter_widths)[:, :, None]
     net = TextCnn(
-        static=np.zeros(1 << STATIC_BITS, np.float32),
-        vectors=np.zeros((1 << TRAINED_BITS, dimensions), np.float32),
-        filters=(random.normal(0, 0.2, (*reaches.shape[:2], VIEWS + dimensions)) * reaches).astype(np.float32),
-        filter_bias=np.zeros(len(filter_widths), np.float32),
-        output=np.full(len(filter_widths), 8 / len(filter_widths), np.float32),
+        rows=rows,
+        vectors=random.normal(0, 0.02, (rows.max() + 1, dimensions)).astype(np.float32),
+        filters=(random.normal(0, 0.3, (*reaches.shape[:2], dimensions)) * reaches).astype(np.float32),
+        filter_bias=np.full(len(filter_widths), -6, np.float32),
+        output=np.full(len(filter_widths), 4 / len(filter_widths), np.float32),
         output_bias=np.full(1, -4 if sample.texts else -np.inf, np.float32),
     )
+    net.vectors[PADDING] = 0
     if not sample.texts:
         return net
-    sample = sample.without_copies()
-    net.filters[0, :, :VIEWS] += 1
-    parts = [Tokens.of(characters, max(widths)) for characters in Alphabet().read_in_blocks(sample.texts)]
-    sizes = np.concatenate([np.diff(part.offsets) for part in parts])
-    tokens = Tokens(np.concatenate([part.buckets for part in parts]), offsets_of(sizes))
-    del parts
-    guess = _FirstGuess.of(tokens, sample.labels)
-    net.static[:] = guess.chance
-
-    dense = [Adagrad(values, 0.1) for values in (net.filters, net.filter_bias, net.output, net.output_bias)]
-    vector_steps = Adagrad(net.vectors, 0.03, caution=1e-3)
-    for batch in minibatches(len(sample.texts), epochs, random):
-        buckets, bounds = tokens.buckets[ranges(tokens.offsets[batch], sizes[batch])], offsets_of(sizes[batch])
-        embedded = net.embed(buckets, guess.without_own(buckets, np.repeat(batch, sizes[batch])))
-        responses = net.convolve(embedded)
-        peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
-        pooled = np.maximum(responses[np.arange(len(filter_widths)), peaks], 0)
-        errors = sigmoid(pooled @ net.output + net.output_bias) - sample.labels[batch]
-        errors = errors * sample.weights[batch] / len(batch)
-
-        # Only the window at each filter's peak has a gradient.
-        at_peaks = errors[:, None] * net.output * (pooled > 0)
-        windows = np.minimum(peaks + np.arange(max(widths))[:, None, None], len(buckets) - 1)
-        for_filters = np.einsum("bf,lbfd->lfd", at_peaks, embedded[windows]) * reaches
-        rows, places = np.unique(buckets[windows.ravel(), 0] >> STATIC_BITS - TRAINED_BITS, return_inverse=True)
-        for_vectors = np.zeros((len(rows), dimensions))
-        np.add.at(for_vectors, places, (at_peaks[..., None] * net.filters[:, None, :, VIEWS:]).reshape(-1, dimensions))
-        vector_steps.step(for_vectors * (rows != PADDING)[:, None], rows)
-        for steps, gradient in zip(dense, (for_filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum())):
+
+    dense = [Adagrad(values, 0.05) for values in (net.filters, net.filter_bias, net.output, net.output_bias)]
+    vector_steps = Adagrad(net.vectors, 0.25, caution=1e-6)
+    batches = list(minibatches(len(sample.texts), epochs, random, LEAST_STEPS))
+    schedule = np.exp(np.interp(np.linspace(0, 2, len(batches)), range(3), np.log(SHARPNESS)))
+    for batch, sharpness in zip(batches, schedule.tolist()):
+        sizes = np.diff(offsets)[batch]
+        views = words[ranges(offsets[batch], sizes)]
+        views[random.random(len(views)) < WORD_DROPOUT, 0] = PADDING
+        embedded = net.embed(views)
+        pooled, slopes = _smooth_maximum(net.convolve(embedded), sizes, sharpness)
+        errors = sigmoid(net.output @ pooled + net.output_bias) - sample.labels[batch]
+        errors = (errors * sample.weights[batch] / len(batch)).astype(np.float32)
+
+        slopes *= np.repeat(net.output[:, None] * errors, sizes, axis=1)
+        for_filters, for_words = np.zeros_like(net.filters), np.zeros_like(embedded)
+        for lag, filters in enumerate(net.filters):
+            reaching = slopes[:, : len(views) - lag]
+            for_filters[lag] = reaching @ embedded[lag:]
+            for_words[lag:] += reaching.T @ filters
+        used, for_vectors = _sums_by_row(views, for_words)
+        vector_steps.step(for_vectors * (used != PADDING)[:, None], used)
+        for steps, gradient in zip(dense, (for_filters * reaches, slopes.sum(axis=1), pooled @ errors, errors.sum())):
             steps.step(gradient)
     return net
 
 
-@dataclass(frozen=True)
-class _FirstGuess:
-    """A noisy-or model: each bucket in a text causes label 1 with its own ``chance``. Fitted by a few EM steps."""
-
-    chance: np.ndarray
-    documents: np.ndarray
-    credit_per_chance: np.ndarray
-
-    @classmethod
-    def of(cls, tokens: Tokens, labels: np.ndarray, steps: int = 12) -> _FirstGuess:
-        documents, positives = np.full(1 << STATIC_BITS, PRIOR_DOCUMENTS, np.float32), []
-        for label, start, end in zip(labels, tokens.offsets, tokens.offsets[1:]):
-            held = np.unique(tokens.buckets[start:end], return_counts=True)[0][1:]
-            documents[held] += 1
-            positives.append(held if label else held[:0].copy())
-        rows, buckets = np.repeat(np.arange(len(labels)), list(map(len, positives))), np.concatenate(positives)
-        chance = (np.bincount(buckets, minlength=len(documents)) / documents) ** 4
-        for _ in range(steps):
-            none_fires = np.exp(np.bincount(rows, np.log1p(-chance)[buckets], len(labels))) * (1 - UNEXPLAINED_RATE)
-            credit_per_chance = labels / (1 - none_fires)
-            chance = chance * np.bincount(buckets, credit_per_chance[rows], len(documents)) / documents
-        chance = np.where(chance > 1e-4, chance, 0)
-        return cls(chance.astype(np.float32), documents, credit_per_chance.astype(np.float32))
-
-    def without_own(self, buckets: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The chances as the other texts alone would give them, which is how they will look for a new text."""
-        documents = self.documents[buckets]
-        return self.chance[buckets] * np.maximum(documents - self.credit_per_chance[rows, None], 0) / (documents - 1)
+def _training_words(texts: list[str], padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vector row of each bucket, the rows of the views of all words, and where each text starts among those."""
+    parts = [Tokens.of(characters, padding) for characters in Alphabet().read_in_blocks(texts or [""])]
+    holders = np.zeros(1 << BUCKET_BITS, np.int32)
+    for part in parts:
+        for start, end in zip(part.offsets, part.offsets[1:]):
+            holders[part.buckets[start:end]] += 1
+    holders[PADDING] = 0
+    is_learned = holders >= LEAST_TEXTS
+    rows = np.cumsum(is_learned, dtype=np.int32) * is_learned
+    offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
+    return rows, np.concatenate([rows.take(part.buckets, out=part.buckets) for part in parts]), offsets
+
+
+def _smooth_maximum(responses: np.ndarray, sizes: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
+    """The log-sum-exp of 0 and each text's responses, and its slope in each response, which overwrites them."""
+    starts = offsets_of(sizes)[:-1]
+    peaks = np.maximum(np.maximum.reduceat(responses, starts, axis=1), 0)
+    responses -= np.repeat(peaks, sizes, axis=1)
+    responses *= sharpness
+    shares = np.exp(np.maximum(responses, -30, out=responses), out=responses)
+    totals = np.add.reduceat(shares, starts, axis=1) + np.exp(-sharpness * peaks)
+    shares /= np.repeat(totals, sizes, axis=1)
+    return peaks + np.log(totals) / sharpness, shares
+
+
+def _sums_by_row(views: np.ndarray, by_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows among the words' views, and for each the sum over its words."""
+    coded = pa.array(views.T.ravel()).dictionary_encode()
+    used, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    return used, np.column_stack([np.bincount(places, np.tile(column, VIEWS)) for column in by_word.T])

@@ -17,7 +17,7 @@ THRESHOLD_STEPS = 1_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network of fixed size."""
+    """A fitted network, whose size the sample's bound limits."""
 
     network: TextCnn
 
@@ -25,7 +25,8 @@ class ToxicityModel:
         """Return ``doc_id``, ``lang`` and ``score`` for each row: from 0 to 1, how likely the text is toxic.
 
         The language is only passed on. A null text is scored as an empty one. Every word of a text of any length
-        is read. Repeated rows and rows without an id are scored like any other. An empty table gives an empty result.
+        is read. Repeated rows and rows without an id are scored like any other. Further columns are ignored,
+        whatever their names. An empty table gives an empty result.
         """
         return score_texts(docs.select("doc_id", "lang", "text"), self.network, "score double", ["doc_id", "lang"])
 
@@ -34,9 +35,9 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     widths: tuple[int, ...] = (1, 2, 3),
-    filters_per_width: int = 6,
-    dimensions: int = 9,
-    epochs: int = 2,
+    filters_per_width: int = 4,
+    dimensions: int = 8,
+    epochs: int = 4,
     bound: SampleBound = SampleBound(),
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
@@ -49,7 +50,9 @@ def fit_toxicity_model(
 
 
 def language_thresholds(scored: DataFrame, labels: DataFrame, min_each: int = 20) -> DataFrame:
-    """Return ``lang`` and ``threshold``, from all scored rows that have a label.
+    """Return ``lang`` and ``threshold``, from all scored rows that have one of these labels.
+
+    Give labels that did not fit the network, since it is too sure of the texts that it has seen.
 
     The threshold lies midway in the gap between scores at which F1 is best, the lowest such gap in a tie. Scores are
     counted in ``THRESHOLD_STEPS`` steps first, so a language's window is that small. A null language, or one with

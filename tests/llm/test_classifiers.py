@@ -1,16 +1,20 @@
 """The quality, toxicity and language classifiers on small made-up corpora."""
 
+import math
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.llm.fitting import SampleBound, SparseRows, labelled_sample
+from tallyforge.llm.fitting import Sample, SampleBound, SparseRows, labelled_sample
 from tallyforge.llm.language_id import LanguageModel, design_code, fit_language_model
 from tallyforge.llm.quality import FactorisationMachine, fit_quality_model
-from tallyforge.llm.text_cnn import WORDS_PER_STEP
+from tallyforge.llm.scanning import Alphabet
+from tallyforge.llm.text_cnn import WORDS_PER_STEP, Tokens, train_text_cnn
 from tallyforge.llm.toxicity import fit_toxicity_model, flag_toxic, language_thresholds
 from tests.llm.corpora import TEXTS, prose, vocabulary, with_clashing_columns
 from tests.support import assert_same_rows
@@ -88,6 +92,44 @@ def test_toxicity_finds_one_word_anywhere_and_scores_odd_rows(table):
     assert scores[0] == scores[1] == scores[2] and scores[-2] == pytest.approx(scores[-1])
 
 
+def plain_network_score(net, alphabet, text):
+    views = net.rows[Tokens.of(alphabet.read([text]), padding=0).buckets]
+    words, margin = dict(enumerate(net.vectors[views].sum(axis=1).tolist())), net.output_bias.item()
+    for number, (bias, weight) in enumerate(zip(net.filter_bias.tolist(), net.output.tolist())):
+        responses = [
+            bias + sum(taps[number] @ words[at] for at, taps in enumerate(net.filters, start) if at in words)
+            for start in range(-len(net.filters), len(words))
+        ]
+        margin += weight * max(0, *responses)
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_the_network_learns_word_order_through_its_embeddings():
+    # "grobnak" stands in for an insult. Both classes have the same words, and only their order tells them apart.
+    draw, words, alphabet, texts, labels = random.Random(5), vocabulary(5, 300), Alphabet(), [], np.arange(900) % 2
+    for label in labels:
+        parts = draw.choices(words, k=draw.randint(5, 60))
+        parts.insert(draw.randrange(len(parts)), ["grobnak you", "you grobnak"][label])
+        texts.append(" ".join(parts))
+    sample = Sample(pa.table({"label": labels[:700]}), texts[:700], labels[:700], np.ones(700))
+    net = train_text_cnn(sample, widths=(1, 2, 3), filters_per_width=4, dimensions=8, epochs=4, seed=0)
+
+    def scores(network):
+        return network(alphabet.read(texts[700:]), texts[700:])[0]
+
+    assert ((scores(net) > 0.5) == labels[700:]).mean() > 0.98
+    assert ((scores(replace(net, vectors=0 * net.vectors)) > 0.5) == labels[700:]).mean() == 0.5
+    plain = [plain_network_score(net, alphabet, text) for text in texts[700:740]]
+    np.testing.assert_allclose(scores(net)[:40], plain, atol=1e-5)
+
+
+def test_of_two_equally_good_thresholds_the_lower_is_taken(table):
+    cases = [(0.9, 1), (0.7, 0), (0.6, 0), (0.5, 1), (0.1, 0)]
+    scored = table("doc_id long, lang string, score double", [(n, "en", case[0]) for n, case in enumerate(cases)])
+    thresholds = language_thresholds(scored, table(LABELS, [(n, case[1]) for n, case in enumerate(cases)]), min_each=1)
+    assert_same_rows(thresholds.collect(), [("en", 0.3005)])
+
+
 def test_each_language_gets_the_threshold_that_suits_its_scores(table):
     cases = [("en", 0.1, 0), ("en", 0.6, 0), ("en", 0.8, 1), ("de", 0.1, 0), ("de", 0.3, 1), (None, 0.4, 1)] * 25
     cases += [("fr", 0.2, 0), ("fr", 0.4, 1)]

@@ -1,84 +1,78 @@
 """Track the status and running time of agent tasks from a stream of status reports.
 
 An ending that arrives late can only move a task's last ending forward. So of all reports, few can still matter:
-the last one, the last ending, the start that it closed, and the starts after it. Every few batches the log is
-compacted to those, and no batch reads further back. They are kept in a table rather than in the query's state,
-where one busy task's starts would have to fit into a single row.
+the last one, the last ending, the start that it closed, and the starts after it. Those are a task's keyed state, which
+a batch reads only if it has reports for that task. The same rule thins the reports before they are shuffled, so a busy
+task arrives as a few rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyforge.catalog import job
-from tallyforge.functions.columns import holds, recode
+from tallyforge.functions.columns import recode
 from tallyforge.functions.dates import seconds_between
-from tallyforge.operators.joins import salted_join
-from tallyforge.sources.store import Versions
-from tallyforge.sources.tables import small_table
+from tallyforge.operators.schema import declare
 from tallyforge.streaming.runner import UNTIL_IDLE, KeyedTable, Trigger, finish, replay_table, start_batches
-from tallyforge.workspace import materialize, output_folder
+from tallyforge.workspace import output_folder
 
-REPORT_SCHEMA = "request_id long, ts timestamp_ntz, task_id long, command string"
-REQUEST_SCHEMA = f"{REPORT_SCHEMA}, app string"
+REQUEST_SCHEMA = "request_id long, ts timestamp_ntz, task_id long, command string, app string"
 TASK_SCHEMA = "task_id long, status string, started_at timestamp_ntz, ended_at timestamp_ntz, seconds double"
 
-START = "start"
-ENDINGS = ("completed", "failed")
-COMPACT_EVERY = 8
+# Each command with the status that it leaves. Inside the query, a command is its place in this list.
+STATUSES = {"start": "started_running", "running": "running", "completed": "completed", "failed": "failed"}
+START, FIRST_ENDING = 0, 2
+# A report is four integers that sort it, with its time in microseconds.
+REPORT = ["task_id", "ts", "request_id", "command"]
+MILESTONES = ["task_id", "command", "started", "ended", "closed"]
 
 
-def _milestones(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each task's ``last`` report, ``start``, ``ending`` and the start that this ``closed``; and all later starts."""
-    report, command = F.struct("ts", "request_id", "command"), F.col("command")
-    tasks = reports.groupBy("task_id").agg(
-        F.max(report).alias("last"),
-        F.max(F.when(command == START, report)).alias("start"),
-        F.max(F.when(command.isin(*ENDINGS), report)).alias("ending"),
-    )
-    endings = tasks.select("task_id", "ending")
-    starts = salted_join(reports.where(command == START), endings, ["task_id"], spread_by=["request_id"])
-    is_closed = holds(report < F.col("ending"))
-    closed = starts.where(is_closed).groupBy("task_id").agg(F.max(report).alias("closed"))
-    return tasks.join(closed, "task_id", "left"), starts.where(~is_closed).drop("ending")
+def _still_mattering(reports: np.ndarray) -> np.ndarray:
+    """Of the reports of any tasks, in order, those that later or late reports cannot all make irrelevant."""
+    reports = np.unique(reports, axis=0)
+    _, firsts, sizes = np.unique(reports[:, 0], return_index=True, return_counts=True)
+    places, is_start = np.arange(len(reports)), reports[:, 3] == START
 
+    def last(condition: np.ndarray | bool) -> np.ndarray:
+        return np.repeat(np.maximum.reduceat(np.where(condition, places, -1), firsts), sizes)
+
+    ending = last(reports[:, 3] >= FIRST_ENDING)
+    closed = last(is_start & (places < ending))
+    return reports[(places == last(True)) | (places == ending) | is_start & (places >= closed)]
 
-def _statuses(milestones: DataFrame) -> DataFrame:
-    return milestones.select(
-        "task_id",
-        recode("last.command", {START: "started_running"}, default=F.col("last.command")).alias("status"),
-        F.col("start.ts").alias("started_at"),
-        F.col("ending.ts").alias("ended_at"),
-        seconds_between("closed.ts", "ending.ts").alias("seconds"),
-    )
 
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        reports = np.column_stack([column.cast(pa.int64()) for column in batch.columns])
+        yield pa.record_batch(list(_still_mattering(reports).T), REPORT)
 
-@dataclass(frozen=True)
-class _CarriedReports:
-    """The reports that a batch inherits: those that still mattered at the last compaction, and all since then."""
 
-    versions: Versions
-    batch: int
+def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge one task's new reports into its state, and give its last command and the times of its milestones."""
+    reports = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, len(REPORT))
+    for frame in frames:
+        reports = _still_mattering(np.vstack([reports, frame[REPORT].to_numpy()]))
+    state.update((reports.ravel().tolist(),))
+    started = ended = closed = None
+    for _, time, _, command in reports.tolist():
+        if command == START:
+            started = time
+        elif command >= FIRST_ENDING:
+            ended, closed = time, started
+    yield pd.DataFrame([(*key, command, started, ended, closed)], columns=MILESTONES, dtype=object)
 
-    def read(self) -> DataFrame:
-        since = (self.batch - 1) // COMPACT_EVERY * COMPACT_EVERY
-        folders = [folder for number, folder in self.versions.published().items() if since <= number < self.batch]
-        spark = self.versions.spark
-        return spark.read.schema(REPORT_SCHEMA).parquet(*folders) if folders else small_table(spark, [], REPORT_SCHEMA)
 
-    def write(self, reports: DataFrame) -> None:
-        if self.batch in self.versions.published():
-            return
-        if self.batch and self.batch % COMPACT_EVERY == 0:
-            milestones, open_starts = _milestones(materialize(self.read().unionByName(reports)))
-            kept = milestones.select("task_id", F.inline(F.array_compact(F.array("last", "ending", "closed"))))
-            reports = kept.unionByName(open_starts).distinct()
-        with self.versions.publish(self.batch) as folder:
-            reports.write.parquet(folder)
+def _moment(microseconds: str) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {microseconds}")
 
 
 def task_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -88,19 +82,20 @@ def task_table(spark: SparkSession, root: str) -> KeyedTable:
 
 def start_task_status(requests: DataFrame, root: str, trigger: Trigger = UNTIL_IDLE) -> list[StreamingQuery]:
     """After each batch, update ``task_table`` for the tasks that its reports concern."""
-
-    def handle(reports: DataFrame, batch: int) -> None:
-        spark, reports = reports.sparkSession, materialize(reports)
-        carried = _CarriedReports(Versions(spark, f"{root}/reports"), batch)
-        touched = reports.select("task_id").distinct()
-        earlier = salted_join(carried.read(), touched, ["task_id"], spread_by=["request_id"], how="inner")
-        milestones, _ = _milestones(materialize(earlier.unionByName(reports)))
-        task_table(spark, root).update(_statuses(milestones), batch)
-        carried.write(reports)
-
-    is_report = (F.col("app") == "tasks") & F.col("command").isin(START, "running", *ENDINGS)
-    stream = requests.where(is_report & F.col("task_id").isNotNull()).drop("app")
-    return [start_batches(stream, handle, f"{root}/checkpoints/tasks", trigger)]
+    numbered = requests.withColumn("command", recode("command", {name: place for place, name in enumerate(STATUSES)}))
+    reports = numbered.where(F.col("app") == "tasks").select(*REPORT).dropna().mapInArrow(_thin, declare(long=REPORT))
+    milestones = reports.groupBy("task_id").applyInPandasWithState(
+        _track, declare(long=MILESTONES), "reports array<long>", "update", GroupStateTimeout.NoTimeout
+    )
+    statuses = milestones.select(
+        "task_id",
+        recode("command", dict(enumerate(STATUSES.values()))).alias("status"),
+        _moment("started").alias("started_at"),
+        _moment("ended").alias("ended_at"),
+        seconds_between(_moment("closed"), _moment("ended")).alias("seconds"),
+    )
+    table = task_table(requests.sparkSession, root)
+    return [start_batches(statuses, table.update, f"{root}/checkpoints/tasks", trigger)]
 
 
 @job

@@ -6,7 +6,6 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from tallyforge.sources.store import Versions
 from tallyforge.sources.tables import small_table
 from tallyforge.streaming import conversations, devices, spending, tasks
 from tallyforge.streaming.runner import KeyedTable, finish, read_arriving
@@ -27,7 +26,9 @@ def deliver(spark, tmp_path):
 
     def run(start, schema, rows):
         pq.write_table(small_table(session, rows, schema).toArrow(), inbox / f"{uuid.uuid4().hex}.parquet")
-        finish(start(read_arriving(session, str(inbox), schema), str(tmp_path)))
+        queries = start(read_arriving(session, str(inbox), schema), str(tmp_path))
+        finish(queries)
+        return queries
 
     return run
 
@@ -78,14 +79,21 @@ def test_a_late_ending_is_matched_with_its_own_start(spark, deliver, folder):
     assert_same_rows(tasks.task_table(spark, folder).read().collect(), expected)
 
 
-def test_task_reports_are_compacted_to_those_that_can_still_matter(spark, deliver, folder, monkeypatch):
-    monkeypatch.setattr(tasks, "COMPACT_EVERY", 1)
+def test_a_tasks_state_holds_only_the_reports_that_can_still_matter(spark, deliver, folder):
     history = [(day, at(day), 9, "start" if day % 2 else "completed") for day in range(1, 21)]
     for rows in (history, [(22, at(22), 9, "start"), (27, at(27), 9, "start")], [(25, at(25), 9, "failed")]):
         deliver(tasks.start_task_status, tasks.REQUEST_SCHEMA, [(*row, "tasks") for row in rows])
     assert tasks.task_table(spark, folder).read().collect() == [(9, "started_running", at(27), at(25), 3 * 86_400.0)]
-    carried = spark.read.parquet(Versions(spark, f"{folder}/reports").latest())
-    assert sorted(row.request_id for row in carried.collect()) == [22, 25, 27]
+    (state,) = spark.read.format("statestore").load(f"{folder}/checkpoints/tasks").collect()
+    assert state.value.groupState.reports[tasks.REPORT.index("request_id") :: len(tasks.REPORT)] == [22, 25, 27]
+
+
+def test_a_batch_touches_the_state_of_its_own_tasks_only(deliver):
+    for count in (500, 2):
+        started = [(count + task, at(1), task, "start", "tasks") for task in range(count)]
+        (query,) = deliver(tasks.start_task_status, tasks.REQUEST_SCHEMA, started)
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (500, 2) and state.customMetrics["rocksdbGetCount"] < 10
 
 
 def test_state_is_kept_on_disk_by_default(deliver, tmp_path):

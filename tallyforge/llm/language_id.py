@@ -52,10 +52,11 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``lang_pred``, ``score``, ``runner_up`` and ``ambiguous`` for each row.
 
-        The scores of all languages add up to 1, and a text is ambiguous if the best leads by less than
-        ``min_lead``. A tie goes to the language that sorts first. A text that is null or has no letter is ``und``
-        and ambiguous, with score 0, and so is every text if no language was learned. Texts of any length are read
-        whole. Repeated rows and rows without an id are treated like any other. An empty table gives an empty result.
+        The scores of all languages add up to 1, and a text is ambiguous if the best leads by less than ``min_lead``. A
+        tie goes to the language that sorts first. A text that is null or has no letter is ``und`` and ambiguous, with
+        score 0, and so is every text if no language was learned. Texts of any length are read whole. Repeated rows and
+        rows without an id are treated like any other. Further columns are ignored, whatever their names. An empty table
+        gives an empty result.
         """
         columns = "lang_pred string, score double, runner_up string, ambiguous boolean"
         return score_texts(docs.select("doc_id", "text"), self, columns, keep=["doc_id"])

@@ -86,10 +86,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     or if both have ``min_length`` characters and are within ``max_edits``, whether or not that one stays.
     ``n_links`` counts the different lines that are close to the lines first seen in the document.
 
-    Blank lines always stay. A null text stays null and has no lines, and a text that loses every line becomes
-    empty. Lines of any length are compared whole. Repeated rows count as one document and get the same result.
-    Null ids come first, and rows that share an id are ordered by a hash of their texts. An empty table gives an
-    empty result.
+    Blank lines always stay. A null text stays null and has no lines, and a text that loses every line becomes empty.
+    Lines of any length are compared whole. Repeated rows count as one document and get the same result. Null ids come
+    first, and rows that share an id are ordered by a hash of their texts. Further columns are ignored, whatever their
+    names. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     cleaned = index_lines(docs, max_edits, min_length).cleaned(docs)

@@ -71,10 +71,10 @@ def mix_sources(
 ) -> Mixture:
     """Choose exactly ``total_tokens`` tokens, by default as many as the corpus has, or all that the epochs allow.
 
-    ``tokens`` gives a document's number of tokens. Documents without an id or without tokens (null or empty texts),
-    and subtrees of weight 0, are never chosen. A null value of a level is a node like any other. A document longer
-    than its leaf's budget is cut by ``tokens_taken``. Repeated rows count once, and ties are broken by path and id.
-    An empty table gives an empty mixture.
+    ``tokens`` gives a document's number of tokens. Documents without an id or without tokens (null or empty texts), and
+    subtrees of weight 0, are never chosen. A null value of a level is a node like any other. A document longer than its
+    leaf's budget is cut by ``tokens_taken``. Repeated rows count once, and ties are broken by path and id. Further
+    columns are ignored, whatever their names. An empty table gives an empty mixture.
     """
     if not levels or max_epochs < 1 or (total_tokens or 0) < 0:
         raise ValueError("A mixture needs a level, at least one epoch and a budget that is not negative")

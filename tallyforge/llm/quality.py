@@ -66,7 +66,8 @@ class QualityModel:
         """Return the ``keep`` columns and ``score`` for each row: from 0 to 1, how likely its label is 1.
 
         A null text is scored as an empty one, and null metadata as a value of its own. Texts of any length are read
-        whole. Repeated rows and rows without an id are scored like any other. An empty table gives an empty result.
+        whole. Repeated rows and rows without an id are scored like any other. Further columns are ignored, whatever
+        their names. An empty table gives an empty result.
         """
         return score_texts(_inputs(docs, self.metadata, keep), self.machine, "score double", keep)
 

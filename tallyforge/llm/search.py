@@ -102,9 +102,9 @@ class SearchIndex:
 def build_index(docs: DataFrame, shard_postings: int = 1_500_000) -> SearchIndex:
     """Index every word of every document: runs of letters and digits without case, told apart by a 64-bit hash.
 
-    Null and empty texts are documents without words. Texts of any length are read whole. Each row is a document,
-    so repeated rows are repeated hits. Rows without an id are left out. An empty table gives an index without hits.
-    ``shard_postings`` sets the size of a shard and changes the plan only.
+    Null and empty texts are documents without words. Texts of any length are read whole. Each row is a document, so
+    repeated rows are repeated hits. Rows without an id are left out. Further columns are ignored, whatever their names.
+    An empty table gives an index without hits. ``shard_postings`` sets the size of a shard and changes the plan only.
     """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

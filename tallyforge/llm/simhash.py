@@ -40,9 +40,9 @@ def simhash_groups(
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links reach. ``bucket_limit`` changes the plan only.
 
-    Null and blank texts have the fingerprint 0 and link like any other. Texts of any length are read whole.
-    Repeated rows give repeated results, and rows that share an id are in one group. Rows without an id are
-    left out. An empty table gives an empty result.
+    Null and blank texts have the fingerprint 0 and link like any other. Texts of any length are read whole. Repeated
+    rows give repeated results, and rows that share an id are in one group. Rows without an id are left out. Further
+    columns are ignored, whatever their names. An empty table gives an empty result.
     """
     if not 0 <= max_distance <= 12:
         raise ValueError("Blocks tell fingerprints apart only for a max_distance from 0 to 12")

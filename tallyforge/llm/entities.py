@@ -66,6 +66,8 @@ LEAST_ALPHABET, LAST_LETTER = 16, 0x323AF
 UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af"
 SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
 WORD_START, WORD_END = f"(?<!{SPACED})", f"(?!{SPACED})"
+# No mention starts in or at a plain small word. Ruling those out first spares most of a text all other tests.
+MENTION_START = f"(?<![a-z])(?![a-z]++[.,]? [^=:]){WORD_START}"
 HEXTET = "[0-9A-Fa-f]{1,4}"
 # The international calling codes have one, two or three digits.
 CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"

@@ -38,7 +38,7 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
     if not key:
         raise ValueError("Surrogates need a key")
     docs = docs.select("doc_id", "text")
-    has_mention = F.col("text").rlike(f"{WORD_START}(?:{STRUCTURED}|{PERSON}){WORD_END}").eqNullSafe(True)
+    has_mention = F.col("text").rlike(f"{entities.MENTION_START}(?:{STRUCTURED}|{PERSON}){WORD_END}").eqNullSafe(True)
     cut = _cut_at_mentions(docs.where(has_mention))
     pieces = (
         cut.select("row", "doc_id", F.posexplode(F.arrays_zip("gaps", "mentions", "genders")))
@@ -59,7 +59,8 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
 
     Every word of a name is a mention of its own.
     """
-    names = F.array_join(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_START + PERSON + WORD_END), 0)), ";")
+    person = F.lit(entities.MENTION_START + PERSON + WORD_END)
+    names = F.array_join(F.array_distinct(F.regexp_extract_all("text", person, 0)), ";")
     capitalised = F.regexp_extract_all("names", F.lit(f"{entities.NAME_WORD}|{entities.SHOUTED_WORD}"), 0)
     name_words = F.array_except(capitalised, constant_array(entities.TITLES))
     spellings = F.flatten(F.transform(name_words, lambda word: F.array(word, F.upper(word), F.initcap(word))))
@@ -78,7 +79,7 @@ def _cut_at_mentions(docs: DataFrame) -> DataFrame:
 
     return (
         docs.withColumn("names", names)
-        .withColumn("pattern", F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}")))
+        .withColumn("pattern", F.concat(F.lit(f"{entities.MENTION_START}(?:"), choices, F.lit(f"){WORD_END}")))
         .withColumn("mentions", F.regexp_extract_all("text", F.col("pattern"), 0))
         .select(
             F.monotonically_increasing_id().alias("row"),

@@ -4,8 +4,10 @@ A string cut into ``k + 1`` segments keeps one of them intact under ``k`` edits.
 string's length and their number, and every string probes that index with only those substrings at which the
 segment of an equally long or slightly shorter string could lie (Li et al., "Pass-Join", 2011).
 
-Strings made from one template share segments, so a bucket can be large. Its pairs are never written out: the
-join itself drops those whose character tallies are too far apart. A bucket beyond a limit is also split on the
+Strings made from one template share segments, so a bucket can be large. But any ``k + 1`` segments will do, so a
+large bucket is cut again, this time into segments that hold equal parts of what varies in it, and so on while that
+saves comparisons. The pairs of a bucket are never written out: the join itself drops those whose character tallies
+are too far apart. A bucket that stays beyond a limit, as many slight edits of one string do, is split on the
 tallies, exactly, because two strings within ``k`` edits have equal tallies once each loses up to ``k`` characters.
 """
 
@@ -16,16 +18,21 @@ import random
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import constant_array
 from tallyforge.llm.edit_distance import banded_edit_distance
+from tallyforge.operators.joins import lookup_join
+from tallyforge.sources.tables import union_all
 from tallyforge.workspace import as_written_table
 
 MOST_JOIN_EDITS = 5
 # A bitmap of up to this many 64-bit words is broadcast. A larger one is joined by a shuffle.
 MOST_BROADCAST_WORDS = 4_000_000
+# A bucket of more lines than this is cut again, if that divides its comparisons by at least the factor.
+RECUT_ABOVE, RECUT_SAVING = 100, 4
+SHAPE = "struct<gap: int, segment: int, shift: int>"
 TALLY_CLASSES = 16
 # Fixed random weights that fold a tally into one number, small enough for the sum to fit 63 bits.
 TALLY_WEIGHTS = tuple(random.Random(0).sample(range(1, 1 << 31), TALLY_CLASSES))
@@ -38,20 +45,29 @@ def edit_join(lines: DataFrame, max_edits: int, bucket_limit: int = 1_000) -> Da
     Collapse equal lines first, or each two of them make a pair. Of two equally long lines, the smaller id comes
     first. ``bucket_limit`` changes the plan only.
     """
+    candidates = edit_candidates(lines, max_edits, bucket_limit)
+    distance = banded_edit_distance(F.col("shorter"), F.col("longer"), max_edits)
+    # A filter on the expression itself would be pushed below it and compute the distance a second time.
+    measured = candidates.select("shorter_id", "longer_id", F.explode(F.array(distance)).alias("distance"))
+    return measured.where(F.col("distance").isNotNull())
+
+
+def edit_candidates(lines: DataFrame, max_edits: int, bucket_limit: int = 1_000) -> DataFrame:
+    """The pairs that ``edit_join`` verifies: ``shorter_id`` and ``longer_id``, with ``shorter`` and ``longer``."""
     if not 0 <= max_edits <= MOST_JOIN_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MOST_JOIN_EDITS}")
     lines = lines.select("line_id", "line")
-    members = as_written_table(_bucket_members(lines, max_edits, bucket_limit))
+    members = as_written_table(_bucket_members(lines, max_edits))
     suspects = as_written_table(_lines_among(lines, members))
+    settled, is_large = [], F.col("size") > min(RECUT_ABOVE, bucket_limit)
+    while not members.where(is_large).isEmpty():
+        settled.append(members.where(~is_large))
+        uncut, members = _recut(members.where(is_large), suspects, max_edits)
+        settled.append(uncut)
+    members = union_all([*settled, members]).withColumn("crowded", F.col("size") > bucket_limit).drop("size")
     pairs = _candidate_pairs(members.join(_tallies(suspects), "line_id"), max_edits)
-    distance = banded_edit_distance(F.col("shorter"), F.col("longer"), max_edits)
-    return (
-        pairs.join(suspects.toDF("shorter_id", "shorter"), "shorter_id")
-        .join(suspects.toDF("longer_id", "longer"), "longer_id")
-        # A filter on the expression itself would be pushed below it and compute the distance a second time.
-        .select("shorter_id", "longer_id", F.explode(F.array(distance)).alias("distance"))
-        .where(F.col("distance").isNotNull())
-    )
+    pairs = pairs.join(suspects.toDF("shorter_id", "shorter"), "shorter_id")
+    return pairs.join(suspects.toDF("longer_id", "longer"), "longer_id")
 
 
 def _probe_shapes(max_edits: int) -> list[dict[str, int]]:
@@ -70,7 +86,7 @@ def _probe_shapes(max_edits: int) -> list[dict[str, int]]:
 def _keys(lines: DataFrame, shapes: list[dict[str, int]], max_edits: int) -> DataFrame:
     """One row for each line and shape, with a hash of the indexed length, the segment's number and its text."""
     sized = lines.withColumn("length", F.length("line").cast("long"))
-    shaped = sized.select("*", F.inline(constant_array(shapes, "struct<gap: int, segment: int, shift: int>")))
+    shaped = sized.select("*", F.inline(constant_array(shapes, SHAPE)))
     length, segment = F.col("length") - F.col("gap"), F.col("segment")
     start, end = (F.floor(part * length / (max_edits + 1)).cast("int") for part in (segment, segment + 1))
     key = F.xxhash64(length, segment, F.substring("line", start + F.col("shift") + 1, end - start))
@@ -78,21 +94,71 @@ def _keys(lines: DataFrame, shapes: list[dict[str, int]], max_edits: int) -> Dat
     return shaped.select(key.alias("key"), "line_id", F.when(~is_segment, F.col("gap")).alias("gap"))
 
 
-def _bucket_members(lines: DataFrame, max_edits: int, bucket_limit: int) -> DataFrame:
-    """The segments (``gap`` is null) and other probes of each bucket in which different lines meet."""
+def _bucket_members(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The members of the buckets of equally long segments."""
     shapes = _probe_shapes(max_edits)
     segments = _keys(lines, [shape for shape in shapes if shape["gap"] == shape["shift"] == 0], max_edits)
+    return _meetings(_keys(lines, shapes, max_edits), _index(segments, "key"))
+
+
+def _index(segments: DataFrame, *keys: str) -> DataFrame:
+    """Each bucket's ``size`` and ``only_line``. Stored, so that adaptive execution can split a join on a hot key."""
     only_line = F.when(F.count("*") == 1, F.min("line_id"))
-    index = segments.groupBy("key").agg(only_line.alias("only_line"), (F.count("*") > bucket_limit).alias("crowded"))
-    # Stored first, so that adaptive execution can split the join where very many lines probe one key.
-    hits = _keys(lines, shapes, max_edits).join(as_written_table(index), "key")
-    hits = hits.where(~F.col("only_line").eqNullSafe(F.col("line_id")))
+    return as_written_table(segments.groupBy(*keys).agg(only_line.alias("only_line"), F.count("*").alias("size")))
+
+
+def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The segments (``gap`` is null) and other probes of each bucket in which different lines meet."""
+    hits = probes.join(index, "key").where(~F.col("only_line").eqNullSafe(F.col("line_id")))
     # A line probes with its own segments too, so only the single line of a bucket has yet to be added.
     found = F.struct(F.col("only_line").alias("line_id"), F.lit(None).cast("int").alias("gap"))
-    members = hits.select("key", "crowded", F.inline(F.array(F.struct("line_id", "gap"), found)))
+    members = hits.select("key", "size", F.inline(F.array(F.struct("line_id", "gap"), found)))
     return members.where(F.col("line_id").isNotNull())
 
 
+def _recut(members: DataFrame, lines: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that new segments would not thin out, and those of the parts of the other buckets."""
+    texts, is_segment = as_written_table(members.join(lines, "line_id")), F.col("gap").isNull()
+    cuts = as_written_table(_even_cuts(texts.where(is_segment), max_edits))
+    with_cuts = lookup_join(texts, cuts, ["key"], spread_by=["line_id"], how="inner")
+    probes = as_written_table(_finer_keys(with_cuts, max_edits).distinct())
+    index = _index(probes.where(is_segment), "parent", "key")
+    saves = RECUT_SAVING * F.sum(F.pow("size", 2)) <= F.pow(F.sum("size") / (max_edits + 1), 2)
+    verdicts = as_written_table(index.groupBy("parent").agg(saves.alias("saves")))
+    dense = verdicts.where("NOT saves").select(F.col("parent").alias("key"))
+    parts = lookup_join(index, verdicts.where("saves"), ["parent"], spread_by=["key"], how="inner")
+    uncut = lookup_join(members, dense, ["key"], spread_by=["line_id"], how="inner")
+    return uncut, as_written_table(_meetings(probes.drop("parent"), parts))
+
+
+def _even_cuts(segments: DataFrame, max_edits: int) -> DataFrame:
+    """For each bucket the ``cuts``, from 0 to its lines' length, that share out the entropy of its places evenly."""
+    characters = segments.select("key", "size", F.posexplode(F.split("line", "")).alias("place", "character"))
+    counts = characters.groupBy("key", "size", "place", "character").count()
+    agreement = F.sum(F.pow(F.col("count") / F.col("size"), 2))
+    places = counts.groupBy("key", "place").agg((-F.log(agreement)).alias("entropy"))
+    # A window holds one row for each place of a line, however many lines the bucket has.
+    bucket = Window.partitionBy("key")
+    midway = F.sum("entropy").over(bucket.orderBy("place")) - F.col("entropy") / 2
+    placed = places.select("key", F.try_divide(midway * (max_edits + 1), F.sum("entropy").over(bucket)).alias("part"))
+    inner = (F.count_if(F.col("part") < segment) for segment in range(1, max_edits + 1))
+    return placed.groupBy("key").agg(F.array(F.lit(0), *inner, F.count("*")).cast("array<int>").alias("cuts"))
+
+
+def _finer_keys(members: DataFrame, max_edits: int) -> DataFrame:
+    """Like ``_keys``, but along the ``cuts`` of each member's bucket, whose key becomes the ``parent``."""
+    gap = F.coalesce("gap", F.lit(0))
+    shapes = F.filter(constant_array(_probe_shapes(max_edits), SHAPE), lambda shape: shape["gap"] == gap)
+    segment, shift = F.col("shape.segment"), F.col("shape.shift")
+    start, end = (F.least(F.get("cuts", part), F.length("line") - gap) for part in (segment, segment + 1))
+    return members.withColumn("shape", F.explode(shapes)).select(
+        F.col("key").alias("parent"),
+        F.xxhash64("key", segment, F.substring("line", start + shift + 1, end - start)).alias("key"),
+        "line_id",
+        F.when(F.col("gap").isNotNull() | (shift != 0), gap).alias("gap"),
+    )
+
+
 def _lines_among(lines: DataFrame, members: DataFrame) -> DataFrame:
     """The lines of some ids. Those are packed into a bitmap, which stays small because ids come in runs."""
     word, bit = F.shiftright("line_id", 6).alias("word"), F.pmod("line_id", F.lit(64)).cast("int")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.llm.edit_distance import banded_edit_distance
-from tallyforge.llm.edit_join import edit_join
+from tallyforge.llm.edit_join import edit_candidates, edit_join
 from tallyforge.llm.line_dedup import dedup_lines
 from tests.llm.corpora import TEXTS, prose, vocabulary, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
@@ -54,6 +54,28 @@ def test_the_join_finds_every_close_pair_once(table, max_edits, bucket_limit):
     assert_same_rows(found.collect(), all_close_pairs(lines, max_edits))
 
 
+def notices(draw, count, digits):
+    """Lines of one template, with tracking numbers that are made up for the test."""
+    numbers = draw.sample(range(10**digits), count)
+    return [f"Your parcel is on its way and its tracking number is {number:0{digits}}" for number in numbers]
+
+
+@pytest.mark.parametrize("count", [2_000, 4_000])
+def test_lines_of_one_template_make_far_fewer_candidates_than_lines(table, count):
+    lines = table("line_id long, line string", enumerate(notices(random.Random(7), count, 12)))
+    assert edit_candidates(lines, 2).count() < count / 5
+
+
+def test_buckets_that_are_cut_again_lose_no_pair(table, stored_plans):
+    draw = random.Random(8)
+    lines = notices(draw, 500, 6)
+    lines = sorted({*lines, *(edited(draw, line, draw.randint(1, 3), "0123 a") for line in lines[:300])})
+    found = edit_join(table("line_id long, line string", enumerate(lines)), 2, bucket_limit=8)
+    assert_same_rows(found.collect(), all_close_pairs(lines, 2))
+    plans = "".join([*stored_plans, physical_plan(found)])
+    assert "entropy" in plans and not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plans)
+
+
 def test_texts_equal_brute_force_and_no_python_runs(table, stored_plans):
     draw, words = random.Random(5), vocabulary(5)
     common = [prose(draw, words, length) for length in (1, 2, 6, 8, 30)]

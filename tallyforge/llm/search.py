@@ -2,8 +2,9 @@
 
 Shards are built and stored once, and searched where they lie by block-max WAND. Document frequencies and the mean
 length come from the whole corpus, so the scores of different shards are comparable and their merge is exact.
-Queries go to the shards in blocks of bounded size. The shards are searched in waves of growing size, and each wave
-starts from the thresholds that the earlier ones reached.
+Queries are stored in blocks of bounded size. The shards are searched in waves of growing size, and each wave starts
+from the thresholds that the earlier ones reached. In a wave, tasks read stored blocks and stored shards and pair
+them, so no query passes through the submitting process, no shard is shuffled, and more queries add tasks, not jobs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,16 @@ SHARD_SCHEMA = (
 )
 HIT_SCHEMA = "query_id long, doc_id long, score double"
 MOST_SHARD_DOCUMENTS = 1 << 16
-WAVE_GROWTH = 4
+FIRST_WAVE_SHARDS, WAVE_GROWTH = 6, 4
+# The packed arrays of a block. Each query has a range of ``numbers`` among the distinct terms, with ``weights``.
+BLOCK_ARRAYS = {
+    "query_ids": np.int64,
+    "thresholds": np.float64,
+    "offsets": np.int64,
+    "query_terms": np.int64,
+    "numbers": np.int32,
+    "weights": np.float64,
+}
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,7 @@ class SearchIndex:
     n_words: int
 
     def search(
-        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 2_000_000
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
     ) -> DataFrame:
         """Return ``query_id``, ``rank``, ``doc_id`` and ``score`` of the best ``k`` documents for each query.
 
@@ -62,22 +71,16 @@ class SearchIndex:
         numbered = running_totals(weighted, ["query_id"], {"through": F.size("terms")})
         block = F.floor((F.col("through") - F.size("terms")) / block_terms)
         blocked = as_written_table(numbered.select("query_id", "terms", block.alias("block")))
-        last_block = blocked.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0]
         scan = partial(_search_shards, k=k, k1=k1, b=b, mean_length=self.n_words / max(self.n_documents, 1))
 
-        found = [small_table(spark, [], f"{HIT_SCHEMA}, rank int")]
-        for number in range(last_block + 1):
-            shared = spark.sparkContext.broadcast(_query_arrays(blocked.where(F.col("block") == number).toArrow()))
-            best = found[0]
-            for low, high in pairwise(self._wave_edges()):
-                thresholds = best.where(F.col("rank") == k).select("query_id", "score").toArrow()
-                wave = self.shards.where((F.col("draw") >= low) & (F.col("draw") < high))
-                hits = wave.mapInArrow(partial(scan, queries=shared, thresholds=thresholds), HIT_SCHEMA)
-                merged = hits.unionByName(best.drop("rank"))
-                best = as_written_table(top_rows(merged, ["query_id"], [F.desc("score"), "doc_id"], k))
-            shared.destroy()
-            found.append(best)
-        return union_all(found).select("query_id", "rank", "doc_id", "score")
+        best = small_table(spark, [], f"{HIT_SCHEMA}, rank int")
+        for low, high in pairwise(self._wave_edges()):
+            blocks = _query_blocks(blocked, best.where(F.col("rank") == k).select("query_id", "score"))
+            wave = self.shards.where((F.col("draw") >= low) & (F.col("draw") < high))
+            hits = wave.join(blocks.hint("shuffle_replicate_nl")).mapInArrow(scan, HIT_SCHEMA)
+            merged = hits.unionByName(best.drop("rank"))
+            best = as_written_table(top_rows(merged, ["query_id"], [F.desc("score"), "doc_id"], k))
+        return best.select("query_id", "rank", "doc_id", "score")
 
     def _weighted(self, queries: DataFrame) -> DataFrame:
         """Each query's known terms with their weights, from the document frequencies over all shards."""
@@ -92,8 +95,8 @@ class SearchIndex:
         return as_written_table(known.groupBy("query_id").agg(F.sort_array(F.collect_list(entry)).alias("terms")))
 
     def _wave_edges(self) -> list[float]:
-        """Where the waves part, as shares of the shards. The first has about one shard for each core."""
-        edges = [0.0, self.shards.sparkSession.sparkContext.defaultParallelism / max(self.n_shards, 1)]
+        """Where the waves part, as shares of the shards. The first is small, as it has no thresholds to prune by."""
+        edges = [0.0, FIRST_WAVE_SHARDS / max(self.n_shards, 1)]
         while edges[-1] < 1 / 2:
             edges.append(edges[-1] * WAVE_GROWTH)
         return [*edges[:-1], 1.0]
@@ -166,13 +169,21 @@ def _invert(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns)
 
 
-def _query_arrays(block: pa.Table) -> tuple[np.ndarray, ...]:
-    """The ids, the distinct terms, and for each query a range of numbers of those terms with their weights."""
-    lists = block["terms"].combine_chunks()
-    terms, weights = (field.to_numpy() for field in lists.flatten().flatten())
-    distinct, numbers = np.unique(terms, return_inverse=True)
-    offsets = offsets_of(lists.value_lengths().to_numpy())
-    return block["query_id"].to_numpy(), distinct, offsets, numbers.astype(np.int32), weights
+def _query_blocks(blocked: DataFrame, reached: DataFrame) -> DataFrame:
+    """A stored row of ``BLOCK_ARRAYS`` for each block. A query's threshold is the ``score`` that it has reached."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        lists = block["terms"].combine_chunks()
+        terms, weights = (field.to_numpy() for field in lists.flatten().flatten())
+        query_ids, thresholds = block["query_id"].to_numpy(), block["score"].fill_null(0.0).to_numpy()
+        offsets = offsets_of(lists.value_lengths().to_numpy())
+        arrays = (query_ids, thresholds, offsets, *np.unique(terms, return_inverse=True), weights)
+        packed = [[array.astype(kind).tobytes()] for array, kind in zip(arrays, BLOCK_ARRAYS.values())]
+        return pa.table(packed, list(BLOCK_ARRAYS))
+
+    schema = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
+    blocks = blocked.join(reached, "query_id", "left").groupBy("block").applyInArrow(pack, schema)
+    return as_written_table(blocks, rows_per_file=1)
 
 
 def _load_shard(row: pa.RecordBatch, k1: float, b: float, mean_length: float) -> Shard:
@@ -186,20 +197,18 @@ def _load_shard(row: pa.RecordBatch, k1: float, b: float, mean_length: float) ->
     return Shard.of(unpacked("doc_ids", np.int64), terms, sizes, documents, impacts)
 
 
-def _search_shards(
-    batches: Iterable[pa.RecordBatch], queries: Broadcast, thresholds: pa.Table, k: int, **bm25: float
-) -> Iterator[pa.RecordBatch]:
-    query_ids, terms, offsets, numbers, weights = queries.value
-    reached = dict(zip(*thresholds.to_pydict().values()))
-    for batch in batches:
-        for place in range(len(batch) if len(query_ids) else 0):
-            shard = _load_shard(batch[place : place + 1], **bm25)
-            lists = shard.lists_of(terms)[numbers]
-            doc_ids, scores, _ = zip(
-                *(
-                    shard.top(lists[start:end], weights[start:end], k, reached.get(query_id, 0.0))
-                    for query_id, start, end in zip(query_ids.tolist(), offsets, offsets[1:])
-                )
+def _search_shards(batches: Iterable[pa.RecordBatch], k: int, **bm25: float) -> Iterator[pa.RecordBatch]:
+    """Each row holds a shard and a block of queries."""
+    for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
+        arrays = (np.frombuffer(row[name][0].as_py(), kind) for name, kind in BLOCK_ARRAYS.items())
+        query_ids, thresholds, offsets, terms, numbers, weights = arrays
+        shard = _load_shard(row, **bm25)
+        lists = shard.lists_of(terms)[numbers]
+        doc_ids, scores, _ = zip(
+            *(
+                shard.top(lists[start:end], weights[start:end], k, threshold)
+                for threshold, start, end in zip(thresholds.tolist(), offsets, offsets[1:])
             )
-            columns = [np.repeat(query_ids, list(map(len, doc_ids))), np.concatenate(doc_ids), np.concatenate(scores)]
-            yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
+        )
+        columns = [np.repeat(query_ids, list(map(len, doc_ids))), np.concatenate(doc_ids), np.concatenate(scores)]
+        yield pa.record_batch(columns, ["query_id", "doc_id", "score"])

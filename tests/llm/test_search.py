@@ -47,6 +47,19 @@ def test_hits_equal_brute_force_for_any_shards_and_query_blocks(table, partition
     assert_same_rows(found.collect(), brute_force(rows, queries, 7))
 
 
+def test_more_blocks_of_queries_add_no_pass_over_the_index(table, stored_plans):
+    draw, words = random.Random(2), vocabulary(2, 300)
+    rows = [(doc_id, " ".join(draw.sample(words, 20))) for doc_id in range(200)]
+    index = build_index(table(TEXTS, rows))
+
+    def steps_for(count):
+        stored_plans.clear()
+        assert index.search(table(QUERIES, rows[:count]), k=1, block_terms=40).count() == count
+        return len(stored_plans)
+
+    assert steps_for(2) == steps_for(40)
+
+
 def test_most_documents_are_never_scored():
     draw, documents, terms = np.random.default_rng(1), 8_000, 30
     occurs = draw.random((terms, documents)) < 1 / np.arange(1, terms + 1)[:, None]

@@ -1,9 +1,11 @@
 """Exact nearest-neighbour joins between two tables of vectors. ``vector_index`` has the approximate search.
 
-The points are grouped into cells around random pivots (Lu et al., "Efficient Processing of k Nearest Neighbor
-Joins using MapReduce", 2012). A query visits its own cell first, and then every cell that distance bounds cannot rule
-out. A task compares a tile of a few thousand vectors as a matrix product and emits only each query's best hits, which
-Spark then merges. Queries that fit into one tile are instead broadcast to the points, which gives the same hits.
+The points are grouped into cells around k-means pivots (Lu et al., "Efficient Processing of k Nearest Neighbor
+Joins using MapReduce", 2012). A query visits its nearest few cells first, and then every cell that distance bounds
+cannot rule out. Cells keep their size as the points grow in number, so the share of them that a query visits falls.
+
+A task compares a tile of a few thousand vectors as a matrix product and emits only each query's best hits, which Spark
+then merges. Queries that fit into one tile are instead broadcast to the points, which gives the same hits.
 """
 
 from __future__ import annotations
@@ -15,19 +17,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.functions.hashing import DEFAULT_SEED, draw, hash_bucket
+from tallyforge.functions.hashing import DEFAULT_SEED, hash_bucket
+from tallyforge.operators.centres import trained_centres
 from tallyforge.operators.matrices import as_matrix, squared_distances
 from tallyforge.operators.ordering import top_rows
 from tallyforge.sources.tables import spread
 from tallyforge.workspace import materialize
 
 TILE_ROWS = 4096
-CELLS_PER_TILE = 4
+CELLS_PER_TILE = 16
+HOME_CELLS = 4
+TRAINING_PASSES = 3
 MOST_CELLS = 1 << 16
 QUERIES_PER_PRODUCT = 32
 DISTANCES_PER_STEP = 1 << 21
@@ -68,13 +74,25 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, search: Search) ->
         return _best_hits(_scan_points(queries, points, search), search)
 
     cells = _Cells.of(points, search)
-    at_home = materialize(_best_hits(cells.visited_by(queries, _nearest_cell), search))
-    reach = at_home.where(F.col("rank") == search.count).selectExpr("query_id AS id", "distance AS _reach")
-    reaching = queries.join(reach, "id", "left").fillna(math.inf, "_reach")
-    elsewhere = cells.visited_by(reaching, partial(_cells_in_reach, cells.radii(), search))
+    home = cells.home_visits(queries)
+    at_home = materialize(_best_hits(cells.hits_of(home), search))
+    elsewhere = cells.hits_of(cells.further_visits(home, at_home))
     return _best_hits(at_home.drop("rank").unionByName(elsewhere), search)
 
 
+def share_compared(queries: DataFrame, points: DataFrame, search: Search) -> float:
+    """The share of all pairs of a query and a point that the search by cells compares. Neither table may be empty.
+
+    A few typical queries tell whether an exact search of these points is affordable, or needs a ``vector_index``.
+    """
+    queries, cells = queries.select("id", "vector"), _Cells.of(points, search)
+    home = cells.home_visits(queries)
+    further = cells.further_visits(home, materialize(_best_hits(cells.hits_of(home), search)))
+    visitors = home.select("_cell").union(further.select("_cell")).groupBy("_cell").agg(F.count("*").alias("visitors"))
+    pairs = visitors.join(cells.points.groupBy("_cell").count(), "_cell").agg(F.sum(F.col("visitors") * F.col("count")))
+    return pairs.first()[0] / (queries.count() * points.count())
+
+
 # Takes rows, the pivots and the squared distances between them, and gives row numbers with the cell that each visits.
 CellChoice = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -92,9 +110,10 @@ class _Cells:
         # Of equal vectors only the first few can ever win, so a hot vector shrinks before it is shuffled.
         first_copies = top_rows(points, ["vector"], ["id"], search.count + search.skip_self, "_copy")
         points = materialize(first_copies.drop("_copy"))
-        count = min(math.ceil(points.count() * CELLS_PER_TILE / search.tile_rows), MOST_CELLS)
-        drawn = points.orderBy(draw("pivots", search.seed, "id")).limit(count).select("vector").toArrow()
-        pivots = points.sparkSession.sparkContext.broadcast(np.unique(as_matrix(drawn["vector"]), axis=0))
+        size = points.count()
+        count = min(math.ceil(size * CELLS_PER_TILE / search.tile_rows), MOST_CELLS)
+        centres = trained_centres(points, size, count, TRAINING_PASSES, search.seed)
+        pivots = points.sparkSession.sparkContext.broadcast(np.unique(centres, axis=0))
         return cls(pivots, materialize(_placed(points, pivots, _nearest_cell)), search)
 
     def radii(self) -> np.ndarray:
@@ -102,9 +121,20 @@ class _Cells:
         found = self.points.groupBy("_cell").agg(F.max("_gap")).toArrow()
         return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(self.pivots.value))
 
-    def visited_by(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
+    def home_visits(self, queries: DataFrame) -> DataFrame:
+        """Each query once for the ``_cell`` of each of its nearest ``HOME_CELLS`` pivots."""
+        return materialize(_placed(queries, self.pivots, _home_cells).drop("_gap"))
+
+    def further_visits(self, home: DataFrame, at_home: DataFrame) -> DataFrame:
+        """Each query with the ``_reach`` of its hits at home, once for every other ``_cell`` within that reach."""
+        queries = home.groupBy("id").agg(F.first("vector").alias("vector"), F.collect_list("_cell").alias("_visited"))
+        reach = at_home.where(F.col("rank") == self.search.count).selectExpr("query_id AS id", "distance AS _reach")
+        reaching = queries.join(reach, "id", "left").fillna(math.inf, "_reach")
+        in_reach = partial(_cells_in_reach, self.radii(), self.search)
+        return materialize(_placed(reaching, self.pivots, in_reach).drop("_gap", "_visited"))
+
+    def hits_of(self, visits: DataFrame) -> DataFrame:
         """Each query's best hits in each cell that it visits."""
-        visits = materialize(_placed(queries, self.pivots, choose).select("id", "vector", "_cell"))
         points, search = self.points.drop("_gap"), self.search
         tiles = paired_tiles(visits, points, "_cell", search.tile_rows)
         return tiles.applyInArrow(lambda asked, stored: _compare(asked, stored, search), _hit_schema(visits, points))
@@ -152,10 +182,15 @@ def _nearest_cell(rows: pa.RecordBatch, pivots: np.ndarray, squares: np.ndarray)
     return np.arange(len(squares)), squares.argmin(axis=1)
 
 
+def _home_cells(rows: pa.RecordBatch, pivots: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    count = min(HOME_CELLS, len(pivots))
+    return np.repeat(np.arange(len(squares)), count), np.argpartition(squares, count - 1)[:, :count].ravel()
+
+
 def _cells_in_reach(
     radii: np.ndarray, search: Search, rows: pa.RecordBatch, pivots: np.ndarray, squares: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cells, besides its own, that may hold a point within a query's ``_reach``.
+    """The cells, besides those ``_visited``, that may hold a point within a query's ``_reach``.
 
     A cell's points lie within its radius of its pivot, and beyond the plane midway to any other pivot.
     """
@@ -170,7 +205,7 @@ def _cells_in_reach(
         least = np.maximum(np.sqrt(np.maximum(squares - rounding, 0)) - radii, beyond_plane)
     step = 0.0 if search.decimals is None else 10.0**-search.decimals
     in_reach = least <= rows["_reach"].to_numpy()[:, None] + step
-    in_reach[numbers, home] = False
+    in_reach[pc.list_parent_indices(rows["_visited"]).to_numpy(), rows["_visited"].flatten().to_numpy()] = False
     return np.nonzero(in_reach)
 
 
@@ -210,9 +245,12 @@ def _keep_best(hits: pa.Table, count: int) -> pa.Table:
 
 
 def _compare(asked: pa.Table, stored: pa.Table, search: Search) -> pa.Table:
-    """Each query's best hits among the points of one tile."""
+    """Each query's best hits among the points of one tile, without those beyond its ``_reach`` if it has one."""
     stored = stored.sort_by("id")
     query_rows, point_rows, distances = _best_pairs(asked, stored, search)
+    if "_reach" in asked.column_names:
+        near = distances <= asked["_reach"].to_numpy()[query_rows]
+        query_rows, point_rows, distances = query_rows[near], point_rows[near], distances[near]
     carried = _carried(stored.column_names)
     found = stored.select(["id", *carried]).take(point_rows)
     columns = [asked["id"].take(query_rows), distances, *found.columns]

@@ -18,15 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.arrays import euclidean_distance
-from tallyforge.functions.hashing import DEFAULT_SEED, draw, uniform
+from tallyforge.functions.hashing import DEFAULT_SEED, draw
 from tallyforge.functions.numeric import quotient
+from tallyforge.operators.centres import trained_centres
 from tallyforge.operators.joins import fits_broadcast, salted_join
 from tallyforge.operators.matrices import as_list_array, as_matrix, squared_distances
 from tallyforge.operators.neighbours import DISTANCES_PER_STEP, TILE_ROWS, Search, nearest_neighbours, paired_tiles
@@ -40,10 +39,7 @@ CELLS_PER_ROOT = 8
 LEAST_CELL_ROWS = 4
 # The centres are broadcast, so all of them together have at most this many values.
 MOST_CENTRE_VALUES = 1 << 23
-# The cells are trained on a random sample of about this many vectors for each.
-SAMPLE_ROWS_PER_CELL = 40
 TRAINING_PASSES = 8
-DISTANCES_PER_TRAINING_TASK = 1 << 23
 SAMPLE_QUERIES = 512
 MOST_HITS = 100
 SHORTLIST_PER_HIT = 3
@@ -187,16 +183,7 @@ class VectorIndex:
 def _train_centres(points: DataFrame, seed: int) -> np.ndarray:
     size, dimensions = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     cells = min(round(CELLS_PER_ROOT * math.sqrt(size)), size // LEAST_CELL_ROWS, MOST_CENTRE_VALUES // dimensions)
-    if cells < 2:
-        return np.zeros((1, dimensions))
-    rows = min(size, cells * SAMPLE_ROWS_PER_CELL)
-    sample = points.where(uniform("cells", seed, "id") * size < rows).select("vector").distinct()
-    # Partitions and order follow from the vectors alone, so that building again gives the same cells.
-    tasks = math.ceil(rows * cells / DISTANCES_PER_TRAINING_TASK)
-    settled = sample.repartition(tasks, "vector").sortWithinPartitions("vector")
-    trainer = KMeans(k=cells, initMode="random", maxIter=TRAINING_PASSES, seed=seed)
-    trained = trainer.fit(materialize(settled.select(array_to_vector("vector").alias("features"))))
-    return np.array(trained.clusterCenters())
+    return trained_centres(points, size, cells, TRAINING_PASSES, seed) if cells > 1 else np.zeros((1, dimensions))
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:

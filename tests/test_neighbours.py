@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyforge.operators import oversampling
-from tallyforge.operators.neighbours import Search, nearest_neighbours
+from tallyforge.operators.neighbours import Search, nearest_neighbours, share_compared
 from tallyforge.plans.payments.fraud import SIGNALS, minority_oversampling, nearest_neighbour_vote
 from tests.support import tables_at
 
@@ -44,6 +44,14 @@ def test_bounds_on_cells_lose_no_neighbour(points, metric, dimensions):
     np.testing.assert_array_equal(as_grid(hits, "neighbour_id"), np.argsort(truth)[:, :3])
 
 
+def test_the_share_of_pairs_compared_falls_as_the_points_grow(points):
+    random = np.random.default_rng(5)
+    customers = np.hstack([random.normal(size=(4_000, 3)), random.integers(0, 2, (4_000, 8))])
+    search = Search(5, skip_self=True, tile_rows=512)
+    few, many = (share_compared(points(customers[:200]), points(customers[:size]), search) for size in (1_000, 4_000))
+    assert many < 0.7 * few
+
+
 @pytest.mark.parametrize("tile_rows", [4096, 16])
 def test_further_columns_come_with_each_hit(wide_spark, tile_rows):
     line = wide_spark.range(100).selectExpr("id", "array(double(id * id)) AS vector", "array(id, -id) AS note")

@@ -56,7 +56,7 @@ class SearchIndex:
     n_words: int
 
     def search(
-        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, block_terms: int = 2_000_000
     ) -> DataFrame:
         """Return ``query_id``, ``rank``, ``doc_id`` and ``score`` of the best ``k`` documents for each query.
 
@@ -183,7 +183,9 @@ def _query_blocks(blocked: DataFrame, reached: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
     blocks = blocked.join(reached, "query_id", "left").groupBy("block").applyInArrow(pack, schema)
-    return as_written_table(blocks, rows_per_file=1)
+    stored = as_written_table(blocks, rows_per_file=1)
+    # A large file is read as several splits, all but one empty, and each would be paired with every shard.
+    return stored.coalesce(max(stored.count(), 1))
 
 
 def _load_shard(row: pa.RecordBatch, k1: float, b: float, mean_length: float) -> Shard:

@@ -111,14 +111,17 @@ def build_index(docs: DataFrame, shard_postings: int = 1_500_000) -> SearchIndex
     """
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, postings = [], 0
+        full, held, postings = [], [], 0
         for bags in _bags(batches):
             held.append(bags)
             postings += len(bags["terms"].values) + len(bags)
+            # Every shard costs every query some time, so a small rest joins the last full shard.
+            if full and postings >= shard_postings / 3:
+                yield from _invert(full)
+                full = []
             if postings >= shard_postings:
-                yield from _invert(held)
-                held, postings = [], 0
-        yield from _invert(held) if held else ()
+                full, held, postings = held, [], 0
+        yield from _invert(full + held) if full or held else ()
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
     shards = texts.mapInArrow(index, SHARD_SCHEMA).withColumn("draw", uniform("wave", DEFAULT_SEED, "doc_ids"))
@@ -205,12 +208,7 @@ def _search_shards(batches: Iterable[pa.RecordBatch], k: int, **bm25: float) ->
         arrays = (np.frombuffer(row[name][0].as_py(), kind) for name, kind in BLOCK_ARRAYS.items())
         query_ids, thresholds, offsets, terms, numbers, weights = arrays
         shard = _load_shard(row, **bm25)
-        lists = shard.lists_of(terms)[numbers]
-        doc_ids, scores, _ = zip(
-            *(
-                shard.top(lists[start:end], weights[start:end], k, threshold)
-                for threshold, start, end in zip(thresholds.tolist(), offsets, offsets[1:])
-            )
-        )
-        columns = [np.repeat(query_ids, list(map(len, doc_ids))), np.concatenate(doc_ids), np.concatenate(scores)]
-        yield pa.record_batch(columns, ["query_id", "doc_id", "score"])
+        if found := list(shard.top_of_each(offsets, shard.lists_of(terms)[numbers], weights, k, thresholds)):
+            queries, doc_ids, scores, _ = zip(*found)
+            askers = query_ids[list(queries)].repeat(list(map(len, doc_ids)))
+            yield pa.record_batch([askers, *map(np.concatenate, (doc_ids, scores))], ["query_id", "doc_id", "score"])

@@ -6,20 +6,28 @@ up to the threshold, which is the k-th best score so far and rises as pivots are
 document numbers (Dimopoulos et al., 2013), so the pivots ahead are found by array operations instead of by moving
 one cursor per list. A long list is bounded by its block maxima and its postings are read only at pivots. In a short
 list each posting is a block of its own.
+
+Similar queries advance together: one matrix product sums their block maxima, and a second one tightens the bounds of
+their pivots to blocks of one document. Only the few pivots that stay above a threshold are scored one query at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from tallyforge.llm.scanning import offsets_of, ranges
 
 BLOCK_DOCUMENTS = 4
 # A list is long if it holds this share of the shard's documents.
 LONG_LIST_SHARE = 1 / 20
-FIRST_PIVOTS = 64
+FIRST_PIVOTS = 16
+QUERIES_PER_STEP = 96
+DOCUMENT_MASK = 0xFFFF
 SCORE_DECIMALS = 6
 # Bounds are summed in single precision, and this margin keeps them above the true sums.
 BOUND_MARGIN = 1.001
@@ -27,15 +35,21 @@ BOUND_MARGIN = 1.001
 
 @dataclass(frozen=True)
 class Shard:
-    """Postings by term, as document numbers with the part of their BM25 score that does not depend on the query."""
+    """Postings by term, as document numbers with the part of their BM25 score that does not depend on the query.
+
+    ``packed`` holds each list again in four bytes a posting. The lower two are the document number, and all four, read
+    as a single-precision number, are slightly more than the impact.
+    """
 
     doc_ids: np.ndarray
     terms: np.ndarray
     offsets: np.ndarray
     documents: np.ndarray
     impacts: np.ndarray
+    packed: pa.LargeBinaryArray
     long_number: np.ndarray
     long_impacts: np.ndarray
+    rough_impacts: np.ndarray
     block_maxima: np.ndarray
 
     @classmethod
@@ -48,10 +62,14 @@ class Shard:
         long_number = np.full(len(terms), -1, np.int32)
         long_number[long] = np.arange(len(long))
         blocks, postings = -(-len(doc_ids) // BLOCK_DOCUMENTS), ranges(offsets[long], sizes[long])
-        long_impacts = np.zeros((len(long), blocks * BLOCK_DOCUMENTS))
-        long_impacts[np.repeat(np.arange(len(long)), sizes[long]), documents[postings]] = impacts[postings]
-        maxima = long_impacts.reshape(len(long), blocks, BLOCK_DOCUMENTS).max(axis=2).astype(np.float32)
-        return cls(doc_ids, terms, offsets, documents, impacts, long_number, long_impacts, maxima)
+        long_impacts = np.zeros((blocks * BLOCK_DOCUMENTS, len(long)))
+        long_impacts[documents[postings], np.repeat(np.arange(len(long)), sizes[long])] = impacts[postings]
+        rough = long_impacts.astype(np.float32)
+        maxima = rough.reshape(blocks, BLOCK_DOCUMENTS, len(long)).max(axis=1).T.copy()
+        postings = ((impacts.astype(np.float32).view(np.uint32) | DOCUMENT_MASK) + 1) | documents.astype(np.uint32)
+        buffers = [None, pa.py_buffer(offsets * postings.itemsize), pa.py_buffer(postings)]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(terms), buffers)
+        return cls(doc_ids, terms, offsets, documents, impacts, packed, long_number, long_impacts, rough, maxima)
 
     def lists_of(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's list, or -1 if no document of the shard holds it."""
@@ -62,34 +80,88 @@ class Shard:
         self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k`` documents that reach the threshold, and the number of pivots scored."""
-        present = lists >= 0
-        lists, weights = lists[present], weights[present]
-        is_long = self.long_number[lists] >= 0
-        short, long, long_weights = lists[~is_long], self.long_number[lists[is_long]], weights[is_long]
+        found = self.top_of_each(np.array([0, len(lists)]), lists, weights, k, np.array([threshold]))
+        return next(found, (0, self.doc_ids[:0], np.zeros(0), 0))[1:]
+
+    def top_of_each(
+        self, offsets: np.ndarray, lists: np.ndarray, weights: np.ndarray, k: int, thresholds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+        """The number and the ``top`` of each query that has pivots. ``offsets`` part the lists into queries."""
+        numbers, sizes = np.append(self.long_number, np.int32(-2))[lists], np.diff(offsets)
+        order = _by_heaviest_list(offsets, numbers, weights)
+        floors = np.maximum(thresholds - 10.0**-SCORE_DECIMALS, 0).astype(np.float32)
+        width, long_count = self.long_impacts.shape
+        sums = np.empty((min(QUERIES_PER_STEP, len(order)), width), np.float32)
+
+        for queries in (order[first : first + QUERIES_PER_STEP] for first in range(0, len(order), QUERIES_PER_STEP)):
+            entries, rows = ranges(offsets[queries], sizes[queries]), np.arange(len(queries)).repeat(sizes[queries])
+            long, short = np.flatnonzero(numbers[entries] >= 0), np.flatnonzero(numbers[entries] == -1)
+            asked, from_short = np.zeros((len(queries), long_count)), sums[: len(queries)]
+            asked[rows[long], numbers[entries[long]]] = weights[entries[long]]
+            edges, short = np.searchsorted(rows[short], np.arange(len(queries) + 1)), entries[short]
+            self._bound_lists(edges, lists[short], weights[short], from_short)
+            pivots, bounds = self._pivots(asked, from_short, floors[queries, None])
+            ahead = bounds > floors[queries, None]
+            for row in np.flatnonzero(ahead.any(axis=1)):
+                query, own, read = int(queries[row]), np.flatnonzero(ahead[row]), short[edges[row] : edges[row + 1]]
+                exact = self._sum_lists(lists[read], weights[read])
+                yield query, *self._best(pivots[own], bounds[row, own], asked[row], exact, k, thresholds[query])
+
+    def _bound_lists(self, edges: np.ndarray, lists: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> None:
+        """Fill each row of ``sums`` with a bound on what the lists between its ``edges`` add to every document."""
+        _, places, data = self.packed.take(lists).buffers()
+        before = np.frombuffer(places, np.int64, len(lists) + 1) // 4
+        postings, sizes = np.frombuffer(data, np.uint32, before[-1]), np.diff(before)
+        raised = (weights * BOUND_MARGIN).astype(np.float32)
+        for row, (first, last), (start, end) in zip(sums, pairwise(edges.tolist()), pairwise(before[edges].tolist())):
+            own, gains = postings[start:end], raised[first:last].repeat(sizes[first:last])
+            gains *= own.view(np.float32)
+            row.fill(0)
+            np.add.at(row, (own & DOCUMENT_MASK).astype(np.intp), gains)
 
-        starts = self.offsets[short]
-        sizes = self.offsets[short + 1] - starts
+    def _sum_lists(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the lists add to every document's score."""
+        starts = self.offsets[lists]
+        sizes = self.offsets[lists + 1] - starts
         postings = ranges(starts, sizes)
-        gains = self.impacts.take(postings) * np.repeat(weights[~is_long], sizes)
-        width = self.long_impacts.shape[1]
-        from_short = np.bincount(self.documents.take(postings), gains, width)
-        from_blocks = (long_weights * BOUND_MARGIN).astype(np.float32) @ self.block_maxima.take(long, axis=0)
-        bounds = from_short + np.repeat(from_blocks, BLOCK_DOCUMENTS)
-
-        rounding = 10.0**-SCORE_DECIMALS
-        ahead = np.flatnonzero(bounds > max(threshold - rounding, 0))
+        gains = self.impacts.take(postings) * weights.repeat(sizes)
+        return np.bincount(self.documents.take(postings), gains, len(self.long_impacts))
+
+    def _pivots(self, asked: np.ndarray, from_short: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that block maxima leave above some query's floor, and each query's tight bounds for them."""
+        raised, used = (asked * BOUND_MARGIN).astype(np.float32), np.flatnonzero(asked.any(axis=0))
+        lacking = floors - raised.take(used, axis=1) @ self.block_maxima.take(used, axis=0)
+        places = [(from_short[:, place::BLOCK_DOCUMENTS] > lacking).any(axis=0) for place in range(BLOCK_DOCUMENTS)]
+        pivots = np.flatnonzero(np.column_stack(places))
+        bounds = from_short.take(pivots, axis=1)
+        bounds += raised @ self.rough_impacts.take(pivots, axis=0).T
+        return pivots, bounds
+
+    def _best(
+        self, pivots: np.ndarray, bounds: np.ndarray, asked: np.ndarray, from_short: np.ndarray, k: int, least: float
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Score one query's pivots by falling bound, until the rest cannot reach the ``least`` score of a hit."""
+        ahead, long = np.argsort(-bounds), np.flatnonzero(asked)
         ids, scores, scored, step = self.doc_ids[:0], np.zeros(0), 0, FIRST_PIVOTS
         while len(ahead):
-            pivots, ahead = ahead[:step], ahead[step:]
-            exact = from_short[pivots] + long_weights @ self.long_impacts.take(long[:, None] * width + pivots)
+            taken, ahead = pivots[ahead[:step]], ahead[step:]
+            exact = from_short[taken] + self.long_impacts.take(taken[:, None] * len(asked) + long) @ asked[long]
             rounded = exact.round(SCORE_DECIMALS)
-            entering = (rounded >= threshold) & (exact > 0)
+            entering = (rounded >= least) & (exact > 0)
             if entering.any():
-                ids, scores = np.append(ids, self.doc_ids[pivots[entering]]), np.append(scores, rounded[entering])
+                ids, scores = np.append(ids, self.doc_ids[taken[entering]]), np.append(scores, rounded[entering])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
                 if len(best) == k:
-                    threshold = scores[-1]
-                    ahead = ahead[bounds[ahead] > threshold - rounding]
-            scored, step = scored + len(pivots), 2 * step
+                    least = scores[-1]
+                    ahead = ahead[bounds[ahead] > least - 10.0**-SCORE_DECIMALS]
+            scored, step = scored + len(taken), 2 * step
         return ids, scores, scored
+
+
+def _by_heaviest_list(offsets: np.ndarray, numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Queries ordered by the long list that weighs most in each, since those that agree in it share their pivots."""
+    heaviest, long = np.zeros(len(offsets) - 1, np.int64), np.flatnonzero(numbers >= 0)
+    keys = weights[long].astype(np.float32).view(np.int32).astype(np.int64) << 32 | numbers[long]
+    np.maximum.at(heaviest, np.arange(len(heaviest)).repeat(np.diff(np.searchsorted(long, offsets))), keys)
+    return np.argsort(heaviest & 0xFFFFFFFF, kind="stable")

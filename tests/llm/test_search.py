@@ -72,6 +72,23 @@ def test_most_documents_are_never_scored():
     assert pivots < documents / 10
 
 
+def test_long_queries_score_few_documents_alone_or_together():
+    draw, documents, terms, queries = np.random.default_rng(3), 2_001, 400, 150
+    impacts = draw.uniform(0.5, 2, (terms, documents))
+    impacts *= draw.random((terms, documents)) < 10 / np.arange(10, terms + 10)[:, None]
+    held = np.nonzero(impacts)
+    shard = Shard.of(np.arange(documents), np.arange(terms), np.bincount(held[0]), held[1], impacts[held])
+    lists = np.array([draw.choice(terms, 120, replace=False) for _ in range(queries)])
+    weights = draw.uniform(0.5, 3, lists.shape)
+    assert shard.top(lists[0], weights[0], 10, threshold=0.0)[2] < 50
+    found = list(shard.top_of_each(np.arange(queries + 1) * 120, lists.ravel(), weights.ravel(), 10, np.zeros(queries)))
+    assert sorted(query for query, *_ in found) == list(range(queries))
+    for query, ids, scores, pivots in found:
+        truth = (weights[query] @ impacts[lists[query]]).round(6)
+        assert list(ids) == list(np.argsort(-truth, kind="stable")[:10]) and pivots < 50
+        np.testing.assert_allclose(scores, truth[ids])
+
+
 def test_odd_rows_have_defined_results(table):
     long_text = "filler " * 200_000 + "Nadel"
     rows = [(1, None), (2, ""), *[(3, "Äpfel, äpfel!")] * 2, (None, "nadel"), (4, long_text), (5, "nadel")]

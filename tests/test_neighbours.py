@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyforge.operators import oversampling
+from tallyforge.operators import neighbours, oversampling
 from tallyforge.operators.neighbours import Search, nearest_neighbours, share_compared
 from tallyforge.plans.payments.fraud import SIGNALS, minority_oversampling, nearest_neighbour_vote
 from tests.support import tables_at
@@ -52,6 +52,25 @@ def test_the_share_of_pairs_compared_falls_as_the_points_grow(points):
     assert many < 0.7 * few
 
 
+def test_a_query_travels_to_few_cells(points):
+    stored, queries = np.random.default_rng(6).normal(size=(2, 3_000, 2))
+    search = Search(3, tile_rows=64)
+    cells = neighbours._Cells.of(points(stored), search)
+    home = cells.home_visits(points(queries))
+    further = cells.further_visits(home, neighbours._best_hits(cells.hits_of(home), search))
+    assert home.count() == len(queries) and 0 < further.count() < len(queries) / 2
+
+
+@pytest.mark.parametrize("metric, decimals", [("distance", None), ("distance", 0), ("dot", 0)])
+def test_ties_across_boxes_and_cells_go_to_the_smaller_id(points, metric, decimals):
+    random = np.random.default_rng(7)
+    stored, queries = random.integers(0, 7, (3_000, 4)).astype(float), random.integers(-3, 10, (400, 4)).astype(float)
+    truth = -queries @ stored.T if metric == "dot" else distances_between(queries, stored)
+    truth = truth if decimals is None else truth.round(decimals)
+    hits = nearest_neighbours(points(queries), points(stored), Search(7, metric, decimals, tile_rows=200)).toPandas()
+    np.testing.assert_array_equal(as_grid(hits, "neighbour_id"), np.argsort(truth, kind="stable")[:, :7])
+
+
 @pytest.mark.parametrize("tile_rows", [4096, 16])
 def test_further_columns_come_with_each_hit(wide_spark, tile_rows):
     line = wide_spark.range(100).selectExpr("id", "array(double(id * id)) AS vector", "array(id, -id) AS note")

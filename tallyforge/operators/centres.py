@@ -3,30 +3,75 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyforge.functions.hashing import uniform
-from tallyforge.operators.matrices import as_matrix
+from tallyforge.operators.matrices import as_list_array, as_matrix
 from tallyforge.workspace import materialize
 
 # The centres are trained on a random sample of about this many vectors for each.
 SAMPLE_ROWS_PER_CELL = 40
 DISTANCES_PER_TRAINING_TASK = 1 << 23
+DISTANCES_PER_PRODUCT = 1 << 21
+# Training ends early once no centre moves farther than this.
+TOLERANCE = 1e-4
 
 
 def trained_centres(points: DataFrame, size: int, cells: int, passes: int, seed: int) -> np.ndarray:
-    """Up to ``cells`` k-means centres of ``size`` points, at least one, that have an ``id`` and a ``vector``."""
+    """Up to ``cells`` k-means centres of ``size`` points, at least one, that have an ``id`` and a ``vector``.
+
+    MLlib draws the starting centres. Its passes measure one pair at a time, which is too slow for thousands of
+    centres, so here tasks assign their rows by matrix products and Spark adds up each cell's sums.
+    """
     if cells < 2:
         return as_matrix(points.select("vector").limit(1).toArrow()["vector"])
     rows = min(size, cells * SAMPLE_ROWS_PER_CELL)
     sample = points.where(uniform("cells", seed, "id") * size < rows).select("vector").distinct()
     # Partitions and order follow from the vectors alone, so that training again gives the same cells.
     tasks = math.ceil(rows * cells / DISTANCES_PER_TRAINING_TASK)
-    settled = sample.repartition(tasks, "vector").sortWithinPartitions("vector")
-    trainer = KMeans(k=cells, initMode="random", maxIter=passes, seed=seed)
-    trained = trainer.fit(materialize(settled.select(array_to_vector("vector").alias("features"))))
-    return np.array(trained.clusterCenters())
+    settled = materialize(sample.repartition(tasks, "vector").sortWithinPartitions("vector"))
+    drawn = KMeans.train(settled.rdd.map(lambda row: row[0]), cells, 0, initializationMode="random", seed=seed)
+    centres = np.array(drawn.clusterCenters)
+    shares = settled.coalesce(points.sparkSession.sparkContext.defaultParallelism)
+    for _ in range(passes):
+        centres, earlier = _cell_means(shares, centres), centres
+        if np.linalg.norm(centres - earlier, axis=1).max() <= TOLERANCE:
+            break
+    return centres
+
+
+def _cell_means(sample: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Each centre moved to the mean of the vectors nearest to it, if there are any."""
+    shared = sample.sparkSession.sparkContext.broadcast(centres)
+    sums = sample.mapInArrow(partial(_cell_sums, shared), "cell long, size long, total array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total")
+    found = sums.groupBy("cell").agg(F.sum("size").alias("size"), total).toArrow()
+    shared.destroy()
+    moved = centres.copy()
+    moved[found["cell"].to_numpy()] = as_matrix(found["total"]) / found["size"].to_numpy()[:, None]
+    return moved
+
+
+def _cell_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    centres = shared.value
+    totals, sizes = np.zeros_like(centres), np.zeros(len(centres), np.int64)
+    halves, step = (centres**2).sum(axis=1) / 2, max(DISTANCES_PER_PRODUCT // len(centres), 1)
+    for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        vectors = as_matrix(part["vector"])
+        nearness = vectors @ centres.T
+        nearness -= halves
+        cells = nearness.argmax(axis=1)
+        np.add.at(totals, cells, vectors)
+        np.add.at(sizes, cells, 1)
+    filled = np.flatnonzero(sizes)
+    yield pa.record_batch({"cell": filled, "size": sizes[filled], "total": as_list_array(totals[filled])})

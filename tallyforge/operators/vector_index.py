@@ -28,7 +28,14 @@ from tallyforge.functions.numeric import quotient
 from tallyforge.operators.centres import trained_centres
 from tallyforge.operators.joins import fits_broadcast, salted_join
 from tallyforge.operators.matrices import as_list_array, as_matrix, squared_distances
-from tallyforge.operators.neighbours import DISTANCES_PER_STEP, TILE_ROWS, Search, nearest_neighbours, paired_tiles
+from tallyforge.operators.neighbours import (
+    DISTANCES_PER_STEP,
+    TILE_ROWS,
+    Search,
+    first_copies,
+    nearest_neighbours,
+    paired_tiles,
+)
 from tallyforge.operators.ordering import top_rows
 from tallyforge.sources import files
 from tallyforge.sources.store import Versions, write_tables
@@ -96,7 +103,7 @@ class VectorIndex:
     def add(self, points: DataFrame) -> None:
         """List points with new ids in the existing cells. Nothing that is stored is read or written again."""
         # Of equal vectors only the first few can ever be hits, so the later ones are stored but not listed.
-        listed = top_rows(points.select("id", "vector"), ["vector"], ["id"], MOST_HITS + 1, "copy")
+        listed = first_copies(points.select("id", "vector"), MOST_HITS + 1, "copy")
         schema = _extended(listed.drop("vector"), "cell long, scale double, code binary")
         codes = listed.mapInArrow(partial(_encode, self.centres), schema).sortWithinPartitions("cell")
         with self.loads.publish() as folder:

@@ -3,9 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 
 from tallyforge import cli
 from tallyforge.operators import vector_index
+from tallyforge.operators.centres import trained_centres
 from tallyforge.operators.vector_index import VectorIndex
 from tallyforge.plans.helpdesk import embeddings, semantic_search
 from tallyforge.sources.store import read_published
@@ -55,6 +58,14 @@ def test_visiting_all_cells_is_exact_among_copies_added_loads_and_split_tiles(wi
     assert recall_of(hits, truth) == 1 and (hits.note.str[1] == -hits.neighbour_id).all()
 
 
+def test_centres_equal_those_of_mllib_without_its_pairwise_passes(spark, monkeypatch):
+    stored = points(spark, np.random.default_rng(3).normal(size=(600, 16)))
+    settled = stored.repartition(1).sortWithinPartitions("vector").select(array_to_vector("vector").alias("features"))
+    expected = KMeans(k=30, initMode="random", maxIter=4, seed=7).fit(settled).clusterCenters()
+    monkeypatch.setattr(KMeans, "fit", lambda *arguments: pytest.fail("The centres were trained pair by pair"))
+    np.testing.assert_allclose(trained_centres(stored, 600, 30, passes=4, seed=7), expected)
+
+
 def test_a_query_visits_more_cells_if_its_probes_hold_too_few_points(spark, folder):
     line = points(spark, np.arange(40)[:, None])
     index = VectorIndex.build(line, folder)

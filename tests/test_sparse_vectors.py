@@ -1,16 +1,19 @@
 """Neighbours and oversampling of sparse vectors, against dense brute force."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector
 
 from tallyforge.learning.balancing import classification_set
 from tallyforge.learning.tasks import Oversampling
+from tallyforge.operators import sparse_vectors
 from tallyforge.operators.sparse_vectors import nearest_others
 from tallyforge.plans.content.messages import email_tfidf
 from tallyforge.plans.content.spam_balancing import spam_text_balancing
 from tallyforge.sources.store import read_published
-from tests.support import tables_at
+from tests.support import physical_plan, tables_at
 from tests.test_neighbours import as_grid, distances_between
 
 VECTORS = "id long, vector array<struct<term: int, weight: double>>"
@@ -28,6 +31,18 @@ def test_neighbours_of_any_length_equal_brute_force(table):
     np.testing.assert_allclose(as_grid(hits, "distance"), np.sort(truth)[:, :5])
 
 
+def test_tiles_find_the_exact_neighbours_without_joining_on_terms(table, stored_plans, monkeypatch):
+    monkeypatch.setattr(sparse_vectors, "MOST_TILE_ROWS", 60, raising=False)
+    random = np.random.default_rng(1)
+    dense = random.random((250, 80)) * (random.random((250, 80)) < 3 / np.arange(3, 83))
+    rows = [[(int(term), float(row[term])) for term in np.flatnonzero(row)] for row in dense]
+    vectors = table(VECTORS, enumerate(rows))
+    hits = nearest_others(vectors, vectors, 5)
+    assert not re.search(r"Join \[term#", "".join([physical_plan(hits), *stored_plans]))
+    truth = distances_between(dense, dense) + np.diag([np.inf] * len(dense))
+    np.testing.assert_array_equal(as_grid(hits.toPandas(), "neighbour_id"), np.argsort(truth)[:, :5])
+
+
 def test_negative_weights_are_refused(table):
     vectors = table(VECTORS, [(1, [(0, -1.0)])])
     with pytest.raises(ValueError, match="negative"):

@@ -2,10 +2,12 @@
 
 import time
 
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tallyforge.learning.learners import Forest, TrainingSet
+from tallyforge.learning import learners
+from tallyforge.learning.learners import Boosted, Forest, TrainingSet, Tree
 
 
 def labelled_rows(spark, size, width, partitions):
@@ -32,3 +34,15 @@ def test_groves_take_turns_once_one_of_them_fills_the_cores(spark, monkeypatch):
     (small, side_by_side), (large, in_turn) = grown(2), grown(100)
     assert small == large and sum(trees for _, trees in large) == 220
     assert in_turn == 1 < side_by_side
+
+
+@pytest.mark.parametrize("learner", [Tree(depth=2), Forest(trees=2, depth=2), Boosted(trees=2, depth=2)])
+def test_the_entries_of_a_task_do_not_grow_with_the_rows(spark, monkeypatch, learner):
+    def task_sizes(training, estimator):
+        return [row["count"] for row in training.rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr(learners, "MOST_TREE_ENTRIES_PER_TASK", 10_000, raising=False)
+    monkeypatch.setattr(TrainingSet, "fit", task_sizes)
+    for size in (1_000, 4_000):
+        (sizes,) = learner.fit(TrainingSet(labelled_rows(spark, size, 50, partitions=2), size, 0, {})).models
+        assert sum(sizes) == size and max(sizes) * 50 < 13_000

@@ -173,7 +173,9 @@ class VectorIndex:
 
         length, id_type = SHORTLIST_PER_HIT * wanted, queries.schema["id"].dataType
         schema = StructType().add("query_id", id_type).add(codes.schema["id"]).add("estimate", "double")
-        tiles = paired_tiles(visits, codes.withColumn("shard", quotient("cell", span)), "shard", 2 * TILE_ROWS)
+        sharded = codes.withColumn("shard", quotient("cell", span))
+        # A visit holds a whole vector and a list of cells, so the visits decide how much memory a tile takes.
+        tiles = paired_tiles(visits, sharded, "shard", 2 * TILE_ROWS, tile_visits=2 * TILE_ROWS)
         centres = self.centres
         estimates = tiles.applyInArrow(lambda asked, listed: _estimate(centres.value, length, asked, listed), schema)
         shortlist = top_rows(estimates, ["query_id"], ["estimate", "id"], length).select("query_id", "id")

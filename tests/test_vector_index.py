@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -66,6 +67,28 @@ def test_centres_equal_those_of_mllib_without_its_pairwise_passes(spark, monkeyp
     np.testing.assert_allclose(trained_centres(stored, 600, 30, passes=4, seed=7), expected)
 
 
+@pytest.fixture
+def tile_visits(spark, folder, monkeypatch):
+    """The number of visits in each tile when 512 queries search all of 512 points in tiles of 16 rows."""
+    monkeypatch.setattr(vector_index, "TILE_ROWS", 16)
+    paired_tiles, sizes = vector_index.paired_tiles, []
+
+    def recording_tiles(*arguments, **options):
+        tiles = paired_tiles(*arguments, **options)
+        counts = tiles.applyInArrow(lambda asked, listed: pa.table({"visits": [len(asked)]}), "visits long")
+        sizes.extend(row.visits for row in counts.collect())
+        return tiles
+
+    monkeypatch.setattr(vector_index, "paired_tiles", recording_tiles)
+    stored = points(spark, np.random.default_rng(4).normal(size=(512, 4)))
+    assert VectorIndex.build(stored, folder).search(stored, 1).hits.where("query_id = neighbour_id").count() == 512
+    return sizes
+
+
+def test_a_tile_holds_few_visits(tile_visits):
+    assert max(tile_visits) < 64
+
+
 def test_a_query_visits_more_cells_if_its_probes_hold_too_few_points(spark, folder):
     line = points(spark, np.arange(40)[:, None])
     index = VectorIndex.build(line, folder)

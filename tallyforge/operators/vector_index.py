@@ -52,6 +52,8 @@ MOST_HITS = 100
 SHORTLIST_PER_HIT = 3
 MOST_CELLS_IN_FILTER = 2_000
 CODE_STEPS = 127
+# A code is an eighth of the size of a query, so shards are large and a query is copied to few of them.
+TILES_PER_SHARD = 8
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,8 @@ class VectorIndex:
         codes = self._read("codes").where(F.col("copy") <= wanted).drop("copy")
         sizes = self._per_cell(codes)
         # A query travels once to each shard of consecutive cells, however many of them it visits.
-        span = max(1, len(sizes) * TILE_ROWS // max(int(sizes.sum()), 1))
+        shard_rows = TILES_PER_SHARD * TILE_ROWS
+        span = max(1, len(sizes) * shard_rows // max(int(sizes.sum()), 1))
         route = partial(_route, self.centres, sizes, self.tuning().probes, wanted, span)
         visits = materialize(queries.mapInArrow(route, _extended(queries, "shard long, cells array<int>")))
         visitors = self._per_cell(visits.select(F.explode("cells").alias("cell")))
@@ -175,7 +178,7 @@ class VectorIndex:
         schema = StructType().add("query_id", id_type).add(codes.schema["id"]).add("estimate", "double")
         sharded = codes.withColumn("shard", quotient("cell", span))
         # A visit holds a whole vector and a list of cells, so the visits decide how much memory a tile takes.
-        tiles = paired_tiles(visits, sharded, "shard", 2 * TILE_ROWS, tile_visits=2 * TILE_ROWS)
+        tiles = paired_tiles(visits, sharded, "shard", 2 * shard_rows, tile_visits=2 * TILE_ROWS)
         centres = self.centres
         estimates = tiles.applyInArrow(lambda asked, listed: _estimate(centres.value, length, asked, listed), schema)
         shortlist = top_rows(estimates, ["query_id"], ["estimate", "id"], length).select("query_id", "id")

@@ -89,6 +89,10 @@ def test_a_tile_holds_few_visits(tile_visits):
     assert max(tile_visits) < 64
 
 
+def test_a_query_is_copied_to_few_tiles(tile_visits):
+    assert sum(tile_visits) <= 6 * 512
+
+
 def test_a_query_visits_more_cells_if_its_probes_hold_too_few_points(spark, folder):
     line = points(spark, np.arange(40)[:, None])
     index = VectorIndex.build(line, folder)

@@ -46,3 +46,10 @@ def test_the_entries_of_a_task_do_not_grow_with_the_rows(spark, monkeypatch, lea
     for size in (1_000, 4_000):
         (sizes,) = learner.fit(TrainingSet(labelled_rows(spark, size, 50, partitions=2), size, 0, {})).models
         assert sum(sizes) == size and max(sizes) * 50 < 13_000
+
+
+def test_a_deep_forest_sends_its_node_statistics_from_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "fit", lambda training, grove: training.rows)
+    training = TrainingSet(labelled_rows(spark, 1_000, 2, partitions=4), 1_000, 0, {})
+    (shallow,), (deep,) = (Forest(trees=1, depth=depth).fit(training).models for depth in (12, 14))
+    assert (shallow.rdd.getNumPartitions(), deep.rdd.getNumPartitions(), deep.count()) == (4, 2, 1_000)

@@ -53,3 +53,10 @@ def test_a_deep_forest_sends_its_node_statistics_from_few_tasks(spark, monkeypat
     training = TrainingSet(labelled_rows(spark, 1_000, 2, partitions=4), 1_000, 0, {})
     (shallow,), (deep,) = (Forest(trees=1, depth=depth).fit(training).models for depth in (12, 14))
     assert (shallow.rdd.getNumPartitions(), deep.rdd.getNumPartitions(), deep.count()) == (4, 2, 1_000)
+
+
+def test_a_shallow_forest_is_the_same_without_a_cached_node_for_every_row_and_tree(spark):
+    training = TrainingSet(labelled_rows(spark, 200, 2, partitions=2), 200, 0, {})
+    estimator = Forest(trees=2, depth=3).estimator(training)
+    lean, caching = (estimator.fit(training.rows, given) for given in ({}, {estimator.cacheNodeIds: True}))
+    assert not lean.getCacheNodeIds() and lean.toDebugString == caching.toDebugString

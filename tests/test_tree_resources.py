@@ -60,3 +60,16 @@ def test_a_shallow_forest_is_the_same_without_a_cached_node_for_every_row_and_tr
     estimator = Forest(trees=2, depth=3).estimator(training)
     lean, caching = (estimator.fit(training.rows, given) for given in ({}, {estimator.cacheNodeIds: True}))
     assert not lean.getCacheNodeIds() and lean.toDebugString == caching.toDebugString
+
+
+def most_entries_in_a_task(spark, monkeypatch, learner):
+    monkeypatch.setattr(learners, "TRIED_ENTRIES_PER_TASK", 10_000, raising=False)
+    monkeypatch.setattr(TrainingSet, "fit", lambda training, estimator: training.rows)
+    (rows,) = learner.fit(TrainingSet(labelled_rows(spark, 1_000, 50, partitions=2), 1_000, 0, {})).models
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000
+    return max(sizes) * 50
+
+
+def test_a_forest_that_tries_all_of_many_inputs_gets_small_tasks(spark, monkeypatch):
+    assert most_entries_in_a_task(spark, monkeypatch, Forest(trees=2, depth=2)) < 13_000

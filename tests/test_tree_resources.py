@@ -73,3 +73,7 @@ def most_entries_in_a_task(spark, monkeypatch, learner):
 
 def test_a_forest_that_tries_all_of_many_inputs_gets_small_tasks(spark, monkeypatch):
     assert most_entries_in_a_task(spark, monkeypatch, Forest(trees=2, depth=2)) < 13_000
+
+
+def test_boosting_on_many_inputs_gets_small_tasks(spark, monkeypatch):
+    assert most_entries_in_a_task(spark, monkeypatch, learners.SHALLOW_BOOSTING) < 13_000

@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from tallyforge.learning.balancing import classification_set
 from tallyforge.learning.learners import Boosted, TrainingSet
-from tallyforge.learning.predictors import load_predictor
+from tallyforge.learning.predictors import SingleModel, load_predictor
+from tallyforge.learning.preparation import Preparation
+from tallyforge.learning.vectors import Assemble
 
 
 def training_set(spark, vectors, labels, classes=0):
@@ -50,3 +53,22 @@ def test_sparse_rows_are_learned_for_several_classes(spark, folder):
     np.testing.assert_allclose(probabilities.sum(axis=1), 1)
     predictor.save(spark, f"{folder}/model")
     np.testing.assert_array_equal(outputs(load_predictor(spark, f"{folder}/model"), training), probabilities)
+
+
+@pytest.mark.parametrize("row_share, rows_read", [(1.0, 24), (0.8, 24_000)])
+def test_equal_rows_of_codes_are_read_once_unless_rows_are_drawn(spark, monkeypatch, row_share, rows_read):
+    label = "double(pmod(hash(id), 23) < 2 + 5 * (id % 3) + 2 * (id % 4)) AS label"
+    rows = spark.range(24_000).selectExpr("id", "string(id % 3) AS shape", "string(id % 4) AS colour", label)
+    coded = Preparation.fit([Assemble(unordered=("shape", "colour"))], rows).apply(rows).drop("shape", "colour")
+    sizes = dict(rows.selectExpr("int(label) AS label").groupBy("label").count().collect())
+    training = classification_set(coded, sizes, balance=True, unordered={0: 4, 1: 5})
+    learner, read, fit = Boosted(trees=3, depth=2, row_share=row_share), [], TrainingSet.fit
+    plain = SingleModel((training.fit(learner.estimator(training)),))
+
+    def counting_fit(given, estimator):
+        read.append(given.rows.count())
+        return fit(given, estimator)
+
+    monkeypatch.setattr(TrainingSet, "fit", counting_fit)
+    np.testing.assert_allclose(outputs(learner.fit(training), training), outputs(plain, training), atol=1e-10, rtol=0)
+    assert read == [rows_read]

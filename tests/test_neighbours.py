@@ -1,12 +1,15 @@
 """Nearest-neighbour search and oversampling, against brute force."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallyforge.operators import neighbours, oversampling
+from tallyforge.operators.boxes import BoxTree
 from tallyforge.operators.neighbours import Search, nearest_neighbours, share_compared
 from tallyforge.plans.payments.fraud import SIGNALS, minority_oversampling, nearest_neighbour_vote
 from tests.support import tables_at
@@ -138,3 +141,27 @@ def test_a_tiny_class_deals_its_many_copies_over_tasks(points):
     copies = oversampling.repeat(points([[0], [1]]), size=2, wanted=50_001)
     assert sorted(copies.toPandas().synthetic_no) == list(range(1, 50_002))
     assert copies.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+def test_queries_find_their_cells_in_far_fewer_steps_than_there_are_cells(monkeypatch):
+    stored = np.random.default_rng(8).normal(size=(8_192, 2)).round(2)
+    tree, queries, search = BoxTree.of(stored, 8), stored[:2_000], Search(3)
+    members, home = dict(tree.homes(stored)), np.empty(len(stored), np.int64)
+    for cell, rows in members.items():
+        home[rows] = cell
+    corners = (np.array([edge(stored[rows], axis=0) for rows in members.values()]) for edge in (np.min, np.max))
+    boxes, reach = tree.boxes(np.array(list(members)), *corners), np.repeat([np.inf, 0.1], [100, 1_900])
+    walked = tree.visits(len(queries), boxes, neighbours._Limits(queries, reach, search).enter)
+    expected = sorted((cell, row) for cell, rows in walked for row in rows if cell != home[row])
+    steps, enter = [], neighbours._Limits.enter
+
+    def counting_enter(limits, rows, low, high):
+        steps.append(len(rows))
+        return enter(limits, rows, low, high)
+
+    monkeypatch.setattr(neighbours._Limits, "enter", counting_enter)
+    batch = pa.record_batch({"vector": queries.tolist(), "_reach": reach, "_home": home[: len(queries)]})
+    found = list(neighbours._cells_in_reach(SimpleNamespace(value=tree), SimpleNamespace(value=boxes), search, batch))
+    assert len(steps) < len(members) / 10 and max(steps) < len(expected)
+    assert sorted(pair for cells, rows in found for pair in zip(cells, rows)) == expected
+    np.testing.assert_array_equal(tree.leaves(stored), home)

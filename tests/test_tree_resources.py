@@ -77,3 +77,21 @@ def test_a_forest_that_tries_all_of_many_inputs_gets_small_tasks(spark, monkeypa
 
 def test_boosting_on_many_inputs_gets_small_tasks(spark, monkeypatch):
     assert most_entries_in_a_task(spark, monkeypatch, learners.SHALLOW_BOOSTING) < 13_000
+
+
+def test_a_forest_reads_like_rows_together_in_even_and_repeatable_tasks(spark, monkeypatch):
+    kinds = spark.range(6_000, numPartitions=4).selectExpr("id", "if(id % 2 = 0, 0D, id % 16) AS label", "1D AS weight")
+    training = TrainingSet(kinds.withColumn("features", array_to_vector(F.array("label"))), 6_000, 0, {})
+    forest, fit = Forest(trees=9, depth=8), TrainingSet.fit
+
+    def rows_read(given, estimator):
+        if estimator.getNumTrees() != forest.trees:
+            return fit(given, estimator)
+        return given.rows.select("id", "label", F.spark_partition_id().alias("task")).toPandas()
+
+    monkeypatch.setattr(learners, "PILOT_ROWS", 1_000, raising=False)
+    monkeypatch.setattr(TrainingSet, "fit", rows_read)
+    (read,), (again,) = forest.fit(training).models, forest.fit(training).models
+    assert sorted(read.id) == list(range(6_000)) and read.equals(again)
+    assert (read.label.diff() != 0).sum() == read.label.nunique() == 9
+    assert read.task.value_counts().tolist() == pytest.approx([1_500] * 4, rel=0.1)

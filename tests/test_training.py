@@ -194,3 +194,17 @@ def test_the_command_line_lists_and_runs_jobs(spark, folder, monkeypatch, capsys
     assert "energy_profiles" in capsys.readouterr().out
     cli.main(["run", "energy_profiles", "--data-dir", tables_at("sf0.001"), "--output-dir", folder])
     assert len(pd.read_parquet(capsys.readouterr().out.strip())) == 47
+
+
+def test_a_forest_scores_like_examples_together_and_as_it_would_in_any_order(borrowers):
+    recipe = replace(LOAN_DEFAULT, candidates=(learners.Forest(trees=4, depth=2),))
+    scattered = borrowers.withColumn("account_balance", F.col("defaulted") * 1_000.0)
+    examples = hold_out(recipe, scattered)
+    contest = compete(recipe, examples)
+    scored = contest.scored().select("customer_id", "probability")
+    assert_same_rows(scored.collect(), contest.winner.score(examples).select(*scored.columns).collect())
+    (forest,) = contest.winner.predictor.models
+    vectors = recipe.prepare(contest.outputs, contest.winner.preparation)
+    paths = forest.transform(vectors, {forest.leafCol: "leaves"}).select(F.spark_partition_id(), "leaves").collect()
+    order = [(task, *leaves) for task, leaves in paths]
+    assert len(order) == 200 and order == sorted(order)

@@ -33,16 +33,16 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return validate(requests, {name: parse_number(name).isNotNull() for name in NUMBERS})
 
 
-def score_requests(requests: DataFrame, model: Model) -> DataFrame:
+def score_requests(requests: DataFrame, model: Model, reorder: bool = False) -> DataFrame:
     """Add ``is_valid``, the ``errors``, and for valid requests the churn ``probability`` and ``risk_level``.
 
     A request has only eight of the model's inputs; the indicators of the others stay 0. This works on
-    batches and on streams.
+    batches and, unless the model may ``reorder`` the requests, on streams.
     """
     absent = (F.lit(None).cast("string").alias(name) for name in CATEGORIES if name not in REQUEST_CATEGORIES)
     inputs = check_requests(requests).select(F.struct("*").alias("request"), *REQUEST_COLUMNS, *absent)
     answers = (F.when(F.col("request.is_valid"), F.col(name)).alias(name) for name in ("probability", "risk_level"))
-    return model.score(inputs).select("request.*", *answers)
+    return model.score(inputs, reorder).select("request.*", *answers)
 
 
 def score_upload(
@@ -67,8 +67,10 @@ def score_upload(
         "retention_pct": F.coalesce(F.round(100 * (1 - probability), 2), F.lit(0.0)),
         "risk_level": F.coalesce(risk_tier(probability, "High Risk", "Medium Risk", "Low Risk"), F.lit("Error")),
     }
-    scored = score_requests(requests.drop(*RESULT_COLUMNS), model).withColumns(verdicts).drop("probability")
+    numbered = requests.drop(*RESULT_COLUMNS).withColumn("_upload_order", F.monotonically_increasing_id())
+    scored = score_requests(numbered, model, reorder=True).withColumns(verdicts).drop("probability")
     scored = materialize(scored.withColumn("recommended_action", recode("risk_level", actions or {}, fallback_action)))
+    scored = scored.sortWithinPartitions("_upload_order").drop("_upload_order")
     write_csv(scored, destination)
     return scored
 

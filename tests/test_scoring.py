@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyforge.learning.predictors import Groves
 from tallyforge.learning.recipe import Model
 from tallyforge.learning.runs import RunLog
 from tallyforge.learning.training import ensure_trained, train_from_csv
@@ -264,3 +265,21 @@ def test_weather_forests_learn_and_reload(spark, folder):
     estimates = ["reading_id", "play_score", "play_low", "predicted_rainfall"]
     again = weather.WeatherModel.load(spark, folder).score(scored)
     assert_same_rows(again.select(estimates).collect(), scored.select(estimates).collect())
+
+
+def test_like_requests_are_scored_together_and_come_back_in_their_own_order(spark, churn_model, tmp_path, monkeypatch):
+    profiles = ("Male,Two year,DSL,Mailed check,0,60,30,1800", "Female,Month-to-month,Fiber optic,Other,1,2,95,190")
+    lines = [f"{number},{profiles[number % 2]}" for number in range(20)]
+    (tmp_path / "upload.csv").write_text("\n".join([",".join(["line", *churn_scoring.REQUEST_COLUMNS]), *lines]))
+    tenures, predict = [], Groves.predict
+
+    def recording_predict(forest, rows, name):
+        tenures.extend(int(row.tenure) for row in rows.select("request.tenure").collect())
+        return predict(forest, rows, name)
+
+    monkeypatch.setattr(Groves, "predict", recording_predict)
+    churn_scoring.score_upload(spark, churn_model, f"{tmp_path}/upload.csv", f"{tmp_path}/out")
+    written = read_written_csv(tmp_path / "out")
+    assert len(tenures) == 20 and np.count_nonzero(np.diff(tenures)) == 1
+    assert written.line.tolist() == list(range(20)) and not written.columns.str.startswith("_").any()
+    assert written.churn_pct.tolist() == written.churn_pct.tolist()[:2] * 10 and written.churn_pct.nunique() == 2

@@ -37,7 +37,7 @@ def score_requests(requests: DataFrame, model: Model, reorder: bool = False) ->
     """Add ``is_valid``, the ``errors``, and for valid requests the churn ``probability`` and ``risk_level``.
 
     A request has only eight of the model's inputs; the indicators of the others stay 0. This works on
-    batches and, unless the model may ``reorder`` the requests, on streams.
+    batches and on streams, and is faster if the model may ``reorder`` the requests.
     """
     absent = (F.lit(None).cast("string").alias(name) for name in CATEGORIES if name not in REQUEST_CATEGORIES)
     inputs = check_requests(requests).select(F.struct("*").alias("request"), *REQUEST_COLUMNS, *absent)

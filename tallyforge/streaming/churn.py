@@ -11,6 +11,7 @@ from tallyforge.learning.recipe import Model
 from tallyforge.learning.training import ensure_trained
 from tallyforge.plans.telecom.churn import CHURN
 from tallyforge.plans.telecom.churn_scoring import check_requests, score_requests
+from tallyforge.sources.tables import spread
 from tallyforge.streaming.runner import UNTIL_IDLE, Trigger, finish, replay_table, start_appending
 from tallyforge.workspace import output_folder
 
@@ -26,7 +27,7 @@ def start_churn_scoring(
 ) -> list[StreamingQuery]:
     """Append scored records to ``<root>/scored``, and rejected ones with the reason to ``<root>/rejected``."""
     model = Model.load(records.sparkSession, CHURN, model_dir)
-    scored = score_requests(records, model).where("is_valid").drop("is_valid", "errors")
+    scored = score_requests(spread(records), model, reorder=True).where("is_valid").drop("is_valid", "errors")
     reason = F.concat(F.lit("missing or unreadable: "), "errors").alias("reason")
     rejected = check_requests(records).where(~F.col("is_valid")).select(*records.columns, reason)
     return [start_appending(scored, root, "scored", trigger), start_appending(rejected, root, "rejected", trigger)]

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyforge.learning.layout import sorted_in_runs
 from tallyforge.learning.predictors import Groves
 from tallyforge.learning.recipe import Model
 from tallyforge.learning.runs import RunLog
@@ -22,8 +23,9 @@ from tallyforge.plans.telecom import churn, churn_scoring
 from tallyforge.plans.workforce import people_models, resume_forms, student_forms
 from tallyforge.sources.csv_files import write_csv
 from tallyforge.sources.store import Versions, read_published
-from tallyforge.sources.tables import read_table
-from tallyforge.streaming.churn import churn_stream_scoring
+from tallyforge.sources.tables import read_table, small_table
+from tallyforge.streaming.churn import RECORD_SCHEMA, churn_stream_scoring, start_churn_scoring
+from tallyforge.streaming.runner import finish, read_arriving
 from tests.small_models import small, with_few_trees
 from tests.support import assert_matches_sql, assert_same_rows, auc, tables_at
 
@@ -283,3 +285,20 @@ def test_like_requests_are_scored_together_and_come_back_in_their_own_order(spar
     assert len(tenures) == 20 and np.count_nonzero(np.diff(tenures)) == 1
     assert written.line.tolist() == list(range(20)) and not written.columns.str.startswith("_").any()
     assert written.churn_pct.tolist() == written.churn_pct.tolist()[:2] * 10 and written.churn_pct.nunique() == 2
+
+
+def test_one_arriving_file_is_scored_on_all_cores_with_like_records_together(spark, churn_model, folder):
+    kinds = [("Two year", "No", "Mailed check", 0, 70, 20.0), ("Month-to-month", "DSL", "Mailed check", 1, 1, 95.0)]
+    records = [(str(number), "Male", *kinds[number % 2], "95") for number in range(400)]
+    small_table(spark, records, RECORD_SCHEMA).coalesce(1).write.parquet(f"{folder}/inbox")
+    finish(start_churn_scoring(read_arriving(spark, f"{folder}/inbox", RECORD_SCHEMA), churn_model, folder))
+    parts = [pd.read_parquet(path) for path in Path(folder, "scored").glob("*.parquet")]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert all((part.probability.diff() != 0).sum() == 2 for part in parts)
+    assert sorted(pd.concat(parts).customer_id.astype(int)) == list(range(400))
+
+
+def test_sorted_runs_are_bounded_and_keep_every_row(spark):
+    rows = spark.range(50_000, 0, -1, numPartitions=1)
+    found = sorted_in_runs(rows, ["id"], run_bytes=100_000).toPandas().id.tolist()
+    assert found == [*range(30_001, 50_001), *range(10_001, 30_001), *range(1, 10_001)]

@@ -4,6 +4,7 @@ import time
 
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.sql import functions as F
 
 from tallyforge.learning import learners
@@ -95,3 +96,21 @@ def test_a_forest_reads_like_rows_together_in_even_and_repeatable_tasks(spark, m
     assert sorted(read.id) == list(range(6_000)) and read.equals(again)
     assert (read.label.diff() != 0).sum() == read.label.nunique() == 9
     assert read.task.value_counts().tolist() == pytest.approx([1_500] * 4, rel=0.1)
+
+
+@pytest.mark.parametrize("learner", [Forest(trees=3, depth=2), Boosted(trees=2, depth=2)])
+@pytest.mark.parametrize("width, is_dense", [(30, True), (3_000, False)])
+def test_ensembles_score_narrow_vectors_from_a_dense_copy(spark, monkeypatch, learner, width, is_dense):
+    points = [(number, number % 3 * 1.0, 1.0, Vectors.sparse(width, {number % 3: 1.0})) for number in range(60)]
+    rows = spark.createDataFrame(points, ["id", "label", "weight", "features"]).coalesce(1).cache()
+    predictor = learner.fit(TrainingSet(rows, len(points), 0, {}))
+    (model,), read = predictor.models, []
+    plain, transform = model.transform(rows).collect(), type(model).transform
+
+    def watching(given, table, params):
+        read.append(table.first()[params.get(given.featuresCol, "features")])
+        return transform(given, table, params)
+
+    monkeypatch.setattr(type(model), "transform", watching)
+    assert predictor.predict(rows, "prediction").collect() == plain
+    assert [isinstance(vector, DenseVector) for vector in read] == [is_dense]

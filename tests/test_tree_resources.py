@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.learning import learners
 from tallyforge.learning.learners import Boosted, Forest, TrainingSet, Tree
+from tallyforge.learning.predictors import Groves
+from tests.support import physical_plan
 
 
 def labelled_rows(spark, size, width, partitions):
@@ -114,3 +116,13 @@ def test_ensembles_score_narrow_vectors_from_a_dense_copy(spark, monkeypatch, le
     monkeypatch.setattr(type(model), "transform", watching)
     assert predictor.predict(rows, "prediction").collect() == plain
     assert [isinstance(vector, DenseVector) for vector in read] == [is_dense]
+
+
+def test_groves_score_in_turn_without_moving_rows_or_changing_scores(spark):
+    training = TrainingSet(labelled_rows(spark, 200, 2, partitions=2), 200, 0, {})
+    groves = tuple(training.fit(Forest(trees=2, depth=3).estimator(training).setSeed(seed)) for seed in range(4))
+    scored = Groves(groves).predict(training.rows, "estimate")
+    plan = physical_plan(scored)
+    assert plan.count("Sort [") == 3 and "Exchange" not in plan
+    mean = sum(grove.transform(training.rows).select("prediction").toPandas().prediction for grove in groves) / 4
+    assert scored.select("id", "estimate").collect() == list(enumerate(mean))
